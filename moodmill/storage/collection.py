@@ -187,7 +187,8 @@ class Collection:
         per_key = Window.partitionBy(*self.key)
         order = F.col("write_order")
         since = F.max(F.when(F.col("outcome") != _OFFERED, order).otherwise(0)).over(per_key)
-        ranking = [F.desc(name) for name in (self.version, "write_order") if name]
+        version = F.col(self.version) if self.version else order
+        ranking = F.when(F.col("outcome") != DELETED, version).desc(), order.desc()
         return (
             rows.withColumn("since", since)
             .where(order >= F.col("since"))
