@@ -40,6 +40,7 @@ JOBS = (
     preparation.learn_idf,
     preparation.number_labels,
     training.train_hashed_model,
+    training.train_hashed_model_with_idf,
     training.update_hashed_model,
     training.train_word_model,
     training.train_word_model_on_archives,

@@ -6,6 +6,7 @@ steps with `moodmill.operators.cleaning.rewrite`, which computes each of them a
 """
 
 import operator
+import string
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -51,6 +52,11 @@ def _replace_if(applies: Column, text: Column, pattern: str, replacement: str) -
     return F.when(applies, F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
 
+def _any_of(marks: str) -> str:
+    """A class that lists its marks one by one, which Java turns into a lookup table."""
+    return "[" + "".join(f"\\{mark}" for mark in marks) + "]"
+
+
 def _verbatim(replacement: str) -> str:
     return replacement.replace("\\", r"\\").replace("$", r"\$")
 
@@ -95,12 +101,12 @@ def unwrap_hashtags(text: Column) -> Column:
 
 def delete_punctuation(text: Column) -> Column:
     """Delete the 32 ASCII punctuation marks, leaving no gap."""
-    return F.regexp_replace(text, r"\p{Punct}", "")
+    return F.regexp_replace(text, _any_of(string.punctuation), "")
 
 
 def detach_punctuation(text: Column) -> Column:
     """Put spaces around every ASCII punctuation mark except the underscore."""
-    return F.regexp_replace(text, r"\p{Punct}(?<!_)", " $0 ")
+    return F.regexp_replace(text, _any_of(string.punctuation.replace("_", "")), " $0 ")
 
 
 def plain_separators(text: Column) -> Column:

@@ -43,7 +43,7 @@ def good_rows(stored: DataFrame) -> DataFrame:
 
 def store_ratings(run: Run, location: str) -> DataFrame:
     """Write the rating lines at `location` into `run` as ``ratings``; return the valid ones."""
-    parsed = delimited.parse_ratings(inputs.read_lines(run.spark, location))
+    parsed = delimited.parse_ratings(inputs.read_rating_lines(run.spark, location))
     stored = _store_parsed(run, "ratings", parsed, delimited.RATING_COLUMNS, "file_name")
     return stored.drop("file_name")
 

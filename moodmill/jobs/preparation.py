@@ -63,20 +63,25 @@ def number_labels(spark: SparkSession, posts: str, output: str) -> Run:
     return run
 
 
-def build_count_vectors(spark: SparkSession, posts: str, stop_words: str, output: str) -> Run:
-    """Index all alphanumeric terms of the uncleaned posts, and count them per post."""
+def learn_count_vectors(run: Run, posts: str, stop_words: str) -> DataFrame:
+    """Write the indexed ``vocabulary`` of the uncleaned posts into `run`; return their counts."""
     terms = features.with_alphanumeric_terms(
-        inputs.read_posts_to_clean(spark, posts), inputs.read_stop_words(spark, stop_words)
+        inputs.read_posts_to_clean(run.spark, posts), inputs.read_stop_words(run.spark, stop_words)
     )
     terms = materialize(terms.select("row_no", "tokens"))
+    indexed = features.index_terms(terms)
+    vocabulary = run.write_table(
+        "vocabulary", indexed, n_terms=F.count("*"), n_bytes=table_bytes(indexed)
+    )
+    counts = features.count_terms_per_post(terms, ["row_no"])
+    vectors = look_up(counts, vocabulary, "term", run.summary["n_bytes"])
+    return vectors.select("row_no", "term", "term_index", "n")
+
+
+def build_count_vectors(spark: SparkSession, posts: str, stop_words: str, output: str) -> Run:
+    """Index all alphanumeric terms of the uncleaned posts, and count them per post."""
     with publish(spark, output) as run:
-        indexed = features.index_terms(terms)
-        vocabulary = run.write_table(
-            "vocabulary", indexed, n_terms=F.count("*"), n_bytes=table_bytes(indexed)
-        )
-        counts = features.count_terms_per_post(terms, ["row_no"])
-        vectors = look_up(counts, vocabulary, "term", run.summary["n_bytes"])
-        run.write_table("vectors", vectors.select("row_no", "term", "term_index", "n"))
+        run.write_table("vectors", learn_count_vectors(run, posts, stop_words))
     return run
 
 

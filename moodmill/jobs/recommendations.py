@@ -1,4 +1,4 @@
-"""Jobs that train, apply and judge the movie recommender."""
+"""Jobs that train, apply and evaluate the movie recommender."""
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def evaluate_factors(
     holdout_fraction: float = 0.3,
     seed: int = DEFAULT_SEED,
 ) -> Run:
-    """Judge the recommender on held-out pairs of user and movie, beside the training mean."""
+    """Evaluate the recommender on held-out pairs of user and movie, beside the training mean."""
     with publish(spark, output) as run:
         valid = store_ratings(run, ratings)
         marked = split_random(valid, ["user_id", "movie_id"], holdout_fraction, seed)

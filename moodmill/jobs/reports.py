@@ -21,7 +21,7 @@ def count_words(spark: SparkSession, books: str, output: str) -> Run:
 
 def count_ratings(spark: SparkSession, ratings: str, output: str) -> Run:
     """Count how often each rating was given, from the lowest rating up."""
-    counts = histogram(valid_ratings(inputs.read_lines(spark, ratings)))
+    counts = histogram(valid_ratings(inputs.read_rating_lines(spark, ratings)))
     with publish(spark, output) as run:
         run.write_table("histogram", counts.orderBy("rating"), ratings=F.sum("n"))
     return run
@@ -32,7 +32,7 @@ def list_lowest_rated(
 ) -> Run:
     """List the movies with the lowest mean rating, in order and with their titles."""
     lowest = lowest_rated(
-        valid_ratings(inputs.read_lines(spark, ratings)),
+        valid_ratings(inputs.read_rating_lines(spark, ratings)),
         title_lookup(inputs.read_numbered_lines(spark, titles)),
         size,
     )

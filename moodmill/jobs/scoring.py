@@ -1,4 +1,4 @@
-"""Jobs that judge a saved sentiment model on hand-labelled posts."""
+"""Jobs that evaluate a saved sentiment model on hand-labelled posts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Jobs that train sentiment models and judge them on a holdout.
+"""Jobs that train sentiment models and evaluate them on a holdout.
 
 A job's `output` is also the location from which the scoring jobs load its model.
 """
@@ -12,7 +12,7 @@ from moodmill.functions.polarity import is_trainable
 from moodmill.jobs.loading import store_archives
 from moodmill.jobs.preparation import learn_tfidf
 from moodmill.jobs.scoring import store_predictions, store_reports
-from moodmill.models.hashed_bayes import HashedBayes
+from moodmill.models.hashed_bayes import HashedBayes, save_idf
 from moodmill.models.tfidf import DEFAULT_TERMS, predict_with_bayes, predict_with_forest
 from moodmill.models.word_bayes import WordBayes
 from moodmill.operators import sampling
@@ -66,6 +66,17 @@ def train_hashed_model(
     return run
 
 
+def train_hashed_model_with_idf(
+    spark: SparkSession, posts: str, stop_words: str, output: str
+) -> Run:
+    """Learn the hashed model and its buckets' inverse document frequencies in one pass."""
+    unwanted = inputs.read_stop_words(spark, stop_words)
+    with publish(spark, output) as run:
+        save_idf(run, with_tokens(inputs.read_posts_to_clean(spark, posts), unwanted))
+        HashedBayes.from_idf_table(run, unwanted).save(run)
+    return run
+
+
 def update_hashed_model(spark: SparkSession, model: str, archives: str) -> Run:
     """Add the training posts of new archives to the saved model, without the old posts.
 
@@ -126,7 +137,7 @@ def train_tfidf_bayes(
     holdout_fraction: float = 0.25,
     seed: int = DEFAULT_SEED,
 ) -> Run:
-    """Judge multinomial Naive Bayes on TF-IDF vectors, on a holdout of exact size."""
+    """Evaluate multinomial Naive Bayes on TF-IDF vectors, on a holdout of exact size."""
     with publish(spark, output) as run:
         tfidf, tokenized = learn_tfidf(run, posts, stop_words, terms)
         marked = sampling.split_exact(tokenized, ["row_no"], holdout_fraction, seed)
@@ -144,10 +155,10 @@ def train_tfidf_forest(
     terms: int = DEFAULT_TERMS,
     holdout_fraction: float = 0.2,
     trees: int = 200,
-    depth: int = 8,
+    depth: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> Run:
-    """Judge a random forest on TF-IDF vectors, on a holdout of exact size."""
+    """Evaluate a random forest on TF-IDF vectors, on a holdout of exact size."""
     with publish(spark, output) as run:
         tfidf, tokenized = learn_tfidf(run, posts, stop_words, terms)
         marked = sampling.split_exact(tokenized, ["row_no"], holdout_fraction, seed)

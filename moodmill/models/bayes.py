@@ -22,6 +22,12 @@ def class_conditions() -> dict[str, Column]:
     return {name: F.col("polarity") == label for name, label in CLASSES.items()}
 
 
+def class_sums(value: Column) -> list[Column]:
+    """The aggregates ``negative`` and ``positive``: the sum of `value` within each class."""
+    conditions = class_conditions().items()
+    return [F.sum(F.when(within, value).otherwise(0)).alias(name) for name, within in conditions]
+
+
 def count_classes(posts: DataFrame) -> tuple[int, ...]:
     """The numbers of negative and of positive rows."""
     return tuple(posts.agg(*map(F.count_if, class_conditions().values())).first())
@@ -62,12 +68,8 @@ class Multinomial:
     @classmethod
     def fit(cls, posts: DataFrame, n_features: int) -> "Multinomial":
         """Fit on ``polarity`` and sparse ``features``. A task shuffles one row per feature."""
-        sums = [
-            F.sum(F.when(within, F.col("value")).otherwise(0)).alias(name)
-            for name, within in class_conditions().items()
-        ]
         entries = posts.select("polarity", feature_entries("feature", "value"))
-        table = entries.groupBy("feature").agg(*sums).toArrow()
+        table = entries.groupBy("feature").agg(*class_sums(F.col("value"))).toArrow()
         return cls.from_table(table, n_features, count_classes(posts))
 
     @classmethod

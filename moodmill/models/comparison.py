@@ -1,4 +1,4 @@
-"""Experiments that train several models and judge them on the same test posts."""
+"""Experiments that train several models and evaluate them on the same test posts."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -33,9 +33,9 @@ def compare_variants(
     training = scratch.write_table("training", training)
     test = scratch.write_table("test", with_tokens(test, stop_words).select(*key, "tokens"))
 
-    hashed = HashedBayes.fit_tokens(training, stop_words)
-    by_word = WordBayes.fit_tokens(training, stop_words, scratch)
     save_idf(scratch, training)
+    hashed = HashedBayes.from_idf_table(scratch, stop_words)
+    by_word = WordBayes.fit_tokens(training, stop_words, scratch)
     variants = {
         "hashed": hashed.score_tokens(test),
         "idf": hashed.score_tokens(test, load_idf(scratch)),

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.operators.joins import look_up
@@ -39,9 +39,35 @@ class FactorSettings:
     max_ratings_per_task: int = 20_000_000
 
 
+@dataclass(frozen=True)
+class _Census:
+    """The `members`, rows of ``side``, ``id`` and ``n_ratings``, and what decides how to fit."""
+
+    members: DataFrame
+    sizes: dict[str, int]
+    ratings: int
+    wide_ids: int
+    most_ratings: int
+
+    @classmethod
+    def take(cls, ratings: DataFrame) -> "_Census":
+        scratch = scratch_run(ratings.sparkSession)
+        ids = stack(ratings, [{"side": F.lit(side), "id": F.col(f"{side}_id")} for side in SIDES])
+        members = scratch.write_table(
+            "members",
+            ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings")),
+            **{side: F.count_if(F.col("side") == side) for side in SIDES},
+            ratings=F.zeroifnull(F.sum(F.when(F.col("side") == USER, F.col("n_ratings")))),
+            wide_ids=F.count_if(_is_wide()),
+            most_ratings=F.zeroifnull(F.max("n_ratings")),
+        )
+        sizes = {side: scratch.summary.pop(side) for side in SIDES}
+        return cls(members, sizes, **scratch.summary)
+
+
 @dataclass(frozen=True)
 class FactorModel:
-    """A `table` of ``side``, ``id``, ``n_ratings`` and ``factors``, and the `sizes` of the sides."""
+    """A `table` of ``side``, ``id``, ``n_ratings`` and ``factors``, and each side's size."""
 
     table: DataFrame
     sizes: dict[str, int]
@@ -52,28 +78,16 @@ class FactorModel:
         cls, ratings: DataFrame, run: Run, settings: FactorSettings = FactorSettings()
     ) -> "FactorModel":
         """Fit on `ratings`, which are read several times, and save into `run` as ``factors``."""
-        scratch = scratch_run(run.spark)
-        members = scratch.write_table(
-            "members",
-            stack(ratings, [{"side": F.lit(side), "id": F.col(f"{side}_id")} for side in SIDES])
-            .groupBy("side", "id")
-            .agg(F.count("*").alias("n_ratings")),
-            **{side: F.count_if(F.col("side") == side) for side in SIDES},
-            wide=F.count_if(_is_wide()),
-            ratings=F.zeroifnull(F.sum(F.when(F.col("side") == USER, F.col("n_ratings")))),
-            heaviest=F.zeroifnull(F.max("n_ratings")),
-        )
-        found = scratch.summary
-        if found["ratings"] == 0:
-            factors = members.withColumn("factors", F.lit(None).cast("array<float>"))
-        elif found["heaviest"] > settings.max_ratings_per_task or found["wide"] > _LARGEST_INT:
-            factors = _fit_by_sums(ratings, members, found, settings)
+        census = _Census.take(ratings)
+        if census.ratings == 0:
+            factors = census.members.withColumn("factors", F.lit(None).cast("array<float>"))
+        elif census.most_ratings > settings.max_ratings_per_task or census.wide_ids > _LARGEST_INT:
+            factors = _fit_by_sums(ratings, census, settings)
         else:
-            factors = _fit_by_blocks(ratings, members, found, settings)
-        sizes = {side: found[side] for side in SIDES}
-        run.summary.update(users=sizes[USER], movies=sizes[MOVIE], ratings=found["ratings"])
+            factors = _fit_by_blocks(ratings, census, settings)
+        run.summary.update({f"{side}s": size for side, size in census.sizes.items()})
         table = run.write_table("factors", factors, partition_by="side")
-        return cls(table.select("side", "id", "n_ratings", "factors"), sizes, settings.rank)
+        return cls(table, census.sizes, settings.rank)
 
     def side(self, side: str) -> DataFrame:
         """The rows of ``<side>_id`` and ``<side>_factors``."""
@@ -89,7 +103,7 @@ class FactorModel:
         return pairs.withColumn("predicted", product).drop("user_factors", "movie_factors")
 
 
-def _is_wide():
+def _is_wide() -> Column:
     return ~F.col("id").between(0, _LARGEST_INT)
 
 
@@ -103,22 +117,20 @@ def _factors_of(table: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _fit_by_blocks(
-    ratings: DataFrame, members: DataFrame, found: dict, settings: FactorSettings
-) -> DataFrame:
+def _fit_by_blocks(ratings: DataFrame, census: _Census, settings: FactorSettings) -> DataFrame:
     """Run Spark ML's ALS, with negative numbers standing in for the ids that are too wide."""
-    slotted = members.where(~_is_wide()).withColumn("slot", F.col("id"))
-    if found["wide"]:
-        wide = number_rows(members.where(_is_wide()), ["side", "id"], "slot")
+    slotted = census.members.where(~_is_wide()).withColumn("slot", F.col("id"))
+    if census.wide_ids:
+        wide = number_rows(census.members.where(_is_wide()), ["side", "id"], "slot")
         wide = wide.withColumn("slot", -F.col("slot"))
         slotted = slotted.unionByName(wide)
         for side in SIDES:
             name = f"{side}_id"
             stand_ins = wide.where(F.col("side") == side).select(F.col("id").alias(name), "slot")
-            ratings = look_up(ratings, stand_ins, name, found["wide"] * _STAND_IN_BYTES)
+            ratings = look_up(ratings, stand_ins, name, census.wide_ids * _STAND_IN_BYTES)
             ratings = ratings.withColumn(name, F.coalesce("slot", name)).drop("slot")
 
-    blocks = max(_MIN_BLOCKS, found["ratings"] // _RATINGS_PER_BLOCK)
+    blocks = max(_MIN_BLOCKS, census.ratings // _RATINGS_PER_BLOCK)
     model = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
@@ -136,17 +148,15 @@ def _fit_by_blocks(
     return slotted.join(learned, ["side", "slot"]).drop("slot")
 
 
-def _fit_by_sums(
-    ratings: DataFrame, members: DataFrame, found: dict, settings: FactorSettings
-) -> DataFrame:
+def _fit_by_sums(ratings: DataFrame, census: _Census, settings: FactorSettings) -> DataFrame:
     """Alternate `_solve` between the sides. Each result is stored, which also cuts the lineage."""
     draws = [F.xxhash64("id", F.lit(settings.seed), F.lit(at)) for at in range(settings.rank)]
     start = F.array(*((F.pmod(draw, 1000) + 1) / 1000 / settings.rank**0.5 for draw in draws))
-    latest = {USER: members.withColumn("factors", start)}
+    latest = {USER: census.members.withColumn("factors", start)}
     for _ in range(settings.iterations):
         for side, other in ((MOVIE, USER), (USER, MOVIE)):
             fixed = _factors_of(latest[other], other).withColumnRenamed(f"{other}_factors", "fixed")
-            size = _factor_bytes(found[other], settings.rank)
+            size = _factor_bytes(census.sizes[other], settings.rank)
             paired = look_up(ratings, fixed, f"{other}_id", size)
             latest[side] = materialize(_solve(paired, side, settings))
     return latest[USER].unionByName(latest[MOVIE])

@@ -13,16 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import CLASSES, DEFAULT_THRESHOLD, is_trainable, prediction
-from moodmill.models.bayes import Multinomial, class_conditions, read_description, with_verdict
+from moodmill.models.bayes import (
+    Multinomial,
+    class_conditions,
+    class_sums,
+    count_classes,
+    read_description,
+    with_verdict,
+)
 from moodmill.models.labels import load_labels, rank_classes, save_labels
 from moodmill.operators.cleaning import with_tokens
 from moodmill.operators.features import HASH_BUCKETS, feature_entries, with_hashed_counts
-from moodmill.operators.rows import small_table, stack
+from moodmill.operators.rows import named, small_table, stack
 from moodmill.storage.runs import Run, current_run
 
 _KIND = "hashed"
 _COUNTS = "bucket int, negative bigint, positive bigint"
-_IDF_WEIGHTS = "bucket int, n_posts bigint, idf double"
 
 
 def fit_groups(tokenized: DataFrame, group: Column, n_groups: int) -> list[Multinomial]:
@@ -40,7 +46,7 @@ def fit_groups(tokenized: DataFrame, group: Column, n_groups: int) -> list[Multi
             "polarity", group.alias("group"), F.posexplode_outer("tokens").alias("position", "word")
         )
         .groupBy("group", "word")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*named(counts))
         .withColumn("tokens", F.array(F.coalesce("word", F.lit(""))))
     )
     buckets = (
@@ -73,13 +79,13 @@ class HashedBayes:
     @classmethod
     def fit(cls, posts: DataFrame, stop_words: Sequence[str]) -> "HashedBayes":
         """Fit on the ``tweet`` of the rows with a negative or positive ``polarity``."""
-        return cls.fit_tokens(with_tokens(posts, stop_words), stop_words)
+        (counts,) = fit_groups(with_tokens(posts, stop_words), F.lit(0), 1)
+        return cls.from_counts(counts, stop_words)
 
     @classmethod
-    def fit_tokens(cls, tokenized: DataFrame, stop_words: Sequence[str]) -> "HashedBayes":
-        """Like `fit`, for posts that have their ``tokens`` already."""
-        (counts,) = fit_groups(tokenized, F.lit(0), 1)
-        return cls.from_counts(counts, stop_words)
+    def from_idf_table(cls, run: Run, stop_words: Sequence[str]) -> "HashedBayes":
+        """The model of the posts that `save_idf` saw, without going over them again."""
+        return cls.from_counts(_read_counts(run, "idf", run.read_json("idf")["posts"]), stop_words)
 
     def updated(self, posts: DataFrame) -> "HashedBayes":
         """The model of the earlier posts and the new `posts` together, from the new ones alone."""
@@ -122,8 +128,7 @@ class HashedBayes:
     def read(cls, run: Run) -> "HashedBayes":
         """Read what `save` wrote."""
         description = read_description(run, _KIND)
-        table = run.read_table("counts", _COUNTS).toArrow().rename_columns({"bucket": "feature"})
-        counts = Multinomial.from_table(table, HASH_BUCKETS, description["posts"])
+        counts = _read_counts(run, "counts", description["posts"])
         return cls(counts, load_labels(run), tuple(description["stop_words"]))
 
     @classmethod
@@ -151,23 +156,31 @@ def saved_parameters(run: Run) -> DataFrame:
 
 
 def save_idf(run: Run, tokenized: DataFrame) -> DataFrame:
-    """Learn each used bucket's inverse document frequency, and write it into `run` as ``idf``."""
+    """Learn each used bucket's inverse document frequency, and write it into `run` as ``idf``.
+
+    The table also has the bucket's count in each class, which the same pass yields for free.
+    """
     training = tokenized.where(is_trainable())
-    total = training.count()
-    run.write_json("idf", {"posts": total})
+    posts = count_classes(training)
+    run.write_json("idf", {"n_posts": sum(posts), "posts": posts})
     weights = (
         with_hashed_counts(training)
-        .select(feature_entries("bucket", "n"))
+        .select("polarity", feature_entries("bucket", "n"))
         .groupBy("bucket")
-        .agg(F.count("*").alias("n_posts"))
-        .withColumn("idf", F.log((total + 1) / (F.col("n_posts") + 1)))
+        .agg(F.count("*").alias("n_posts"), *class_sums(F.col("n").cast("bigint")))
+        .withColumn("idf", F.log((sum(posts) + 1) / (F.col("n_posts") + 1)))
     )
     return run.write_table("idf", weights)
 
 
 def load_idf(run: Run) -> np.ndarray:
     """The weights of `save_idf` for all buckets, the unused ones included."""
-    table = run.read_table("idf", _IDF_WEIGHTS).toArrow()
-    weights = np.full(HASH_BUCKETS, np.log(run.read_json("idf")["posts"] + 1))
+    weights = np.full(HASH_BUCKETS, np.log(run.read_json("idf")["n_posts"] + 1))
+    table = run.read_table("idf", "bucket int, idf double").toArrow()
     weights[table["bucket"].to_numpy()] = table["idf"].to_numpy()
     return weights
+
+
+def _read_counts(run: Run, name: str, posts: Sequence[int]) -> Multinomial:
+    table = run.read_table(name, _COUNTS).toArrow().rename_columns({"bucket": "feature"})
+    return Multinomial.from_table(table, HASH_BUCKETS, posts)

@@ -26,7 +26,8 @@ def recommend_for_user(
     model: FactorModel, titles: DataFrame, user_id: int, size: int = 10
 ) -> DataFrame:
     """One user's `size` best movies with their titles; ties go to the lower movie id."""
-    candidates = model.side(MOVIE).select(F.lit(user_id).cast("bigint").alias("user_id"), "movie_id")
+    user = F.lit(user_id).cast("bigint").alias("user_id")
+    candidates = model.side(MOVIE).select(user, "movie_id")
     scored = model.predict(candidates).withColumnRenamed("predicted", "score")
     best = top_rows(scored, [F.desc("score"), "movie_id"], size).join(titles, "movie_id", "left")
     return best.select("place", "user_id", "movie_id", "title", "score")
@@ -77,7 +78,8 @@ def _rank_tile(users: pa.Table, movies: pa.Table, size: int) -> pa.Table:
     size = min(size, len(movies))
     picks, scores = np.zeros(0, dtype=int), np.zeros(0)
     if size and len(users):
-        steps = _best_products(_matrix(users["user_factors"]), _matrix(movies["movie_factors"]), size)
+        factors = _matrix(users["user_factors"]), _matrix(movies["movie_factors"])
+        steps = _best_products(*factors, size)
         picks, scores = (np.concatenate(parts).ravel() for parts in zip(*steps))
     return pa.table(
         {

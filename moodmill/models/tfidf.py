@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import CLASSES
-from moodmill.functions.text import find_all
+from moodmill.functions.text import find_all, has_non_ascii
 from moodmill.models.bayes import Multinomial, count_classes, with_verdict
 from moodmill.models.labels import decode_label, encode_label, rank_classes
 from moodmill.operators.cleaning import with_light_text
@@ -21,6 +21,7 @@ from moodmill.operators.vocabulary import count_words, most_used
 DEFAULT_TERMS = 2500
 
 _TERM = r"[\p{L}\p{N}_]{2,}"
+_ASCII_TERM = r"\w{2,}"
 
 # Spark's trees hold a row as one integer per term, so this is about 200 MB at 2,500 terms.
 _FOREST_ROWS_PER_PARTITION = 20_000
@@ -29,8 +30,10 @@ _FOREST_MIN_PARTITIONS = 8
 
 def with_terms(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Add ``tokens``: runs of two or more letters, numbers and underscores of the light text."""
-    light = with_light_text(posts, stop_words, name="tokens")
-    return light.withColumn("tokens", find_all(F.col("tokens"), _TERM))
+    light = F.col("light")
+    terms = F.when(has_non_ascii(light), find_all(light, _TERM))
+    terms = terms.otherwise(find_all(light, _ASCII_TERM))
+    return with_light_text(posts, stop_words).withColumn("tokens", terms).drop("light")
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,7 +76,7 @@ class TfIdf:
 
 
 def predict_with_bayes(training: DataFrame, holdout: DataFrame, n_features: int) -> DataFrame:
-    """Fit on `training` and add ``predicted`` and ``probability`` to `holdout`; ties go negative."""
+    """Fit on `training` and add ``predicted`` and ``probability`` to `holdout`; ties go to 0."""
     margins = Multinomial.fit(training, n_features).with_margin(holdout)
     return with_verdict(margins, list(CLASSES.values())).withColumnRenamed("best", "predicted")
 
@@ -92,12 +95,14 @@ def predict_with_forest(
         training.repartition(partitions, *key)
         .sortWithinPartitions(*key)
         .select("features", encode_label(F.col("polarity"), labels).alias("label"))
+        .persist()
     )
     # A term is absent from nearly every post, so a few bins cover the splits that matter.
-    forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=4, seed=seed, probabilityCol="", rawPredictionCol=""
-    ).fit(arranged)
-    # The copy lacks the training summary, which holds the session and cannot be sent to tasks.
-    forest = forest.copy()
+    classifier = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=4, seed=seed)
+    try:
+        # The copy lacks the training summary, which holds the session and can't be sent to tasks.
+        forest = classifier.fit(arranged).copy().setProbabilityCol("").setRawPredictionCol("")
+    finally:
+        arranged.unpersist()
     predicted = decode_label(F.col("prediction"), labels)
     return forest.transform(holdout).withColumn("predicted", predicted).drop("prediction")

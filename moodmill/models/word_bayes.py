@@ -63,14 +63,13 @@ class WordBayes:
             totals[f"{name}_uses"] = F.zeroifnull(F.sum(f"{name}_uses"))
             totals[f"{name}_absence"] = F.zeroifnull(F.sum(F.log1p(-_p_present(name, posts[name]))))
         run.write_table("vocabulary", counts, **totals)
-        found = {name: run.summary.pop(name) for name in totals}
         description = {
             "stop_words": stop_words,
-            "n_words": found["n_words"],
-            "n_bytes": found["n_bytes"],
+            "n_words": run.summary["n_words"],
+            "n_bytes": run.summary["n_bytes"],
             "posts": posts,
-            "uses": {name: found[f"{name}_uses"] for name in CLASSES},
-            "absence": {name: found[f"{name}_absence"] for name in CLASSES},
+            "uses": {name: run.summary[f"{name}_uses"] for name in CLASSES},
+            "absence": {name: run.summary[f"{name}_absence"] for name in CLASSES},
         }
         run.write_json("model", {"kind": _KIND, **description})
         return cls.read(run)

@@ -1,8 +1,9 @@
 """Cleaning post text for modelling. Everything here is a projection: no shuffle, no Python."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import lru_cache, partial
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +14,25 @@ Step = Callable[[Column], Column]
 _TO_PLAIN_TEXT = (text.strip_markup, text.decode_entities)
 
 
+def _stages(source: str, name: str, steps: Sequence[Step]) -> list[Column]:
+    first, *others = steps
+    value = F.col(name)
+    return [first(F.coalesce(source, F.lit(""))), *(step(value) for step in others)]
+
+
+def _project(posts: DataFrame, name: str, stages: Sequence[Column]) -> DataFrame:
+    for stage in stages:
+        posts = posts.withColumn(name, stage)
+    return posts
+
+
 def rewrite(posts: DataFrame, source: str, name: str, steps: Sequence[Step]) -> DataFrame:
     """Add the column `name`: `source` after each of `steps` in turn. Null counts as empty.
 
     Each step is a projection of its own, so that its input is computed once however often the
     step names it.
     """
-    value = F.coalesce(source, F.lit(""))
-    for step in steps:
-        posts = posts.withColumn(name, step(value))
-        value = F.col(name)
-    return posts
+    return _project(posts, name, _stages(source, name, steps))
 
 
 def _masking(link: str, mention: str) -> list[Step]:
@@ -43,6 +52,16 @@ def _tokenizing(unwanted: Sequence[str]) -> list[Step]:
     ]
 
 
+@lru_cache(maxsize=8)
+def _token_stages(
+    context: SparkContext, source: str, name: str, stop_words: tuple[str, ...]
+) -> list[Column]:
+    """Kept per `context`: building them takes hundreds of JVM calls, and every batch needs them."""
+    masks = (text.LINK_MASK, text.MENTION_MASK)
+    steps = [*_masking(*masks), text.delete_punctuation, *_tokenizing([*masks, *stop_words])]
+    return _stages(source, name, steps)
+
+
 def with_plain_text(posts: DataFrame, source: str = "tweet", name: str = "plain") -> DataFrame:
     """Add the text without markup and with its entities decoded."""
     return rewrite(posts, source, name, _TO_PLAIN_TEXT)
@@ -62,9 +81,8 @@ def with_tokens(
     Punctuation goes before stop words do, so ``don't`` stays as ``dont``. Its deletion also takes
     care of hashtags.
     """
-    masks = (text.LINK_MASK, text.MENTION_MASK)
-    steps = [*_masking(*masks), text.delete_punctuation, *_tokenizing([*masks, *stop_words])]
-    return rewrite(posts, source, name, steps)
+    context = posts.sparkSession.sparkContext
+    return _project(posts, name, _token_stages(context, source, name, tuple(stop_words)))
 
 
 def with_light_text(

@@ -110,10 +110,10 @@ class InsertWithIds:
         )
         refused = checked.where("clashes").select("batch_id", F.lit(True).alias("refused"))
         size = scratch.summary["clashes"] * _BATCH_ENTRY_BYTES
-        judged = look_up(checked, refused.distinct(), "batch_id", size)
+        marked = look_up(checked, refused.distinct(), "batch_id", size)
         return Effect(
-            judged.where(F.col("refused").isNull()).withColumn("outcome", F.lit(INSERTED)),
-            {"rejected": judged.where("refused").drop("refused")},
+            marked.where(F.col("refused").isNull()).withColumn("outcome", F.lit(INSERTED)),
+            {"rejected": marked.where("refused").drop("refused")},
         )
 
 

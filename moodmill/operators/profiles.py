@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import POLARITIES, polarity_counts
+from moodmill.operators.rows import named
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -30,27 +31,34 @@ def class_distribution(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_authors(posts: DataFrame) -> DataFrame:
     """Predicted sentiment and the most used of the ``tokens`` for each ``screen_name``.
 
-    A post's verdict travels with its first token. Both summaries then come from one scan and no
-    join, and a prolific author is split by word before being brought together.
+    A post yields one entry per token and one without a word, which carries its verdict. Both
+    summaries then come from one scan and no join, and a prolific author is split by word before
+    being brought together.
     """
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    counters = ["n_posts", *(f"n_{name}" for name in POLARITIES)]
-    ranking = F.when(F.col("word").isNotNull(), F.struct(-F.col("uses"), "word"))
+    word, n = F.col("word"), F.col("n")
+    predicted, probability = (
+        F.when(word.isNull(), F.col(name)) for name in ("predicted", "probability")
+    )
+
+    def entries_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0))
+
+    n_posts = entries_where(word.isNull())
+    sentiment = {
+        f"n_{name}": entries_where(F.col("predicted") == label)
+        for name, label in POLARITIES.items()
+    }
     return (
         posts.where(F.col("screen_name").isNotNull())
-        .select("*", F.posexplode_outer("tokens").alias("position", "word"))
-        .groupBy("screen_name", "word")
-        .agg(
-            F.count("*").alias("uses"),
-            F.count_if(is_first).alias("n_posts"),
-            *polarity_counts(F.when(is_first, F.col("predicted"))),
-            F.sum(F.when(is_first, F.col("probability"))).alias("probability"),
-        )
+        .withColumn("word", F.explode(F.concat("tokens", F.array(F.lit(None)))))
+        .groupBy("screen_name", "word", predicted.alias("predicted"))
+        .agg(F.count("*").alias("n"), F.sum(probability).alias("probability"))
         .groupBy("screen_name")
         .agg(
-            *(F.sum(name).alias(name) for name in counters),
-            (F.sum("probability") / F.sum("n_posts")).alias("mean_probability"),
-            F.min(ranking)["word"].alias("top_word"),
+            n_posts.alias("n_posts"),
+            *named(sentiment),
+            (F.sum("probability") / n_posts).alias("mean_probability"),
+            F.min(F.when(word.isNotNull(), F.struct(-n, word)))["word"].alias("top_word"),
         )
     )
 

@@ -183,7 +183,8 @@ SELECT *, NULL, 'kept' FROM customer_docs ANTI JOIN customer_inbox USING (custom
 def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after the inbox is applied as a stream."""
     location, source = _new_collection(spark, data_dir), table(data_dir, "customer_inbox")
-    finish(upserts.upsert_customers(spark, source, location, scratch_folder(spark), UNTIL_CAUGHT_UP))
+    state = scratch_folder(spark)
+    finish(upserts.upsert_customers(spark, source, location, state, UNTIL_CAUGHT_UP))
     return open_customers(spark, location).read()
 
 
@@ -216,8 +217,8 @@ def update_one_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AFTER_UPDATE_ONE_SQL = """
 SELECT customer_id, full_name, if(modified, 'Canyon 123', address) AS address, modified
-FROM (SELECT *, customer_id IS NOT DISTINCT FROM
-          (SELECT min(customer_id) FROM customer_docs WHERE address = 'Orvane Close 260') AS modified
+FROM (SELECT *, customer_id IN (SELECT customer_id FROM customer_docs
+                                WHERE address = 'Orvane Close 260' ORDER BY 1 LIMIT 1) AS modified
       FROM customer_docs)
 """
 

@@ -1,4 +1,4 @@
-"""Queries that judge the sentiment models on the hand-labelled posts."""
+"""Queries that evaluate the sentiment models on the hand-labelled posts."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -18,6 +18,7 @@ from moodmill.plans.data_folder import (
 )
 from moodmill.plans.sql_parts import TRAINING
 from moodmill.storage.folders import scratch_folder
+from moodmill.storage.runs import scratch_run
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,7 @@ HASHED_COUNTS_SQL = f"SELECT * FROM {sql_parts.bucket_counts('labeled_posts', 'r
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each post, the counts of its alphanumeric terms, with their vocabulary indexes."""
-    run = preparation.build_count_vectors(spark, *training_inputs(data_dir), scratch_folder(spark))
-    return run.tables["vectors"]
+    return preparation.learn_count_vectors(scratch_run(spark), *training_inputs(data_dir))
 
 
 COUNT_VECTORS_SQL = """
@@ -105,7 +105,7 @@ WHERE term NOT IN (SELECT word FROM stop_words) GROUP BY row_no, term
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverse document frequency of every hash bucket that the training posts use."""
     run = preparation.learn_idf(spark, *training_inputs(data_dir), scratch_folder(spark))
-    return run.tables["idf"]
+    return run.tables["idf"].select("bucket", "n_posts", "idf")
 
 
 IDF_WEIGHTS_SQL = f"""
@@ -117,8 +117,8 @@ FROM {sql_parts.bucket_counts(TRAINING, "row_no")} GROUP BY bucket
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each training post, its unit-length TF-IDF weights over the 2,500 most used terms."""
-    run = preparation.build_tfidf_vectors(spark, *training_inputs(data_dir), scratch_folder(spark))
-    return run.tables["vectors"]
+    model, posts = preparation.learn_tfidf(scratch_run(spark), *training_inputs(data_dir), 2500)
+    return model.weights(posts, ["row_no"])
 
 
 TFIDF_VECTORS_SQL = rf"""

@@ -16,7 +16,7 @@ def _locations(data_dir: str) -> tuple[str, str]:
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_ratings(inputs.read_lines(spark, table(data_dir, "rating_lines")))
+    return valid_ratings(inputs.read_rating_lines(spark, table(data_dir, "rating_lines")))
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:

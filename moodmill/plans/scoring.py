@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.functions.polarity import prediction
-from moodmill.jobs import preparation, scoring
+from moodmill.jobs import scoring, training
 from moodmill.models.word_bayes import WordBayes
 from moodmill.operators.cleaning import with_tokens
 from moodmill.operators.profiles import confidence_quantiles, profile_authors
@@ -36,10 +36,9 @@ FROM {sql_parts.classified("test_posts")}
 
 def classify_test_posts_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed model's verdicts on the test posts when rare words weigh more."""
-    model, idf = saved_hashed_model(spark, data_dir), scratch_folder(spark)
-    preparation.learn_idf(spark, *training_inputs(data_dir), idf)
-    posts = table(data_dir, "test_posts")
-    run = scoring.classify_with_idf(spark, model, idf, posts, scratch_folder(spark))
+    model, posts = scratch_folder(spark), table(data_dir, "test_posts")
+    training.train_hashed_model_with_idf(spark, *training_inputs(data_dir), model)
+    run = scoring.classify_with_idf(spark, model, model, posts, scratch_folder(spark))
     return run.tables["predictions"]
 
 

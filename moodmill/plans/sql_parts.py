@@ -59,7 +59,8 @@ def light_text(link: str = "", mention: str = "") -> str:
 def holds_keyword(text: str, keyword: str) -> str:
     """An expression for whether `text` holds the `keyword` expression as a whole word."""
     return f"""list_contains(
-        list_transform(regexp_extract_all({text}, '[A-Za-z0-9]+'), lambda w: lower(w)), {keyword})"""
+        list_transform(regexp_extract_all({text}, '[A-Za-z0-9]+'), lambda w: lower(w)),
+        {keyword})"""
 
 
 def _times(value: str, factor: int) -> str:
@@ -155,7 +156,8 @@ def hashed_scores(posts: str, key: str = "row_no", by_idf: bool = False) -> str:
 
 def classified(posts: str, key: str = "row_no") -> str:
     """`hashed_scores` with ``predicted``, which is neutral below 0.7."""
-    return f"(SELECT *, if(probability < 0.7, 2, best) AS predicted FROM {hashed_scores(posts, key)})"
+    scores = hashed_scores(posts, key)
+    return f"(SELECT *, if(probability < 0.7, 2, best) AS predicted FROM {scores})"
 
 
 def _word_scores(posts: str, key: str, tokens: str, constant: str, weight: str) -> str:
@@ -170,7 +172,8 @@ def _word_scores(posts: str, key: str, tokens: str, constant: str, weight: str)
         FROM (SELECT {key}, unnest({tokens}) AS word FROM {tokenized("posts")})
         JOIN model USING (word) GROUP BY ALL)
     SELECT {key}, polarity AS class, size, constant + coalesce(weight, 0) AS score
-    FROM (SELECT {key} FROM posts) JOIN classes ON true LEFT JOIN evidence USING ({key}, polarity)"""
+    FROM (SELECT {key} FROM posts) JOIN classes ON true
+    LEFT JOIN evidence USING ({key}, polarity)"""
     return f"""(
     WITH posts AS MATERIALIZED (SELECT * FROM {posts})
     SELECT * FROM posts JOIN {_verdicts(class_scores, key)} USING ({key}))"""

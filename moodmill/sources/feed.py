@@ -29,8 +29,8 @@ def _with_fields(lines: DataFrame, text: Column) -> DataFrame:
     envelope = F.col("envelope")
     is_object = envelope["closed"] & envelope["broken"].isNull() & (F.size(envelope["posts"]) == 1)
     post = F.get(envelope["posts"], 0)
-    fields = {name: post[name] for name in ("created_at", "lang", "text", "full_text", "lon", "lat")}
-    fields |= {
+    fields = {
+        **{name: post[name] for name in ("created_at", "lang", "text", "full_text", "lon", "lat")},
         "tweet_id": post["id"],
         "screen_name": post["user"]["screen_name"],
         "hashtags": post["hashtags"]["text"],

@@ -35,6 +35,11 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(location).select("_metadata.file_name", F.col("value").alias("line"))
 
 
+def read_rating_lines(spark: SparkSession, location: str) -> DataFrame:
+    """`read_lines` for ratings, which pack many lines to parse into even a small file."""
+    return spread(read_lines(spark, location), "line")
+
+
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """Latin-1 text as rows of ``line_no`` and ``line``. Lines end at LF or CRLF."""
     if is_table(spark, location):

@@ -6,6 +6,7 @@ snapshot unshuffled as long as the writes are small enough for Spark to broadcas
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,14 +25,18 @@ DELETED = "deleted"
 _PUT = "put"
 _OFFERED = "offered"
 
-# A snapshot made by compaction shares the number of its last write, and sorts after it.
+# The kinds of runs. A snapshot made by compaction has the number of its last write and, by its
+# kind, sorts after it.
 _CHANGES = "changes"
+_OFFERS = "offers"
 _SNAPSHOT = "snapshot"
 
 # Compaction is considered once in so many writes. It waits until they weigh a share of the
-# snapshot, so the bytes rewritten stay in proportion to the bytes written.
+# snapshot, so the bytes rewritten stay in proportion to the bytes written, or until there are so
+# many that opening them would slow readers down.
 _COMPACTION_INTERVAL = 16
 _COMPACTION_SHARE = 0.25
+_MAX_PENDING_WRITES = 4096
 
 
 class Collection:
@@ -100,7 +105,7 @@ class Collection:
             name: F.count_if(outcome == name) for name in (INSERTED, REPLACED, DELETED, MODIFIED)
         }
         counts["matched"] = F.count_if(outcome.isin(MODIFIED, UNCHANGED))
-        with self._publish_changes(tag) as run:
+        with self._publish_write(_CHANGES, tag) as run:
             run.write_table("documents", self._stamped(changes), **counts)
             for name, rows in (aside or {}).items():
                 run.write_table(name, rows, **{name: F.count("*")})
@@ -108,7 +113,7 @@ class Collection:
 
     def put(self, documents: DataFrame) -> Run:
         """Replace or insert `documents`, without reading what is stored."""
-        return self._append(documents, _PUT)
+        return self._append(documents, _CHANGES, _PUT)
 
     def offer(self, documents: DataFrame) -> Run:
         """Like `put`, but a stored document with a higher version stays.
@@ -117,7 +122,7 @@ class Collection:
         """
         if self.version is None:
             raise ValueError("only a collection with a version column takes offers")
-        return self._append(documents, _OFFERED)
+        return self._append(documents, _OFFERS, _OFFERED)
 
     def compact(self) -> None:
         """Fold the writes into a new snapshot. A write that lands meanwhile stays on top of it."""
@@ -168,7 +173,7 @@ class Collection:
         if writes:
             rows = scan(writes, F.col("_metadata.file_path").contains(writes[-1].name))
             touched = rows.select(*self.key)
-            snapshot_competes = snapshot and any(marker.tag == _OFFERED for marker in writes)
+            snapshot_competes = snapshot and any(marker.kind == _OFFERS for marker in writes)
             if snapshot_competes:
                 rows = rows.unionByName(stored.join(touched, self.key, "left_semi"))
             if snapshot_competes or len(writes) > 1:
@@ -213,18 +218,24 @@ class Collection:
         )
         run.write_table("documents", rows, documents=F.count("*"))
 
-    def _append(self, documents: DataFrame, outcome: str) -> Run:
-        with self._publish_changes(tag=outcome) as run:
+    def _append(self, documents: DataFrame, kind: str, outcome: str) -> Run:
+        with self._publish_write(kind) as run:
             rows = self._stamped(documents.withColumn("outcome", F.lit(outcome)))
             run.write_table("documents", rows, documents=F.count("*"))
         return run
 
-    def _publish_changes(self, tag: str | None):
+    def _publish_write(self, kind: str, tag: str | None = None) -> AbstractContextManager[Run]:
+        if self._is_compaction_due():
+            self.compact()
+        return runs.publish(self.spark, self.location, kind, tag)
+
+    def _is_compaction_due(self) -> bool:
         snapshot, writes = self._current()
-        if writes and len(writes) % _COMPACTION_INTERVAL == 0:
-            if self._bytes(writes) >= _COMPACTION_SHARE * self._bytes(snapshot):
-                self.compact()
-        return runs.publish(self.spark, self.location, _CHANGES, tag)
+        if len(writes) >= _MAX_PENDING_WRITES:
+            return True
+        if not writes or len(writes) % _COMPACTION_INTERVAL:
+            return False
+        return self._bytes(writes) >= _COMPACTION_SHARE * self._bytes(snapshot)
 
     def _bytes(self, parts: Sequence[Marker]) -> int:
         return sum(folders.size_in_bytes(self.spark, self._folder(marker)) for marker in parts)

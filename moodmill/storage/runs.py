@@ -83,7 +83,7 @@ class Marker(NamedTuple):
 def markers(spark: SparkSession, location: str) -> list[Marker]:
     """The markers of all complete runs at `location`, oldest first."""
     parts = (name.split(".", 3) for name in folders.list_names(spark, f"{location}/{_MARKERS}"))
-    return sorted(Marker(int(number), kind, name, unquote(tag)) for number, kind, name, tag in parts)
+    return sorted(Marker(int(place), kind, name, unquote(tag)) for place, kind, name, tag in parts)
 
 
 def next_number(spark: SparkSession, location: str) -> int:

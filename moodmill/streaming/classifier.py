@@ -94,16 +94,29 @@ def classify_feed(
     return handle_batches(lines.observe("relay", without_id), classifier, state, batch_seconds)
 
 
-def number_received_lines(batch: DataFrame) -> DataFrame:
-    """Give the socket's rows, which come in one partition, ids that rise across restarts too."""
-    arrival_id = F.monotonically_increasing_id() + time.time_ns()
-    return batch.select(
-        arrival_id.alias("arrival_id"),
-        F.col("timestamp").alias("received_at"),
-        F.col("value").alias("line"),
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """What a TCP peer sends, as a stream of ``value`` and ``timestamp`` in the order of arrival."""
+    return spark.readStream.load(
+        format="socket", host=host, port=port, includeTimestamp=True, numPartitions=1
     )
 
 
+def classify_received(
+    received: DataFrame, classifier: BatchClassifier, state: str, batch_seconds: int
+) -> StreamingQuery:
+    """Classify the rows of `socket_lines`, giving them arrival ids that rise across restarts."""
+
+    def classify(batch: DataFrame, number: int) -> None:
+        lines = batch.select(
+            (F.monotonically_increasing_id() + time.time_ns()).alias("arrival_id"),
+            F.col("timestamp").alias("received_at"),
+            F.col("value").alias("line"),
+        )
+        classifier(lines, number)
+
+    return handle_batches(received, classify, state, batch_seconds)
+
+
 def classify_socket(
     spark: SparkSession,
     host: str,
@@ -121,11 +134,4 @@ def classify_socket(
     """
     state = f"{state}/connection-{time.time_ns()}"
     classifier = BatchClassifier.open(spark, model, collection, state, threshold)
-    received = spark.readStream.load(
-        format="socket", host=host, port=port, includeTimestamp=True, numPartitions=1
-    )
-
-    def classify(batch: DataFrame, number: int) -> None:
-        classifier(number_received_lines(batch), number)
-
-    return handle_batches(received, classify, state, batch_seconds)
+    return classify_received(socket_lines(spark, host, port), classifier, state, batch_seconds)

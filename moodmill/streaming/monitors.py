@@ -141,9 +141,8 @@ class _KeywordTracker:
             }
         )
         # A post without a keyword counts nowhere, so its text is not worth cleaning.
-        worth_scoring = F.when(F.size("keywords") > 0, F.col("tweet"))
-        classified = self.model.classify(described.withColumn("tweet", worth_scoring), self.threshold)
-        return classified.select(*self.ledger.columns)
+        described = described.withColumn("tweet", F.when(F.size("keywords") > 0, F.col("tweet")))
+        return self.model.classify(described, self.threshold).select(*self.ledger.columns)
 
     def _hours_after(self, entries: DataFrame) -> DataFrame:
         """Take back what the batch's posts added before, and add their latest versions."""

@@ -1,5 +1,6 @@
 """Opening streams, and starting and finishing their queries."""
 
+import logging
 from collections import Counter
 from collections.abc import Callable
 
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodmill.storage import folders
 
+log = logging.getLogger(__name__)
+
 DEFAULT_BATCH_SECONDS = 60
 
 # As `batch_seconds`, this works off what has arrived and then stops.
@@ -67,4 +70,5 @@ def finish(query: StreamingQuery) -> dict[str, int]:
     for progress in query.recentProgress:
         for counts in progress.observedMetrics.values():
             totals.update(counts.asDict())
+    log.info("stream %s ended: %s", query.id, dict(totals))
     return dict(totals)

@@ -17,7 +17,7 @@ def upsert_customers(
     state: str,
     batch_seconds: int = DEFAULT_BATCH_SECONDS,
 ) -> StreamingQuery:
-    """Apply streamed writes by id. The highest ``write_no`` wins, however late or often it comes."""
+    """Apply streamed writes by id. The highest ``write_no`` wins, however late it comes."""
     store = open_customers(spark, collection)
     writes = stream_table(spark, source, schemas.CUSTOMER_WRITES).where(F.col(KEY).isNotNull())
 

@@ -44,8 +44,9 @@ def masked(text, link="URL", mention="USERTAGGING"):
 
 
 def _split(text, single, unwanted):
+    spaced = "".join(f" {char} " if char in single + "‘’“”«»" else char for char in text)
     found = []
-    for word in "".join(f" {char} " if char in single + "‘’“”«»" else char for char in text).split():
+    for word in spaced.split():
         fused = word in ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
         found += [word[:3], word[3:]] if fused else [word]
     return [word for word in found if word not in unwanted]

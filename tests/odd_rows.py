@@ -75,6 +75,7 @@ def _archives():
 def _feed():
     big = 9 * 10**18
     tags = [{"text": "Sun"}, {"text": "SUN"}, {"text": ""}, {"text": None}, {}, None]
+    accented = "éVACCINE_ Œuvre — naïve… Łódź"
     whole = post_line(id=big, text="vaccine")
     return arrivals(
         [
@@ -84,7 +85,7 @@ def _feed():
             post_line(id=big + 2, text="covid19 vaccines", lon=-130, lat=50.0),
             post_line(id=big + 3, text="x", lon=100.001, lat=0),
             post_line(id=big + 4, text="vaccine", full_text="", user={}, created_at=None),
-            post_line(id=big + 5, full_text="éVACCINE_ Œuvre — naïve… Łódź", hashtags=tags, user={}),
+            post_line(id=big + 5, full_text=accented, hashtags=tags, user={}),
             post_line(id=big + 6, text="covid", user={"screen_name": "a\tb"}, created_at="x\ny"),
             post_line(id=big + 7, text="vaccine", user=None),
             post_line(id=big + 8, text="vaccine", lang="EN"),
@@ -164,7 +165,8 @@ def _odd_rows():
         ]
         + [("renamed", "Minnie", "Street")],
         "customer_inbox": [
-            (_FIRST_ID + number, _FIRST_ID + batch, *fields) for number, batch, *fields in writes * 2
+            (_FIRST_ID + number, _FIRST_ID + batch, *fields)
+            for number, batch, *fields in writes * 2
         ],
     }
 
@@ -173,5 +175,6 @@ def write_with_odd_rows(source, target):
     """Copy the tables of the folder `source` to `target`, adding the odd rows."""
     for name, rows in _odd_rows().items():
         table = pq.read_table(source / f"{name}.parquet")
-        odd = pa.Table.from_pylist([dict(zip(table.column_names, row)) for row in rows], table.schema)
+        records = [dict(zip(table.column_names, row)) for row in rows]
+        odd = pa.Table.from_pylist(records, table.schema)
         pq.write_table(pa.concat_tables([odd, table]), target / f"{name}.parquet")

@@ -67,7 +67,12 @@ def test_markup_goes_and_entities_are_decoded_once(spark):
 
 
 def test_masks_need_something_to_cover(spark):
-    expected = {"Awww.so": "aURL", "#a#b": "a#b", "@ # www. x": "@ # www. x", "@www.a": "USERTAGGING"}
+    expected = {
+        "Awww.so": "aURL",
+        "#a#b": "a#b",
+        "@ # www. x": "@ # www. x",
+        "@www.a": "USERTAGGING",
+    }
     assert by_text(cleaning.with_masked_text(texts(spark, expected)), "masked") == expected
 
 
@@ -109,7 +114,8 @@ def test_folding_to_ascii(spark):
 
 def test_keywords_match_whole_words_and_are_taken_literally(spark):
     expected = {"#Covid-19": True, "é_COVID": True, "covid19": False, "c++!": True, "cxx": False}
-    assert by_text(texts(spark, expected), holds_keyword(F.col("tweet"), "covid", "c++")) == expected
+    holds = holds_keyword(F.col("tweet"), "covid", "c++")
+    assert by_text(texts(spark, expected), holds) == expected
 
 
 def test_written_words_are_shortened_only_after_counting(spark):

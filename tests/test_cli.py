@@ -21,9 +21,8 @@ def test_training_and_testing_from_csv_files(capsys, tmp_path):
     posts, stop_words, model = (tmp_path / name for name in ("posts.csv", "stop.txt", "model"))
     posts.write_text('4,1,d,q,u,"good, the best"\n0,2,d,q,u,bad and sad\n' * 20)
     stop_words.write_text("the\nand\n")
-    trained = run(
-        capsys, "train-hashed-model", "--posts", posts, "--stop-words", stop_words, "--output", model
-    )
+    sources = "--posts", posts, "--stop-words", stop_words
+    trained = run(capsys, "train-hashed-model", *sources, "--output", model)
     outputs = "--output", tmp_path / "out", "--collection", tmp_path / "store"
     tested = run(capsys, "classify-test-posts", "--model", model, "--posts", posts, *outputs)
     assert trained["accuracy"] == 1
@@ -31,8 +30,9 @@ def test_training_and_testing_from_csv_files(capsys, tmp_path):
 
 
 def test_counting_the_words_of_a_text_file(spark, capsys, tmp_path):
-    (tmp_path / "book.txt").write_text("b a b\n")
-    report = run(capsys, "count-words", "--books", tmp_path / "book.txt", "--output", tmp_path / "out")
+    book = tmp_path / "book.txt"
+    book.write_text("b a b\n")
+    report = run(capsys, "count-words", "--books", book, "--output", tmp_path / "out")
     words = spark.read.parquet(f"{report['folder']}/words")
     assert list(map(tuple, words.collect())) == tuples(words) == [("a", 1), ("b", 2)]
 

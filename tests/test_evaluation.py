@@ -45,7 +45,7 @@ def test_empty_cells_are_listed_and_divisions_by_zero_give_zero(spark):
 
 def test_the_threshold_itself_is_neutral_only_on_request(spark):
     scored = frame(spark, "best int, probability double", [(4, 0.69), (4, 0.7), (4, 0.71)])
-    found = scored.select("probability", prediction(0.7), prediction(0.7, neutral_at_threshold=True))
+    found = scored.select("probability", prediction(), prediction(neutral_at_threshold=True))
     assert tuples(found) == [(0.69, 2, 2), (0.7, 4, 2), (0.71, 4, 4)]
 
 

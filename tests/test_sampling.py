@@ -7,7 +7,7 @@ from tests.support import assert_plausible_count, read_rows, tuples
 
 
 def assert_evenly_drawn(posts, drawn, chance):
-    """Overall, in each class and in each tenth of the file, about `chance` of the rows are drawn."""
+    """About `chance` of the rows are drawn: overall, per class and per tenth of the file."""
     numbers = sorted(post["row_no"] for post in posts)
     tenth = len(numbers) // 10
     groups = [numbers, *(numbers[at * tenth : (at + 1) * tenth] for at in range(10))]

@@ -69,7 +69,7 @@ def test_filters_and_limits_reach_the_scan(spark, data_dir):
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_lookup_spreads_a_hot_key_and_loses_no_row(spark, skewed):
-    names = spark.range(2000).select(F.col("id").cast("int").alias("key"), F.hex("id").alias("name"))
+    names = spark.range(2000).selectExpr("int(id) AS key", "hex(id) AS name")
     joined = look_up(skewed, names, "key")
     assert "Broadcast" not in plan_of(joined)
     assert tuples(joined) == tuples(skewed.join(names, "key", "left"))

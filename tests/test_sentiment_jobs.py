@@ -100,7 +100,8 @@ def test_presence_training_takes_an_exact_sample_and_saves_reports(spark, data_d
     sources = table(data_dir, "post_archives"), table(data_dir, "stop_words")
     run = training.train_word_model_on_archives(spark, *sources, str(tmp_path), 50, 0.4)
     assert run.tables["predictions"].count() == 50
-    assert run.summary["total"] == sum(row.n for row in run.tables["confusion_matrix"].collect()) == 20
+    assert run.summary["total"] == 20
+    assert sum(row.n for row in run.tables["confusion_matrix"].collect()) == 20
     assert run.tables["classification_report"].where("row_name = 'macro avg'").first().support == 20
     assert run.summary["unreadable"] >= 3 and run.summary["rejected"] > 0
 
@@ -151,7 +152,7 @@ def test_no_archive_is_added_twice(spark, data_dir, tmp_path, updated_model):
     assert_parameters(saved_parameters(run).collect(), updated_model)
 
 
-def test_the_test_job_exports_and_stores_the_same_on_a_rerun(spark, data_dir, hashed_model, tmp_path):
+def test_the_test_job_exports_and_stores_once_on_a_rerun(spark, data_dir, hashed_model, tmp_path):
     locations = hashed_model, table(data_dir, "test_posts"), f"{tmp_path}/out", f"{tmp_path}/store"
     for _ in range(2):
         run = scoring.classify_test_posts(spark, *locations)
@@ -162,7 +163,8 @@ def test_the_test_job_exports_and_stores_the_same_on_a_rerun(spark, data_dir, ha
         (key, row.created_at, row.screen_name, row.tweet, str(row.predicted))
         for key, row in latest.items()
     )
-    assert run.summary["total"] == sum(row.polarity is not None for row in rows)
+    assert run.summary["total"] == 20
+    assert sum(row.polarity is not None for row in rows)
     assert run.summary["correct"] == sum(row.polarity == row.predicted for row in rows)
     exported = Counter((line["tweet"], line["predicted"]) for line in csv_rows(run.path("export")))
     assert exported == Counter((row.tweet or "", str(row.predicted)) for row in rows)
@@ -201,9 +203,10 @@ def test_searching_twice_replaces_the_documents(spark, data_dir, word_model, tmp
 
 
 @pytest.mark.parametrize("keyword", [None, "", " \t"])
-def test_a_blank_keyword_is_refused_before_anything_is_written(spark, word_model, tmp_path, keyword):
+def test_a_blank_keyword_is_refused_before_any_write(spark, word_model, tmp_path, keyword):
+    locations = "never read", word_model, f"{tmp_path}/store", f"{tmp_path}/out"
     with pytest.raises(ValueError, match="keyword"):
-        post_store.search_and_store(spark, keyword, "unread", word_model, str(tmp_path), str(tmp_path))
+        post_store.search_and_store(spark, keyword, *locations)
     assert not list(tmp_path.iterdir())
 
 

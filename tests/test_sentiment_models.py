@@ -85,7 +85,8 @@ def test_loading_fails_clearly(spark, tmp_path, word_model):
 
 
 def test_accuracy_by_sample_size_equals_training_each_sample(spark, medium_dir, stop_words):
-    rows = {r.sample_size: r for r in evaluation.accuracy_by_sample_size(spark, medium_dir).collect()}
+    result = evaluation.accuracy_by_sample_size(spark, medium_dir)
+    rows = {row.sample_size: row for row in result.collect()}
     test = brute_force.examples(read_rows(medium_dir, "test_posts"), stop_words)
     posts = data_folder.labeled_posts(spark, medium_dir).where("polarity IN (0, 4)")
     assert set(rows) == {2000, 10000, 20000, 0}

@@ -79,9 +79,10 @@ def test_headerless_csv_is_numbered_in_file_order(spark, tmp_path):
 def test_unzipped_post_files_are_loaded_strictly(spark, tmp_path):
     text = '4,1,d,q,u,café\r\n\n0,2,d,q,u,"a ""b"""\n4,3,d,q,u,t,seventh\n4,4,d\n'
     (tmp_path / "posts.csv").write_bytes(text.encode("latin-1"))
-    stored = loading.load_post_files(spark, f"{tmp_path}/posts.csv", f"{tmp_path}/out").tables["posts"]
-    assert tuples(loading.good_rows(stored).select("line_no", "tweet")) == [(1, "café"), (3, 'a "b"')]
-    assert rejected(stored, "line_no") == [(4,), (5,)]
+    run = loading.load_post_files(spark, f"{tmp_path}/posts.csv", f"{tmp_path}/out")
+    posts = loading.good_rows(run.tables["posts"])
+    assert tuples(posts.select("line_no", "tweet")) == [(1, "café"), (3, 'a "b"')]
+    assert rejected(run.tables["posts"], "line_no") == [(4,), (5,)]
 
 
 @pytest.mark.parametrize(
@@ -124,7 +125,8 @@ def test_lowest_rated_from_raw_files_is_written_in_order(spark, tmp_path):
 
 
 def test_min_temperatures_are_written_as_tab_separated_lines(spark, tmp_path):
-    (tmp_path / "1900.csv").write_text("A,d,TMIN,-148\nA,d,TMIN,-75\nA,d,TMAX,-200\nTMIN,d,PRCP,0\n")
+    lines = "A,d,TMIN,-148\nA,d,TMIN,-75\nA,d,TMAX,-200\nTMIN,d,PRCP,0\n"
+    (tmp_path / "1900.csv").write_text(lines)
     run = reports.find_min_temperatures(spark, f"{tmp_path}/1900.csv", f"{tmp_path}/out")
     assert tuples(spark.read.text(run.path("lines"))) == [("A\t5.36F",)]
 
@@ -145,7 +147,8 @@ def test_only_real_dates_in_the_exact_form_are_parsed(spark):
         "": None,
     }
     dates = frame(spark, "date string", [(date,) for date in expected])
-    assert dict(dates.select("date", F.unix_seconds(parse_post_date(dates.date))).collect()) == expected
+    parsed = dates.select("date", F.unix_seconds(parse_post_date(dates.date)))
+    assert dict(parsed.collect()) == expected
 
 
 def test_percentages_round_exact_halves_up(spark):

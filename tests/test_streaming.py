@@ -17,11 +17,12 @@ from moodmill.plans.customers import AFTER_STREAMED_UPSERT_SQL
 from moodmill.plans.data_folder import table
 from moodmill.storage.collection import Collection
 from moodmill.streaming import classifier, monitors, relay, upserts
-from moodmill.streaming.runner import UNTIL_CAUGHT_UP, finish
+from moodmill.streaming.runner import UNTIL_CAUGHT_UP, finish, stream_table
 from tests.odd_rows import arrivals, post_line, relay_line
-from tests.support import add_file, arrow_table, assert_same_rows, frame, run_sql, tuples
+from tests.support import add_file, arrow_table, assert_same_rows, run_sql, tuples
 
-SUBSCRIPTION = {"keywords": ["covid", "vaccine"], "box": [-130.0, -20, 100, 50]}
+KEYWORDS = ["covid", "vaccine"]
+SUBSCRIPTION = {"keywords": KEYWORDS, "box": [-130.0, -20, 100, 50]}
 
 
 def catch_up(job):
@@ -60,7 +61,7 @@ def test_parsing_survives_restarts(spark, data_dir, places):
     assert_same_rows(spark.read.parquet(output), run_sql(data_dir, streams.PARSED_LINES_SQL))
 
 
-def test_the_classifier_reads_what_the_relay_writes(spark, data_dir, hashed_model, places, tmp_path):
+def test_the_relay_feeds_the_classifier(spark, data_dir, hashed_model, places, tmp_path):
     source, lines, state = places
     job = partial(relay.relay_feed, spark, *places, **SUBSCRIPTION)
     feed_out_of_order(data_dir, "post_feed", source, state, job)
@@ -79,10 +80,9 @@ def test_the_classifier_survives_restarts(spark, data_dir, hashed_model, places)
     feed_out_of_order(data_dir, "relay_lines", source, state, job)
     stored = open_post_store(spark, output).read().drop("arrival_id")
     assert_same_rows(stored, run_sql(data_dir, streams.RELAY_STORE_SQL))
-    assert_same_rows(
-        spark.read.parquet(f"{state}/rejected/*/lines").select("arrival_id"),
-        run_sql(data_dir, f"SELECT arrival_id FROM ({streams.PARSED_LINES_SQL}) WHERE NOT accepted"),
-    )
+    set_aside = spark.read.parquet(f"{state}/rejected/*/lines").select("arrival_id")
+    unusable = f"SELECT arrival_id FROM ({streams.PARSED_LINES_SQL}) WHERE NOT accepted"
+    assert_same_rows(set_aside, run_sql(data_dir, unusable))
 
 
 def test_unusable_feed_lines_are_counted_and_store_nothing(spark, hashed_model, places):
@@ -116,13 +116,15 @@ def test_a_timed_stream_runs_until_it_is_stopped(spark, places):
 
 
 def test_later_socket_lines_win_within_and_across_batches(spark, hashed_model, places):
-    _, output, state = places
+    source, output, state = places
+    # Files of the socket's shape stand in for it; the socket is never connected.
+    shape = classifier.socket_lines(spark, "localhost", 9).schema.toDDL()
     classify = classifier.BatchClassifier.open(spark, hashed_model, output, state, 0.7)
     moment = datetime(2024, 3, 4, tzinfo=timezone.utc)
-    for number, batch in enumerate([[(1, "old"), (1, "new"), (2, "old")], [(2, "new")]]):
-        received = [(relay_line(*post), moment) for post in batch]
-        rows = frame(spark, "value string, timestamp timestamp", received).coalesce(1)
-        classify(classifier.number_received_lines(rows), number)
+    for batch in [(1, "old"), (1, "new"), (2, "old")], [(2, "new")]:
+        add_file(source, arrow_table(shape, [(relay_line(*post), moment) for post in batch]))
+        received = stream_table(spark, source, shape)
+        catch_up(partial(classifier.classify_received, received, classify, state))
     assert tuples(classify.store.read().select("_id", "tweet")) == [("1", "new"), ("2", "new")]
 
 
@@ -145,7 +147,7 @@ def test_unknown_words_survive_restarts(spark, data_dir, word_model, places):
 
 def test_keyword_hours_survive_restarts(spark, data_dir, hashed_model, places):
     source, output, _ = places
-    job = partial(monitors.track_keywords, spark, source, hashed_model, output, ["covid", "vaccine"])
+    job = partial(monitors.track_keywords, spark, source, hashed_model, output, KEYWORDS)
     feed_out_of_order(data_dir, "relay_lines", source, output, job)
     hours = monitors.open_keyword_hours(spark, output).read()
     assert_same_rows(hours, run_sql(data_dir, streams.KEYWORD_HOURS_SQL))
@@ -153,7 +155,7 @@ def test_keyword_hours_survive_restarts(spark, data_dir, hashed_model, places):
 
 def test_an_edit_is_taken_back_once_despite_a_crash(spark, hashed_model, places, monkeypatch):
     source, output, _ = places
-    job = partial(monitors.track_keywords, spark, source, hashed_model, output, ["covid", "vaccine"])
+    job = partial(monitors.track_keywords, spark, source, hashed_model, output, KEYWORDS)
 
     def deliver(arrival_id, text):
         lines = arrivals([relay_line(1, f"{text} {'love happy ' * 9}")], arrival_id)
