@@ -20,6 +20,7 @@ from moodmill.jobs import (
     scoring,
     training,
 )
+from moodmill.plans import catalog
 from moodmill.session import build_session
 from moodmill.storage.runs import Run
 from moodmill.streaming import classifier, monitors, relay, upserts
@@ -65,6 +66,7 @@ JOBS = (
     monitors.count_unknown_words,
     customers.create_customers,
     customers.maintain_customers,
+    customers.find_customers,
     customers.sort_customers,
     upserts.upsert_customers,
     reports.count_words,
@@ -75,6 +77,7 @@ JOBS = (
     recommendations.recommend_to_user,
     recommendations.recommend_to_everyone,
     recommendations.evaluate_factors,
+    catalog.run_query,
 )
 
 

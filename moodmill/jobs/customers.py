@@ -14,6 +14,8 @@ from moodmill.operators.documents import (
     InsertWithoutIds,
     Update,
     Upsert,
+    find,
+    first,
 )
 from moodmill.operators.ordering import count_off, sort_in_stretches
 from moodmill.sources import inputs
@@ -49,7 +51,8 @@ def apply_changes(store: Collection, changes: Sequence[Change], name: str) -> li
     """Apply `changes` in order, storing each, and return their runs with the counts.
 
     Each change is recorded under `name` and its position, in the step that stores it. Calling
-    again with the same name goes on after the last one that was completed.
+    again with the same name goes on after the last one that was completed. A run's table
+    ``documents`` lists the ids that it touched, a generated one beside its ``write_no``.
     """
     runs = []
     for position, change in enumerate(changes, start=1):
@@ -83,6 +86,27 @@ def maintain_customers(spark: SparkSession, collection: str, changes: str, name:
     return apply_changes(open_customers(spark, collection), listed, name)
 
 
+def find_customers(
+    spark: SparkSession,
+    collection: str,
+    output: str,
+    condition: str = "true",
+    fields: Sequence[str] = ("*",),
+    without: Sequence[str] = (),
+    limit: int = 0,
+) -> Run:
+    """Write the stored documents that meet a Spark SQL condition, with the chosen fields.
+
+    A `limit` above 0 keeps only that many, those with the lowest ids.
+    """
+    found = find(open_customers(spark, collection).read(), condition)
+    if limit:
+        found = first(found, [KEY], limit)
+    with publish(spark, output) as run:
+        run.write_table("found", find(found, fields=fields, without=without), found=F.count("*"))
+    return run
+
+
 def sort_customers(spark: SparkSession, documents: str, output: str) -> Run:
     """Write the documents by name in both directions; ``places`` has both of their positions."""
     rows = inputs.read_documents(spark, documents, schemas.CUSTOMERS)

@@ -78,16 +78,18 @@ def rescore_store(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> Run:
     """Score every stored post again with the hashed model, and record which verdicts changed."""
-    store = open_post_store(spark, collection)
-    posts = store.read().withColumnsRenamed({"_id": "tweet_id", "polarity": "old_polarity"})
-    classified = HashedBayes.load(spark, model).classify(posts.drop("probability"), threshold)
+    classifier = HashedBayes.load(spark, model)
+
+    def rescore(documents: DataFrame) -> DataFrame:
+        posts = documents.withColumnsRenamed({"_id": "tweet_id", "polarity": "old_polarity"})
+        return as_documents(classifier.classify(posts.drop("probability"), threshold))
+
     changed = ~F.col("polarity").eqNullSafe(F.col("old_polarity"))
-    rescored = as_documents(classified).withColumn("changed", changed)
+    columns = "_id", "old_polarity", "polarity", "probability", changed.alias("changed")
     with publish(spark, output) as run:
-        rescored = run.write_table(
-            "verdicts", rescored, documents=F.count("*"), changed=F.count_if("changed")
-        )
-        store.offer(rescored)
+        stored = open_post_store(spark, collection).rewrite(rescore).tables["documents"]
+        counts = {"documents": F.count("*"), "changed": F.count_if("changed")}
+        run.write_table("verdicts", stored.select(*columns), **counts)
     return run
 
 

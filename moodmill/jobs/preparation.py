@@ -74,7 +74,7 @@ def learn_count_vectors(run: Run, posts: str, stop_words: str) -> DataFrame:
         "vocabulary", indexed, n_terms=F.count("*"), n_bytes=table_bytes(indexed)
     )
     counts = features.count_terms_per_post(terms, ["row_no"])
-    vectors = look_up(counts, vocabulary, "term", run.summary["n_bytes"])
+    vectors = look_up(counts, vocabulary, "term", run.summary["n_bytes"], costly=True)
     return vectors.select("row_no", "term", "term_index", "n")
 
 

@@ -126,7 +126,7 @@ class WordBayes:
         table = self.vocabulary.select("word", (weights[1] - weights[0]).alias("weight"))
         words = tokenized.select(*key, F.explode_outer(tokens).alias("word"))
         margin = F.zeroifnull(F.sum("weight")) + (constants[1] - constants[0])
-        weighted = look_up(words, table, "word", self.n_bytes)
+        weighted = look_up(words, table, "word", self.n_bytes, costly=True)
         labels = rank_classes(list(self.posts.values()))
         return with_verdict(weighted.groupBy(*key).agg(margin.alias("margin")), labels)
 

@@ -42,14 +42,19 @@ def first(documents: DataFrame, order: Sequence[str], size: int = 1) -> DataFram
     return documents.orderBy(*order).limit(size)
 
 
-def mark_replacements(stored: DataFrame, documents: DataFrame, key: str) -> DataFrame:
-    """Give each of `documents` the outcome replaced or inserted.
+def _taken_keys(stored: DataFrame, documents: DataFrame, key: str) -> DataFrame:
+    """The stored keys among `documents`. With these on the right, a small batch shuffles none."""
+    return stored.select(key).join(documents.select(key), key, "left_semi")
 
-    The stored keys are narrowed to the incoming ones first, so a small batch shuffles none.
-    """
-    taken = stored.select(key).join(documents.select(key), key, "left_semi")
-    marked = documents.join(taken.withColumn("outcome", F.lit(REPLACED)), key, "left")
-    return marked.fillna({"outcome": INSERTED})
+
+def _unstored(stored: DataFrame, documents: DataFrame, key: str) -> DataFrame:
+    return documents.join(_taken_keys(stored, documents, key), key, "left_anti")
+
+
+def mark_replacements(stored: DataFrame, documents: DataFrame, key: str) -> DataFrame:
+    """Give each of `documents` the outcome replaced or inserted."""
+    taken = _taken_keys(stored, documents, key).withColumn("outcome", F.lit(REPLACED))
+    return documents.join(taken, key, "left").fillna({"outcome": INSERTED})
 
 
 @dataclass(frozen=True)
@@ -80,7 +85,7 @@ class InsertWithoutIds:
     def effect(self, stored: DataFrame, key: str) -> Effect:
         digest = F.md5(F.to_json(F.struct(*sorted(self.writes.columns))))
         new = self.writes.where(F.col(key).isNull()).distinct().withColumn(key, digest)
-        return Effect(mark_replacements(stored, new, key).where(F.col("outcome") == INSERTED))
+        return Effect(_unstored(stored, new, key).withColumn("outcome", F.lit(INSERTED)))
 
 
 @dataclass(frozen=True)
@@ -96,12 +101,8 @@ class InsertWithIds:
     def effect(self, stored: DataFrame, key: str) -> Effect:
         writes = self.writes.where(F.col(key).isNotNull())
         # Matching on write_no, which is unique, keeps a much-requested id out of every join.
-        entitled = (
-            writes.groupBy(key)
-            .agg(F.min("write_no").alias("write_no"))
-            .join(stored, key, "left_anti")
-            .select("write_no", F.lit(False).alias("clashes"))
-        )
+        firsts = writes.groupBy(key).agg(F.min("write_no").alias("write_no"))
+        entitled = _unstored(stored, firsts, key).select("write_no", F.lit(False).alias("clashes"))
         scratch = scratch_run(stored.sparkSession)
         checked = scratch.write_table(
             "checked",

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import DEFAULT_THRESHOLD, NEUTRAL, polarity_counts, prediction
 from moodmill.functions.values import format_percentage
-from moodmill.operators.rows import named, stack
+from moodmill.operators.rows import named, small_table, stack
 
 # The topic of a post that no search found.
 NO_TOPIC = "NO_QUERY"
 
+# The last two lines of a classification report.
+_PLAIN_MEAN = "macro avg"
+_WEIGHTED_MEAN = "weighted avg"
+
 
 def _labelled(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("polarity").isNotNull())
@@ -87,9 +91,10 @@ def classification_report(matrix: DataFrame) -> DataFrame:
     # Each label feeds three lines of the report, and every line is a weighted mean.
     lines = F.array(
         line(F.col("label").cast("string"), F.lit(1)),
-        line(F.lit("macro avg"), F.lit(1)),
-        line(F.lit("weighted avg"), F.col("support")),
+        line(F.lit(_PLAIN_MEAN), F.lit(1)),
+        line(F.lit(_WEIGHTED_MEAN), F.col("support")),
     )
+    always = small_table(matrix.sparkSession, "row_name string", [[_PLAIN_MEAN, _WEIGHTED_MEAN]])
     weight = F.col("weight")
     means = {name: ratio(F.sum(F.col(name) * weight), F.sum(weight)) for name in measures}
     return (
@@ -97,8 +102,9 @@ def classification_report(matrix: DataFrame) -> DataFrame:
         .groupBy("label")
         .agg(*named(measures), support.alias("support"))
         .select("*", F.inline(lines))
+        .unionByName(always, allowMissingColumns=True)
         .groupBy("row_name")
-        .agg(*named(means), F.sum("support").alias("support"))
+        .agg(*named(means), F.zeroifnull(F.sum("support")).alias("support"))
     )
 
 

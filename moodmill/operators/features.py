@@ -100,7 +100,7 @@ def describe_presence(
     words = posts.select(*key, F.explode_outer(F.array_distinct("tokens")).alias("word"))
     known = vocabulary.select("word", F.lit(True).alias("known"))
     return (
-        look_up(words, known, "word", size)
+        look_up(words, known, "word", size, costly=True)
         .groupBy(*key)
         .agg(
             F.sort_array(F.collect_list(F.when(F.col("known"), F.col("word")))).alias("present"),

@@ -4,53 +4,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from moodmill.storage.runs import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.moodmill.lookup.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 16
-_PROBE_FRACTION = 0.01
-_HOT_SHARE = 0.001
 
+# Of a large table, at most this many entries of at most this size are broadcast: 50 MB in all.
+_POPULAR_ENTRIES = 100_000
+_POPULAR_ENTRY_BYTES = 500
+_PROBE_FRACTION = 0.01
 
-def table_bytes(table: DataFrame) -> Column:
-    """An aggregate for the size in memory of a table of numbers, texts and arrays of numbers."""
 
+def _row_bytes(table: DataFrame) -> Column:
     def width(field: StructField) -> Column:
         if isinstance(field.dataType, StringType):
-            return F.coalesce(F.octet_length(field.name), F.lit(0)) + 16
+            return F.zeroifnull(F.octet_length(field.name)) + 16
         if isinstance(field.dataType, ArrayType):
-            return F.coalesce(F.array_size(field.name), F.lit(0)) * 8 + 24
+            return F.zeroifnull(F.array_size(field.name)) * 8 + 24
         return F.lit(8)
 
-    return F.coalesce(F.sum(sum(map(width, table.schema), _ROW_OVERHEAD_BYTES)), F.lit(0))
+    return sum(map(width, table.schema), _ROW_OVERHEAD_BYTES)
+
 
+def table_bytes(table: DataFrame) -> Column:
+    """An aggregate for the size in memory of a table of numbers, texts and arrays of numbers."""
+    return F.zeroifnull(F.sum(_row_bytes(table)))
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, size: int | None = None) -> DataFrame:
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, size: int | None = None, costly: bool = False
+) -> DataFrame:
     """Left join `rows` to a `table` that has one row per `key`.
 
     The table is broadcast if its `size` in bytes, measured here unless the caller knows it, is
-    within ``spark.moodmill.lookup.broadcastBytes``. Otherwise both sides are shuffled, and the
-    rows of popular keys are salted over all partitions.
+    within ``spark.moodmill.lookup.broadcastBytes``. Otherwise only its most requested entries
+    are. Their rows, which include every hot key and most words of any text, stay where they are,
+    and just the rest is shuffled. That way reads `rows` three times, so `costly` ones are stored
+    first.
     """
-    settings = rows.sparkSession.conf
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     if size is None:
         size = table.select(table_bytes(table)).first()[0]
-    if size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+    if size <= int(limit):
         return rows.join(F.broadcast(table), key, "left")
 
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(key).isin(_hot_hashes(rows, key)), partitions).otherwise(1)
-    # The salt comes from the row's content, so a retried task sends each row to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copies = table.withColumn(key, F.col(key).cast(rows.schema[key].dataType)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
-
-
-def _hot_hashes(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the keys that hold a noticeable share of a sample. They steer only the layout."""
-    counts = rows.select(F.xxhash64(key).alias("hash")).sample(_PROBE_FRACTION, seed=0)
-    counts = counts.groupBy("hash").count()
-    total = counts.select(F.sum("count")).scalar()
-    return [row.hash for row in counts.where(F.col("count") > total * _HOT_SHARE).collect()]
+    rows = materialize(rows) if costly else rows
+    popular = _popular_entries(rows, table, key).withColumn("_popular", F.lit(True))
+    probed = rows.join(F.broadcast(popular), key, "left")
+    is_settled = F.col("_popular").isNotNull() | F.col(key).isNull()
+    others = probed.where(~is_settled).select(*rows.columns).join(table, key, "left")
+    return probed.where(is_settled).drop("_popular").unionByName(others)
+
+
+def _popular_entries(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The keys that a sample of `rows` asks for most, each with its entry in `table` or nulls.
+
+    The sample decides only which way a row takes. It is stored, so all tasks agree on that.
+    """
+
+    def bounded(entries: DataFrame) -> DataFrame:
+        return entries.where(_row_bytes(entries) <= _POPULAR_ENTRY_BYTES)
+
+    asked = bounded(rows.select(key).sample(_PROBE_FRACTION, seed=0)).groupBy(key).count()
+    keys = materialize(asked.orderBy(F.desc("count")).limit(_POPULAR_ENTRIES).select(key))
+    found = table.join(F.broadcast(keys), key, "left_semi")
+    return materialize(bounded(keys.join(found, key, "left")))

@@ -39,5 +39,5 @@ def busiest_user(ratings: DataFrame) -> int | None:
 
 def history(ratings: DataFrame, titles: DataFrame, user_id: int | None) -> DataFrame:
     """Everything that one user rated, with titles."""
-    named = look_up(ratings.where(F.col("user_id") == user_id), titles, "movie_id")
+    named = look_up(ratings.where(F.col("user_id") == user_id), titles, "movie_id", costly=True)
     return named.select("user_id", "movie_id", "title", "rating")

@@ -94,13 +94,15 @@ classes AS (
            coalesce(hits / nullif(support, 0), 0) AS r,
            coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1, support
     FROM sums)
-SELECT row_name, p AS "precision", r AS recall, f1, support::BIGINT AS support FROM classes
-UNION ALL
-SELECT 'macro avg', avg(p), avg(r), avg(f1), sum(support)::BIGINT FROM classes
-UNION ALL
-SELECT 'weighted avg', sum(p * support) / sum(support), sum(r * support) / sum(support),
-       sum(f1 * support) / sum(support), sum(support)::BIGINT
-FROM classes
+SELECT row_name, coalesce(p, 0) AS "precision", coalesce(r, 0) AS recall, coalesce(f1, 0) AS f1,
+       coalesce(support, 0)::BIGINT AS support
+FROM (SELECT * FROM classes
+      UNION ALL
+      SELECT 'macro avg', avg(p), avg(r), avg(f1), sum(support) FROM classes
+      UNION ALL
+      SELECT 'weighted avg', sum(p * support) / sum(support), sum(r * support) / sum(support),
+             sum(f1 * support) / sum(support), sum(support)
+      FROM classes)
 """
 
 
@@ -154,9 +156,10 @@ def describe_scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_STATISTICS_SQL = f"""
 SELECT measure, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS stddev,
        min(value) AS minimum, max(value) AS maximum
-FROM (SELECT unnest(['polarity', 'predicted', 'probability']) AS measure,
-             unnest([polarity, predicted, probability]) AS value
-      FROM {sql_parts.classified("test_posts")})
+FROM (SELECT measure, CASE measure WHEN 'polarity' THEN polarity WHEN 'predicted' THEN predicted
+                                   ELSE probability END AS value
+      FROM unnest(['polarity', 'predicted', 'probability']) AS measures(measure)
+      LEFT JOIN {sql_parts.classified("test_posts")} ON true)
 GROUP BY measure
 """
 
@@ -168,15 +171,16 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLASSIFIER_COMPARISON_SQL = f"""
-SELECT classifier, count(*) AS total, count(*) FILTER (probability < 0.7) AS n_neutral,
+SELECT classifier, count(row_no) AS total, count(*) FILTER (probability < 0.7) AS n_neutral,
        count(*) FILTER (polarity = if(probability < 0.7, 2, best)) AS correct,
-       correct / total AS accuracy,
-       printf('%.2f%%', ((20000 * correct + total) // (2 * total)) / 100) AS shown
+       correct / nullif(total, 0) AS accuracy,
+       printf('%.2f%%', ((20000 * correct + total) // nullif(2 * total, 0)) / 100) AS shown
 FROM (SELECT 'hashed' AS classifier, * FROM {sql_parts.hashed_scores(_LABELLED)}
       UNION ALL SELECT 'idf', * FROM {sql_parts.hashed_scores(_LABELLED, by_idf=True)}
       UNION ALL SELECT 'vocabulary', * FROM {sql_parts.vocabulary_scores(_LABELLED)}
       UNION ALL SELECT 'presence', * FROM {sql_parts.presence_scores(_LABELLED)})
-GROUP BY classifier
+RIGHT JOIN unnest(['hashed', 'idf', 'vocabulary', 'presence']) AS variants(classifier)
+USING (classifier) GROUP BY classifier
 """
 
 

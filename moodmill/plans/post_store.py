@@ -59,8 +59,7 @@ def rescore_store(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = classified_relay_store(spark, data_dir, model)
     update_hashed_model(spark, model, table(data_dir, "post_archives"))
     run = post_store.rescore_store(spark, model, collection, scratch_folder(spark))
-    columns = "_id", "old_polarity", "polarity", "probability", "changed"
-    return run.tables["verdicts"].select(*columns)
+    return run.tables["verdicts"]
 
 
 def export_store_csv(spark: SparkSession, data_dir: str) -> DataFrame:

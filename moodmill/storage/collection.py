@@ -5,8 +5,8 @@ collection. Reading lays the writes over the last snapshot with an anti join, wh
 snapshot unshuffled as long as the writes are small enough for Spark to broadcast.
 """
 
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ DELETED = "deleted"
 _PUT = "put"
 _OFFERED = "offered"
 
-# The kinds of runs. A snapshot made by compaction has the number of its last write and, by its
-# kind, sorts after it.
+# The kinds of runs. A rewrite has the number of the last run that it took in and, by its kind
+# and time, sorts after that.
 _CHANGES = "changes"
 _OFFERS = "offers"
 _SNAPSHOT = "snapshot"
@@ -39,6 +39,10 @@ _COMPACTION_SHARE = 0.25
 _MAX_PENDING_WRITES = 4096
 
 
+class OvertakenError(RuntimeError):
+    """Another snapshot was published while a rewrite was under way."""
+
+
 class Collection:
     """The documents at `location`, told apart by the `key` columns.
 
@@ -124,13 +128,24 @@ class Collection:
             raise ValueError("only a collection with a version column takes offers")
         return self._append(documents, _OFFERS, _OFFERED)
 
-    def compact(self) -> None:
-        """Fold the writes into a new snapshot. A write that lands meanwhile stays on top of it."""
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> Run:
+        """Make a new snapshot of all documents after `change`.
+
+        A write that lands meanwhile stays on top of it. If another snapshot lands meanwhile, one
+        of the two would be lost, so this one is given up with an `OvertakenError`.
+        """
         snapshot, writes = self._current()
-        if writes:
-            last = writes[-1].number
-            with runs.publish(self.spark, self.location, _SNAPSHOT, number=last) as run:
-                self._write_snapshot(run, self._documents(snapshot, writes))
+        last = max((marker.number for marker in snapshot + writes), default=0)
+        with runs.publish(self.spark, self.location, _SNAPSHOT, number=last) as run:
+            self._write_snapshot(run, change(self._documents(snapshot, writes).drop("outcome")))
+            if self._current()[0] != snapshot:
+                raise OvertakenError(f"{self.location} was rewritten meanwhile; run the job again")
+        return run
+
+    def compact(self) -> None:
+        """Fold the writes into a new snapshot, unless another job publishes one first."""
+        with suppress(OvertakenError):
+            self.rewrite(lambda documents: documents)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""
@@ -202,21 +217,15 @@ class Collection:
             .drop("since", "rank")
         )
 
-    def _fields_of(self, rows: DataFrame) -> list[str]:
-        """The collection's columns that `rows` has. The others read back as null."""
-        return [name for name in self.columns if name in rows.columns]
-
     def _stamped(self, changes: DataFrame) -> DataFrame:
+        """Columns of the collection that `changes` lacks read back as null."""
+        fields = [name for name in self.columns if name in changes.columns]
         order = F.lit(runs.next_number(self.spark, self.location)).cast("bigint")
-        return changes.select(*self._fields_of(changes), "outcome", order.alias("write_order"))
+        return changes.select(*fields, "outcome", order.alias("write_order"))
 
     def _write_snapshot(self, run: Run, documents: DataFrame) -> None:
-        rows = documents.select(
-            *self._fields_of(documents),
-            F.lit(KEPT).alias("outcome"),
-            F.lit(0).cast("bigint").alias("write_order"),
-        )
-        run.write_table("documents", rows, documents=F.count("*"))
+        stamp = {"outcome": F.lit(KEPT), "write_order": F.lit(0).cast("bigint")}
+        run.write_table("documents", documents.withColumns(stamp), documents=F.count("*"))
 
     def _append(self, documents: DataFrame, kind: str, outcome: str) -> Run:
         with self._publish_write(kind) as run:

@@ -82,7 +82,8 @@ class Marker(NamedTuple):
 
 def markers(spark: SparkSession, location: str) -> list[Marker]:
     """The markers of all complete runs at `location`, oldest first."""
-    parts = (name.split(".", 3) for name in folders.list_names(spark, f"{location}/{_MARKERS}"))
+    names = folders.list_names(spark, f"{location}/{_MARKERS}")
+    parts = (name.split(".", 3) for name in names if name[0].isdigit())
     return sorted(Marker(int(place), kind, name, unquote(tag)) for place, kind, name, tag in parts)
 
 
@@ -103,11 +104,12 @@ def publish(
 
     A `tag` names the work that the run did, so that `find_run` can tell it is done.
     """
-    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S-%f}-{uuid.uuid4().hex[:6]}"
     run = Run(spark, f"{location}/{name}")
     yield run
     run.write_json("summary", run.summary)
-    number = number or next_number(spark, location)
+    if number is None:
+        number = next_number(spark, location)
     marker = f"{number:09d}.{kind}.{name}.{quote(tag or 'untagged', safe='')}"
     folders.write_text(spark, f"{location}/{_MARKERS}/{marker}", "")
     log.info("published %s: %s", run.folder, run.summary)

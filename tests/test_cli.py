@@ -37,6 +37,14 @@ def test_counting_the_words_of_a_text_file(spark, capsys, tmp_path):
     assert list(map(tuple, words.collect())) == tuples(words) == [("a", 1), ("b", 2)]
 
 
+def test_running_a_query_by_its_name(capsys, data_dir, tmp_path):
+    locations = "--data-dir", data_dir, "--output", tmp_path
+    assert run(capsys, "run-query", "--name", "limit_customers", *locations)["n_rows"] == 5
+    with pytest.raises(SystemExit):
+        run(capsys, "run-query", "--name", "stop_words", *locations)
+    assert "choose from accuracy_by_sample_size" in capsys.readouterr().err
+
+
 def test_options_follow_the_parameters_of_the_job():
     line = "relay-feed --source a --output b --state c --keywords x y --box -130 -20.5 100 50"
     options = cli.build_parser().parse_args(line.split())

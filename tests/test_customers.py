@@ -135,6 +135,15 @@ def test_a_collection_is_built_and_changed_from_json_files(spark, tmp_path):
         assert ids(customers.open_customers(spark, location)) == ["2"]
 
 
+def test_finding_in_the_stored_collection(spark, store, tmp_path):
+    def found(**options):
+        run = customers.find_customers(spark, store.location, f"{tmp_path}/out", **options)
+        return tuples(run.tables["found"])
+
+    assert found(condition="address > 'Same'", fields=["full_name"]) == [("Minnie",)]
+    assert found(without=["address", "write_no"], limit=2) == [("10", None), ("11", "Minnie")]
+
+
 def test_the_sorted_copies_are_in_order_file_after_file(spark, data_dir, tmp_path):
     run = customers.sort_customers(spark, table(data_dir, "customer_docs"), str(tmp_path))
     places = run.tables["places"].collect()

@@ -27,7 +27,7 @@ def skewed(spark):
     """Half of the rows share one key. Partitions stay apart, as they do when they are large."""
     key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 101 != 0, F.col("id") % 3000)
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield spark.range(40_000).withColumn("key", key)
+        yield spark.range(40_000, numPartitions=8).withColumn("key", key)
 
 
 def test_scoring_needs_no_shuffle_no_python_and_only_the_text(spark, data_dir, hashed_model):
@@ -68,12 +68,12 @@ def test_filters_and_limits_reach_the_scan(spark, data_dir):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_a_lookup_spreads_a_hot_key_and_loses_no_row(spark, skewed):
-    names = spark.range(2000).selectExpr("int(id) AS key", "hex(id) AS name")
-    joined = look_up(skewed, names, "key")
-    assert "Broadcast" not in plan_of(joined)
-    assert tuples(joined) == tuples(skewed.join(names, "key", "left"))
-    assert largest_share(joined) < 0.3
+@pytest.mark.parametrize("first_key", [0, 100], ids=["listed", "unlisted"])
+def test_a_lookup_in_a_large_table_spreads_a_hot_key_and_loses_no_row(spark, skewed, first_key):
+    names = spark.range(first_key, 2000).selectExpr("int(id) AS key", "repeat('x', id) AS name")
+    plain, joined = skewed.join(names, "key", "left"), look_up(skewed, names, "key")
+    assert tuples(joined) == tuples(plain)
+    assert largest_share(joined) < 0.3 < largest_share(plain)
 
 
 def test_numbering_cuts_through_a_hot_value(skewed):

@@ -3,6 +3,7 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill.storage import collection, folders
 from moodmill.storage.collection import Collection
@@ -93,15 +94,31 @@ def test_a_collection_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
     assert not any(old in path for old in superseded for path in store.read().inputFiles())
 
 
-def test_a_write_that_lands_during_compaction_is_kept(spark, tmp_path, monkeypatch):
-    store, other_writer = open_collection(spark, tmp_path), open_collection(spark, tmp_path)
-    store.put(frame(spark, DOCUMENT, [("a", "early", 1), ("b", "early", 1)]))
-    write_snapshot = store._write_snapshot
+def test_a_write_that_lands_during_a_rewrite_is_kept(spark, tmp_path):
+    store = open_collection(spark, tmp_path)
+    store.offer(frame(spark, DOCUMENT, [("a", "early", 1), ("b", "early", 1)]))
 
-    def write_with_interference(run, documents):
-        other_writer.put(frame(spark, DOCUMENT, [("a", "meanwhile", 1)]))
-        write_snapshot(run, documents)
+    def shout(documents):
+        store.offer(frame(spark, DOCUMENT, [("a", "newer", 2), ("b", "older", 0)]))
+        return documents.withColumn("value", F.upper("value"))
 
-    monkeypatch.setattr(store, "_write_snapshot", write_with_interference)
-    store.compact()
-    assert tuples(store.read()) == [("a", "meanwhile", 1), ("b", "early", 1)]
+    store.rewrite(shout)
+    assert tuples(store.read()) == [("a", "newer", 2), ("b", "EARLY", 1)]
+
+
+def test_a_rewrite_that_is_overtaken_fails_and_can_be_repeated(spark, tmp_path):
+    store = open_collection(spark, tmp_path)
+    store.put(frame(spark, DOCUMENT, [("a", "early", 1)]))
+
+    def shout(documents):
+        return documents.withColumn("value", F.upper("value"))
+
+    def shout_slowly(documents):
+        store.compact()
+        return shout(documents)
+
+    with pytest.raises(collection.OvertakenError):
+        store.rewrite(shout_slowly)
+    assert tuples(store.read()) == [("a", "early", 1)]
+    store.rewrite(shout)
+    assert tuples(store.read()) == [("a", "EARLY", 1)]
