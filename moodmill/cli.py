@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -130,5 +131,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"moodmill {job.__name__}")
     try:
         print(json.dumps(_report(job(spark, **options))))
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"moodmill: {error}\n")

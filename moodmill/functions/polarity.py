@@ -18,10 +18,15 @@ def is_trainable() -> Column:
     return F.col("polarity").isin(NEGATIVE, POSITIVE)
 
 
-def prediction(threshold: float = DEFAULT_THRESHOLD, neutral_at_threshold: bool = False) -> Column:
-    """A scored row's ``best`` class, or neutral when its ``probability`` is below `threshold`."""
+def check_threshold(threshold: float) -> None:
+    """Refuse a threshold that is no probability."""
     if not 0 <= threshold <= 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
+
+
+def prediction(threshold: float = DEFAULT_THRESHOLD, neutral_at_threshold: bool = False) -> Column:
+    """A scored row's ``best`` class, or neutral when its ``probability`` is below `threshold`."""
+    check_threshold(threshold)
     probability = F.col("probability")
     unsure = probability <= threshold if neutral_at_threshold else probability < threshold
     return F.when(unsure, NEUTRAL).otherwise(F.col("best"))

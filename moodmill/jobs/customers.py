@@ -99,7 +99,7 @@ def find_customers(
 
     A `limit` above 0 keeps only that many, those with the lowest ids.
     """
-    found = find(open_customers(spark, collection).read(), condition)
+    found = find(open_customers(spark, collection).require().read(), condition)
     if limit:
         found = first(found, [KEY], limit)
     with publish(spark, output) as run:

@@ -87,7 +87,7 @@ def rescore_store(
     changed = ~F.col("polarity").eqNullSafe(F.col("old_polarity"))
     columns = "_id", "old_polarity", "polarity", "probability", changed.alias("changed")
     with publish(spark, output) as run:
-        stored = open_post_store(spark, collection).rewrite(rescore).tables["documents"]
+        stored = open_post_store(spark, collection).require().rewrite(rescore).tables["documents"]
         counts = {"documents": F.count("*"), "changed": F.count_if("changed")}
         run.write_table("verdicts", stored.select(*columns), **counts)
     return run
@@ -95,7 +95,7 @@ def rescore_store(
 
 def export_store(spark: SparkSession, collection: str, output: str) -> Run:
     """Export the scored posts as a time-stamped CSV under `output`, beside earlier exports."""
-    documents = open_post_store(spark, collection).read().drop("arrival_id")
+    documents = open_post_store(spark, collection).require().read().drop("arrival_id")
     with publish(spark, output) as run:
         run.summary["export"] = export_csv(documents, output)
     return run
@@ -108,6 +108,6 @@ def push_store(
 
     `options` are the connector's settings, each written as ``name=value``.
     """
-    documents = open_post_store(spark, collection).read().drop("arrival_id")
+    documents = open_post_store(spark, collection).require().read().drop("arrival_id")
     settings = dict(option.split("=", 1) for option in options)
     documents.write.format(data_source).options(**settings).mode("append").save()

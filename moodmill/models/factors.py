@@ -2,7 +2,7 @@
 
 Spark ML's ALS does the work where it can. It needs 32-bit ids and holds all ratings of an id in
 one task, so ids that are too wide get a stand-in. When one id has too many ratings for a task, or
-there are too many ids, the same iterations run as joins and sums instead.
+all of them are too many for its grid of blocks, the same iterations run as joins and sums instead.
 """
 
 from dataclasses import dataclass
@@ -23,9 +23,12 @@ MOVIE = "movie"
 SIDES = (USER, MOVIE)
 
 _LARGEST_INT = 2**31 - 1
+_STAND_IN_BYTES = 32
+
+# Every task of Spark ML's ALS keeps a buffer for each pair of blocks, which bounds their number.
 _RATINGS_PER_BLOCK = 2_000_000
 _MIN_BLOCKS = 8
-_STAND_IN_BYTES = 32
+_MAX_BLOCKS = 500
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,10 @@ class _Census:
         sizes = {side: scratch.summary.pop(side) for side in SIDES}
         return cls(members, sizes, **scratch.summary)
 
+    @property
+    def blocks(self) -> int:
+        return max(_MIN_BLOCKS, self.ratings // _RATINGS_PER_BLOCK)
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -81,7 +88,7 @@ class FactorModel:
         census = _Census.take(ratings)
         if census.ratings == 0:
             factors = census.members.withColumn("factors", F.lit(None).cast("array<float>"))
-        elif census.most_ratings > settings.max_ratings_per_task or census.wide_ids > _LARGEST_INT:
+        elif census.most_ratings > settings.max_ratings_per_task or census.blocks > _MAX_BLOCKS:
             factors = _fit_by_sums(ratings, census, settings)
         else:
             factors = _fit_by_blocks(ratings, census, settings)
@@ -130,7 +137,6 @@ def _fit_by_blocks(ratings: DataFrame, census: _Census, settings: FactorSettings
             ratings = look_up(ratings, stand_ins, name, census.wide_ids * _STAND_IN_BYTES)
             ratings = ratings.withColumn(name, F.coalesce("slot", name)).drop("slot")
 
-    blocks = max(_MIN_BLOCKS, census.ratings // _RATINGS_PER_BLOCK)
     model = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
@@ -138,8 +144,8 @@ def _fit_by_blocks(ratings: DataFrame, census: _Census, settings: FactorSettings
         seed=settings.seed,
         userCol="user_id",
         itemCol="movie_id",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=census.blocks,
+        numItemBlocks=census.blocks,
     ).fit(ratings)
     learned = model.userFactors.withColumn("side", F.lit(USER)).unionByName(
         model.itemFactors.withColumn("side", F.lit(MOVIE))
@@ -150,6 +156,12 @@ def _fit_by_blocks(ratings: DataFrame, census: _Census, settings: FactorSettings
 
 def _fit_by_sums(ratings: DataFrame, census: _Census, settings: FactorSettings) -> DataFrame:
     """Alternate `_solve` between the sides. Each result is stored, which also cuts the lineage."""
+    # Stored in the order of users, so that a user's sums are nearly complete before a shuffle.
+    pairs = materialize(
+        ratings.groupBy("user_id", "movie_id")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        .orderBy("user_id", "movie_id")
+    )
     draws = [F.xxhash64("id", F.lit(settings.seed), F.lit(at)) for at in range(settings.rank)]
     start = F.array(*((F.pmod(draw, 1000) + 1) / 1000 / settings.rank**0.5 for draw in draws))
     latest = {USER: census.members.withColumn("factors", start)}
@@ -157,13 +169,13 @@ def _fit_by_sums(ratings: DataFrame, census: _Census, settings: FactorSettings)
         for side, other in ((MOVIE, USER), (USER, MOVIE)):
             fixed = _factors_of(latest[other], other).withColumnRenamed(f"{other}_factors", "fixed")
             size = _factor_bytes(census.sizes[other], settings.rank)
-            paired = look_up(ratings, fixed, f"{other}_id", size)
+            paired = look_up(pairs, fixed, f"{other}_id", size)
             latest[side] = materialize(_solve(paired, side, settings))
     return latest[USER].unionByName(latest[MOVIE])
 
 
 def _solve(paired: DataFrame, side: str, settings: FactorSettings) -> DataFrame:
-    """The best factors for one side, given each rating's ``fixed`` factors of the other.
+    """The best factors for one side, given each pair's ``fixed`` factors of the other.
 
     The normal equations are sums, so tasks add up their share of an id's ratings before the
     shuffle and no task needs them all.
@@ -171,8 +183,8 @@ def _solve(paired: DataFrame, side: str, settings: FactorSettings) -> DataFrame:
     rank, regularization = settings.rank, settings.regularization
     rows, columns = np.triu_indices(rank)
     fixed = [F.col("fixed")[at].cast("double") for at in range(rank)]
-    products = [fixed[row] * fixed[column] for row, column in zip(rows, columns)]
-    products += [value * F.col("rating") for value in fixed]
+    products = [fixed[row] * fixed[column] * F.col("n") for row, column in zip(rows, columns)]
+    products += [value * F.col("total") for value in fixed]
 
     @F.arrow_udf("array<float>")
     def solution(sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
@@ -185,6 +197,6 @@ def _solve(paired: DataFrame, side: str, settings: FactorSettings) -> DataFrame:
 
     return (
         paired.groupBy(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"))
-        .agg(F.count("*").alias("n_ratings"), F.array(*map(F.sum, products)).alias("sums"))
+        .agg(F.sum("n").alias("n_ratings"), F.array(*map(F.sum, products)).alias("sums"))
         .select("side", "id", "n_ratings", solution("sums", "n_ratings").alias("factors"))
     )

@@ -15,7 +15,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.operators.joins import look_up
+from moodmill.operators.joins import listed_keys, look_up, unlisted
 from moodmill.operators.rows import latest_per_key
 from moodmill.storage.collection import DELETED, INSERTED, MODIFIED, REPLACED, UNCHANGED
 from moodmill.storage.runs import scratch_run
@@ -42,18 +42,9 @@ def first(documents: DataFrame, order: Sequence[str], size: int = 1) -> DataFram
     return documents.orderBy(*order).limit(size)
 
 
-def _taken_keys(stored: DataFrame, documents: DataFrame, key: str) -> DataFrame:
-    """The stored keys among `documents`. With these on the right, a small batch shuffles none."""
-    return stored.select(key).join(documents.select(key), key, "left_semi")
-
-
-def _unstored(stored: DataFrame, documents: DataFrame, key: str) -> DataFrame:
-    return documents.join(_taken_keys(stored, documents, key), key, "left_anti")
-
-
 def mark_replacements(stored: DataFrame, documents: DataFrame, key: str) -> DataFrame:
     """Give each of `documents` the outcome replaced or inserted."""
-    taken = _taken_keys(stored, documents, key).withColumn("outcome", F.lit(REPLACED))
+    taken = listed_keys(documents, stored, key).withColumn("outcome", F.lit(REPLACED))
     return documents.join(taken, key, "left").fillna({"outcome": INSERTED})
 
 
@@ -85,7 +76,7 @@ class InsertWithoutIds:
     def effect(self, stored: DataFrame, key: str) -> Effect:
         digest = F.md5(F.to_json(F.struct(*sorted(self.writes.columns))))
         new = self.writes.where(F.col(key).isNull()).distinct().withColumn(key, digest)
-        return Effect(_unstored(stored, new, key).withColumn("outcome", F.lit(INSERTED)))
+        return Effect(unlisted(new, stored, key).withColumn("outcome", F.lit(INSERTED)))
 
 
 @dataclass(frozen=True)
@@ -102,7 +93,7 @@ class InsertWithIds:
         writes = self.writes.where(F.col(key).isNotNull())
         # Matching on write_no, which is unique, keeps a much-requested id out of every join.
         firsts = writes.groupBy(key).agg(F.min("write_no").alias("write_no"))
-        entitled = _unstored(stored, firsts, key).select("write_no", F.lit(False).alias("clashes"))
+        entitled = unlisted(firsts, stored, key).select("write_no", F.lit(False).alias("clashes"))
         scratch = scratch_run(stored.sparkSession)
         checked = scratch.write_table(
             "checked",

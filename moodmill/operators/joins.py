@@ -1,4 +1,4 @@
-"""A lookup join that holds up for tables of any size and keys of any popularity."""
+"""Joins that hold up for tables of any size and keys of any popularity."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,16 @@ _POPULAR_ENTRY_BYTES = 500
 _PROBE_FRACTION = 0.01
 
 
+def listed_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The keys of `rows` that `table` has. When the rows are few, the table is not shuffled."""
+    return table.select(key).join(rows.select(key), key, "left_semi")
+
+
+def unlisted(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The `rows`, one per key, that `table` lacks. A direct anti join would shuffle a large one."""
+    return rows.join(listed_keys(rows, table, key), key, "left_anti")
+
+
 def _row_bytes(table: DataFrame) -> Column:
     def width(field: StructField) -> Column:
         if isinstance(field.dataType, StringType):

@@ -1,5 +1,6 @@
 """Summaries of posts by label, author, hashtag and confidence."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -7,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import POLARITIES, polarity_counts
-from moodmill.operators.rows import named
+from moodmill.operators.rows import merge_group, named
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+# A quantile's rank is off by less than two parts in this many.
+_QUANTILE_POINTS = 1000
 
 
 def class_distribution(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,14 +82,25 @@ def profile_hashtags(posts: DataFrame) -> DataFrame:
 def confidence_quantiles(
     scored: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Approximate quantiles of ``probability`` for each ``best`` class, from mergeable sketches."""
-    quantiles = F.percentile_approx(
-        "probability", [pct / 100 for pct in percents], _QUANTILE_ACCURACY
-    )
+    """Approximate quantiles of ``probability`` for each ``best`` class.
+
+    Each merge group sums up its posts as evenly spaced points of equal weight. The quantiles are
+    read off all those points, whose number doesn't depend on the data.
+    """
+    spacing = [(point + 0.5) / _QUANTILE_POINTS for point in range(_QUANTILE_POINTS)]
+    spacing = F.from_json(F.lit(json.dumps(spacing)), "array<double>")
+    points = F.percentile_approx("probability", spacing, 2 * _QUANTILE_POINTS)
+    per_class = Window.partitionBy("best")
+    weight = F.sum("n").over(per_class)
+    reached = 100 * F.sum("n").over(per_class.orderBy("point")) / weight
     return (
-        scored.groupBy("best")
-        .agg(F.count("*").alias("n_posts"), quantiles.alias("quantiles"))
-        .withColumn("percents", F.lit(list(percents)))
-        .select("*", F.inline(F.arrays_zip("percents", "quantiles")).alias("pct", "probability"))
-        .select("best", "pct", "n_posts", "probability")
+        scored.select("best", "probability", merge_group())
+        .groupBy("best", "merge_group")
+        .agg(F.count("*").alias("n"), points.alias("points"))
+        .select("best", "n", F.explode_outer("points").alias("point"))
+        .withColumns({"reached": reached, "n_posts": (weight / _QUANTILE_POINTS).cast("bigint")})
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(F.col("reached") >= F.col("pct"))
+        .groupBy("best", "pct", "n_posts")
+        .agg(F.min("point").alias("probability"))
     )

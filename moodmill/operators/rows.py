@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MERGE_GROUPS = 256
+
 
 def small_table(spark: SparkSession, schema: str, columns: Sequence[Sequence]) -> DataFrame:
     """A DataFrame of columns held in memory, passed through Arrow so no Python worker starts."""
@@ -44,6 +46,11 @@ def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     )
 
 
+def merge_group() -> Column:
+    """A grouping key for merging the tasks' sketches in two steps, so that none gets them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns, each under its name."""
     return [value.alias(name) for name, value in columns.items()]

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.ascii import drop_non_ascii
 from moodmill.functions.polarity import CLASSES
 from moodmill.functions.text import split_at_white_space
-from moodmill.operators.rows import stack
-
-# Per-task sketches are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
+from moodmill.operators.rows import merge_group, stack
 
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -89,10 +86,6 @@ def fold_most_used(vocabulary: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _merge_group() -> Column:
-    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
-
-
 def estimate_vocabulary_size(posts: DataFrame) -> DataFrame:
     """Posts, tokens and estimated distinct words for each class and for both together.
 
@@ -100,7 +93,7 @@ def estimate_vocabulary_size(posts: DataFrame) -> DataFrame:
     """
     measures = ("n_posts", "n_tokens")
     partials = (
-        posts.select("polarity", _merge_group(), F.posexplode_outer("tokens").alias("at", "word"))
+        posts.select("polarity", merge_group(), F.posexplode_outer("tokens").alias("at", "word"))
         .groupBy("polarity", "merge_group")
         .agg(
             F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("n_posts"),
@@ -131,7 +124,7 @@ def estimate_frequent_words(posts: DataFrame, share: float = 0.001) -> DataFrame
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
-        each_word(posts, _merge_group())
+        each_word(posts, merge_group())
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("tokens"),

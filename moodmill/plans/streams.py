@@ -1,6 +1,9 @@
 """Queries that run a streaming job over a table until it has caught up, and show its result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from moodmill import schemas
 from moodmill.jobs import post_store
@@ -14,16 +17,18 @@ from moodmill.storage.folders import scratch_folder
 from moodmill.streaming import classifier, monitors, relay
 from moodmill.streaming.runner import UNTIL_CAUGHT_UP, finish
 
+_Job = Callable[..., StreamingQuery]
+
 # The subscription: keywords, language, and a box of west, south, east and north.
 _KEYWORDS = ("covid", "vaccine")
 _SUBSCRIPTION = {"keywords": _KEYWORDS, "language": "en", "box": (-130, -20, 100, 50)}
 
 
-def _caught_up(job, spark: SparkSession, *locations: str, **settings) -> None:
+def _caught_up(job: _Job, spark: SparkSession, *locations: str, **settings) -> None:
     finish(job(spark, *locations, **settings, batch_seconds=UNTIL_CAUGHT_UP))
 
 
-def _appended(job, spark: SparkSession, source: str, schema: str, **settings) -> DataFrame:
+def _appended(job: _Job, spark: SparkSession, source: str, schema: str, **settings) -> DataFrame:
     work = scratch_folder(spark)
     _caught_up(job, spark, source, f"{work}/output", f"{work}/state", **settings)
     return read_table(spark, f"{work}/output", schema)
@@ -91,19 +96,22 @@ def _stored_sql(lines: str) -> str:
 PARSED_LINES_SQL = _parsed_sql("relay_lines")
 
 
+def _classified_store(job: _Job, spark: SparkSession, source: str, model: str, **settings) -> str:
+    collection, state = scratch_folder(spark), scratch_folder(spark)
+    _caught_up(job, spark, source, model, collection, state, **settings)
+    return collection
+
+
 def classified_relay_store(spark: SparkSession, data_dir: str, model: str) -> str:
     """Classify the relayed lines into a new collection, and return its location."""
-    source, work = table(data_dir, "relay_lines"), scratch_folder(spark)
-    _caught_up(classifier.classify_lines, spark, source, model, f"{work}/posts", f"{work}/state")
-    return f"{work}/posts"
+    source = table(data_dir, "relay_lines")
+    return _classified_store(classifier.classify_lines, spark, source, model)
 
 
 def classified_feed_store(spark: SparkSession, data_dir: str, model: str) -> str:
     """Classify the feed's subscribed posts into a new collection, and return its location."""
-    source, work = table(data_dir, "post_feed"), scratch_folder(spark)
-    locations = source, model, f"{work}/posts", f"{work}/state"
-    _caught_up(classifier.classify_feed, spark, *locations, **_SUBSCRIPTION)
-    return f"{work}/posts"
+    source = table(data_dir, "post_feed")
+    return _classified_store(classifier.classify_feed, spark, source, model, **_SUBSCRIPTION)
 
 
 def stream_classify_store(spark: SparkSession, data_dir: str) -> DataFrame:

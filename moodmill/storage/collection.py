@@ -65,6 +65,12 @@ class Collection:
         self._schema = StructType.fromDDL(f"{schema}, outcome string, write_order bigint")
         self.columns = self._schema.names[:-2]
 
+    def require(self) -> "Collection":
+        """The collection itself, for a job that must not take a mistyped location for empty."""
+        if not folders.is_folder(self.spark, self.location):
+            raise FileNotFoundError(f"there is no collection at {self.location}")
+        return self
+
     def read(self) -> DataFrame:
         """The current documents."""
         return self.read_outcomes().drop("outcome")

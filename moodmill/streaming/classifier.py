@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill import schemas
-from moodmill.functions.polarity import DEFAULT_THRESHOLD
+from moodmill.functions.polarity import DEFAULT_THRESHOLD, check_threshold
 from moodmill.jobs.post_store import as_documents, open_post_store
 from moodmill.models.hashed_bayes import HashedBayes
 from moodmill.operators.rows import latest_per_key
@@ -39,6 +39,7 @@ class BatchClassifier:
         cls, spark: SparkSession, model: str, collection: str, state: str, threshold: float
     ) -> "BatchClassifier":
         """Load the model, once for the life of the stream."""
+        check_threshold(threshold)
         store = open_post_store(spark, collection)
         return cls(HashedBayes.load(spark, model), store, f"{state}/rejected", threshold)
 

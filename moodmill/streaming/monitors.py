@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill import schemas
-from moodmill.functions.polarity import DEFAULT_THRESHOLD, POLARITIES, polarity_counts
+from moodmill.functions.polarity import (
+    DEFAULT_THRESHOLD,
+    POLARITIES,
+    check_threshold,
+    polarity_counts,
+)
 from moodmill.functions.text import holds_keyword
 from moodmill.functions.values import floor_time, parse_post_date
 from moodmill.models.hashed_bayes import HashedBayes
 from moodmill.operators.cleaning import with_tokens
+from moodmill.operators.joins import unlisted
 from moodmill.operators.rows import latest_per_key
 from moodmill.operators.search import check_keyword
 from moodmill.operators.vocabulary import each_word
@@ -104,7 +110,7 @@ def count_unknown_words(
 
     # Joining after the counting leaves one row per word, so a common word can't skew the join.
     def store(updated: DataFrame, _: int) -> None:
-        unknown.put(updated.join(known, "word", "left_anti"))
+        unknown.put(unlisted(updated, known, "word"))
 
     with default_settings(spark, _STATE_ON_DISK):
         return handle_batches(counts, store, output, batch_seconds)
@@ -178,6 +184,7 @@ def track_keywords(
     batch_seconds: int = DEFAULT_BATCH_SECONDS,
 ) -> StreamingQuery:
     """Count sentiment per keyword and hour of writing. An edit takes back the earlier version."""
+    check_threshold(threshold)
     entry = (
         "tweet_id string, arrival_id bigint, hour_start timestamp, keywords array<string>, "
         "predicted int"

@@ -53,7 +53,16 @@ def test_options_follow_the_parameters_of_the_job():
     assert (options.language, options.batch_seconds) == ("en", 60)
 
 
-def test_a_missing_model_ends_with_a_plain_message(capsys, tmp_path):
+@pytest.mark.parametrize(
+    "command, message",
+    [
+        ("rescore-store --model {0} --collection {0}", "no model has been published"),
+        ("export-store --collection {0}", "there is no collection"),
+        ("count-words --books {0}", "Path does not exist"),
+    ],
+)
+def test_a_missing_input_ends_with_a_plain_message(capsys, tmp_path, command, message):
     with pytest.raises(SystemExit, match="1"):
-        run(capsys, "rescore-store", "--model", tmp_path, "--collection", "a", "--output", "b")
-    assert "no model has been published" in capsys.readouterr().err
+        run(capsys, *command.format(tmp_path / "absent").split(), "--output", tmp_path / "out")
+    assert message in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())

@@ -11,6 +11,7 @@ from moodmill.models.hashed_bayes import HashedBayes
 from moodmill.models.word_bayes import WordBayes
 from moodmill.operators.cleaning import with_tokens
 from moodmill.operators.features import with_hashed_counts
+from moodmill.operators.profiles import confidence_quantiles
 from moodmill.operators.sampling import sample_approx
 from moodmill.operators.vocabulary import estimate_frequent_words
 from moodmill.plans import data_folder, evaluation, features, scoring
@@ -130,6 +131,14 @@ def test_frequent_words_when_the_vocabulary_overflows_the_sketches(spark):
     assert_frequent_words(dict(estimate_frequent_words(posts).collect()), counts)
 
 
+def test_quantiles_of_unequal_parts_with_separate_ranges(spark):
+    parts = [spark.range(0, 180_000, numPartitions=2), spark.range(180_000, 200_000, 1, 20)]
+    scored = parts[0].union(parts[1]).selectExpr("4 AS best", "id / 200000 AS probability")
+    for row in confidence_quantiles(scored).collect():
+        assert row.n_posts == 200_000
+        assert row.probability == pytest.approx(row.pct / 100, abs=0.002)
+
+
 def test_confidence_quantiles(spark, data_dir, training_posts, stop_words):
     model = brute_force.HashedBayes(training_posts)
     texts = [post["tweet"] for post in read_rows(data_dir, "labeled_posts")]

@@ -95,10 +95,14 @@ def test_unusable_feed_lines_are_counted_and_store_nothing(spark, hashed_model,
     assert not Path(output).exists()
 
 
-def test_a_stream_does_not_start_without_its_model(spark, places, tmp_path):
+def test_a_stream_does_not_start_on_bad_arguments(spark, hashed_model, places, tmp_path):
     source, output, state = places
     with pytest.raises(FileNotFoundError, match="no model"):
         classifier.classify_lines(spark, source, f"{tmp_path}/absent", output, state)
+    with pytest.raises(ValueError, match="threshold"):
+        classifier.classify_lines(spark, source, hashed_model, output, state, threshold=70)
+    with pytest.raises(ValueError, match="four edges"):
+        relay.relay_feed(spark, str(tmp_path), output, state, KEYWORDS, box=[1, 2])
 
 
 def test_a_timed_stream_runs_until_it_is_stopped(spark, places):
