@@ -105,11 +105,15 @@ class FactorModel:
         for side in SIDES:
             size = _factor_bytes(self.sizes[side], self.rank)
             pairs = look_up(pairs, self.side(side), f"{side}_id", size)
-        user, movie = (F.col(f"{side}_factors") for side in SIDES)
-        product = sum(user[at].cast("double") * movie[at] for at in range(self.rank))
+        product = dot_product(F.col("user_factors"), F.col("movie_factors"), self.rank)
         return pairs.withColumn("predicted", product).drop("user_factors", "movie_factors")
 
 
+def dot_product(left: Column, right: Column, rank: int) -> Column:
+    """The dot product of two arrays of `rank` factors, in double precision."""
+    return sum(left[at].cast("double") * right[at] for at in range(rank))
+
+
 def _is_wide() -> Column:
     return ~F.col("id").between(0, _LARGEST_INT)
 

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.models.factors import MOVIE, USER, FactorModel
+from moodmill.models.factors import MOVIE, USER, FactorModel, dot_product
 from moodmill.operators.ordering import top_rows
 
 # The task code travels with the job, so executors don't need this package installed.
@@ -26,9 +26,13 @@ def recommend_for_user(
     model: FactorModel, titles: DataFrame, user_id: int, size: int = 10
 ) -> DataFrame:
     """One user's `size` best movies with their titles; ties go to the lower movie id."""
-    user = F.lit(user_id).cast("bigint").alias("user_id")
-    candidates = model.side(MOVIE).select(user, "movie_id")
-    scored = model.predict(candidates).withColumnRenamed("predicted", "score")
+    user = model.side(USER).where(F.col("user_id") == user_id).first()
+    if user is None:
+        raise ValueError(f"user {user_id} has no factors")
+    score = dot_product(F.lit(user.user_factors), F.col("movie_factors"), model.rank)
+    scored = model.side(MOVIE).select(
+        F.lit(user_id).cast("bigint").alias("user_id"), "movie_id", score.alias("score")
+    )
     best = top_rows(scored, [F.desc("score"), "movie_id"], size).join(titles, "movie_id", "left")
     return best.select("place", "user_id", "movie_id", "title", "score")
 

@@ -1,6 +1,6 @@
 """Joins that hold up for tables of any size and keys of any popularity."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
@@ -43,21 +43,24 @@ def table_bytes(table: DataFrame) -> Column:
     return F.zeroifnull(F.sum(_row_bytes(table)))
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a table of `size` bytes is within ``spark.moodmill.lookup.broadcastBytes``."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, size: int | None = None, costly: bool = False
 ) -> DataFrame:
     """Left join `rows` to a `table` that has one row per `key`.
 
-    The table is broadcast if its `size` in bytes, measured here unless the caller knows it, is
-    within ``spark.moodmill.lookup.broadcastBytes``. Otherwise only its most requested entries
-    are. Their rows, which include every hot key and most words of any text, stay where they are,
-    and just the rest is shuffled. That way reads `rows` three times, so `costly` ones are stored
-    first.
+    The table is broadcast if its `size` in bytes, measured here unless the caller knows it,
+    allows. Otherwise only its most requested entries are. Their rows, which include every hot key
+    and most words of any text, stay where they are, and just the rest is shuffled. That way reads
+    `rows` three times, so `costly` ones are stored first.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     if size is None:
         size = table.select(table_bytes(table)).first()[0]
-    if size <= int(limit):
+    if fits_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(table), key, "left")
 
     rows = materialize(rows) if costly else rows

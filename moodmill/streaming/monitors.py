@@ -18,7 +18,7 @@ from moodmill.functions.text import holds_keyword
 from moodmill.functions.values import floor_time, parse_post_date
 from moodmill.models.hashed_bayes import HashedBayes
 from moodmill.operators.cleaning import with_tokens
-from moodmill.operators.joins import unlisted
+from moodmill.operators.joins import fits_broadcast, unlisted
 from moodmill.operators.rows import latest_per_key
 from moodmill.operators.search import check_keyword
 from moodmill.operators.vocabulary import each_word
@@ -99,18 +99,22 @@ def count_unknown_words(
     batch_seconds: int = DEFAULT_BATCH_SECONDS,
 ) -> StreamingQuery:
     """Count the live words that the published `vocabulary` lacks, to tell when to retrain."""
-    known = current_run(spark, vocabulary, "vocabulary").read_table("vocabulary", "word string")
+    published = current_run(spark, vocabulary, "vocabulary")
+    known = published.read_table("vocabulary", "word string")
     posts = _parsed_lines(spark, source).where("accepted")
-    counts = (
-        each_word(with_tokens(posts, inputs.read_stop_words(spark, stop_words)), "received_at")
-        .groupBy("word")
-        .agg(F.count("*").alias("n_uses"), F.min("received_at").alias("first_seen"))
+    words = each_word(with_tokens(posts, inputs.read_stop_words(spark, stop_words)), "received_at")
+    # A vocabulary that is too large to broadcast is joined only after the counting, when there is
+    # one row per word and a common word can't skew the join.
+    is_small = fits_broadcast(spark, published.summary["n_bytes"])
+    if is_small:
+        words = words.join(F.broadcast(known), "word", "left_anti")
+    counts = words.groupBy("word").agg(
+        F.count("*").alias("n_uses"), F.min("received_at").alias("first_seen")
     )
     unknown = open_unknown_words(spark, output)
 
-    # Joining after the counting leaves one row per word, so a common word can't skew the join.
     def store(updated: DataFrame, _: int) -> None:
-        unknown.put(unlisted(updated, known, "word"))
+        unknown.put(updated if is_small else unlisted(updated, known, "word"))
 
     with default_settings(spark, _STATE_ON_DISK):
         return handle_batches(counts, store, output, batch_seconds)

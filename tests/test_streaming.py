@@ -140,7 +140,10 @@ def test_the_minute_summary_survives_restarts(spark, data_dir, hashed_model, pla
     assert_same_rows(summary, run_sql(data_dir, streams.MINUTE_SUMMARY_SQL))
 
 
-def test_unknown_words_survive_restarts(spark, data_dir, word_model, places):
+@pytest.mark.parametrize("vocabulary", ["small", "large"])
+def test_unknown_words_survive_restarts(spark, data_dir, word_model, places, request, vocabulary):
+    if vocabulary == "large":
+        request.getfixturevalue("without_broadcasts")
     source, output, _ = places
     stop_words = table(data_dir, "stop_words")
     job = partial(monitors.count_unknown_words, spark, source, word_model, stop_words, output)
