@@ -29,6 +29,7 @@ from moodmill.streaming.runner import finish
 
 JOBS = (
     loading.load_archives,
+    loading.extract_posts,
     loading.audit_archives,
     loading.load_post_files,
     loading.load_feed,

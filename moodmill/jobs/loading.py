@@ -7,17 +7,26 @@ the good rows and the lines set aside land in separate folders of the same write
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.operators.ordering import number_rows
 from moodmill.sources import delimited, feed, inputs
-from moodmill.sources.archives import GOOD, REJECTED, UNREADABLE, audit, good_posts, unpack
+from moodmill.sources.archives import (
+    GOOD,
+    LINE_KEY,
+    REJECTED,
+    UNREADABLE,
+    audit,
+    good_posts,
+    unpack,
+)
 from moodmill.storage.runs import Run, publish
 
 log = logging.getLogger(__name__)
 
 
-def _status_counts(*statuses: str) -> dict:
+def _status_counts(*statuses: str) -> dict[str, Column]:
     return {status: F.count_if(F.col("status") == status) for status in statuses}
 
 
@@ -97,9 +106,9 @@ def load_feed(spark: SparkSession, source: str, output: str) -> Run:
 def load_post_files(spark: SparkSession, posts: str, output: str) -> Run:
     """Type unzipped Latin-1 CSV files of labelled posts, and set bad lines aside."""
     lines = inputs.read_numbered_lines(spark, posts).where(F.col("line") != "")
-    parsed = delimited.parse_labeled_posts(lines)
+    parsed = delimited.parse_labeled_posts(lines.withColumnRenamed("line_no", "row_no"))
     with publish(spark, output) as run:
-        _store_parsed(run, "posts", parsed, delimited.POST_COLUMNS, "line_no")
+        _store_parsed(run, "posts", parsed, delimited.POST_COLUMNS, "row_no")
     return run
 
 
@@ -110,6 +119,15 @@ def load_archives(spark: SparkSession, archives: str, output: str) -> Run:
     return run
 
 
+def extract_posts(spark: SparkSession, archives: str, output: str, member_prefix: str) -> Run:
+    """Turn some members of zip archives into a table of ``posts`` to train or test a model on."""
+    with publish(spark, output) as run:
+        posts = store_archives(run, inputs.read_archives(spark, archives), member_prefix)
+        numbered = number_rows(posts, LINE_KEY, "row_no")
+        run.write_table("posts", numbered.select("row_no", *delimited.POST_COLUMNS))
+    return run
+
+
 def audit_archives(spark: SparkSession, archives: str, output: str) -> Run:
     """Report for each archive whether it is readable and how many of its lines are good."""
     report = audit(unpack(inputs.read_archives(spark, archives)))

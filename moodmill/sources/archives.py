@@ -14,7 +14,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -137,7 +137,7 @@ def audit(entries: DataFrame) -> DataFrame:
         F.count("*").alias("entries"), F.sum("n_bytes").alias("n_bytes")
     )
 
-    def entries_of(wanted: str):
+    def entries_of(wanted: str) -> Column:
         return F.sum(F.when(status == wanted, F.col("entries")).otherwise(0))
 
     return counts.groupBy("archive_id").agg(

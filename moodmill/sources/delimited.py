@@ -29,8 +29,9 @@ def _field(position: int) -> Column:
     return F.get("fields", position)
 
 
-def _typed(lines: DataFrame, fields: Column, columns: dict[str, Column], valid: Column):
-    parsed = computed_once(lines, "fields", fields).withColumns(columns)
+def _typed(lines: DataFrame, fields: Column, typed: dict[str, Column], valid: Column) -> DataFrame:
+    """Split each line into `fields` once, derive the `typed` columns, and test those."""
+    parsed = computed_once(lines, "fields", fields).withColumns(typed)
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("fields")
 
 

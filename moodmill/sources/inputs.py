@@ -62,7 +62,10 @@ def read_arrivals(spark: SparkSession, location: str) -> DataFrame:
 def read_posts(spark: SparkSession, location: str, encoding: str = "UTF-8") -> DataFrame:
     """Labelled posts with ``row_no``. Raw files are headerless six-field CSV in `encoding`."""
     if is_table(spark, location):
-        return read_table(spark, location, schemas.LABELED_POSTS)
+        # Draws go by row_no, so without it every row would share one fate.
+        missing = F.raise_error("a table of labelled posts needs a row_no in every row")
+        posts = read_table(spark, location, schemas.LABELED_POSTS)
+        return posts.withColumn("row_no", F.coalesce("row_no", missing))
     posts = spark.read.csv(location, schema=schemas.POST_FIELDS, encoding=encoding, escape='"')
     return number_lines(posts, "row_no").select("row_no", *posts.columns)
 

@@ -12,10 +12,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from threading import Thread
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from moodmill.storage import folders
 from moodmill.storage.csv_files import write_csv
@@ -23,6 +25,16 @@ from moodmill.storage.csv_files import write_csv
 log = logging.getLogger(__name__)
 
 _MARKERS = "_published"
+_OBSERVATION_SECONDS = 60
+
+
+def _wait_for(observation: Observation) -> dict:
+    """The observed values, or none: Spark sends them as an event, and drops events under load."""
+    values = {}
+    waiter = Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_OBSERVATION_SECONDS)
+    return values
 
 
 class Run:
@@ -45,16 +57,15 @@ class Run:
 
         `figures` are aggregates that are computed during the write and added to the summary.
         """
-        observation = Observation()
-        if figures:
-            rows = rows.observe(observation, *(value.alias(key) for key, value in figures.items()))
-        rows.write.parquet(self.path(name), partitionBy=partition_by)
+        observation, aggregates = Observation(), [agg.alias(key) for key, agg in figures.items()]
+        observed = rows.observe(observation, *aggregates) if figures else rows
+        observed.write.parquet(self.path(name), partitionBy=partition_by)
+        stored = self.tables[name] = self.read_table(name, rows.schema)
         if figures:
-            self.summary.update(observation.get)
-        self.tables[name] = self.read_table(name, rows.schema)
-        return self.tables[name]
+            self.summary.update(_wait_for(observation) or stored.agg(*aggregates).first().asDict())
+        return stored
 
-    def read_table(self, name: str, schema) -> DataFrame:
+    def read_table(self, name: str, schema: StructType | str) -> DataFrame:
         """Read one of the run's Parquet tables."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 

@@ -60,4 +60,6 @@ def test_reports_keep_their_shape_without_labelled_posts(spark):
         ("best", 1, 4.0, None, 4.0, 4.0),
         ("polarity", 0, None, None, None, None),
     ]
-    assert tuples(evaluation.confusion_matrix(scored.withColumn("predicted", F.lit(4)))) == []
+    matrix = evaluation.confusion_matrix(scored.withColumn("predicted", F.lit(4)))
+    assert tuples(matrix) == []
+    assert report(matrix) == {"macro avg": (0, 0, 0, 0), "weighted avg": (0, 0, 0, 0)}

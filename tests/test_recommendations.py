@@ -83,6 +83,17 @@ def test_factors_fit_when_an_id_is_too_heavy_for_one_task(spark, ratings):
     assert_good_factors(model.table, ratings.to_pandas())
 
 
+def test_the_sums_give_the_same_factors_when_nothing_can_be_broadcast(spark, ratings, request):
+    def fit():
+        settings = FactorSettings(rank=2, iterations=1, max_ratings_per_task=10)
+        model = FactorModel.fit(spark.createDataFrame(ratings), scratch_run(spark), settings)
+        return [factors for *_, factors in tuples(model.table.select("side", "id", "factors"))]
+
+    expected = fit()
+    request.getfixturevalue("without_broadcasts")
+    assert np.allclose(fit(), expected, atol=1e-4)
+
+
 def test_no_ratings_give_no_factors(spark, ratings):
     model = FactorModel.fit(spark.createDataFrame(ratings).limit(0), scratch_run(spark))
     assert model.table.count() == 0
@@ -104,12 +115,15 @@ def test_a_user_without_ratings_is_refused(spark, sources, tmp_path):
         recommendations.recommend_to_user(spark, -5, *sources, str(tmp_path))
 
 
-def test_every_user_gets_the_best_movies(spark, sources, titles, tmp_path):
+def test_every_user_gets_the_best_movies(spark, data_dir, sources, titles, tmp_path):
     outputs = recommendations.recommend_to_everyone(spark, *sources, str(tmp_path)).tables
     factors, rows = by_side(outputs["factors"]), outputs["recommendations"].collect()
     assert len(rows) == 10 * len(factors["user"])
     for user in factors["user"]:
         assert_best_movies([row for row in rows if row.user_id == user], factors, titles)
+    assert_same_rows(
+        queries.recommend_movies_all_users(spark, data_dir), outputs["recommendations"].toArrow()
+    )
 
 
 @pytest.mark.parametrize("movies_per_tile", [1, 2, 100])

@@ -6,16 +6,17 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill import schemas
-from moodmill.jobs import post_store, scoring, training
+from moodmill.jobs import post_store, preparation, scoring, training
 from moodmill.models.hashed_bayes import HashedBayes, saved_parameters
 from moodmill.plans import post_store as store_queries
 from moodmill.plans import scoring as scoring_queries
 from moodmill.plans import training as training_queries
 from moodmill.plans.data_folder import saved_hashed_model, table, training_inputs
 from moodmill.plans.evaluation import CLASSIFICATION_REPORT_SQL, THRESHOLD_SWEEP_SQL
-from moodmill.plans.features import TFIDF_VECTORS_SQL
+from moodmill.plans.features import COUNT_VECTORS_SQL, TFIDF_VECTORS_SQL
 from moodmill.plans.streams import RELAY_STORE_SQL
 from moodmill.storage.runs import current_run
 from tests import brute_force
@@ -106,6 +107,20 @@ def test_presence_training_takes_an_exact_sample_and_saves_reports(spark, data_d
     assert run.summary["unreadable"] >= 3 and run.summary["rejected"] > 0
 
 
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        pytest.param(preparation.build_count_vectors, COUNT_VECTORS_SQL, id="counts"),
+        pytest.param(preparation.build_tfidf_vectors, TFIDF_VECTORS_SQL, id="tfidf"),
+    ],
+)
+def test_vector_jobs_write_their_vectors_and_vocabulary(spark, data_dir, tmp_path, job, statement):
+    outputs = job(spark, *training_inputs(data_dir), str(tmp_path)).tables
+    expected = run_sql(data_dir, statement)
+    assert_same_rows(outputs["vectors"], expected)
+    assert_same_rows(outputs["vocabulary"].select("term"), expected.group_by("term").aggregate([]))
+
+
 def test_tfidf_bayes_scores_its_holdout(spark, data_dir):
     weights = defaultdict(dict)
     for entry in run_sql(data_dir, TFIDF_VECTORS_SQL).to_pylist():
@@ -128,14 +143,19 @@ def test_the_forest_beats_the_majority_class(spark, medium_dir):
     assert (correct - majority) / len(holdout) >= 0.08
 
 
-def test_the_forest_does_not_depend_on_the_layout_of_its_input(spark, data_dir, tmp_path):
+def test_the_forest_depends_on_neither_layout_nor_holdout_labels(spark, data_dir, tmp_path):
     posts, stop_words = training_inputs(data_dir)
-    spark.read.parquet(posts).repartition(3).write.parquet(f"{tmp_path}/shuffled")
-    first, second = (
-        training.train_tfidf_forest(spark, source, stop_words, f"{tmp_path}/out", trees=5, depth=4)
-        for source in (posts, f"{tmp_path}/shuffled")
-    )
-    assert tuples(first.tables["predictions"]) == tuples(second.tables["predictions"])
+
+    def predictions(source):
+        run = training.train_tfidf_forest(spark, source, stop_words, f"{tmp_path}/out", trees=20)
+        return tuples(run.tables["predictions"].drop("polarity"))
+
+    expected = predictions(posts)
+    is_held_out = F.col("row_no").isin([row_no for row_no, holdout, _ in expected if holdout])
+    flipped = F.when(is_held_out, 4 - F.col("polarity")).otherwise(F.col("polarity"))
+    altered = spark.read.parquet(posts).withColumn("polarity", flipped).repartition(3)
+    altered.write.parquet(f"{tmp_path}/altered")
+    assert predictions(f"{tmp_path}/altered") == expected
 
 
 def test_an_updated_model_equals_training_on_everything(spark, data_dir, updated_model):

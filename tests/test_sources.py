@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from moodmill import schemas
@@ -66,6 +67,16 @@ def test_zip_files_on_disk_are_loaded_and_damaged_ones_reported(spark, tmp_path)
     assert audited.summary == {"archives": 2, "readable": 1}
 
 
+def test_extracted_posts_can_be_read_as_labelled_posts(spark, data_dir, tmp_path):
+    expected = brute_force.archived_posts(read_rows(data_dir, "post_archives"), "test")
+    run = loading.extract_posts(spark, table(data_dir, "post_archives"), str(tmp_path), "test")
+    assert tuples(inputs.read_posts(spark, run.path("posts"))) == [
+        (row_no, *expected[key].values()) for row_no, key in enumerate(sorted(expected), start=1)
+    ]
+    with pytest.raises(SparkRuntimeException, match="needs a row_no"):
+        inputs.read_posts(spark, run.path("entries/status=good")).collect()
+
+
 def test_headerless_csv_is_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes('"0","2","d","q","u","né, ""x"""\n'.encode("latin-1"))
     (tmp_path / "a.csv").write_bytes(b"4,9007199254740993,d,q,u,first\n,,,,,second\n")
@@ -81,8 +92,8 @@ def test_unzipped_post_files_are_loaded_strictly(spark, tmp_path):
     (tmp_path / "posts.csv").write_bytes(text.encode("latin-1"))
     run = loading.load_post_files(spark, f"{tmp_path}/posts.csv", f"{tmp_path}/out")
     posts = loading.good_rows(run.tables["posts"])
-    assert tuples(posts.select("line_no", "tweet")) == [(1, "café"), (3, 'a "b"')]
-    assert rejected(run.tables["posts"], "line_no") == [(4,), (5,)]
+    assert tuples(posts.select("row_no", "tweet")) == [(1, "café"), (3, 'a "b"')]
+    assert rejected(run.tables["posts"], "row_no") == [(4,), (5,)]
 
 
 @pytest.mark.parametrize(

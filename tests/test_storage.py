@@ -1,11 +1,13 @@
 import random
+import threading
 from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from moodmill.storage import collection, folders
+from moodmill.storage import collection, folders, runs
 from moodmill.storage.collection import Collection
 from moodmill.storage.csv_files import export_csv, read_csv
 from moodmill.storage.runs import current_run, find_run, publish
@@ -33,6 +35,16 @@ def test_a_run_that_stops_halfway_stays_invisible(spark, tmp_path):
     assert find_run(spark, location, "other") is None
 
 
+def test_figures_are_computed_again_when_their_event_is_lost(spark, tmp_path, monkeypatch):
+    never = threading.Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: never.wait() and {}))
+    monkeypatch.setattr(runs, "_OBSERVATION_SECONDS", 0.01)
+    with publish(spark, str(tmp_path)) as run:
+        run.write_table("numbers", spark.range(5), total=F.sum("id"))
+    never.set()
+    assert run.summary == {"total": 10}
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     first, second = folders.scratch_folder(spark), folders.scratch_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
