@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from moodmill.models.factors import MOVIE, USER, FactorModel, dot_product
@@ -55,7 +55,7 @@ def recommend_for_everyone(
     blocks = {USER: user_blocks, MOVIE: movie_blocks}
     tile = [f"{USER}_block", f"{MOVIE}_block"]
 
-    def tiles(rows: DataFrame, side: str, other: str):
+    def tiles(rows: DataFrame, side: str, other: str) -> GroupedData:
         own = F.pmod(F.xxhash64(f"{side}_id"), blocks[side]).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
         placed = rows.select("*", own.alias(f"{side}_block"), every.alias(f"{other}_block"))

@@ -1,9 +1,9 @@
 """Summaries of posts by label, author, hashtag and confidence."""
 
-import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +88,7 @@ def confidence_quantiles(
     read off all those points, whose number doesn't depend on the data.
     """
     spacing = [(point + 0.5) / _QUANTILE_POINTS for point in range(_QUANTILE_POINTS)]
-    spacing = F.from_json(F.lit(json.dumps(spacing)), "array<double>")
-    points = F.percentile_approx("probability", spacing, 2 * _QUANTILE_POINTS)
+    points = F.percentile_approx("probability", F.lit(np.array(spacing)), 2 * _QUANTILE_POINTS)
     per_class = Window.partitionBy("best")
     weight = F.sum("n").over(per_class)
     reached = 100 * F.sum("n").over(per_class.orderBy("point")) / weight

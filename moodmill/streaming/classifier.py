@@ -43,10 +43,9 @@ class BatchClassifier:
         store = open_post_store(spark, collection)
         return cls(HashedBayes.load(spark, model), store, f"{state}/rejected", threshold)
 
-    def __call__(self, lines: DataFrame, number: int) -> None:
+    def __call__(self, lines: DataFrame, tag: str) -> None:
         spark, parsed, accepted = self.store.spark, parse_relay_lines(lines), F.col("accepted")
         any_accepted, any_rejected = parsed.agg(F.bool_or(accepted), F.bool_or(~accepted)).first()
-        tag = f"batch-{number}"
         if any_rejected and not find_run(spark, self.rejected, tag):
             with publish(spark, self.rejected, tag=tag) as run:
                 unusable = parsed.where(~accepted).select(*lines.columns)
@@ -107,13 +106,13 @@ def classify_received(
 ) -> StreamingQuery:
     """Classify the rows of `socket_lines`, giving them arrival ids that rise across restarts."""
 
-    def classify(batch: DataFrame, number: int) -> None:
+    def classify(batch: DataFrame, tag: str) -> None:
         lines = batch.select(
             (F.monotonically_increasing_id() + time.time_ns()).alias("arrival_id"),
             F.col("timestamp").alias("received_at"),
             F.col("value").alias("line"),
         )
-        classifier(lines, number)
+        classifier(lines, tag)
 
     return handle_batches(received, classify, state, batch_seconds)
 

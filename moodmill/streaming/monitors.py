@@ -113,7 +113,7 @@ def count_unknown_words(
     )
     unknown = open_unknown_words(spark, output)
 
-    def store(updated: DataFrame, _: int) -> None:
+    def store(updated: DataFrame, _: str) -> None:
         unknown.put(updated if is_small else unlisted(updated, known, "word"))
 
     with default_settings(spark, _STATE_ON_DISK):
@@ -130,11 +130,10 @@ class _KeywordTracker:
     ledger: Collection
     hours: Collection
 
-    def __call__(self, posts: DataFrame, number: int) -> None:
+    def __call__(self, posts: DataFrame, tag: str) -> None:
         entries = self._entries(latest_per_key(posts, "tweet_id", "arrival_id")).persist()
-        # The counts go first, under a tag, while the ledger still shows the earlier versions. A
+        # The counts go first, under the tag, while the ledger still shows the earlier versions. A
         # replay skips them and repeats only the offer, which is harmless.
-        tag = f"batch-{number}"
         try:
             if not self.hours.find_write(tag):
                 self.hours.replace_all(self._hours_after(entries), tag)

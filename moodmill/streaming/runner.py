@@ -44,18 +44,20 @@ def append_rows(rows: DataFrame, output: str, state: str, batch_seconds: int) ->
 
 
 def handle_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], object], state: str, batch_seconds: int
+    rows: DataFrame, handle: Callable[[DataFrame, str], object], state: str, batch_seconds: int
 ) -> StreamingQuery:
-    """Call `handle` with the new or updated rows and the number of each batch that has any.
+    """Call `handle` with the new or updated rows and the tag of each batch that has any.
 
-    After a stop, the last batch may come again under the same number.
+    After a stop, the last batch may come again under the same tag. No other batch gets that tag,
+    not even when a new checkpoint counts from zero again.
     """
 
     def handle_unless_empty(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch.persist()
         try:
             if batch.count():
-                handle(batch, number)
+                handle(batch, f"{query_id}-{number}")
         finally:
             batch.unpersist()
 

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut, and across stops and replays."""
 
 import random
+import shutil
 from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
@@ -181,6 +182,18 @@ def test_an_edit_is_taken_back_once_despite_a_crash(spark, hashed_model, places,
     assert deliver(8, "nothing tracked") == []
 
 
+def test_keyword_hours_stay_right_when_the_checkpoint_is_lost(spark, hashed_model, places):
+    source, output, _ = places
+    job = partial(monitors.track_keywords, spark, source, hashed_model, output, KEYWORDS)
+    for post_id in (1, 2):
+        lines = arrivals([relay_line(post_id, f"covid {'love happy ' * 9}")], post_id)
+        add_file(source, arrow_table(schemas.ARRIVING_LINES, lines))
+        catch_up(job)
+        shutil.rmtree(f"{output}/checkpoint")
+    hours = monitors.open_keyword_hours(spark, output).read()
+    assert tuples(hours.drop("hour_start")) == [("covid", 0, 0, 2)]
+
+
 def test_customer_upserts_survive_restarts(spark, data_dir, places):
     source, output, state = places
     create_customers(spark, table(data_dir, "customer_docs"), output)
