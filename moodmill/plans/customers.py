@@ -32,6 +32,7 @@ from moodmill.streaming.runner import UNTIL_CAUGHT_UP, finish
 
 _FIELDS = (KEY, "full_name", "address")
 
+# The conditions and new values of the changes that these queries make.
 _ADDRESS_STARTS_WITH_S = "address RLIKE '^S'"
 _DELETE_ONE = Delete("address = 'Harnel Wharf 7'", only_first=True)
 _DELETE_MANY = Delete(_ADDRESS_STARTS_WITH_S)

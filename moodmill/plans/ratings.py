@@ -87,8 +87,11 @@ FROM ({MOVIE_AVERAGES_SQL}) QUALIFY place <= 10
 
 def user_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the user with the most ratings has rated."""
-    ratings = _ratings(spark, data_dir)
-    return history(ratings, _titles(spark, data_dir), busiest_user(ratings))
+    lines = inputs.read_rating_lines(spark, table(data_dir, "rating_lines"))
+    user_id = busiest_user(valid_ratings(lines))
+    # A line without the user's digits can't be theirs, so it isn't parsed a second time.
+    candidates = valid_ratings(lines.where(lines["line"].contains(str(user_id))))
+    return history(candidates, _titles(spark, data_dir), user_id)
 
 
 USER_HISTORY_SQL = f"""

@@ -153,19 +153,19 @@ class Collection:
         with suppress(OvertakenError):
             self.rewrite(lambda documents: documents)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to remove."""
-        snapshot, writes = self._current()
-        needed = {*snapshot, *writes}
+    def superseded_paths(self) -> list[str]:
+        """The markers and folders that new readers don't need, for a retention policy to remove.
+
+        With a marker goes its tag, so keep those of a job that may still have to resume.
+        """
+        snapshot, _ = self._current()
         return [
-            self._folder(marker)
+            path
             for marker in runs.markers(self.spark, self.location)
-            if needed and marker < min(needed)
+            if snapshot and marker < snapshot[0]
+            for path in (marker.path(self.location), marker.folder(self.location))
         ]
 
-    def _folder(self, marker: Marker) -> str:
-        return f"{self.location}/{marker.name}"
-
     def _current(self) -> tuple[list[Marker], list[Marker]]:
         """The last snapshot, if any, and the writes after it."""
         snapshot, writes = [], []
@@ -177,7 +177,7 @@ class Collection:
         return snapshot, writes
 
     def _scan(self, parts: Sequence[Marker]) -> DataFrame:
-        paths = [f"{self._folder(marker)}/documents" for marker in parts]
+        paths = [f"{marker.folder(self.location)}/documents" for marker in parts]
         if paths:
             return self.spark.read.schema(self._schema).parquet(*paths)
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
@@ -253,4 +253,4 @@ class Collection:
         return self._bytes(writes) >= _COMPACTION_SHARE * self._bytes(snapshot)
 
     def _bytes(self, parts: Sequence[Marker]) -> int:
-        return sum(folders.size_in_bytes(self.spark, self._folder(marker)) for marker in parts)
+        return sum(folders.size_in_bytes(self.spark, part.folder(self.location)) for part in parts)

@@ -3,7 +3,7 @@
 Every run of a job writes into a new folder under its output location and, when everything is
 there, leaves an empty marker in ``_published``. The newest marker names the current outputs. So a
 rerun replaces earlier or partial outputs without deleting anything, and a reader never sees half
-a model. Nothing is renamed either, which makes this safe on object stores.
+a model. Publishing needs no atomic rename, which object stores lack.
 """
 
 import json
@@ -90,12 +90,25 @@ class Marker(NamedTuple):
     name: str
     tag: str
 
+    @classmethod
+    def parse(cls, file_name: str) -> "Marker":
+        number, kind, name, tag = file_name.split(".", 3)
+        return cls(int(number), kind, name, unquote(tag))
+
+    def path(self, location: str) -> str:
+        """Where the marker itself lies."""
+        file_name = f"{self.number:09d}.{self.kind}.{self.name}.{quote(self.tag, safe='')}"
+        return f"{location}/{_MARKERS}/{file_name}"
+
+    def folder(self, location: str) -> str:
+        """Where the run's outputs lie."""
+        return f"{location}/{self.name}"
+
 
 def markers(spark: SparkSession, location: str) -> list[Marker]:
     """The markers of all complete runs at `location`, oldest first."""
     names = folders.list_names(spark, f"{location}/{_MARKERS}")
-    parts = (name.split(".", 3) for name in names if name[0].isdigit())
-    return sorted(Marker(int(place), kind, name, unquote(tag)) for place, kind, name, tag in parts)
+    return sorted(Marker.parse(name) for name in names if name[0].isdigit())
 
 
 def next_number(spark: SparkSession, location: str) -> int:
@@ -121,8 +134,7 @@ def publish(
     run.write_json("summary", run.summary)
     if number is None:
         number = next_number(spark, location)
-    marker = f"{number:09d}.{kind}.{name}.{quote(tag or 'untagged', safe='')}"
-    folders.write_text(spark, f"{location}/{_MARKERS}/{marker}", "")
+    folders.write_text(spark, Marker(number, kind, name, tag or "untagged").path(location), "")
     log.info("published %s: %s", run.folder, run.summary)
 
 
@@ -130,7 +142,7 @@ def find_run(spark: SparkSession, location: str, tag: str | None = None) -> Run
     """The newest complete run at `location`, or the newest with `tag`, if there is one."""
     for marker in reversed(markers(spark, location)):
         if tag in (None, marker.tag):
-            run = Run(spark, f"{location}/{marker.name}")
+            run = Run(spark, marker.folder(location))
             run.summary = run.read_json("summary")
             return run
     return None

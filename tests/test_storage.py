@@ -1,6 +1,8 @@
 import random
+import shutil
 import threading
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -101,9 +103,20 @@ def test_a_collection_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
         assert tuples(store.read()) == sorted(expected.values()), (step, action)
     some = frame(spark, "key string", [(key,) for key in "abcz"])
     assert tuples(store.read_keys(some)) == [expected[key] for key in "abc" if key in expected]
-    superseded = store.superseded_folders()
-    assert superseded
-    assert not any(old in path for old in superseded for path in store.read().inputFiles())
+    assert store.superseded_paths()
+
+
+def test_a_collection_lives_on_without_its_superseded_paths(spark, tmp_path):
+    store = open_collection(spark, tmp_path / "whole")
+    store.put(frame(spark, DOCUMENT, [("a", "folded", 1)]))
+    store.compact()
+    store.put(frame(spark, DOCUMENT, [("b", "pending", 1), ("c", "pending", 1)]))
+    superseded = [Path(path).name for path in store.superseded_paths()]
+    assert len(superseded) == 2
+    shutil.copytree(store.location, tmp_path / "lean", ignore=shutil.ignore_patterns(*superseded))
+    lean = open_collection(spark, tmp_path / "lean")
+    lean.put(frame(spark, DOCUMENT, [("c", "later", 1)]))
+    assert tuples(lean.read()) == [("a", "folded", 1), ("b", "pending", 1), ("c", "later", 1)]
 
 
 def test_a_write_that_lands_during_a_rewrite_is_kept(spark, tmp_path):
