@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from moodmill.storage.runs import materialize
 
@@ -27,19 +27,23 @@ def unlisted(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(listed_keys(rows, table, key), key, "left_anti")
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    def width(field: StructField) -> Column:
-        if isinstance(field.dataType, StringType):
-            return F.zeroifnull(F.octet_length(field.name)) + 16
-        if isinstance(field.dataType, ArrayType):
-            return F.zeroifnull(F.array_size(field.name)) * 8 + 24
-        return F.lit(8)
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(value)).cast("bigint") + 16
+    if isinstance(kind, ArrayType):
+        return F.zeroifnull(F.array_size(value)).cast("bigint") * 8 + 24
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    return F.lit(8)
+
 
-    return sum(map(width, table.schema), _ROW_OVERHEAD_BYTES)
+def _row_bytes(table: DataFrame) -> Column:
+    widths = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return sum(widths, _ROW_OVERHEAD_BYTES)
 
 
 def table_bytes(table: DataFrame) -> Column:
-    """An aggregate for the size in memory of a table of numbers, texts and arrays of numbers."""
+    """An aggregate for the size in memory of a table whose arrays, if any, hold numbers."""
     return F.zeroifnull(F.sum(_row_bytes(table)))
 
 

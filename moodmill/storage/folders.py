@@ -47,11 +47,22 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file. Fails if it exists."""
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of `path`, which means the same on every machine."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it exists."""
     system, target = _locate(spark, path)
     with closing(system.create(target, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file. Fails if it exists."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
