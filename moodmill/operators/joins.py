@@ -38,8 +38,9 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    widths = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return sum(widths, _ROW_OVERHEAD_BYTES)
+    columns = (F.col(f"`{name.replace('`', '``')}`") for name in table.columns)
+    kinds = (field.dataType for field in table.schema)
+    return sum(map(_value_bytes, columns, kinds), _ROW_OVERHEAD_BYTES)
 
 
 def table_bytes(table: DataFrame) -> Column:
