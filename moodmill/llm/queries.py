@@ -2,13 +2,21 @@
 
 Every query is a function ``(spark, data_dir) -> DataFrame`` with one row per input row. Bulky
 outputs are given as digests, so that two runs can be compared cheaply; call the operator itself
-for the texts, ids or files.
+for the texts, ids or files. Where SQL can state a result, a ``*_SQL`` constant says it in DuckDB's
+dialect, and the tests compare the two.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.llm import bpe, token_files
+from moodmill.llm import bpe, token_files, warc
+from moodmill.llm.embedding_dedup import group_near_vectors
+from moodmill.llm.exact_dedup import group_exact_duplicates
+from moodmill.llm.line_dedup import remove_repeated_lines
+from moodmill.llm.mixing import Mix, cycling_weights, plan_mix
+from moodmill.llm.passage_dedup import remove_repeated_passages
+from moodmill.llm.quality import QualityModel
+from moodmill.llm.simhash import group_near_duplicates
 from moodmill.operators.rows import spread
 from moodmill.storage.folders import scratch_folder
 
@@ -20,6 +28,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of all ids whose labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def fit_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+    """The quality model for `docs`, from the data folder's labels that are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return QualityModel.fit(docs, labels.where(~is_held_out()))
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """One and a half times all words, in at most two epochs, with sources weighing 5, 2 and 1."""
+    return plan_mix(docs, cycling_weights([5, 2, 1]), budget_share=1.5, max_epochs=2)
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     location = scratch_folder(spark)
@@ -29,12 +53,90 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, marking those whose labels the model hasn't seen."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = fit_quality_model(docs, data_dir).classify(spread(docs, "doc_id"))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint in hex, and its group of near duplicates."""
+    groups = group_near_duplicates(spread(read_table(spark, data_dir, "documents"), "doc_id"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of those with the same text."""
+    return group_exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+EXACT_DUPLICATE_GROUPS_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER same_text AS keep_id,
+       count(*) OVER same_text AS group_size,
+       row_number() OVER (same_text ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as deduplicated WARC archives, and give each one's record as read back."""
+    location = scratch_folder(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), location)
+    return warc.read_headers(spark, location).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+originals AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000
+                   THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM originals
+"""
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes of every document, and its source's target."""
+    return standard_mix(read_table(spark, data_dir, "documents")).report()
+
+
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
-    coded = bpe.encode_and_decode(spread(read_table(spark, data_dir, "documents")))
+    coded = bpe.encode_and_decode(spread(read_table(spark, data_dir, "documents"), "doc_id"))
     return coded.select(
         "doc_id",
         F.array_size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that are at most two edits from an earlier one."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_exact", "n_near", "text")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of links at a cosine of 0.95 or more, and its group."""
+    return group_near_vectors(read_table(spark, data_dir, "embeddings")).rows
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when passages of 50 bytes may not repeat an earlier document."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.array_size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

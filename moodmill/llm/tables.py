@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodmill.operators.joins import fits_broadcast, table_bytes
@@ -70,12 +70,19 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def cogrouped(left: DataFrame, right: DataFrame, *key: str) -> PandasCogroupedOps:
+    """Both sides grouped by `key`. Renaming lets Spark tell them apart if they share a source."""
+    return left.groupBy(*key).cogroup(right.toDF(*right.columns).groupBy(*key))
+
+
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets for none to expect over `per_bucket` of `total`, and for all partitions."""
     return max(math.ceil(total / per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_totals_before(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+def with_totals_before(
+    rows: DataFrame, order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
     """Add, under each name, the sum of its amount over all rows that come earlier in `order`.
 
     The rows are sorted into ranges, and each range is summed up by itself. Only the ranges' totals,
@@ -84,7 +91,7 @@ def with_totals_before(rows: DataFrame, order: Sequence[Column | str], **amounts
     ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranges = store(ranges.withColumns(amounts)).rows
 
-    def before(name: str, window: Window) -> Column:
+    def before(name: str, window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
     totals = ranges.groupBy("_range").agg(*(F.sum(name).alias(name) for name in amounts))
