@@ -40,7 +40,18 @@ ENTITIES = {
     "&amp;": "&",
 }
 
-_MARKUP = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>]).*?</\1\s*>|[a-z/!][^>]*+>)"
+# The second group is a tag that is never closed, with all that follows. It stays, but matching it
+# ends the search, which would otherwise run to the end of the text from every later "<".
+_MARKUP = (
+    r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>]).*?</\1\s*>|[a-z/!][^>]*+>)|(<[a-z/!][^>]*+)"
+)
+
+# For comments, scripts and styles: how they end, and what sets their start apart from a tag's.
+_LONG_ELEMENTS = {
+    "-->": "(?<=<!)--++",
+    r"</script\s*>": "(?<=<)s(?=cript)",
+    r"</style\s*>": "(?<=<)s(?=tyle)",
+}
 _REST_OF_WORD = rf"[^{WHITE_SPACE}]+"
 
 
@@ -74,8 +85,17 @@ def replace_each(text: Column, replacements: dict[str, str]) -> Column:
 
 
 def strip_markup(text: Column) -> Column:
-    """Delete comments, script and style elements, and tags. A stray ``<``, as in ``<3``, stays."""
-    return _replace_if(text.contains("<") & text.contains(">"), text, _MARKUP, "")
+    """Delete comments, script and style elements, and tags. A stray ``<``, as in ``<3``, stays.
+
+    A comment, script or style that never ends counts as a tag. Those after the last ending of their
+    kind are first turned into plain tags, so no search fails twice and the time is linear.
+    """
+    demoted = text
+    for ending, opening in _LONG_ELEMENTS.items():
+        demoted = F.regexp_replace(demoted, rf"(?is)(\A.*{ending}|(?<=>)[^>]++\z)|{opening}", "$1")
+    demoted = F.when(_holds_any(text, ["<!--", "<s", "<S"]), demoted).otherwise(text)
+    has_markup = text.contains("<") & text.contains(">")
+    return F.when(has_markup, F.regexp_replace(demoted, _MARKUP, "$2")).otherwise(text)
 
 
 def decode_entities(text: Column) -> Column:

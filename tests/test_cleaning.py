@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,27 @@ def test_markup_goes_and_entities_are_decoded_once(spark):
     assert by_text(cleaning.with_plain_text(texts(spark, expected)), "plain") == expected
 
 
+def test_markup_that_never_ends_is_cleaned_whole_in_linear_time(spark):
+    repeats = 150_000
+    expected = {
+        "> " + "x<y z<!" * repeats: "> " + "x<y z<!" * repeats,
+        "--> " + "a<!-- b>" * repeats + "<!--": "--> " + "a" * repeats + "<!--",
+        "</script>" + "a<Script>" * repeats + "<style": "a" * repeats + "<style",
+        "<style>a</style b>" * repeats: "a" * repeats,
+    }
+    started = time.monotonic()
+    assert by_text(cleaning.with_plain_text(texts(spark, expected)), "plain") == expected
+    assert time.monotonic() - started < 60
+
+
+def test_tangled_markup_matches_brute_force(spark):
+    pieces = "< > ! - -- <!-- --> <script <STYLE </script> </style </style> <s cript <b x".split()
+    draw = random.Random(2)
+    tangled = ["".join(draw.choices([*pieces, " "], k=draw.randrange(12))) for _ in range(30_000)]
+    found = by_text(cleaning.with_plain_text(texts(spark, tangled)), "plain")
+    assert found == {text: brute_force.plain(text) for text in tangled}
+
+
 def test_masks_need_something_to_cover(spark):
     expected = {
         "Awww.so": "aURL",
