@@ -2,16 +2,19 @@
 
 A write publishes only the documents that it touches, so its size follows the change and not the
 collection. Reading lays the writes over the last snapshot with an anti join, which leaves the
-snapshot unshuffled as long as the writes are small enough for Spark to broadcast.
+snapshot unshuffled as long as the writes are small enough for Spark to broadcast. Folding the
+writes into a new snapshot is a job of its own, which can run beside the writers.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager, suppress
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodmill.operators.rows import small_table
 from moodmill.storage import folders, runs
 from moodmill.storage.runs import Marker, Run
 
@@ -25,18 +28,17 @@ DELETED = "deleted"
 _PUT = "put"
 _OFFERED = "offered"
 
-# The kinds of runs. A rewrite has the number of the last run that it took in and, by its kind
-# and time, sorts after that.
+# The kinds of runs.
 _CHANGES = "changes"
 _OFFERS = "offers"
 _SNAPSHOT = "snapshot"
 
-# Compaction is considered once in so many writes. It waits until they weigh a share of the
-# snapshot, so the bytes rewritten stay in proportion to the bytes written, or until there are so
-# many that opening them would slow readers down.
-_COMPACTION_INTERVAL = 16
+_LAYOUT = "_layout.json"
+
+# Compaction waits until the writes weigh a share of the snapshot, so the bytes rewritten stay in
+# proportion to the bytes written, or until there are so many that opening them slows readers down.
 _COMPACTION_SHARE = 0.25
-_MAX_PENDING_WRITES = 4096
+_MAX_PENDING_WRITES = 1024
 
 
 class OvertakenError(RuntimeError):
@@ -46,8 +48,10 @@ class OvertakenError(RuntimeError):
 class Collection:
     """The documents at `location`, told apart by the `key` columns.
 
-    `version` names the column that orders the writes of one document; only `offer` needs it.
-    Every method that writes expects at most one row per key.
+    `version` names the column, or columns, that order the writes of one document; only `offer`
+    needs it. In a collection that `adds_up`, `put` adds to a key's numbers instead of replacing
+    them, and a key whose numbers are all zero is gone. Every method that writes expects at most
+    one row per key.
     """
 
     def __init__(
@@ -56,15 +60,24 @@ class Collection:
         location: str,
         schema: str,
         key: Sequence[str],
-        version: str | None = None,
+        version: str | Sequence[str] = (),
+        adds_up: bool = False,
     ):
         self.spark = spark
         self.location = location
         self.key = list(key)
-        self.version = version
-        self._schema = StructType.fromDDL(f"{schema}, outcome string, write_order bigint")
+        self.version = [version] if isinstance(version, str) else list(version)
+        self._layout = dict(schema=schema, key=self.key, version=self.version, adds_up=adds_up)
+        self._schema = StructType.fromDDL(f"{schema}, outcome string, run_name string")
         self.columns = self._schema.names[:-2]
 
+    @classmethod
+    def find(cls, spark: SparkSession, location: str) -> "Collection | None":
+        """The collection at `location` as its first writer laid it out, if there is one."""
+        if not folders.is_file(spark, f"{location}/{_LAYOUT}"):
+            return None
+        return cls(spark, location, **json.loads(folders.read_text(spark, f"{location}/{_LAYOUT}")))
+
     def require(self) -> "Collection":
         """The collection itself, for a job that must not take a mistyped location for empty."""
         if not folders.is_folder(self.spark, self.location):
@@ -75,10 +88,6 @@ class Collection:
         """The current documents."""
         return self.read_outcomes().drop("outcome")
 
-    def read_keys(self, rows: DataFrame) -> DataFrame:
-        """The current documents whose key is in `rows`. The others are dropped at the scan."""
-        return self._documents(*self._current(), only=rows.select(*self.key)).drop("outcome")
-
     def read_outcomes(self) -> DataFrame:
         """The current documents, with the ``outcome`` that the latest write had for each."""
         return self._documents(*self._current())
@@ -89,15 +98,15 @@ class Collection:
 
     def replace_all(self, documents: DataFrame, tag: str | None = None) -> Run:
         """Make `documents` the whole collection."""
-        with runs.publish(self.spark, self.location, _SNAPSHOT, tag) as run:
-            self._write_snapshot(run, documents)
+        with self._publish(_SNAPSHOT, tag) as run:
+            self._write(run, documents, KEPT)
         return run
 
     def clear(self, tag: str | None = None) -> Run:
         """Delete every document, leaving an empty collection that can still be read."""
-        with runs.publish(self.spark, self.location, _SNAPSHOT, tag) as run:
+        with self._publish(_SNAPSHOT, tag) as run:
             run.summary[DELETED] = self.read().count()
-            self._write_snapshot(run, self._scan([]))
+            self._write(run, self._scan([]), KEPT)
         return run
 
     def apply(
@@ -115,24 +124,22 @@ class Collection:
             name: F.count_if(outcome == name) for name in (INSERTED, REPLACED, DELETED, MODIFIED)
         }
         counts["matched"] = F.count_if(outcome.isin(MODIFIED, UNCHANGED))
-        with self._publish_write(_CHANGES, tag) as run:
-            run.write_table("documents", self._stamped(changes), **counts)
+        with self._publish(_CHANGES, tag) as run:
+            rows = changes.select(*self._fields_of(changes), "outcome")
+            run.write_table("documents", _stamped(rows, run), **counts)
             for name, rows in (aside or {}).items():
                 run.write_table(name, rows, **{name: F.count("*")})
         return run
 
-    def put(self, documents: DataFrame) -> Run:
-        """Replace or insert `documents`, without reading what is stored."""
-        return self._append(documents, _CHANGES, _PUT)
+    def put(self, documents: DataFrame, tag: str | None = None) -> Run:
+        """Replace or insert `documents` without reading what is stored, once for each `tag`."""
+        return self._append(documents, _CHANGES, _PUT, tag)
 
-    def offer(self, documents: DataFrame) -> Run:
-        """Like `put`, but a stored document with a higher version stays.
-
-        That is settled on reading, so late and repeated offers are harmless.
-        """
-        if self.version is None:
+    def offer(self, documents: DataFrame, tag: str | None = None) -> Run:
+        """Like `put`, but a stored document with a higher version stays."""
+        if not self.version:
             raise ValueError("only a collection with a version column takes offers")
-        return self._append(documents, _OFFERS, _OFFERED)
+        return self._append(documents, _OFFERS, _OFFERED, tag)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> Run:
         """Make a new snapshot of all documents after `change`.
@@ -142,16 +149,28 @@ class Collection:
         """
         snapshot, writes = self._current()
         last = max((marker.number for marker in snapshot + writes), default=0)
-        with runs.publish(self.spark, self.location, _SNAPSHOT, number=last) as run:
-            self._write_snapshot(run, change(self._documents(snapshot, writes).drop("outcome")))
+
+        def check_not_overtaken() -> None:
             if self._current()[0] != snapshot:
                 raise OvertakenError(f"{self.location} was rewritten meanwhile; run the job again")
+
+        with self._publish(_SNAPSHOT, covers=last, check=check_not_overtaken) as run:
+            self._write(run, change(self._documents(snapshot, writes).drop("outcome")), KEPT)
         return run
 
-    def compact(self) -> None:
+    def compact(self) -> Run | None:
         """Fold the writes into a new snapshot, unless another job publishes one first."""
-        with suppress(OvertakenError):
-            self.rewrite(lambda documents: documents)
+        try:
+            return self.rewrite(lambda documents: documents)
+        except OvertakenError:
+            return None
+
+    def is_compaction_due(self) -> bool:
+        """Whether the writes since the last snapshot are worth a new one."""
+        snapshot, writes = self._current()
+        if len(writes) >= _MAX_PENDING_WRITES:
+            return True
+        return bool(writes) and self._bytes(writes) >= _COMPACTION_SHARE * self._bytes(snapshot)
 
     def superseded_paths(self) -> list[str]:
         """The markers and folders that new readers don't need, for a retention policy to remove.
@@ -162,95 +181,110 @@ class Collection:
         return [
             path
             for marker in runs.markers(self.spark, self.location)
-            if snapshot and marker < snapshot[0]
-            for path in (marker.path(self.location), marker.folder(self.location))
+            if snapshot and marker.number <= _last_covered(snapshot[0])
+            for path in marker.paths(self.location)
         ]
 
     def _current(self) -> tuple[list[Marker], list[Marker]]:
-        """The last snapshot, if any, and the writes after it."""
+        """The last snapshot, if any, and the writes that it doesn't cover, oldest first."""
         snapshot, writes = [], []
         for marker in runs.markers(self.spark, self.location):
-            if marker.kind == _SNAPSHOT:
-                snapshot, writes = [marker], []
-            else:
-                writes.append(marker)
-        return snapshot, writes
+            if snapshot and marker.number <= _last_covered(snapshot[0]):
+                break
+            (snapshot if marker.kind == _SNAPSHOT else writes).append(marker)
+        return snapshot, writes[::-1]
 
     def _scan(self, parts: Sequence[Marker]) -> DataFrame:
         paths = [f"{marker.folder(self.location)}/documents" for marker in parts]
-        if paths:
-            return self.spark.read.schema(self._schema).parquet(*paths)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-        return self.spark.range(0).select(*nulls).limit(0)
-
-    def _documents(
-        self, snapshot: Sequence[Marker], writes: Sequence[Marker], only: DataFrame | None = None
-    ) -> DataFrame:
-        def scan(parts: Sequence[Marker], is_latest: Column) -> DataFrame:
-            found = self._scan(parts).withColumn("is_latest", is_latest)
-            return found if only is None else found.join(only, self.key, "left_semi")
-
-        rows = stored = scan(snapshot, F.lit(False))
-        if writes:
-            rows = scan(writes, F.col("_metadata.file_path").contains(writes[-1].name))
-            touched = rows.select(*self.key)
-            snapshot_competes = snapshot and any(marker.kind == _OFFERS for marker in writes)
-            if snapshot_competes:
-                rows = rows.unionByName(stored.join(touched, self.key, "left_semi"))
-            if snapshot_competes or len(writes) > 1:
-                rows = self._winners(rows)
-            rows = rows.where(F.col("outcome") != DELETED)
-            if snapshot:
-                rows = rows.unionByName(stored.join(touched, self.key, "left_anti"))
-        outcome = F.when(F.col("is_latest"), F.col("outcome")).otherwise(KEPT)
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
+    def _documents(self, snapshot: Sequence[Marker], writes: Sequence[Marker]) -> DataFrame:
+        stored = self._scan(snapshot)
+        if not writes:
+            return stored.select(*self.columns, "outcome")
+        rows = self._scan(writes)
+        if self._layout["adds_up"]:
+            return self._sums(rows.unionByName(stored))
+
+        touched = rows.select(*self.key)
+        snapshot_competes = snapshot and any(marker.kind == _OFFERS for marker in writes)
+        if snapshot_competes:
+            rows = rows.unionByName(stored.join(touched, self.key, "left_semi"))
+        if snapshot_competes or len(writes) > 1:
+            rows = self._winners(rows, [*snapshot, *writes])
+        rows = rows.where(F.col("outcome") != DELETED)
+        if snapshot:
+            rows = rows.unionByName(stored.join(touched, self.key, "left_anti"))
+        outcome = F.when(F.col("run_name") == writes[-1].name, F.col("outcome")).otherwise(KEPT)
         return rows.select(*self.columns, outcome.alias("outcome"))
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        numbers = [name for name in self.columns if name not in self.key]
+        sums = rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in numbers))
+        is_used = F.exists(F.array(*numbers), lambda number: number != 0)
+        return sums.where(is_used).select(*self.columns, F.lit(KEPT).alias("outcome"))
+
+    def _winners(self, rows: DataFrame, parts: Sequence[Marker]) -> DataFrame:
         """Per key, the highest version among its last outright write and the offers since.
 
-        A key has at most one row per write, so these windows cannot be skewed.
+        Writes count in the order in which they were published, not begun. A key has at most one
+        row per write, so these windows cannot be skewed.
         """
-        per_key = Window.partitionBy(*self.key)
-        order = F.col("write_order")
+        names = [marker.name for marker in parts]
+        orders = small_table(self.spark, "run_name string, order int", [names, range(len(names))])
+        per_key, order = Window.partitionBy(*self.key), F.col("order")
         since = F.max(F.when(F.col("outcome") != _OFFERED, order).otherwise(0)).over(per_key)
-        version = F.col(self.version) if self.version else order
-        ranking = F.when(F.col("outcome") != DELETED, version).desc(), order.desc()
+        exists = F.col("outcome") != DELETED
+        versions = [F.when(exists, F.col(name)).desc() for name in self.version]
         return (
-            rows.withColumn("since", since)
+            rows.join(F.broadcast(orders), "run_name")
+            .withColumn("since", since)
             .where(order >= F.col("since"))
-            .withColumn("rank", F.row_number().over(per_key.orderBy(*ranking)))
+            .withColumn("rank", F.row_number().over(per_key.orderBy(*versions, order.desc())))
             .where(F.col("rank") == 1)
-            .drop("since", "rank")
+            .drop("order", "since", "rank")
         )
 
-    def _stamped(self, changes: DataFrame) -> DataFrame:
-        """Columns of the collection that `changes` lacks read back as null."""
-        fields = [name for name in self.columns if name in changes.columns]
-        order = F.lit(runs.next_number(self.spark, self.location)).cast("bigint")
-        return changes.select(*fields, "outcome", order.alias("write_order"))
+    def _fields_of(self, rows: DataFrame) -> list[str]:
+        """Columns of the collection that `rows` lack read back as null."""
+        return [name for name in self.columns if name in rows.columns]
 
-    def _write_snapshot(self, run: Run, documents: DataFrame) -> None:
-        stamp = {"outcome": F.lit(KEPT), "write_order": F.lit(0).cast("bigint")}
-        run.write_table("documents", documents.withColumns(stamp), documents=F.count("*"))
+    def _write(self, run: Run, documents: DataFrame, outcome: str) -> None:
+        rows = _stamped(documents.withColumn("outcome", F.lit(outcome)), run)
+        run.write_table("documents", rows, documents=F.count("*"))
 
-    def _append(self, documents: DataFrame, kind: str, outcome: str) -> Run:
-        with self._publish_write(kind) as run:
-            rows = self._stamped(documents.withColumn("outcome", F.lit(outcome)))
-            run.write_table("documents", rows, documents=F.count("*"))
+    def _append(self, documents: DataFrame, kind: str, outcome: str, tag: str | None) -> Run:
+        if tag and (done := self.find_write(tag)):
+            return done
+        with self._publish(kind, tag) as run:
+            self._write(run, documents.select(*self._fields_of(documents)), outcome)
         return run
 
-    def _publish_write(self, kind: str, tag: str | None = None) -> AbstractContextManager[Run]:
-        if self._is_compaction_due():
-            self.compact()
-        return runs.publish(self.spark, self.location, kind, tag)
-
-    def _is_compaction_due(self) -> bool:
-        snapshot, writes = self._current()
-        if len(writes) >= _MAX_PENDING_WRITES:
-            return True
-        if not writes or len(writes) % _COMPACTION_INTERVAL:
-            return False
-        return self._bytes(writes) >= _COMPACTION_SHARE * self._bytes(snapshot)
+    def _publish(self, kind: str, tag: str | None = None, **terms) -> AbstractContextManager[Run]:
+        """Open a run, unless the location holds a collection that is laid out differently."""
+        path, layout = f"{self.location}/{_LAYOUT}", json.dumps(self._layout)
+        if not folders.claim(self.spark, path, layout):
+            raise ValueError(f"{self.location} holds another kind of collection; see {path}")
+        return runs.publish(self.spark, self.location, kind, tag, **terms)
 
     def _bytes(self, parts: Sequence[Marker]) -> int:
         return sum(folders.size_in_bytes(self.spark, part.folder(self.location)) for part in parts)
+
+
+def _stamped(rows: DataFrame, run: Run) -> DataFrame:
+    return rows.withColumn("run_name", F.lit(run.folder.rpartition("/")[2]))
+
+
+def _last_covered(snapshot: Marker) -> int:
+    return snapshot.number - 1 if snapshot.covers is None else snapshot.covers
+
+
+def compact_collection(spark: SparkSession, collection: str, force: bool = False) -> Run | None:
+    """Fold a collection's recent writes into a snapshot if that is due. Writers can go on."""
+    store = Collection.find(spark, collection)
+    if store is None:
+        raise FileNotFoundError(f"there is no collection at {collection}")
+    return store.compact() if force or store.is_compaction_due() else None

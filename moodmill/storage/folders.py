@@ -1,8 +1,9 @@
 """Small file operations on any file system that Spark can reach."""
 
+import os
 import tempfile
 import uuid
-from contextlib import closing
+from contextlib import closing, suppress
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return f",{listing[1:-1]}".split(f",{target.toString().rstrip('/')}/")[1:]
 
 
+def first_file(spark: SparkSession, pattern: str) -> str | None:
+    """The name of one file that Spark would read at a path or glob `pattern`, if there is any."""
+    system, target = _locate(spark, pattern)
+
+    def search(entries) -> str | None:
+        for entry in entries:
+            if entry.isFile():
+                return entry.getPath().getName()
+            inside = system.listStatus(entry.getPath())
+            if name := search(each for each in inside if each.getPath().getName()[0] not in "._"):
+                return name
+        return None
+
+    return search(system.globStatus(target) or ())
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under `folder`."""
     system, target = _locate(spark, folder)
@@ -65,6 +82,31 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear all at once unless it exists, and tell whether it holds `text`.
+
+    This needs a rename that never overwrites, as HDFS has. On a mounted disk a link does the same.
+    """
+    folder = path.rpartition("/")[0]
+    draft_path = f"{folder}/_draft-{uuid.uuid4().hex}"
+    write_text(spark, draft_path, text)
+    (system, target), (_, draft) = _locate(spark, path), _locate(spark, draft_path)
+    if system.getScheme() == "file":
+        with suppress(FileExistsError):
+            os.link(*(system.makeQualified(file).toUri().getPath() for file in (draft, target)))
+    else:
+        system.rename(draft, target)
+    system.delete(draft, False)
+    return read_text(spark, path) == text
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file a new path on the same file system."""
+    system, target = _locate(spark, destination)
+    if not system.rename(_locate(spark, source)[1], target):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, target = _locate(spark, path)

@@ -1,21 +1,25 @@
 """Job outputs that appear all at once.
 
 Every run of a job writes into a new folder under its output location and, when everything is
-there, leaves an empty marker in ``_published``. The newest marker names the current outputs. So a
-rerun replaces earlier or partial outputs without deleting anything, and a reader never sees half
-a model. Publishing needs no atomic rename, which object stores lack.
+there, claims the next number in ``_published`` with a marker. The newest marker names the current
+outputs. So a rerun replaces earlier or partial outputs without deleting anything, a reader never
+sees half a model, and of two writers one comes after the other.
+
+Markers lie in nested folders of a thousand, and ``_tags`` indexes them by tag, so publishing and
+looking up a run cost the same however many there are.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from datetime import datetime, timezone
 from threading import Thread
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,13 +29,23 @@ from moodmill.storage.csv_files import write_csv
 log = logging.getLogger(__name__)
 
 _MARKERS = "_published"
+_MARKER_LEVELS = 3
 _OBSERVATION_SECONDS = 60
 
 
 def _wait_for(observation: Observation) -> dict:
-    """The observed values, or none: Spark sends them as an event, and drops events under load."""
+    """The observed values, or none.
+
+    Spark sends them as an event, and drops events under load. It also sends none for a part of
+    the plan that it has cut away because no rows came of it.
+    """
     values = {}
-    waiter = Thread(target=lambda: values.update(observation.get), daemon=True)
+
+    def receive() -> None:
+        with suppress(Py4JJavaError):
+            values.update(observation.get)
+
+    waiter = Thread(target=receive, daemon=True)
     waiter.start()
     waiter.join(_OBSERVATION_SECONDS)
     return values
@@ -45,11 +59,18 @@ class Run:
         self.folder = folder
         self.summary: dict = {}
         self.tables: dict[str, DataFrame] = {}
+        self._watched: list[tuple[Observation, DataFrame]] = []
 
     def path(self, name: str) -> str:
         """Where the output called `name` lies."""
         return f"{self.folder}/{name}"
 
+    def watch(self, rows: DataFrame, **figures: Column) -> DataFrame:
+        """`rows`, whose `figures` join the summary when the next table is written from them."""
+        observation, aggregates = Observation(), [agg.alias(key) for key, agg in figures.items()]
+        self._watched.append((observation, rows.agg(*aggregates)))
+        return rows.observe(observation, *aggregates)
+
     def write_table(
         self, name: str, rows: DataFrame, partition_by: str | None = None, **figures: Column
     ) -> DataFrame:
@@ -63,6 +84,9 @@ class Run:
         stored = self.tables[name] = self.read_table(name, rows.schema)
         if figures:
             self.summary.update(_wait_for(observation) or stored.agg(*aggregates).first().asDict())
+        while self._watched:
+            observation, recount = self._watched.pop()
+            self.summary.update(_wait_for(observation) or recount.first().asDict())
         return stored
 
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
@@ -83,37 +107,48 @@ class Run:
 
 
 class Marker(NamedTuple):
-    """The record that a run is complete. Markers sort in the order of publication."""
+    """The record that a run is complete. It stands for the runs up to number `covers`, if any."""
 
     number: int
     kind: str
     name: str
-    tag: str
-
-    @classmethod
-    def parse(cls, file_name: str) -> "Marker":
-        number, kind, name, tag = file_name.split(".", 3)
-        return cls(int(number), kind, name, unquote(tag))
-
-    def path(self, location: str) -> str:
-        """Where the marker itself lies."""
-        file_name = f"{self.number:09d}.{self.kind}.{self.name}.{quote(self.tag, safe='')}"
-        return f"{location}/{_MARKERS}/{file_name}"
+    tag: str | None
+    covers: int | None
 
     def folder(self, location: str) -> str:
         """Where the run's outputs lie."""
         return f"{location}/{self.name}"
 
+    def paths(self, location: str) -> list[str]:
+        """Everything that belongs to the run: the marker, its outputs and its tag's entry."""
+        entry = [f"{_tag_folder(location, self.tag)}/{self.name}.{self.number}"] if self.tag else []
+        return [_marker_path(location, self.number), self.folder(location), *entry]
+
 
-def markers(spark: SparkSession, location: str) -> list[Marker]:
-    """The markers of all complete runs at `location`, oldest first."""
-    names = folders.list_names(spark, f"{location}/{_MARKERS}")
-    return sorted(Marker.parse(name) for name in names if name[0].isdigit())
+def _marker_path(location: str, number: int) -> str:
+    parts = (f"{number // 1000**level % 1000:03d}" for level in reversed(range(_MARKER_LEVELS)))
+    return "/".join([location, _MARKERS, *parts])
 
 
-def next_number(spark: SparkSession, location: str) -> int:
-    """The number that the next run published at `location` gets."""
-    return max((marker.number for marker in markers(spark, location)), default=0) + 1
+def _tag_folder(location: str, tag: str) -> str:
+    return f"{location}/_tags/{quote(tag, safe='')}"
+
+
+def _read_marker(spark: SparkSession, path: str) -> Marker:
+    return Marker(**json.loads(folders.read_text(spark, path)))
+
+
+def markers(spark: SparkSession, location: str) -> Iterator[Marker]:
+    """The markers of the complete runs at `location`, newest first. Each is read when asked for."""
+
+    def descend(folder: str, levels: int) -> Iterator[Marker]:
+        for name in sorted(filter(str.isdecimal, folders.list_names(spark, folder)), reverse=True):
+            if levels > 1:
+                yield from descend(f"{folder}/{name}", levels - 1)
+            else:
+                yield _read_marker(spark, f"{folder}/{name}")
+
+    return descend(f"{location}/{_MARKERS}", _MARKER_LEVELS)
 
 
 @contextmanager
@@ -122,30 +157,48 @@ def publish(
     location: str,
     kind: str = "run",
     tag: str | None = None,
-    number: int | None = None,
+    covers: int | None = None,
+    check: Callable[[], None] | None = None,
 ) -> Iterator[Run]:
     """Open a new run at `location`, and publish it if the block ends without an error.
 
-    A `tag` names the work that the run did, so that `find_run` can tell it is done.
+    A `tag` names the work that the run did, so that `find_run` can tell it is done. `check` may
+    refuse the publication with an error; no other run gets in between the two.
     """
     name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S-%f}-{uuid.uuid4().hex[:6]}"
     run = Run(spark, f"{location}/{name}")
     yield run
     run.write_json("summary", run.summary)
-    if number is None:
-        number = next_number(spark, location)
-    folders.write_text(spark, Marker(number, kind, name, tag or "untagged").path(location), "")
+    while True:
+        newest = next(markers(spark, location), None)
+        marker = Marker(newest.number + 1 if newest else 1, kind, name, tag, covers)
+        path, _, *tag_entries = marker.paths(location)
+        if check:
+            check()
+        for entry in tag_entries:
+            folders.write_text(spark, entry, "")
+        if folders.claim(spark, path, json.dumps(marker._asdict())):
+            break
     log.info("published %s: %s", run.folder, run.summary)
 
 
+def _tagged(spark: SparkSession, location: str, tag: str) -> Iterator[Marker]:
+    """The markers with `tag`, newest first. An entry only says which number a run tried for."""
+    entries = folders.list_names(spark, _tag_folder(location, tag))
+    for number in sorted({int(entry.rpartition(".")[2]) for entry in entries}, reverse=True):
+        path = _marker_path(location, number)
+        if folders.is_file(spark, path) and (marker := _read_marker(spark, path)).tag == tag:
+            yield marker
+
+
 def find_run(spark: SparkSession, location: str, tag: str | None = None) -> Run | None:
     """The newest complete run at `location`, or the newest with `tag`, if there is one."""
-    for marker in reversed(markers(spark, location)):
-        if tag in (None, marker.tag):
-            run = Run(spark, marker.folder(location))
-            run.summary = run.read_json("summary")
-            return run
-    return None
+    marker = next(_tagged(spark, location, tag) if tag else markers(spark, location), None)
+    if marker is None:
+        return None
+    run = Run(spark, marker.folder(location))
+    run.summary = run.read_json("summary")
+    return run
 
 
 def current_run(spark: SparkSession, location: str, what: str = "output") -> Run:

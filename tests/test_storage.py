@@ -84,8 +84,7 @@ def test_a_new_collection_is_empty(spark, tmp_path):
     assert documents.count() == 0
 
 
-def test_a_collection_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(collection, "_COMPACTION_INTERVAL", 4)
+def test_a_collection_behaves_like_a_dictionary(spark, tmp_path):
     store, expected, draw = open_collection(spark, tmp_path), {}, random.Random(3)
     actions = "offer offer put offer delete offer offer put delete offer offer put offer".split()
     for step, action in enumerate(actions):
@@ -95,14 +94,14 @@ def test_a_collection_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
             store.apply(frame(spark, f"{DOCUMENT}, outcome string", marked))
         else:
             getattr(store, action)(frame(spark, DOCUMENT, rows))
+        if step % 4 == 3:
+            assert collection.compact_collection(spark, store.location)
         for key, value, version in rows:
             if action == "delete":
                 expected.pop(key, None)
             elif action == "put" or key not in expected or version >= expected[key][2]:
                 expected[key] = key, value, version
         assert tuples(store.read()) == sorted(expected.values()), (step, action)
-    some = frame(spark, "key string", [(key,) for key in "abcz"])
-    assert tuples(store.read_keys(some)) == [expected[key] for key in "abc" if key in expected]
     assert store.superseded_paths()
 
 
@@ -111,9 +110,13 @@ def test_a_collection_lives_on_without_its_superseded_paths(spark, tmp_path):
     store.put(frame(spark, DOCUMENT, [("a", "folded", 1)]))
     store.compact()
     store.put(frame(spark, DOCUMENT, [("b", "pending", 1), ("c", "pending", 1)]))
-    superseded = [Path(path).name for path in store.superseded_paths()]
+    superseded = list(map(Path, store.superseded_paths()))
     assert len(superseded) == 2
-    shutil.copytree(store.location, tmp_path / "lean", ignore=shutil.ignore_patterns(*superseded))
+
+    def left_out(folder, names):
+        return [name for name in names if Path(folder, name) in superseded]
+
+    shutil.copytree(store.location, tmp_path / "lean", ignore=left_out)
     lean = open_collection(spark, tmp_path / "lean")
     lean.put(frame(spark, DOCUMENT, [("c", "later", 1)]))
     assert tuples(lean.read()) == [("a", "folded", 1), ("b", "pending", 1), ("c", "later", 1)]
@@ -147,3 +150,46 @@ def test_a_rewrite_that_is_overtaken_fails_and_can_be_repeated(spark, tmp_path):
     assert tuples(store.read()) == [("a", "early", 1)]
     store.rewrite(shout)
     assert tuples(store.read()) == [("a", "EARLY", 1)]
+
+
+def test_two_writers_and_a_compaction_between_them_lose_nothing(spark, tmp_path, monkeypatch):
+    store, claim = open_collection(spark, tmp_path), folders.claim
+    store.put(frame(spark, DOCUMENT, [("a", "first", 1)]))
+
+    def claim_too_late(session, path, text):
+        if "_published" in path:
+            monkeypatch.undo()
+            store.put(frame(spark, DOCUMENT, [("c", "quick", 1), ("both", "quick", 1)]))
+            store.compact()
+            store.put(frame(spark, DOCUMENT, [("both", "quick again", 1)]))
+        return claim(session, path, text)
+
+    monkeypatch.setattr(folders, "claim", claim_too_late)
+    run = store.put(frame(spark, DOCUMENT, [("b", "slow", 1), ("both", "slow", 1)]), "slow")
+    found = dict(store.read().drop("version").collect())
+    assert found == {"a": "first", "b": "slow", "c": "quick", "both": "slow"}
+    assert store.find_write("slow").folder == run.folder
+
+
+def test_an_old_location_costs_no_more_to_use_than_a_new_one(spark, tmp_path, monkeypatch):
+    locate, calls, costs = folders._locate, [], []
+    monkeypatch.setattr(folders, "_locate", lambda *given: calls.append(given) or locate(*given))
+    for number in range(30):
+        assert not find_run(spark, str(tmp_path), f"batch-{number}")
+        with publish(spark, str(tmp_path), tag=f"batch-{number}"):
+            costs.append(len(calls))
+            calls.clear()
+    assert len(set(costs[2:])) == 1
+
+
+def test_a_collection_can_add_up(spark, tmp_path):
+    schema = "key string, n bigint, m bigint"
+    tally = Collection(spark, str(tmp_path), schema, ["key"], adds_up=True)
+    tally.put(frame(spark, schema, [("a", 1, 0), ("b", 2, 1)]))
+    collection.compact_collection(spark, tally.location)
+    assert collection.compact_collection(spark, tally.location) is None
+    for _ in range(2):
+        tally.put(frame(spark, schema, [("a", -1, 0), ("b", -2, 1)]), "once")
+    assert tuples(tally.read()) == [("b", 0, 2)]
+    with pytest.raises(ValueError, match="another kind of collection"):
+        open_collection(spark, tmp_path).clear()
