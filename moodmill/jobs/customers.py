@@ -17,7 +17,7 @@ from moodmill.operators.documents import (
     find,
     first,
 )
-from moodmill.operators.ordering import count_off, sort_in_stretches
+from moodmill.operators.ordering import number_sorted_table
 from moodmill.sources import inputs
 from moodmill.storage import folders
 from moodmill.storage.collection import Collection
@@ -110,13 +110,10 @@ def find_customers(
 def sort_customers(spark: SparkSession, documents: str, output: str) -> Run:
     """Write the documents by name in both directions; ``places`` has both of their positions."""
     rows = inputs.read_documents(spark, documents, schemas.CUSTOMERS)
-    orders = {
-        "ascending": ("place_up", F.asc_nulls_first("full_name")),
-        "descending": ("place_down", F.desc_nulls_last("full_name")),
-    }
     with publish(spark, output) as run:
-        for direction, (place, by_name) in orders.items():
-            stored = run.write_table(direction, sort_in_stretches(rows, [by_name, KEY]))
-            rows = count_off(stored, place)
-        run.tables["places"] = rows
+        up = run.write_table("ascending", rows.orderBy(F.asc_nulls_first("full_name"), KEY))
+        down = run.write_table("descending", rows.orderBy(F.desc_nulls_last("full_name"), KEY))
+        places_down = number_sorted_table(down, "place_down").select(KEY, "place_down")
+        places = number_sorted_table(up, "place_up").join(places_down, KEY, "left")
+        run.write_table("places", places, documents=F.count("*"))
     return run

@@ -30,7 +30,7 @@ def _status_counts(*statuses: str) -> dict[str, Column]:
     return {status: F.count_if(F.col("status") == status) for status in statuses}
 
 
-def _store_parsed(
+def store_parsed(
     run: Run, name: str, parsed: DataFrame, typed: Sequence[str], origin: str
 ) -> DataFrame:
     """Store the `typed` columns of valid rows and the raw line of the others; return the former."""
@@ -52,9 +52,8 @@ def good_rows(stored: DataFrame) -> DataFrame:
 
 def store_ratings(run: Run, location: str) -> DataFrame:
     """Write the rating lines at `location` into `run` as ``ratings``; return the valid ones."""
-    parsed = delimited.parse_ratings(inputs.read_rating_lines(run.spark, location))
-    stored = _store_parsed(run, "ratings", parsed, delimited.RATING_COLUMNS, "file_name")
-    return stored.drop("file_name")
+    parsed = inputs.read_ratings(run.spark, location)
+    return store_parsed(run, "ratings", parsed, delimited.RATING_COLUMNS, "file_name")
 
 
 def store_archives(run: Run, archives: DataFrame, member_prefix: str = "") -> DataFrame:
@@ -82,16 +81,16 @@ def load_titles(spark: SparkSession, titles: str, output: str) -> Run:
     """Build the lookup from movie id to title, and set invalid lines aside."""
     parsed = delimited.parse_titles(inputs.read_numbered_lines(spark, titles))
     with publish(spark, output) as run:
-        listed = _store_parsed(run, "listings", parsed, ("movie_id", "title"), "line_no")
+        listed = store_parsed(run, "listings", parsed, ("movie_id", "title"), "line_no")
         run.write_table("titles", delimited.latest_titles(listed), titles=F.count("*"))
     return run
 
 
 def load_readings(spark: SparkSession, readings: str, output: str) -> Run:
     """Type the weather station lines, and set invalid ones aside with their file name."""
-    parsed = delimited.parse_readings(inputs.read_lines(spark, readings))
+    parsed = inputs.read_readings(spark, readings)
     with publish(spark, output) as run:
-        _store_parsed(run, "readings", parsed, delimited.READING_COLUMNS, "file_name")
+        store_parsed(run, "readings", parsed, delimited.READING_COLUMNS, "file_name")
     return run
 
 
@@ -99,16 +98,18 @@ def load_feed(spark: SparkSession, source: str, output: str) -> Run:
     """Flatten the JSON posts of a feed, and set aside the lines that are not posts."""
     parsed = feed.parse_collected_posts(inputs.read_arrivals(spark, source))
     with publish(spark, output) as run:
-        _store_parsed(run, "posts", parsed, feed.FLAT_COLUMNS, "arrival_id")
+        store_parsed(run, "posts", parsed, feed.FLAT_COLUMNS, "arrival_id")
     return run
 
 
-def load_post_files(spark: SparkSession, posts: str, output: str) -> Run:
-    """Type unzipped Latin-1 CSV files of labelled posts, and set bad lines aside."""
-    lines = inputs.read_numbered_lines(spark, posts).where(F.col("line") != "")
+def load_post_files(
+    spark: SparkSession, posts: str, output: str, encoding: str = inputs.LATIN_1
+) -> Run:
+    """Type unzipped CSV files of labelled posts, and set bad lines aside."""
+    lines = inputs.read_numbered_lines(spark, posts, encoding).where(F.col("line") != "")
     parsed = delimited.parse_labeled_posts(lines.withColumnRenamed("line_no", "row_no"))
     with publish(spark, output) as run:
-        _store_parsed(run, "posts", parsed, delimited.POST_COLUMNS, "row_no")
+        store_parsed(run, "posts", parsed, delimited.POST_COLUMNS, "row_no")
     return run
 
 

@@ -1,15 +1,16 @@
-"""Jobs that train, apply and evaluate the movie recommender."""
+"""Jobs that train, refresh, apply and evaluate the movie recommender."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.jobs.loading import store_ratings
 from moodmill.models.factors import FactorModel, FactorSettings
 from moodmill.models.recommend import recommend_for_everyone, recommend_for_user
 from moodmill.operators.ratings import history
+from moodmill.operators.rows import small_table
 from moodmill.operators.sampling import DEFAULT_SEED, split_random
 from moodmill.sources import inputs
-from moodmill.sources.delimited import title_lookup
+from moodmill.sources.delimited import RATING_COLUMNS, valid_ratings
 from moodmill.storage.runs import Run, publish
 
 
@@ -20,6 +21,33 @@ def train_factors(spark: SparkSession, ratings: str, output: str, seed: int = DE
     return run
 
 
+def refresh_factors(
+    spark: SparkSession, model: str, earlier_ratings: str, new_ratings: str, output: str
+) -> Run:
+    """Bring the factors of the users in a new ratings file up to date, without retraining.
+
+    The movies keep their factors, and ratings of unknown ones are only counted. If a file of that
+    name is among the earlier ratings as well, it counts once.
+    """
+    saved = FactorModel.load(spark, model)
+    with publish(spark, output) as run:
+        new = store_ratings(run, new_ratings)
+        earlier = inputs.read_ratings(spark, earlier_ratings)
+        earlier = earlier.join(new.select("file_name").distinct(), "file_name", "left_anti")
+        saved.refreshed(valid_ratings(earlier), new.select(*RATING_COLUMNS), run)
+    return run
+
+
+def recommend_from_factors(
+    spark: SparkSession, model: str, titles: str, output: str, size: int = 10
+) -> Run:
+    """Write every user's best movies with titles, from factors that are saved already."""
+    saved, names = FactorModel.load(spark, model), inputs.read_titles(spark, titles)
+    with publish(spark, output) as run:
+        run.write_table("recommendations", recommend_for_everyone(saved, names, size))
+    return run
+
+
 def recommend_to_user(
     spark: SparkSession,
     user_id: int,
@@ -30,7 +58,7 @@ def recommend_to_user(
     seed: int = DEFAULT_SEED,
 ) -> Run:
     """Train on all ratings, then write one user's own ratings and best movies with titles."""
-    names = title_lookup(inputs.read_numbered_lines(spark, titles))
+    names = inputs.read_titles(spark, titles)
     with publish(spark, output) as run:
         valid = store_ratings(run, ratings)
         run.write_table("history", history(valid, names, user_id), rated_by_user=F.count("*"))
@@ -51,7 +79,7 @@ def recommend_to_everyone(
     seed: int = DEFAULT_SEED,
 ) -> Run:
     """Train on all ratings, then write every user's best movies with titles."""
-    names = title_lookup(inputs.read_numbered_lines(spark, titles))
+    names = inputs.read_titles(spark, titles)
     with publish(spark, output) as run:
         model = FactorModel.fit(store_ratings(run, ratings), run, FactorSettings(seed=seed))
         run.write_table("recommendations", recommend_for_everyone(model, names, size))
@@ -67,21 +95,40 @@ def evaluate_factors(
 ) -> Run:
     """Evaluate the recommender on held-out pairs of user and movie, beside the training mean."""
     with publish(spark, output) as run:
-        valid = store_ratings(run, ratings)
+        valid = store_ratings(run, ratings).select(*RATING_COLUMNS)
         marked = split_random(valid, ["user_id", "movie_id"], holdout_fraction, seed)
         training = marked.where(~F.col("holdout")).drop("holdout")
         model = FactorModel.fit(training, run, FactorSettings(seed=seed))
         mean = training.agg(F.avg("rating")).first()[0]
         run.write_table("predictions", model.predict(marked), **_error_measures(mean))
+        run.write_table("errors", _error_table(run, mean))
     return run
 
 
 def _error_measures(training_mean: float | None) -> dict[str, Column]:
     """Root mean squared errors over the rows that the model can score, and how many it cannot."""
     holdout, scored = F.col("holdout"), F.col("predicted").isNotNull()
-    measures = {"unscored_holdout": F.count_if(holdout & ~scored)}
+    measures = {}
     for part, within in (("training", ~holdout), ("holdout", holdout)):
+        measures[f"{part}_ratings"] = F.count_if(within)
+        measures[f"unscored_{part}"] = F.count_if(within & ~scored)
         for name, guess in (("rmse", F.col("predicted")), ("rmse_of_mean", F.lit(training_mean))):
             squared = F.when(within & scored, F.pow(F.col("rating") - guess, 2))
             measures[f"{part}_{name}"] = F.sqrt(F.avg(squared))
     return measures
+
+
+def _error_table(run: Run, training_mean: float | None) -> DataFrame:
+    """The `_error_measures` in the summary of `run`, as one row for each part of the ratings."""
+    parts = ("training", "holdout")
+
+    def both(measure: str) -> list:
+        return [run.summary[measure.format(part)] for part in parts]
+
+    schema = (
+        "subset string, n_ratings bigint, n_unscored bigint, training_mean double, "
+        "model_rmse double, baseline_rmse double"
+    )
+    counts = both("{}_ratings"), both("unscored_{}")
+    errors = both("{}_rmse"), both("{}_rmse_of_mean")
+    return small_table(run.spark, schema, [parts, *counts, [training_mean] * 2, *errors])

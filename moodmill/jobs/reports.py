@@ -1,16 +1,20 @@
-"""Jobs that aggregate raw lines into a report."""
+"""Jobs that aggregate raw lines, or the tables loaded from them, into a report."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.operators.ratings import histogram, lowest_rated
 from moodmill.operators.vocabulary import count_written_words
 from moodmill.operators.weather import DAILY_MINIMUM, coldest_by_station
 from moodmill.sources import inputs
-from moodmill.sources.delimited import parse_readings, title_lookup, valid_ratings
 from moodmill.storage.runs import Run, publish
 
 
+def _valid(run: Run, parsed: DataFrame) -> DataFrame:
+    """The valid rows. The others are counted as ``rejected`` in the summary of `run`."""
+    return run.watch(parsed, rejected=F.count_if(~F.col("valid"))).where("valid")
+
+
 def count_words(spark: SparkSession, books: str, output: str) -> Run:
     """Count every word of the books, and list the words from rarest to most frequent."""
     counts = count_written_words(inputs.read_lines(spark, books))
@@ -21,8 +25,8 @@ def count_words(spark: SparkSession, books: str, output: str) -> Run:
 
 def count_ratings(spark: SparkSession, ratings: str, output: str) -> Run:
     """Count how often each rating was given, from the lowest rating up."""
-    counts = histogram(valid_ratings(inputs.read_rating_lines(spark, ratings)))
     with publish(spark, output) as run:
+        counts = histogram(_valid(run, inputs.read_ratings(spark, ratings)))
         run.write_table("histogram", counts.orderBy("rating"), ratings=F.sum("n"))
     return run
 
@@ -31,21 +35,20 @@ def list_lowest_rated(
     spark: SparkSession, ratings: str, titles: str, output: str, size: int = 10
 ) -> Run:
     """List the movies with the lowest mean rating, in order and with their titles."""
-    lowest = lowest_rated(
-        valid_ratings(inputs.read_rating_lines(spark, ratings)),
-        title_lookup(inputs.read_numbered_lines(spark, titles)),
-        size,
-    )
     with publish(spark, output) as run:
+        valid = _valid(run, inputs.read_ratings(spark, ratings))
+        lowest = lowest_rated(valid, inputs.read_titles(spark, titles), size)
         run.write_table("movies", lowest.orderBy("place").limit(size))
     return run
 
 
 def find_min_temperatures(spark: SparkSession, readings: str, output: str) -> Run:
-    """Find each station's lowest temperature, as a table and as tab-separated ``lines``."""
-    lines = inputs.read_lines(spark, readings).where(F.col("line").contains(DAILY_MINIMUM))
-    coldest = coldest_by_station(parse_readings(lines).where("valid"))
+    """Find each station's lowest temperature, as a table and as tab-separated ``lines``.
+
+    Raw lines that don't mention a daily minimum are not parsed, and so never count as rejected.
+    """
     with publish(spark, output) as run:
-        stations = run.write_table("stations", coldest, stations=F.count("*"))
+        valid = _valid(run, inputs.read_readings(spark, readings, holding=DAILY_MINIMUM))
+        stations = run.write_table("stations", coldest_by_station(valid), stations=F.count("*"))
         stations.select(F.concat_ws("\t", "station_id", "shown")).write.text(run.path("lines"))
     return run

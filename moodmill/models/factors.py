@@ -1,34 +1,29 @@
 """Hidden factors of users and movies, by alternating least squares on explicit ratings.
 
-Spark ML's ALS does the work where it can. It needs 32-bit ids and holds all ratings of an id in
-one task, so ids that are too wide get a stand-in. When one id has too many ratings for a task, or
-all of them are too many for its grid of blocks, the same iterations run as joins and sums instead.
+An id's normal equations are sums over its ratings, so each task adds up its share and only the
+sums meet. No task needs all the ratings of a popular movie, ids may have 64 bits, and the same
+steps run at every size.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators.joins import look_up
-from moodmill.operators.ordering import number_rows
+from moodmill.operators.joins import fits_broadcast, look_up
 from moodmill.operators.rows import stack
-from moodmill.storage.runs import Run, materialize, scratch_run
+from moodmill.storage.runs import Run, current_run, materialize, scratch_run
 
 USER = "user"
 MOVIE = "movie"
 SIDES = (USER, MOVIE)
 
-_LARGEST_INT = 2**31 - 1
-_STAND_IN_BYTES = 32
+_SCHEMA = "side string, id bigint, n_ratings bigint, factors array<float>"
 
-# Every task of Spark ML's ALS keeps a buffer for each pair of blocks, which bounds their number.
-_RATINGS_PER_BLOCK = 2_000_000
-_MIN_BLOCKS = 8
-_MAX_BLOCKS = 500
+# An id is hot when its ratings exceed this part of what a task gets on average.
+_HOT_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -39,37 +34,42 @@ class FactorSettings:
     iterations: int = 6
     regularization: float = 0.01
     seed: int = 42
-    max_ratings_per_task: int = 20_000_000
 
 
 @dataclass(frozen=True)
-class _Census:
-    """The `members`, rows of ``side``, ``id`` and ``n_ratings``, and what decides how to fit."""
+class Census:
+    """The `members`, rows of ``side``, ``id`` and ``n_ratings``, and each side's size and hot ids.
+
+    A side has at most ten hot ids per shuffle partition.
+    """
 
     members: DataFrame
     sizes: dict[str, int]
-    ratings: int
-    wide_ids: int
-    most_ratings: int
+    hot_ids: dict[str, list[int]]
 
     @classmethod
-    def take(cls, ratings: DataFrame) -> "_Census":
+    def take(cls, ratings: DataFrame) -> "Census":
         scratch = scratch_run(ratings.sparkSession)
         ids = stack(ratings, [{"side": F.lit(side), "id": F.col(f"{side}_id")} for side in SIDES])
-        members = scratch.write_table(
-            "members",
-            ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings")),
-            **{side: F.count_if(F.col("side") == side) for side in SIDES},
-            ratings=F.zeroifnull(F.sum(F.when(F.col("side") == USER, F.col("n_ratings")))),
-            wide_ids=F.count_if(_is_wide()),
-            most_ratings=F.zeroifnull(F.max("n_ratings")),
+        members = ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
+        total = F.zeroifnull(F.sum("n_ratings")) / len(SIDES)
+        members = scratch.write_table("members", members, ratings=total, **_side_sizes())
+        per_task = scratch.summary["ratings"] / _partitions(ratings.sparkSession)
+        hot = members.where(F.col("n_ratings") > _HOT_SHARE * per_task).collect()
+        return cls(
+            members,
+            {side: scratch.summary[f"{side}s"] for side in SIDES},
+            {side: sorted(row.id for row in hot if row.side == side) for side in SIDES},
         )
-        sizes = {side: scratch.summary.pop(side) for side in SIDES}
-        return cls(members, sizes, **scratch.summary)
 
-    @property
-    def blocks(self) -> int:
-        return max(_MIN_BLOCKS, self.ratings // _RATINGS_PER_BLOCK)
+    def is_hot(self, side: str) -> Column:
+        """Whether a row's id of that `side` is hot."""
+        return F.expr(f"{side}_id IN ({', '.join(map(str, self.hot_ids[side] or [0]))})")
+
+    def lay_out(self, ratings: DataFrame, side: str) -> DataFrame:
+        """Bring the ratings of each id of `side` into one task, but spread those of hot ids."""
+        salt = F.when(self.is_hot(side), F.col(f"{_other(side)}_id"))
+        return ratings.repartition(_partitions(ratings.sparkSession), f"{side}_id", salt)
 
 
 @dataclass(frozen=True)
@@ -79,22 +79,63 @@ class FactorModel:
     table: DataFrame
     sizes: dict[str, int]
     rank: int
+    regularization: float = FactorSettings.regularization
 
     @classmethod
     def fit(
         cls, ratings: DataFrame, run: Run, settings: FactorSettings = FactorSettings()
     ) -> "FactorModel":
-        """Fit on `ratings`, which are read several times, and save into `run` as ``factors``."""
-        census = _Census.take(ratings)
-        if census.ratings == 0:
-            factors = census.members.withColumn("factors", F.lit(None).cast("array<float>"))
-        elif census.most_ratings > settings.max_ratings_per_task or census.blocks > _MAX_BLOCKS:
-            factors = _fit_by_sums(ratings, census, settings)
-        else:
-            factors = _fit_by_blocks(ratings, census, settings)
-        run.summary.update({f"{side}s": size for side, size in census.sizes.items()})
-        table = run.write_table("factors", factors, partition_by="side")
-        return cls(table, census.sizes, settings.rank)
+        """Fit on `ratings`, which are read three times, and save into `run` as ``factors``."""
+        census, solver = Census.take(ratings), _Solver(settings.rank, settings.regularization)
+        ratings = ratings.select("user_id", "movie_id", "rating")
+        laid_out = {
+            side: materialize(census.lay_out(ratings, side).sortWithinPartitions(*_order(side)))
+            for side in SIDES
+        }
+        draws = [F.xxhash64("id", F.lit(settings.seed), F.lit(at)) for at in range(settings.rank)]
+        start = F.array(*((F.pmod(draw, 1000) + 1) / 1000 / settings.rank**0.5 for draw in draws))
+        latest = {USER: census.members.withColumn("factors", start.cast("array<float>"))}
+        for side in (MOVIE, USER) * settings.iterations:
+            fixed = _factors_of(latest[_other(side)], _other(side))
+            paired = _pair_up(laid_out[side], fixed, side, census, settings.rank)
+            latest[side] = materialize(solver.solve(paired, side))
+        factors = latest[USER].unionByName(latest[MOVIE])
+        return cls._save(run, factors, settings.rank, settings.regularization)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "FactorModel":
+        """The model that was last published at `location`."""
+        run = current_run(spark, location, "recommender")
+        sizes = {side: run.summary[f"{side}s"] for side in SIDES}
+        return cls(run.read_table("factors", _SCHEMA), sizes, **run.read_json("model"))
+
+    @classmethod
+    def _save(cls, run: Run, factors: DataFrame, rank: int, regularization: float) -> "FactorModel":
+        table = run.write_table("factors", factors, partition_by="side", **_side_sizes())
+        run.write_json("model", {"rank": rank, "regularization": regularization})
+        return cls(table, {side: run.summary[f"{side}s"] for side in SIDES}, rank, regularization)
+
+    def refreshed(self, earlier: DataFrame, new: DataFrame, run: Run) -> "FactorModel":
+        """Solve anew for the users who rate a known movie in `new`, and save into `run`.
+
+        Their factors fit all their `earlier` and `new` ratings of known movies, whatever they were
+        before, so doing this twice changes nothing. The saved table marks them as ``refreshed``.
+        """
+        movies = self.side(MOVIE).withColumnRenamed("movie_factors", "fixed")
+        size, is_usable = _factor_bytes(self.sizes[MOVIE], self.rank), F.col("fixed").isNotNull()
+        counts = {"new_ratings": F.count("*"), "of_unknown_movies": F.count_if(~is_usable)}
+        scratch = scratch_run(run.spark)
+        new = scratch.write_table("new", look_up(new, movies, "movie_id", size), **counts)
+        run.summary.update(scratch.summary)
+        users = materialize(new.where(is_usable).select("user_id").distinct())
+
+        theirs = earlier.join(users, "user_id", "left_semi")
+        paired = look_up(theirs, movies, "movie_id", size, costly=True).unionByName(new)
+        solved = _Solver(self.rank, self.regularization).solve(paired.where(is_usable), USER)
+        is_solved = (F.col("side") == USER) & (F.col("id") == F.col("user_id"))
+        kept = self.table.join(users, is_solved, "left_anti").withColumn("refreshed", F.lit(False))
+        factors = kept.unionByName(solved.withColumn("refreshed", F.lit(True)))
+        return self._save(run, factors, self.rank, self.regularization)
 
     def side(self, side: str) -> DataFrame:
         """The rows of ``<side>_id`` and ``<side>_factors``."""
@@ -114,8 +155,21 @@ def dot_product(left: Column, right: Column, rank: int) -> Column:
     return sum(left[at].cast("double") * right[at] for at in range(rank))
 
 
-def _is_wide() -> Column:
-    return ~F.col("id").between(0, _LARGEST_INT)
+def _other(side: str) -> str:
+    return MOVIE if side == USER else USER
+
+
+def _order(side: str) -> list[str]:
+    """A fixed order of the ratings, so that their sums agree to the last bit in every run."""
+    return [f"{side}_id", f"{_other(side)}_id", "rating"]
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _side_sizes() -> dict[str, Column]:
+    return {f"{side}s": F.count_if(F.col("side") == side) for side in SIDES}
 
 
 def _factor_bytes(n_ids: int, rank: int) -> int:
@@ -128,79 +182,47 @@ def _factors_of(table: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _fit_by_blocks(ratings: DataFrame, census: _Census, settings: FactorSettings) -> DataFrame:
-    """Run Spark ML's ALS, with negative numbers standing in for the ids that are too wide."""
-    slotted = census.members.where(~_is_wide()).withColumn("slot", F.col("id"))
-    if census.wide_ids:
-        wide = number_rows(census.members.where(_is_wide()), ["side", "id"], "slot")
-        wide = wide.withColumn("slot", -F.col("slot"))
-        slotted = slotted.unionByName(wide)
-        for side in SIDES:
-            name = f"{side}_id"
-            stand_ins = wide.where(F.col("side") == side).select(F.col("id").alias(name), "slot")
-            ratings = look_up(ratings, stand_ins, name, census.wide_ids * _STAND_IN_BYTES)
-            ratings = ratings.withColumn(name, F.coalesce("slot", name)).drop("slot")
-
-    model = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        seed=settings.seed,
-        userCol="user_id",
-        itemCol="movie_id",
-        numUserBlocks=census.blocks,
-        numItemBlocks=census.blocks,
-    ).fit(ratings)
-    learned = model.userFactors.withColumn("side", F.lit(USER)).unionByName(
-        model.itemFactors.withColumn("side", F.lit(MOVIE))
-    )
-    learned = learned.withColumnsRenamed({"id": "slot", "features": "factors"})
-    return slotted.join(learned, ["side", "slot"]).drop("slot")
+def _pair_up(
+    ratings: DataFrame, fixed: DataFrame, side: str, census: Census, rank: int
+) -> DataFrame:
+    """`ratings`, laid out for `side` as they came, with the other side's ``fixed`` factors.
 
-
-def _fit_by_sums(ratings: DataFrame, census: _Census, settings: FactorSettings) -> DataFrame:
-    """Alternate `_solve` between the sides. Each result is stored, which also cuts the lineage."""
-    # Stored in the order of users, so that a user's sums are nearly complete before a shuffle.
-    pairs = materialize(
-        ratings.groupBy("user_id", "movie_id")
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-        .orderBy("user_id", "movie_id")
-    )
-    draws = [F.xxhash64("id", F.lit(settings.seed), F.lit(at)) for at in range(settings.rank)]
-    start = F.array(*((F.pmod(draw, 1000) + 1) / 1000 / settings.rank**0.5 for draw in draws))
-    latest = {USER: census.members.withColumn("factors", start)}
-    for _ in range(settings.iterations):
-        for side, other in ((MOVIE, USER), (USER, MOVIE)):
-            fixed = _factors_of(latest[other], other).withColumnRenamed(f"{other}_factors", "fixed")
-            size = _factor_bytes(census.sizes[other], settings.rank)
-            paired = look_up(pairs, fixed, f"{other}_id", size)
-            latest[side] = materialize(_solve(paired, side, settings))
-    return latest[USER].unionByName(latest[MOVIE])
-
-
-def _solve(paired: DataFrame, side: str, settings: FactorSettings) -> DataFrame:
-    """The best factors for one side, given each pair's ``fixed`` factors of the other.
-
-    The normal equations are sums, so tasks add up their share of an id's ratings before the
-    shuffle and no task needs them all.
+    If those are too many to broadcast, only the hot ones are, and the other ratings go to theirs.
     """
-    rank, regularization = settings.rank, settings.regularization
-    rows, columns = np.triu_indices(rank)
-    fixed = [F.col("fixed")[at].cast("double") for at in range(rank)]
-    products = [fixed[row] * fixed[column] * F.col("n") for row, column in zip(rows, columns)]
-    products += [value * F.col("total") for value in fixed]
-
-    @F.arrow_udf("array<float>")
-    def solution(sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
-        values = sums.flatten().to_numpy().reshape(len(sums), -1)
-        gram = np.empty((len(sums), rank, rank))
-        gram[:, rows, columns] = gram[:, columns, rows] = values[:, :-rank]
-        gram += regularization * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
-        factors = np.linalg.solve(gram, values[:, -rank:, None]).astype(np.float32).ravel()
-        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * rank, factors)
-
-    return (
-        paired.groupBy(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"))
-        .agg(F.sum("n").alias("n_ratings"), F.array(*map(F.sum, products)).alias("sums"))
-        .select("side", "id", "n_ratings", solution("sums", "n_ratings").alias("factors"))
-    )
+    other = _other(side)
+    key, fixed = f"{other}_id", fixed.withColumnRenamed(f"{other}_factors", "fixed")
+    if fits_broadcast(ratings.sparkSession, _factor_bytes(census.sizes[other], rank)):
+        return ratings.join(F.broadcast(fixed), key)
+    is_hot = census.is_hot(other)
+    hot = ratings.where(is_hot).join(F.broadcast(fixed.where(is_hot)), key)
+    return hot.unionByName(census.lay_out(ratings.where(~is_hot).join(fixed, key), side))
+
+
+class _Solver:
+    """The best factors for one side, given each rating's ``fixed`` factors of the other."""
+
+    def __init__(self, rank: int, regularization: float):
+        rows, columns = np.triu_indices(rank)
+        self._terms = [F.expr(f"double(fixed[{at}]) AS x{at}") for at in range(rank)]
+        products = [f"sum(x{row} * x{column})" for row, column in zip(rows, columns)]
+        products += [f"sum(x{at} * rating)" for at in range(rank)]
+        self._sums = F.expr(f"array({', '.join(products)})").alias("sums")
+
+        @F.arrow_udf("array<float>")
+        def solution(sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
+            values = sums.flatten().to_numpy().reshape(len(sums), -1)
+            gram = np.empty((len(sums), rank, rank))
+            gram[:, rows, columns] = gram[:, columns, rows] = values[:, :-rank]
+            gram += regularization * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
+            factors = np.linalg.solve(gram, values[:, -rank:, None]).astype(np.float32).ravel()
+            return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * rank, factors)
+
+        self._factors = solution("sums", "n_ratings").alias("factors")
+
+    def solve(self, paired: DataFrame, side: str) -> DataFrame:
+        return (
+            paired.select(F.col(f"{side}_id").alias("id"), "rating", *self._terms)
+            .groupBy("id")
+            .agg(F.count("*").alias("n_ratings"), self._sums)
+            .select(F.lit(side).alias("side"), "id", "n_ratings", self._factors)
+        )

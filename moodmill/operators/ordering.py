@@ -30,6 +30,29 @@ def number_lines(scan: DataFrame, name: str) -> DataFrame:
     return count_off(materialize(_with_steps(scan, split)), name)
 
 
+def number_lines_per_file(scan: DataFrame, name: str) -> DataFrame:
+    """Add each row's position, from 1, in its file.
+
+    `scan` holds all lines of its files as they were read, with the ``file_name`` and
+    ``file_block_start`` of their split. The table of offsets has one row per split.
+    """
+    split = ["file_name", "file_block_start"]
+    stepped = scan.withColumn(name, F.monotonically_increasing_id())
+    splits = stepped.groupBy(split).agg(F.max(name).alias("last"), F.count("*").alias("size"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    offsets = splits.select(*split, (lines_so_far - F.col("last")).alias("_offset"))
+    numbered = stepped.join(F.broadcast(offsets), split)
+    return numbered.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
+
+
+def number_sorted_table(stored: DataFrame, name: str) -> DataFrame:
+    """Add each row's position, from 1, in a Parquet table that was written in sorted order."""
+    file_name = F.col("_metadata.file_name")
+    stretch = F.struct(F.length(file_name).alias("digits"), file_name)
+    steps = {"_stretch": stretch, "_step": F.col("_metadata.row_index")}
+    return count_off(stored.withColumns(steps), name)
+
+
 def sort_in_stretches(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort, and note where each row fell. Store the result, then hand it to `count_off`."""
     return _with_steps(rows.orderBy(*order), F.spark_partition_id())

@@ -23,6 +23,7 @@ from moodmill.operators.documents import (
     find,
     first,
 )
+from moodmill.operators.rows import small_table
 from moodmill.plans.data_folder import table
 from moodmill.sources.inputs import read_table
 from moodmill.storage.collection import MODIFIED
@@ -236,9 +237,30 @@ FROM customer_docs AS d
 """
 
 
+def _maintenance(spark: SparkSession, data_dir: str) -> dict[str, Change]:
+    """Both inserts, both deletes and both updates, by the names of the queries that make them."""
+    inbox = _inbox(spark, data_dir)
+    return {
+        "insert_customers_generated_ids": InsertWithoutIds(inbox),
+        "insert_customers_with_ids": InsertWithIds(inbox),
+        "delete_one_customer": _DELETE_ONE,
+        "delete_many_customers": _DELETE_MANY,
+        "update_one_customer": _UPDATE_ONE,
+        "update_many_customers": _UPDATE_MANY,
+    }
+
+
 def maintain_customer_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after both inserts, both deletes and both updates, in that order."""
-    inbox = _inbox(spark, data_dir)
-    inserts = [InsertWithoutIds(inbox), InsertWithIds(inbox)]
-    changes = [*inserts, _DELETE_ONE, _DELETE_MANY, _UPDATE_ONE, _UPDATE_MANY]
-    return _with_origin(_after(spark, data_dir, changes))
+    return _with_origin(_after(spark, data_dir, list(_maintenance(spark, data_dir).values())))
+
+
+def customer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each step of `maintain_customer_collection` affects, and how."""
+    changes = _maintenance(spark, data_dir)
+    store = open_customers(spark, _new_collection(spark, data_dir))
+    runs = apply_changes(store, list(changes.values()), "change")
+    outcomes = ("inserted", "rejected", "deleted", "matched", "modified")
+    schema = "step int, change string, " + ", ".join(f"n_{name} bigint" for name in outcomes)
+    counts = ([run.summary.get(name, 0) for run in runs] for name in outcomes)
+    return small_table(spark, schema, [range(1, len(runs) + 1), list(changes), *counts])

@@ -1,26 +1,29 @@
 """Queries on movie ratings: tables, reports and recommendations."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill.jobs import loading, recommendations, reports
+from moodmill.models.factors import FactorModel
 from moodmill.operators.ratings import busiest_user, history, movie_averages
 from moodmill.plans.data_folder import table
 from moodmill.plans.sql_parts import PLAIN_DECIMAL, WHITE_SPACE
 from moodmill.sources import inputs
-from moodmill.sources.delimited import RATING_COLUMNS, title_lookup, valid_ratings
+from moodmill.sources.delimited import RATING_COLUMNS, valid_ratings
 from moodmill.storage.folders import scratch_folder
+from moodmill.storage.runs import publish
 
 
 def _locations(data_dir: str) -> tuple[str, str]:
     return table(data_dir, "rating_lines"), table(data_dir, "title_lines")
 
 
-def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_ratings(inputs.read_rating_lines(spark, table(data_dir, "rating_lines")))
+def _ratings(spark: SparkSession, data_dir: str, holding: str = "") -> DataFrame:
+    return valid_ratings(inputs.read_ratings(spark, table(data_dir, "rating_lines"), holding))
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return title_lookup(inputs.read_numbered_lines(spark, table(data_dir, "title_lines")))
+    return inputs.read_titles(spark, table(data_dir, "title_lines"))
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +90,9 @@ FROM ({MOVIE_AVERAGES_SQL}) QUALIFY place <= 10
 
 def user_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the user with the most ratings has rated."""
-    lines = inputs.read_rating_lines(spark, table(data_dir, "rating_lines"))
-    user_id = busiest_user(valid_ratings(lines))
+    user_id = busiest_user(_ratings(spark, data_dir))
     # A line without the user's digits can't be theirs, so it isn't parsed a second time.
-    candidates = valid_ratings(lines.where(lines["line"].contains(str(user_id))))
+    candidates = _ratings(spark, data_dir, holding=str(user_id))
     return history(candidates, _titles(spark, data_dir), user_id)
 
 
@@ -110,9 +112,11 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_movies_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommended movies for the user with the most ratings."""
-    user_id = busiest_user(_ratings(spark, data_dir))
+    ratings, titles = _locations(data_dir)
+    loaded = loading.load_ratings(spark, ratings, scratch_folder(spark))
+    user_id = busiest_user(loading.good_rows(loaded.tables["ratings"]))
     run = recommendations.recommend_to_user(
-        spark, user_id, *_locations(data_dir), scratch_folder(spark)
+        spark, user_id, loaded.path("ratings"), titles, scratch_folder(spark)
     )
     return run.tables["recommendations"]
 
@@ -128,3 +132,22 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = table(data_dir, "rating_lines")
     run = recommendations.evaluate_factors(spark, ratings, scratch_folder(spark))
     return run.tables["predictions"].select(*RATING_COLUMNS, "holdout", "predicted")
+
+
+def als_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of `als_holdout_predictions`, beside those of always giving the training mean."""
+    ratings = table(data_dir, "rating_lines")
+    return recommendations.evaluate_factors(spark, ratings, scratch_folder(spark)).tables["errors"]
+
+
+def refresh_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factors learned from all ratings files but the newest, after that one is folded in."""
+    model = scratch_folder(spark)
+    with publish(spark, model) as run:
+        ratings = loading.store_ratings(run, table(data_dir, "rating_lines"))
+        is_new = F.col("file_name").eqNullSafe(ratings.agg(F.max("file_name")).first()[0])
+        FactorModel.fit(ratings.where(~is_new), run)
+    saved = FactorModel.load(spark, model)
+    with publish(spark, model) as run:
+        refreshed = saved.refreshed(ratings.where(~is_new), ratings.where(is_new), run)
+    return refreshed.table.select("side", "id", "n_ratings", "refreshed", "factors")

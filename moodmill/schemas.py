@@ -11,6 +11,9 @@ STOP_WORDS = "word string"
 FILE_LINES = "file_name string, line string"
 NUMBERED_LINES = "line_no bigint, line string"
 ARRIVING_LINES = "arrival_id bigint, received_at timestamp, line string"
+RATINGS = "user_id bigint, movie_id bigint, rating double"
+TITLES = "movie_id bigint, title string"
+READINGS = "station_id string, element string, reading double"
 MATCHES = "arrival_id bigint, tweet_id bigint, by_keyword boolean, by_place boolean"
 PARSED_LINES = (
     "arrival_id bigint, tweet_id string, date string, query string, user string, tweet string, "

@@ -95,6 +95,13 @@ def _inflate(batches: Iterator[pa.RecordBatch], member_prefix: str) -> Iterator[
         yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
 
 
+def inflate(archives: DataFrame, member_prefix: str = "") -> DataFrame:
+    """The CSV members as blocks of whole lines in ``content``, among rows that only describe."""
+    return archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(
+        partial(_inflate, member_prefix=member_prefix), from_arrow_schema(_BLOCKS)
+    )
+
+
 def unpack(archives: DataFrame, member_prefix: str = "") -> DataFrame:
     """Everything in the archives' CSV members whose names start with `member_prefix`.
 
@@ -102,9 +109,7 @@ def unpack(archives: DataFrame, member_prefix: str = "") -> DataFrame:
     its ``file_name``. Each member has one with its ``n_bytes``. Each line that is not empty is
     either good, with the post's fields, or rejected, with the raw ``line``.
     """
-    blocks = archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(
-        partial(_inflate, member_prefix=member_prefix), from_arrow_schema(_BLOCKS)
-    )
+    blocks = inflate(archives, member_prefix)
     text = F.replace(F.decode("content", "ISO-8859-1"), F.lit("\r\n"), F.lit("\n"))
     lines = (
         blocks.repartition("archive_id", "member_name", "first_line_no")

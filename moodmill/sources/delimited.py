@@ -19,7 +19,11 @@ POST_COLUMNS = ("polarity", "tweet_id", "created_at", "search_query", "screen_na
 RELAY_COLUMNS = ("tweet_id", "date", "query", "user", "tweet")
 
 _GAP = f"[{WHITE_SPACE}]"
-_RATING_LINE = rf"\A{_GAP}*({DIGITS}){_GAP}+({DIGITS}){_GAP}+({PLAIN_DECIMAL})(?:{_GAP}|\z)"
+
+# A whole line, with three groups that are empty unless it is a rating.
+_RATING_LINE = (
+    rf"(?s)\A(?:{_GAP}*+({DIGITS}){_GAP}++({DIGITS}){_GAP}++({PLAIN_DECIMAL})(?={_GAP}|\z))?.*"
+)
 
 # One CSV field and its comma, right after the last. Possessive, so any length is safe to match.
 _CSV_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
@@ -38,18 +42,15 @@ def _typed(lines: DataFrame, fields: Column, typed: dict[str, Column], valid: Co
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """User id, movie id and rating, separated by white space. Later fields are ignored."""
     kinds = zip(RATING_COLUMNS, ("bigint", "bigint", "double"))
-    numbers = [
-        F.regexp_extract("line", _RATING_LINE, group).try_cast(kind).alias(name)
-        for group, (name, kind) in enumerate(kinds, start=1)
-    ]
-    columns = {name: F.col(f"fields.{name}") for name in RATING_COLUMNS}
+    columns = {name: _field(position).try_cast(kind) for position, (name, kind) in enumerate(kinds)}
+    fields = F.split(F.regexp_replace("line", _RATING_LINE, "$1 $2 $3"), " ")
     valid = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-    return _typed(lines, F.struct(*numbers), columns, valid)
+    return _typed(lines, fields, columns, valid)
 
 
-def valid_ratings(lines: DataFrame) -> DataFrame:
+def valid_ratings(parsed: DataFrame) -> DataFrame:
     """The typed ratings of the valid lines."""
-    return parse_ratings(lines).where("valid").select(*RATING_COLUMNS)
+    return parsed.where("valid").select(*RATING_COLUMNS)
 
 
 def parse_titles(lines: DataFrame) -> DataFrame:
@@ -82,8 +83,11 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     return _typed(lines, F.split("line", ",", 5), columns, valid)
 
 
-def parse_labeled_posts(lines: DataFrame) -> DataFrame:
-    """Strict six-field CSV with a known label and a numeric id. Empty fields are null."""
+def parse_labeled_posts(lines: DataFrame, allow_empty: bool = False) -> DataFrame:
+    """Strict six-field CSV with a known label and a numeric id. Empty fields are null.
+
+    With `allow_empty`, the label and the id may be among them.
+    """
 
     def unquoted(position: int) -> Column:
         field = _field(position)
@@ -98,8 +102,11 @@ def parse_labeled_posts(lines: DataFrame) -> DataFrame:
     columns["polarity"] = F.when(is_label, columns["polarity"].try_cast("int"))
     columns["tweet_id"] = parse_id(columns["tweet_id"])
     is_whole = _field(len(POST_COLUMNS)) == "\n"
-    valid = is_whole & F.col("polarity").isNotNull() & F.col("tweet_id").isNotNull()
-    return _typed(lines, fields, columns, valid)
+    has_label, has_id = (
+        F.col(name).isNotNull() | (unquoted(position).isNull() & F.lit(allow_empty))
+        for position, name in enumerate(POST_COLUMNS[:2])
+    )
+    return _typed(lines, fields, columns, is_whole & has_label & has_id)
 
 
 def parse_relay_lines(lines: DataFrame) -> DataFrame:

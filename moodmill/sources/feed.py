@@ -1,5 +1,7 @@
 """Posts from a feed of JSON lines, among keep-alives, notices and cut-off deliveries."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,14 @@ from moodmill.operators.rows import computed_once
 
 FLAT_COLUMNS = ("tweet_id", "created_at", "lang", "screen_name", "tweet")
 
-POST_SCHEMA = """struct<
+_POST_FIELDS = """
     id: bigint, created_at: string, lang: string, text: string, full_text: string,
     lon: double, lat: double, user: struct<screen_name: string>,
     hashtags: array<struct<text: string>>
->"""
+"""
+
+# A field name that no line can know.
+_SEAL = f"seal_{secrets.token_hex(12)}"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -22,13 +27,13 @@ _STRICT_JSON = {
 
 def _with_fields(lines: DataFrame, text: Column) -> DataFrame:
     """Add the fields of each line's post, and ``valid`` if it has a user and a `text`."""
-    # On its own, from_json ignores whatever follows the first object. Inside an envelope, such a
-    # tail is a syntax error.
-    enveloped = F.concat(F.lit('{"posts":['), "line", F.lit('],"closed":true}'))
-    schema = f"posts array<{POST_SCHEMA}>, closed boolean, broken string"
-    envelope = F.col("envelope")
-    is_object = envelope["closed"] & envelope["broken"].isNull() & (F.size(envelope["posts"]) == 1)
-    post = F.get(envelope["posts"], 0)
+    # On its own, from_json ignores whatever follows the first object. So the line goes into a list
+    # that must hold just it and a seal, which a line that closes the list itself cannot forge.
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), "line", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{_POST_FIELDS}, {_SEAL}: boolean>>, broken string"
+    items = F.col("envelope")[_SEAL]
+    is_object = F.get(items, 1)[_SEAL] & F.col("envelope.broken").isNull()
+    post = F.get(items, 0)
     fields = {
         **{name: post[name] for name in ("created_at", "lang", "text", "full_text", "lon", "lat")},
         "tweet_id": post["id"],

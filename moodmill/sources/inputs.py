@@ -1,33 +1,88 @@
 """Reading job inputs, each from a Parquet table or from raw files.
 
-A location is a table when its name ends in ``.parquet`` or it is a folder of Parquet files.
+A location is a path or a glob. It is a table when its name, or that of its files, ends in
+``.parquet``. The output of a loading job can stand in for the raw input that it was made from.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodmill import schemas
 from moodmill.operators.ordering import number_lines
 from moodmill.operators.rows import spread
+from moodmill.sources import delimited
+from moodmill.sources.archives import GOOD
 from moodmill.storage import folders
+from moodmill.storage.collection import Collection
+from moodmill.storage.runs import Run, find_run
 
 # Stop words become part of the cleaning expression, so their number is bounded.
 MAX_STOP_WORDS = 50_000
 
+LATIN_1 = "ISO-8859-1"
+
 
 def is_table(spark: SparkSession, location: str) -> bool:
     """Whether `location` holds Parquet rather than raw files."""
     if location.rstrip("/").endswith(".parquet"):
         return True
-    names = [name for name in folders.list_names(spark, location) if name[0] not in "._"]
-    return bool(names) and is_table(spark, f"{location}/{names[0]}")
+    return (folders.first_file(spark, location) or "").endswith(".parquet")
+
+
+def _columns_at(spark: SparkSession, location: str) -> set[str] | None:
+    """The columns of a table in lower case, or None if it has no file yet."""
+    if not folders.first_file(spark, location):
+        return None
+    return {name.lower() for name in spark.read.parquet(location).columns}
+
+
+def _check_columns(location: str, present: set[str] | None, schema: str) -> None:
+    missing = [name for name in StructType.fromDDL(schema).names if present and name not in present]
+    if missing:
+        raise ValueError(f"the table at {location} lacks the columns {', '.join(missing)}")
+
+
+def require_columns(spark: SparkSession, location: str, schema: str) -> None:
+    """Refuse a table without some column of `schema`, which Spark would read as all null."""
+    _check_columns(location, _columns_at(spark, location), schema)
 
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read a Parquet table with a declared schema."""
+    """Read a Parquet table with a declared schema, all of whose columns it must have."""
+    require_columns(spark, location, schema)
     return spark.read.schema(schema).parquet(location)
 
 
+def _loaded(spark: SparkSession, location: str, name: str) -> str:
+    """The table called `name` if `location` is a job's output, or else `location` itself."""
+    run = find_run(spark, location)
+    return run.path(name) if run else location
+
+
+def _read_typed(spark: SparkSession, location: str, present: set[str], schema: str) -> DataFrame:
+    """Typed rows like parsed lines: ``valid`` but for those that a loading job set aside."""
+    _check_columns(location, present, schema)
+    rows = spark.read.schema(f"{schema}, line string, status string").parquet(location)
+    valid = F.col("status") == GOOD if "status" in present else F.lit(True)
+    return rows.withColumn("valid", valid).drop("status")
+
+
+def _read_parsed(
+    spark: SparkSession, location: str, schema: str, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Rows of `schema` with ``line`` and ``valid``, from lines or from a table that has them."""
+    if not is_table(spark, location):
+        return parse(read_lines(spark, location))
+    present = _columns_at(spark, location)
+    if present and present.issuperset(StructType.fromDDL(schema).names):
+        return _read_typed(spark, location, {*present, "file_name"}, f"file_name string, {schema}")
+    _check_columns(location, present, schemas.FILE_LINES)
+    return parse(spark.read.schema(schemas.FILE_LINES).parquet(location))
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Text as rows of ``file_name`` and ``line``."""
     if is_table(spark, location):
@@ -35,17 +90,61 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(location).select("_metadata.file_name", F.col("value").alias("line"))
 
 
-def read_rating_lines(spark: SparkSession, location: str) -> DataFrame:
-    """`read_lines` for ratings, which pack many lines to parse into even a small file."""
-    return spread(read_lines(spark, location), "line")
+def read_ratings(spark: SparkSession, location: str, holding: str = "") -> DataFrame:
+    """Ratings with ``file_name``, ``line`` and ``valid``, from lines or a typed table.
+
+    As a shortcut, lines that aren't `holding` a given text are passed over unparsed.
+    """
+
+    def parse(lines: DataFrame) -> DataFrame:
+        # Even a small file packs many lines to parse.
+        return delimited.parse_ratings(spread(_holding(lines, holding), "line"))
 
+    return _read_parsed(spark, _loaded(spark, location, "ratings"), schemas.RATINGS, parse)
 
-def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Latin-1 text as rows of ``line_no`` and ``line``. Lines end at LF or CRLF."""
+
+def read_readings(spark: SparkSession, location: str, holding: str = "") -> DataFrame:
+    """Like `read_ratings`, for the readings of weather stations."""
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return delimited.parse_readings(_holding(lines, holding))
+
+    return _read_parsed(spark, _loaded(spark, location, "readings"), schemas.READINGS, parse)
+
+
+def _holding(lines: DataFrame, text: str) -> DataFrame:
+    return lines.where(F.col("line").contains(text)) if text else lines
+
+
+def read_titles(spark: SparkSession, location: str) -> DataFrame:
+    """One ``title`` per ``movie_id``, from the movie list or the output of `load_titles`."""
+    if run := find_run(spark, location):
+        return read_table(spark, run.path("titles"), schemas.TITLES)
+    return delimited.title_lookup(read_numbered_lines(spark, location))
+
+
+def decoded_line(encoding: str) -> Column:
+    """The ``value`` of a text file that was split at LF, in `encoding` and without a last CR."""
+    value = F.col("value")
+    content = value.cast("binary")
+    cut = F.substring(content, 1, F.length(content) - 1)
+    content = F.when(value.endswith("\r"), cut).otherwise(content)
+    if encoding.upper() == "UTF-8":
+        return F.make_valid_utf8(content.cast("string"))
+    return F.decode(content, encoding)
+
+
+def read_encoded_lines(spark: SparkSession, location: str, encoding: str = LATIN_1) -> DataFrame:
+    """Text files as rows of ``file_name`` and ``line``. Lines end at LF or CRLF."""
+    lines = spark.read.text(location, lineSep="\n")
+    return lines.select("_metadata.file_name", decoded_line(encoding).alias("line"))
+
+
+def read_numbered_lines(spark: SparkSession, location: str, encoding: str = LATIN_1) -> DataFrame:
+    """Text as rows of ``line_no`` and ``line``. Lines end at LF or CRLF."""
     if is_table(spark, location):
         return read_table(spark, location, schemas.NUMBERED_LINES)
-    line = F.regexp_replace(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), r"\r\z", "")
-    lines = spark.read.text(location, lineSep="\n").select(line.alias("line"))
+    lines = read_encoded_lines(spark, location, encoding).select("line")
     return number_lines(lines, "line_no").select("line_no", "line")
 
 
@@ -59,20 +158,42 @@ def read_arrivals(spark: SparkSession, location: str) -> DataFrame:
     return number_lines(lines, "arrival_id").select("arrival_id", "received_at", "line")
 
 
-def read_posts(spark: SparkSession, location: str, encoding: str = "UTF-8") -> DataFrame:
-    """Labelled posts with ``row_no``. Raw files are headerless six-field CSV in `encoding`."""
+def read_posts(
+    spark: SparkSession, location: str, encoding: str = "UTF-8", aside: Run | None = None
+) -> DataFrame:
+    """Labelled posts with ``row_no``. Raw files are headerless CSV in `encoding`.
+
+    A post there is one line of six fields, of which the label and the id are valid or empty. Other
+    lines are counted and written into the run `aside` as ``rejected``; without one, they are an
+    error.
+    """
+    location = _loaded(spark, location, "posts")
+    columns = "row_no", *delimited.POST_COLUMNS
     if is_table(spark, location):
+        present = _columns_at(spark, location) or set()
+        posts = _read_typed(spark, location, present, schemas.LABELED_POSTS).where("valid")
         # Draws go by row_no, so without it every row would share one fate.
         missing = F.raise_error("a table of labelled posts needs a row_no in every row")
-        posts = read_table(spark, location, schemas.LABELED_POSTS)
-        return posts.withColumn("row_no", F.coalesce("row_no", missing))
-    posts = spark.read.csv(location, schema=schemas.POST_FIELDS, encoding=encoding, escape='"')
-    return number_lines(posts, "row_no").select("row_no", *posts.columns)
-
-
-def read_posts_to_clean(spark: SparkSession, location: str, encoding: str = "UTF-8") -> DataFrame:
+        return posts.select(*columns).withColumn("row_no", F.coalesce("row_no", missing))
+
+    lines = read_numbered_lines(spark, location, encoding).withColumnRenamed("line_no", "row_no")
+    parsed = delimited.parse_labeled_posts(lines.where(F.col("line") != ""), allow_empty=True)
+    rejected = parsed.where(~F.col("valid")).select("row_no", "line")
+    if aside:
+        aside.write_table("rejected", rejected, rejected=F.count("*"))
+    elif found := rejected.first():
+        raise ValueError(
+            f"line {found.row_no} of {location} is not a post of six fields; "
+            "load-post-files sets such lines aside"
+        )
+    return parsed.where("valid").select(*columns)
+
+
+def read_posts_to_clean(
+    spark: SparkSession, location: str, encoding: str = "UTF-8", aside: Run | None = None
+) -> DataFrame:
     """`read_posts` for jobs whose cost lies in the text, so that even one file uses every core."""
-    return spread(read_posts(spark, location, encoding), "row_no")
+    return spread(read_posts(spark, location, encoding, aside), "row_no")
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
@@ -88,7 +209,9 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Documents with a declared schema. Raw files hold one JSON object per line."""
+    """Documents with a declared schema, from a collection, a table or files of JSON lines."""
+    if collection := Collection.find(spark, location):
+        return collection.read().select(StructType.fromDDL(schema).names)
     if is_table(spark, location):
         return read_table(spark, location, schema)
     return spark.read.json(location, schema=schema, mode="FAILFAST")

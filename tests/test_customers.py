@@ -151,3 +151,28 @@ def test_the_sorted_copies_are_in_order_file_after_file(spark, data_dir, tmp_pat
         files = sorted(Path(run.path(name)).glob("*.parquet"))
         written = [key for path in files for key in pq.read_table(path)["customer_id"].to_pylist()]
         assert written == [key for _, key in sorted((row[place], row[0]) for row in places)]
+
+
+def test_a_collection_is_sorted_into_clean_tables(spark, store, tmp_path):
+    run = customers.sort_customers(spark, store.location, f"{tmp_path}/sorted")
+    for name in ("ascending", "descending"):
+        assert spark.read.parquet(run.path(name)).columns == ["customer_id", "full_name", "address"]
+    places = spark.read.parquet(run.path("places")).drop("full_name", "address")
+    assert tuples(places) == [("10", 1, 4), ("11", 4, 1), ("12", 3, 2), ("9", 2, 3)]
+
+
+def test_the_change_counts_match_brute_force(spark, data_dir):
+    stored = len(read_rows(data_dir, "customer_docs"))
+    writes = len({row["write_no"] for row in read_rows(data_dir, "customer_inbox")})
+    generated = len(after_inserts(data_dir, with_ids=False)) - stored
+    documents = after_inserts(data_dir, with_ids=True).values()
+    given = len(documents) - stored - generated
+    in_s = sum((row["address"] or "").startswith("S") for row in documents)
+    assert tuples(queries.customer_change_counts(spark, data_dir)) == [
+        (1, "insert_customers_generated_ids", generated, 0, 0, 0, 0),
+        (2, "insert_customers_with_ids", given, writes - generated - given, 0, 0, 0),
+        (3, "delete_one_customer", 0, 0, 1, 0, 0),
+        (4, "delete_many_customers", 0, 0, in_s, 0, 0),
+        (5, "update_one_customer", 0, 0, 0, 1, 1),
+        (6, "update_many_customers", 0, 0, 0, 0, 0),
+    ]

@@ -3,9 +3,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill.jobs import recommendations
-from moodmill.models.factors import FactorModel, FactorSettings
+from moodmill.models.factors import Census, FactorModel, FactorSettings
 from moodmill.models.recommend import recommend_for_everyone
 from moodmill.plans import ratings as queries
 from moodmill.plans.data_folder import table
@@ -77,15 +78,18 @@ def test_factors_fit_the_ratings_and_repeat(spark, data_dir, ratings):
     assert tuples(queries.als_factors(spark, data_dir)) == tuples(factors)
 
 
-def test_factors_fit_when_an_id_is_too_heavy_for_one_task(spark, ratings):
-    settings = FactorSettings(max_ratings_per_task=10)
-    model = FactorModel.fit(spark.createDataFrame(ratings), scratch_run(spark), settings)
-    assert_good_factors(model.table, ratings.to_pandas())
+def test_a_hot_movie_is_spread_over_the_tasks_and_still_fits(spark, ratings):
+    fans = spark.range(len(ratings)).selectExpr("id + 1099511627776", "1L", "double(id % 5 + 1)")
+    skewed = spark.createDataFrame(ratings).union(fans)
+    laid_out = Census.take(skewed).lay_out(skewed, "movie")
+    shares = laid_out.where("movie_id = 1").groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == 8 and max(size for _, size in shares) < len(ratings) / 4
+    assert_good_factors(FactorModel.fit(skewed, scratch_run(spark)).table, skewed.toPandas())
 
 
 def test_the_sums_give_the_same_factors_when_nothing_can_be_broadcast(spark, ratings, request):
     def fit():
-        settings = FactorSettings(rank=2, iterations=1, max_ratings_per_task=10)
+        settings = FactorSettings(rank=2, iterations=1)
         model = FactorModel.fit(spark.createDataFrame(ratings), scratch_run(spark), settings)
         return [factors for *_, factors in tuples(model.table.select("side", "id", "factors"))]
 
@@ -169,3 +173,46 @@ def test_the_evaluation_reports_errors_beside_those_of_the_mean(spark, sources,
         for measure, guess in (("rmse", part.predicted), ("rmse_of_mean", mean)):
             error = np.sqrt(((part.rating - guess) ** 2).mean())
             assert run.summary[f"{name}_{measure}"] == pytest.approx(error)
+    for name, n_ratings, n_unscored, *figures in run.tables["errors"].collect():
+        part = rows[rows.holdout == (name == "holdout")]
+        errors = run.summary[f"{name}_rmse"], run.summary[f"{name}_rmse_of_mean"]
+        assert (n_ratings, n_unscored) == (len(part), pd.isna(part.predicted).sum())
+        assert figures == pytest.approx([mean, *errors])
+
+
+def test_a_new_file_refreshes_only_its_users_and_only_once(spark, sources, tmp_path):
+    folder, model = tmp_path / "ratings", str(tmp_path / "model")
+    folder.mkdir()
+    (folder / "january").write_text("1 10 5\n1 11 1\n2 10 4\n2 11 2\n3 11 3\n")
+    before = by_side(recommendations.train_factors(spark, str(folder), model).tables["factors"])
+    (folder / "february").write_text("2 10 1\n4 11 5\n4 11 5\n3 99 1\n5 99 2\n")
+    earlier, new = str(folder), f"{folder}/february"
+    for _ in range(2):
+        run = recommendations.refresh_factors(spark, model, earlier, new, model)
+    assert (run.summary["new_ratings"], run.summary["of_unknown_movies"]) == (5, 2)
+
+    rated = {2: [(10, 4), (11, 2), (10, 1)], 4: [(11, 5), (11, 5)]}
+    rows = run.tables["factors"].collect()
+    assert sorted(row.id for row in rows) == [1, 2, 3, 4, 10, 11]
+    for row in rows:
+        expected = before[row.side].get(row.id)
+        assert row.refreshed == (row.id in rated)
+        if row.refreshed:
+            movies, values = zip(*rated[row.id])
+            fixed = np.stack([before["movie"][movie] for movie in movies])
+            gram = fixed.T @ fixed + 0.01 * row.n_ratings * np.eye(10)
+            expected = np.linalg.solve(gram, fixed.T @ values)
+            assert row.n_ratings == len(values)
+        assert np.allclose(row.factors, expected, atol=1e-5)
+    best = recommendations.recommend_from_factors(spark, model, sources[1], f"{tmp_path}/best")
+    assert best.tables["recommendations"].count() == 4 * 2
+
+
+def test_the_refreshed_recommender_fits_old_and_new_ratings(spark, data_dir, ratings):
+    factors = queries.refresh_recommender(spark, data_dir)
+    users, movies = by_side(factors).values()
+    usable = ratings.to_pandas().query("movie_id in @movies")
+    counts = dict(factors.where("side = 'user'").select("id", "n_ratings").collect())
+    assert counts == Counter(usable.user_id)
+    assert 0 < factors.where("refreshed").count() < len(users)
+    assert objective(usable, users, movies)[1] <= 0.7 * usable.rating.std()

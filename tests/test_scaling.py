@@ -59,7 +59,7 @@ def test_text_is_cleaned_once_and_nothing_is_cross_joined(spark, data_dir, query
 
 def test_lines_are_parsed_once(spark, data_dir):
     assert plan_of(feed.search_posts(spark, data_dir)).count("from_json") == 1
-    assert plan_of(ratings.movie_average_ratings(spark, data_dir)).count("regexp_extract") <= 3
+    assert plan_of(ratings.movie_average_ratings(spark, data_dir)).count("$1 $2 $3") == 1
 
 
 def test_filters_and_limits_reach_the_scan(spark, data_dir):
