@@ -7,6 +7,7 @@ from moodmill import schemas
 from moodmill.functions.polarity import DEFAULT_THRESHOLD, prediction
 from moodmill.jobs.loading import store_archives
 from moodmill.models.hashed_bayes import HashedBayes, load_idf
+from moodmill.models.tfidf import TfIdfClassifier
 from moodmill.models.word_bayes import WordBayes
 from moodmill.operators import evaluation
 from moodmill.operators.rows import latest_per_key
@@ -58,10 +59,10 @@ def classify_test_posts(
     encoding: str = "UTF-8",
 ) -> Run:
     """Score test posts with the hashed model, then evaluate, export and store them by id."""
-    labelled = inputs.read_posts_to_clean(spark, posts, encoding).drop("search_query")
-    classified = HashedBayes.load(spark, model).classify(labelled, threshold)
+    classifier = HashedBayes.load(spark, model)
     with publish(spark, output) as run:
-        predictions = store_predictions(run, classified)
+        labelled = inputs.read_posts_to_clean(spark, posts, encoding, run).drop("search_query")
+        predictions = store_predictions(run, classifier.classify(labelled, threshold))
         run.write_csv("export", predictions.drop("row_no"))
         open_test_collection(spark, collection).put(_test_documents(predictions))
     return run
@@ -93,6 +94,16 @@ def classify_with_idf(spark: SparkSession, model: str, idf: str, posts: str, out
     return run
 
 
+def classify_with_tfidf(spark: SparkSession, model: str, posts: str, output: str) -> Run:
+    """Score posts with a saved TF-IDF classifier, be it Naive Bayes or a forest."""
+    classifier = TfIdfClassifier.load(spark, model)
+    with publish(spark, output) as run:
+        new = inputs.read_posts_to_clean(spark, posts, aside=run)
+        scored = classifier.classify(new.select("row_no", "polarity", "tweet"))
+        store_predictions(run, scored.drop("tweet"))
+    return run
+
+
 def classify_archived_posts(
     spark: SparkSession,
     model: str,

@@ -3,23 +3,26 @@
 A job's `output` is also the location from which the scoring jobs load its model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.polarity import is_trainable
-from moodmill.jobs.loading import store_archives
+from moodmill.functions.polarity import DEFAULT_THRESHOLD, check_threshold, is_trainable
+from moodmill.jobs.loading import store_archives, store_parsed
 from moodmill.jobs.preparation import learn_tfidf
 from moodmill.jobs.scoring import store_predictions, store_reports
 from moodmill.models.hashed_bayes import HashedBayes, save_idf
-from moodmill.models.tfidf import DEFAULT_TERMS, predict_with_bayes, predict_with_forest
+from moodmill.models.tfidf import DEFAULT_TERMS, Forest, TfIdf, TfIdfClassifier, WeightedBayes
+from moodmill.models.tuning import cross_validate
 from moodmill.models.word_bayes import WordBayes
 from moodmill.operators import sampling
 from moodmill.operators.cleaning import with_tokens
+from moodmill.operators.rows import small_table, spread
 from moodmill.operators.sampling import DEFAULT_SEED
 from moodmill.sources import inputs
-from moodmill.sources.archives import LINE_KEY, READABLE
+from moodmill.sources.archives import GOOD, LINE_KEY, READABLE, REJECTED
+from moodmill.sources.delimited import POST_COLUMNS, parse_labeled_posts
 from moodmill.storage import folders
 from moodmill.storage.runs import Run, current_run, publish
 
@@ -54,18 +57,73 @@ def train_hashed_model(
 ) -> Run:
     """Train the hashed sentiment model, and save it with its labels and its holdout evaluation.
 
-    A `sample_size` of 0 uses all posts, and a `holdout_fraction` of 0 skips the evaluation.
+    A `sample_size` of 0 uses all posts, and a `holdout_fraction` of 0 skips the evaluation. Lines
+    of CSV files that aren't posts are counted and set aside.
     """
-    labelled = inputs.read_posts_to_clean(spark, posts, encoding).where(is_trainable())
-    sample = sampling.sample_approx(labelled, ["row_no"], sample_size, seed)
-    training, holdout = _parts(sampling.split_random(sample, ["row_no"], holdout_fraction, seed))
     with publish(spark, output) as run:
+        labelled = inputs.read_posts_to_clean(spark, posts, encoding, run).where(is_trainable())
+        sample = sampling.sample_approx(labelled, ["row_no"], sample_size, seed)
+        marked = sampling.split_random(sample, ["row_no"], holdout_fraction, seed)
+        training, holdout = _parts(marked)
         HashedBayes.fit(training, inputs.read_stop_words(spark, stop_words)).save(run)
         if holdout_fraction:
             _store_split(run, training, HashedBayes.read(run).score(holdout), ["row_no"])
     return run
 
 
+def tune_hashed_model(
+    spark: SparkSession,
+    posts: str,
+    stop_words: str,
+    output: str,
+    smoothings: Sequence[float] = (0.01, 0.1, 1.0, 10.0),
+    folds: int = 5,
+) -> Run:
+    """Choose the hashed model's smoothing by cross-validation, then train on all posts with it."""
+    unwanted = inputs.read_stop_words(spark, stop_words)
+    with publish(spark, output) as run:
+        tokenized = with_tokens(inputs.read_posts_to_clean(spark, posts, aside=run), unwanted)
+        trials, counts = cross_validate(tokenized, smoothings, folds)
+        schema = "smoothing double, fold int, total bigint, correct bigint"
+        verdicts = {
+            "accuracy": F.try_divide("correct", "total"),
+            "chosen": F.col("smoothing") == counts.smoothing,
+        }
+        table = small_table(spark, schema, list(zip(*trials))).withColumns(verdicts)
+        run.write_table("trials", table.coalesce(1))
+        HashedBayes.from_counts(counts, unwanted).save(run)
+        run.summary["smoothing"] = counts.smoothing
+    return run
+
+
+def train_and_test_on_files(
+    spark: SparkSession,
+    training_files: str,
+    test_files: str,
+    stop_words: str,
+    output: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    encoding: str = inputs.LATIN_1,
+) -> Run:
+    """Train the hashed model on dirty CSV files and score others, accounting for every line.
+
+    The tables ``training`` and ``test`` hold the good and the rejected lines, and the summary
+    counts them. The scored test posts are written as ``predictions`` and exported as CSV.
+    """
+    check_threshold(threshold)
+    with publish(spark, output) as run:
+        posts = {}
+        for name, files in ("training", training_files), ("test", test_files):
+            lines = inputs.read_encoded_lines(spark, files, encoding).where(F.col("line") != "")
+            parsed = parse_labeled_posts(spread(lines))
+            posts[name] = store_parsed(run, name, parsed, POST_COLUMNS, "file_name")
+            run.summary[name] = {status: run.summary.pop(status) for status in (GOOD, REJECTED)}
+        HashedBayes.fit(posts["training"], inputs.read_stop_words(spark, stop_words)).save(run)
+        classified = HashedBayes.read(run).classify(posts["test"], threshold)
+        run.write_csv("export", store_predictions(run, classified).drop("file_name"))
+    return run
+
+
 def train_hashed_model_with_idf(
     spark: SparkSession, posts: str, stop_words: str, output: str
 ) -> Run:
@@ -128,6 +186,24 @@ def train_word_model_on_archives(
     return run
 
 
+def _train_on_tfidf(
+    run: Run,
+    sources: tuple[str, str],
+    terms: int,
+    holdout_fraction: float,
+    seed: int,
+    fit: Callable[[TfIdf, DataFrame], WeightedBayes | Forest],
+) -> None:
+    """Learn the terms, `fit` on the posts outside an exact holdout, save, and score the holdout."""
+    tfidf, tokenized = learn_tfidf(run, *sources, terms)
+    training, holdout = _parts(sampling.split_exact(tokenized, ["row_no"], holdout_fraction, seed))
+    method = fit(tfidf, training)
+    TfIdfClassifier(inputs.read_stop_words(run.spark, sources[1]), tfidf, method).save(run)
+    if holdout_fraction:
+        scored = method.predict(tfidf.with_features(holdout))
+        store_reports(run, _store_split(run, training, scored, ["row_no"]))
+
+
 def train_tfidf_bayes(
     spark: SparkSession,
     posts: str,
@@ -137,13 +213,13 @@ def train_tfidf_bayes(
     holdout_fraction: float = 0.25,
     seed: int = DEFAULT_SEED,
 ) -> Run:
-    """Evaluate multinomial Naive Bayes on TF-IDF vectors, on a holdout of exact size."""
+    """Train multinomial Naive Bayes on TF-IDF vectors, and save it with its holdout reports."""
+
+    def fit(tfidf: TfIdf, training: DataFrame) -> WeightedBayes:
+        return WeightedBayes.fit(tfidf.with_features(training), tfidf.n_features)
+
     with publish(spark, output) as run:
-        tfidf, tokenized = learn_tfidf(run, posts, stop_words, terms)
-        marked = sampling.split_exact(tokenized, ["row_no"], holdout_fraction, seed)
-        training, holdout = _parts(tfidf.with_features(marked))
-        scored = predict_with_bayes(training, holdout, tfidf.n_features)
-        store_reports(run, _store_split(run, training, scored, ["row_no"]))
+        _train_on_tfidf(run, (posts, stop_words), terms, holdout_fraction, seed, fit)
     return run
 
 
@@ -156,13 +232,21 @@ def train_tfidf_forest(
     holdout_fraction: float = 0.2,
     trees: int = 200,
     depth: int = 5,
+    bins: int = 32,
+    max_training_rows: int = 2_000_000,
     seed: int = DEFAULT_SEED,
 ) -> Run:
-    """Evaluate a random forest on TF-IDF vectors, on a holdout of exact size."""
+    """Grow a random forest on TF-IDF vectors, and save it with its holdout reports.
+
+    While it grows, Spark holds four bytes per term for each training row: 10 KB at 2,500 terms.
+    So it grows on a random sample of at most `max_training_rows`, or on all rows if that is 0. The
+    terms come from all posts, and every holdout row is scored.
+    """
+
+    def fit(tfidf: TfIdf, training: DataFrame) -> Forest:
+        sample = sampling.sample_exact(training, ["row_no"], max_training_rows, seed)
+        return Forest.fit(tfidf.with_features(sample), ["row_no"], trees, depth, bins, seed)
+
     with publish(spark, output) as run:
-        tfidf, tokenized = learn_tfidf(run, posts, stop_words, terms)
-        marked = sampling.split_exact(tokenized, ["row_no"], holdout_fraction, seed)
-        training, holdout = _parts(tfidf.with_features(marked))
-        scored = predict_with_forest(training, holdout, ["row_no"], trees, depth, seed)
-        store_reports(run, _store_split(run, training, scored, ["row_no"]))
+        _train_on_tfidf(run, (posts, stop_words), terms, holdout_fraction, seed, fit)
     return run

@@ -56,7 +56,7 @@ def read_description(run: Run, kind: str) -> dict:
 
 @dataclass(frozen=True, eq=False)
 class Multinomial:
-    """Multinomial Naive Bayes with add-one smoothing, over a fixed number of features.
+    """Multinomial Naive Bayes with additive `smoothing`, over a fixed number of features.
 
     It is kept as its sufficient statistics: the feature `totals` and the number of `posts` of the
     negative and the positive class. Models of separate data therefore add up exactly.
@@ -64,6 +64,7 @@ class Multinomial:
 
     totals: np.ndarray
     posts: np.ndarray
+    smoothing: float = 1.0
 
     @classmethod
     def fit(cls, posts: DataFrame, n_features: int) -> "Multinomial":
@@ -80,20 +81,21 @@ class Multinomial:
         return cls(totals, np.array(posts))
 
     def __add__(self, other: "Multinomial") -> "Multinomial":
-        return Multinomial(self.totals + other.totals, self.posts + other.posts)
+        return Multinomial(self.totals + other.totals, self.posts + other.posts, self.smoothing)
 
     @property
     def log_priors(self) -> np.ndarray:
-        return np.log((self.posts + 1) / (self.posts.sum() + len(CLASSES)))
+        smoothed = self.posts + self.smoothing
+        return np.log(smoothed / smoothed.sum())
 
     @property
     def smoothed_sizes(self) -> np.ndarray:
         """For each class, the denominator of its likelihoods."""
-        return (self.totals + 1).sum(axis=1)
+        return self.totals.sum(axis=1) + self.totals.shape[1] * self.smoothing
 
     @property
     def log_likelihoods(self) -> np.ndarray:
-        return np.log((self.totals + 1) / self.smoothed_sizes[:, None])
+        return np.log((self.totals + self.smoothing) / self.smoothed_sizes[:, None])
 
     def with_margin(
         self, posts: DataFrame, name: str = "margin", scale: np.ndarray | float = 1.0

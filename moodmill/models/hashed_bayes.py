@@ -5,7 +5,7 @@ the tasks, and scoring is a plain projection that works on tables and streams wi
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow.compute as pc
@@ -122,13 +122,14 @@ class HashedBayes:
         run.write_table("counts", table.coalesce(1))
         save_labels(run, self.labels)
         description = {"posts": self.counts.posts.tolist(), "stop_words": self.stop_words}
-        run.write_json("model", {"kind": _KIND, **description})
+        run.write_json("model", {"kind": _KIND, "smoothing": self.counts.smoothing, **description})
 
     @classmethod
     def read(cls, run: Run) -> "HashedBayes":
         """Read what `save` wrote."""
         description = read_description(run, _KIND)
         counts = _read_counts(run, "counts", description["posts"])
+        counts = replace(counts, smoothing=description["smoothing"])
         return cls(counts, load_labels(run), tuple(description["stop_words"]))
 
     @classmethod
@@ -146,7 +147,7 @@ def saved_parameters(run: Run) -> DataFrame:
             "bucket": F.col("bucket"),
             "n": F.col(name),
             "log_prior": F.lit(float(prior)),
-            "log_likelihood": F.log((F.col(name) + 1) / float(size)),
+            "log_likelihood": F.log((F.col(name) + counts.smoothing) / float(size)),
         }
         for (name, label), prior, size in zip(
             CLASSES.items(), counts.log_priors, counts.smoothed_sizes

@@ -4,22 +4,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import CLASSES
 from moodmill.functions.text import find_all, has_non_ascii
-from moodmill.models.bayes import Multinomial, count_classes, with_verdict
+from moodmill.models.bayes import Multinomial, count_classes, read_description, with_verdict
 from moodmill.models.labels import decode_label, encode_label, rank_classes
 from moodmill.operators.cleaning import with_light_text
 from moodmill.operators.features import feature_entries, scale_features
 from moodmill.operators.rows import small_table
 from moodmill.operators.vocabulary import count_words, most_used
+from moodmill.storage.runs import Run, current_run
 
 DEFAULT_TERMS = 2500
 
+_KIND = "TF-IDF"
+_VOCABULARY = "feature int, term string, idf double"
+
 _TERM = r"[\p{L}\p{N}_]{2,}"
 _ASCII_TERM = r"\w{2,}"
 
@@ -50,6 +54,12 @@ class TfIdf:
         idf = np.log((posts.count() + 1) / (chosen["n_posts"].to_numpy() + 1)) + 1
         return cls(chosen["word"].to_pylist(), idf)
 
+    @classmethod
+    def read(cls, run: Run) -> "TfIdf":
+        """From the `vocabulary` that is saved in `run`."""
+        saved = run.read_table("vocabulary", _VOCABULARY).toArrow().sort_by("feature")
+        return cls(saved["term"].to_pylist(), saved["idf"].to_numpy())
+
     @property
     def n_features(self) -> int:
         """Spark ML needs one feature at least, even where there is no term."""
@@ -58,7 +68,7 @@ class TfIdf:
     def vocabulary(self, spark: SparkSession) -> DataFrame:
         """The terms with their ``feature`` number and ``idf``."""
         columns = [range(len(self.terms)), self.terms, self.idf]
-        return small_table(spark, "feature int, term string, idf double", columns)
+        return small_table(spark, _VOCABULARY, columns)
 
     def with_features(self, posts: DataFrame) -> DataFrame:
         """Replace ``tokens`` with the sparse vector ``features``."""
@@ -75,34 +85,108 @@ class TfIdf:
         return named.select(*key, "term", "weight")
 
 
-def predict_with_bayes(training: DataFrame, holdout: DataFrame, n_features: int) -> DataFrame:
-    """Fit on `training` and add ``predicted`` and ``probability`` to `holdout`; ties go to 0."""
-    margins = Multinomial.fit(training, n_features).with_margin(holdout)
-    return with_verdict(margins, list(CLASSES.values())).withColumnRenamed("best", "predicted")
-
-
-def predict_with_forest(
-    training: DataFrame, holdout: DataFrame, key: Sequence[str], trees: int, depth: int, seed: int
-) -> DataFrame:
-    """Grow a random forest on `training` and add ``predicted`` to `holdout`."""
-    posts_per_class = count_classes(training)
-    labels = rank_classes(posts_per_class)
-    if not all(posts_per_class):
-        return holdout.withColumn("predicted", F.lit(labels[0]))
-    # Spark draws each tree's sample by partition and position, so both are fixed by the key.
-    partitions = max(_FOREST_MIN_PARTITIONS, sum(posts_per_class) // _FOREST_ROWS_PER_PARTITION)
-    arranged = (
-        training.repartition(partitions, *key)
-        .sortWithinPartitions(*key)
-        .select("features", encode_label(F.col("polarity"), labels).alias("label"))
-        .persist()
-    )
-    # A term is absent from nearly every post, so a few bins cover the splits that matter.
-    classifier = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=4, seed=seed)
-    try:
-        # The copy lacks the training summary, which holds the session and can't be sent to tasks.
-        forest = classifier.fit(arranged).copy().setProbabilityCol("").setRawPredictionCol("")
-    finally:
-        arranged.unpersist()
-    predicted = decode_label(F.col("prediction"), labels)
-    return forest.transform(holdout).withColumn("predicted", predicted).drop("prediction")
+@dataclass(frozen=True)
+class WeightedBayes:
+    """Multinomial Naive Bayes on the weights in ``features``."""
+
+    counts: Multinomial
+
+    @classmethod
+    def fit(cls, training: DataFrame, n_features: int) -> "WeightedBayes":
+        return cls(Multinomial.fit(training, n_features))
+
+    def predict(self, posts: DataFrame) -> DataFrame:
+        """Add ``predicted`` and ``probability``; ties go to 0."""
+        verdicts = with_verdict(self.counts.with_margin(posts), list(CLASSES.values()))
+        return verdicts.withColumnRenamed("best", "predicted")
+
+    def save(self, run: Run) -> dict:
+        """What `read` needs; it is small enough to go into the model's description."""
+        return {"totals": self.counts.totals.tolist(), "posts": self.counts.posts.tolist()}
+
+    @classmethod
+    def read(cls, run: Run, saved: dict) -> "WeightedBayes":
+        return cls(Multinomial(np.array(saved["totals"]), np.array(saved["posts"])))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest on ``features``. Without posts of both classes it has no `trees`."""
+
+    trees: RandomForestClassificationModel | None
+    labels: Sequence[int]
+
+    @classmethod
+    def fit(
+        cls, training: DataFrame, key: Sequence[str], trees: int, depth: int, bins: int, seed: int
+    ) -> "Forest":
+        """Grow so many `trees`, trying up to `bins` ranges of each term's weight at a split."""
+        posts_per_class = count_classes(training)
+        labels = rank_classes(posts_per_class)
+        if not all(posts_per_class):
+            return cls(None, labels)
+        # Spark draws each tree's sample by partition and position, so both are fixed by the key.
+        partitions = max(_FOREST_MIN_PARTITIONS, sum(posts_per_class) // _FOREST_ROWS_PER_PARTITION)
+        arranged = (
+            training.repartition(partitions, *key)
+            .sortWithinPartitions(*key)
+            .select("features", encode_label(F.col("polarity"), labels).alias("label"))
+            .persist()
+        )
+        grower = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed)
+        try:
+            # A copy lacks the training summary, which holds the session and can't go to tasks.
+            grown = grower.fit(arranged).copy()
+        finally:
+            arranged.unpersist()
+        return cls(grown.setProbabilityCol("").setRawPredictionCol(""), labels)
+
+    def predict(self, posts: DataFrame) -> DataFrame:
+        """Add ``predicted``."""
+        if self.trees is None:
+            return posts.withColumn("predicted", F.lit(self.labels[0]))
+        predicted = decode_label(F.col("prediction"), self.labels)
+        return self.trees.transform(posts).withColumn("predicted", predicted).drop("prediction")
+
+    def save(self, run: Run) -> dict:
+        """Write the trees into `run`, and return what else `read` needs."""
+        if self.trees:
+            self.trees.write().save(run.path("trees"))
+        return {"labels": self.labels, "has_trees": self.trees is not None}
+
+    @classmethod
+    def read(cls, run: Run, saved: dict) -> "Forest":
+        if not saved["has_trees"]:
+            return cls(None, saved["labels"])
+        return cls(RandomForestClassificationModel.load(run.path("trees")), saved["labels"])
+
+
+_METHODS = {method.__name__: method for method in (WeightedBayes, Forest)}
+
+
+@dataclass(frozen=True)
+class TfIdfClassifier:
+    """What it takes to classify new posts: the stop words, the terms and the fitted `method`."""
+
+    stop_words: Sequence[str]
+    tfidf: TfIdf
+    method: WeightedBayes | Forest
+
+    def classify(self, posts: DataFrame) -> DataFrame:
+        """Add each ``tweet``'s number of distinct known terms, ``n_terms``, and the verdict."""
+        vectors = self.tfidf.with_features(with_terms(posts, self.stop_words))
+        n_terms = F.array_size(F.unwrap_udt("features")["indices"]).cast("bigint")
+        return self.method.predict(vectors.withColumn("n_terms", n_terms)).drop("features")
+
+    def save(self, run: Run) -> None:
+        """Complete a `run` that holds the ``vocabulary`` already."""
+        method = {"method": type(self.method).__name__, "fitted": self.method.save(run)}
+        run.write_json("model", {"kind": _KIND, "stop_words": self.stop_words, **method})
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "TfIdfClassifier":
+        """The classifier that was last published at `location`."""
+        run = current_run(spark, location, "model")
+        saved = read_description(run, _KIND)
+        method = _METHODS[saved["method"]].read(run, saved["fitted"])
+        return cls(saved["stop_words"], TfIdf.read(run), method)

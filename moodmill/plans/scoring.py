@@ -1,5 +1,7 @@
 """Queries that score posts with a model trained on the labelled posts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.functions.polarity import prediction
@@ -48,6 +50,23 @@ FROM {sql_parts.hashed_scores("test_posts", by_idf=True)}
 """
 
 
+def _tfidf_verdicts(spark: SparkSession, data_dir: str, train: Callable, **settings) -> DataFrame:
+    model, posts = scratch_folder(spark), table(data_dir, "test_posts")
+    train(spark, *training_inputs(data_dir), model, holdout_fraction=0, **settings)
+    run = scoring.classify_with_tfidf(spark, model, posts, scratch_folder(spark))
+    return run.tables["predictions"]
+
+
+def classify_with_tfidf_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test posts' verdicts by the saved TF-IDF Naive Bayes of all labelled posts."""
+    return _tfidf_verdicts(spark, data_dir, training.train_tfidf_bayes)
+
+
+def classify_with_tfidf_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test posts' verdicts by the saved 200-tree forest of all labelled posts."""
+    return _tfidf_verdicts(spark, data_dir, training.train_tfidf_forest, max_training_rows=0)
+
+
 def classify_archived_test_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived test posts with the saved word presence model's verdicts."""
     model, archives = saved_word_model(spark, data_dir), table(data_dir, "post_archives")

@@ -17,6 +17,12 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.tables["predictions"]
 
 
+def tune_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashed model's accuracy on each of five folds under four smoothings, and the choice."""
+    run = training.tune_hashed_model(spark, *training_inputs(data_dir), scratch_folder(spark))
+    return run.tables["trials"]
+
+
 def train_presence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on word presence in half of the archived posts, and show its verdicts on the others."""
     inputs = table(data_dir, "post_archives"), table(data_dir, "stop_words")

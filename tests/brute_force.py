@@ -111,11 +111,16 @@ class _Bayes:
 
 
 class HashedBayes(_Bayes):
-    def __init__(self, posts):
+    def __init__(self, posts, smoothing=1):
         super().__init__(posts, buckets)
+        self.smoothing = smoothing
 
     def log_likelihood(self, label, slot):
-        return math.log((self.counts[label][slot] + 1) / (self.totals[label] + 2**18))
+        size = self.totals[label] + 2**18 * self.smoothing
+        return math.log((self.counts[label][slot] + self.smoothing) / size)
+
+    def log_prior(self, label):
+        return super().log_prior(label, self.smoothing)
 
     def score(self, label, words):
         return self.log_prior(label) + sum(self.log_likelihood(label, b) for b in buckets(words))

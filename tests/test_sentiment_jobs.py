@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from moodmill import schemas
 from moodmill.jobs import post_store, preparation, scoring, training
 from moodmill.models.hashed_bayes import HashedBayes, saved_parameters
+from moodmill.models.tfidf import Forest
 from moodmill.plans import post_store as store_queries
 from moodmill.plans import scoring as scoring_queries
 from moodmill.plans import training as training_queries
@@ -249,3 +250,79 @@ def test_rescoring_changes_only_the_verdicts_in_the_collection(spark, hashed_mod
 
     post_store.push_store(spark, store.location, "orc", [f"path={tmp_path}/pushed"])
     assert tuples(spark.read.orc(f"{tmp_path}/pushed")) == tuples(store.read().drop("arrival_id"))
+
+
+def test_a_reloaded_tfidf_bayes_matches_brute_force(spark, data_dir, stop_words):
+    def terms_of(post):
+        return Counter(re.findall(r"\w\w+", brute_force.light(post["tweet"], stop_words)))
+
+    posts = [p for p in read_rows(data_dir, "labeled_posts") if p["polarity"] in (0, 4)]
+    holders = Counter(run_sql(data_dir, TFIDF_VECTORS_SQL)["term"].to_pylist())
+    idf = {term: math.log((len(posts) + 1) / (count + 1)) + 1 for term, count in holders.items()}
+
+    def weights_of(post):
+        raw = {term: count * idf[term] for term, count in terms_of(post).items() if term in idf}
+        return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
+
+    model = brute_force.WeightedBayes([(p["polarity"], weights_of(p)) for p in posts], len(idf))
+    tests = sorted(read_rows(data_dir, "test_posts"), key=lambda post: post["row_no"])
+    found = tuples(scoring_queries.classify_with_tfidf_bayes(spark, data_dir))
+    for row, post in zip(found, tests, strict=True):
+        assert row[:3] == (post["row_no"], post["polarity"], len(weights_of(post)))
+        assert row[3:] == pytest.approx(model.verdict(weights_of(post)))
+
+
+def test_a_reloaded_forest_beats_the_majority_class_on_new_posts(spark, medium_dir):
+    rows = scoring_queries.classify_with_tfidf_forest(spark, medium_dir).collect()
+    assert len(rows) == len(read_rows(medium_dir, "test_posts"))
+    assert {row.predicted for row in rows} == {0, 4}
+    judged = [row for row in rows if row.polarity in (0, 4)]
+    majority = max(Counter(row.polarity for row in judged).values())
+    assert sum(row.predicted == row.polarity for row in judged) - majority >= 0.08 * len(judged)
+
+
+def test_a_forest_on_few_rows_scores_the_whole_holdout(spark, data_dir, tmp_path, monkeypatch):
+    fit, sizes = Forest.fit, []
+    monkeypatch.setattr(Forest, "fit", lambda *given: sizes.append(given[0].count()) or fit(*given))
+    settings = {"trees": 3, "max_training_rows": 100}
+    run = training.train_tfidf_forest(spark, *training_inputs(data_dir), str(tmp_path), **settings)
+    assert sizes == [100]
+    assert run.summary["total"] == math.ceil(run.tables["predictions"].count() / 5)
+
+
+def test_tuning_matches_brute_force_and_saves_its_choice(spark, data_dir, stop_words, tmp_path):
+    posts = read_rows(data_dir, "labeled_posts")
+    folds = [[p for p in posts if p["row_no"] % 5 == fold] for fold in range(5)]
+    folds = [brute_force.examples(fold, stop_words) for fold in folds]
+    expected, overall = [], Counter()
+    for smoothing in (0.01, 0.1, 1, 10):
+        for number, fold in enumerate(folds):
+            others = sum(folds[:number] + folds[number + 1 :], [])
+            model = brute_force.HashedBayes(others, smoothing)
+            correct = sum(model.verdict(words)[0] == label for label, words in fold)
+            expected.append((smoothing, number, len(fold), correct, correct / len(fold)))
+            overall[smoothing] += correct
+    best = max(overall, key=overall.get)
+    found = tuples(training_queries.tune_sentiment_model(spark, data_dir))
+    assert found == [(*trial, trial[0] == best) for trial in expected]
+
+    training.tune_hashed_model(spark, *training_inputs(data_dir), str(tmp_path), [0.25], folds=2)
+    saved = saved_parameters(current_run(spark, str(tmp_path))).collect()
+    assert_parameters(saved, brute_force.HashedBayes(sum(folds, []), 0.25))
+
+
+def test_dirty_latin_1_files_are_accounted_for_line_by_line(spark, data_dir, tmp_path):
+    # Made up for the test: a stray header, an unclosed quote and a short line among good ones.
+    contents = {
+        "training.csv": 'label,id\r\n4,1,d,q,u,café\r\n\n0,2,d,q,u,thé\n' * 9,
+        "test.csv": '4,3,d,q,u,"café, ""oui"""\n4,4,d,q,u,"open\n2,5,d,q,u,\n0,6,d',
+    }
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode("latin-1"))
+    sources = *(f"{tmp_path}/{name}" for name in contents), table(data_dir, "stop_words")
+    run = training.train_and_test_on_files(spark, *sources, f"{tmp_path}/out")
+    assert run.summary["training"] == {"good": 18, "rejected": 9}
+    assert run.summary["test"] == {"good": 2, "rejected": 2}
+    assert (run.summary["total"], run.summary["correct"]) == (2, 2)
+    exported = sorted((row["tweet"], row["predicted"]) for row in csv_rows(run.path("export")))
+    assert exported == [("", "2"), ('café, "oui"', "4")]

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 
 from moodmill import schemas
 from moodmill.functions.values import format_percentage, parse_post_date
-from moodmill.jobs import loading, reports
+from moodmill.jobs import loading, reports, training
 from moodmill.plans import archives
 from moodmill.plans.data_folder import table
-from moodmill.sources import inputs
+from moodmill.sources import feed, inputs
 from moodmill.sources.archives import good_posts, unpack
 from tests import brute_force
 from tests.odd_rows import post_line, zipped
-from tests.support import frame, read_rows, tuples
+from tests.support import add_file, arrow_table, frame, read_rows, tuples
 
 
 def rejected(stored, *columns):
@@ -73,8 +73,11 @@ def test_extracted_posts_can_be_read_as_labelled_posts(spark, data_dir, tmp_path
     assert tuples(inputs.read_posts(spark, run.path("posts"))) == [
         (row_no, *expected[key].values()) for row_no, key in enumerate(sorted(expected), start=1)
     ]
+    with pytest.raises(ValueError, match="lacks the columns row_no"):
+        inputs.read_posts(spark, run.path("entries/status=good"))
+    unnumbered = add_file(tmp_path / "unnumbered", arrow_table(schemas.LABELED_POSTS, [(None, 4)]))
     with pytest.raises(SparkRuntimeException, match="needs a row_no"):
-        inputs.read_posts(spark, run.path("entries/status=good")).collect()
+        inputs.read_posts(spark, unnumbered).collect()
 
 
 def test_headerless_csv_is_numbered_in_file_order(spark, tmp_path):
@@ -167,3 +170,48 @@ def test_percentages_round_exact_halves_up(spark):
     shares = frame(spark, "part bigint, whole bigint, shown string", cases)
     found = shares.select("part", "whole", format_percentage(shares.part, shares.whole))
     assert tuples(found) == sorted(cases)
+
+
+def test_a_line_cannot_close_the_envelope_around_it(spark):
+    # Made up for the test: a post followed by tails that imitate or reopen a JSON envelope.
+    post = post_line(id=1, text="x")
+    tails = ["", " ", '],"closed":true} junk', '],"x":[', "]}", ',{"x":[1']
+    tails += [f",{post}", f'],"posts":[{post}']
+    lines = frame(spark, "line string", [(post + tail,) for tail in tails])
+    valid = feed.parse_live_posts(lines).where("valid").select("line")
+    assert tuples(valid) == [(post,), (f"{post} ",)]
+
+
+def test_csv_lines_that_are_no_posts_are_counted_or_refused(spark, data_dir, tmp_path):
+    posts = tmp_path / "posts.csv"
+    posts.write_text('4,1,d,q,u,"one\ntwo"\n4,2,d,q,u,t,seventh\n4,3,d\n0,4,d,q,u,fine\n')
+    with pytest.raises(ValueError, match="is not a post of six fields"):
+        inputs.read_posts(spark, str(posts))
+    sources = str(posts), table(data_dir, "stop_words")
+    run = training.train_hashed_model(spark, *sources, f"{tmp_path}/model", holdout_fraction=0)
+    assert run.summary["rejected"] == 4 and run.read_json("model")["posts"] == [1, 0]
+    loading.load_post_files(spark, str(posts), f"{tmp_path}/loaded")
+    assert tuples(inputs.read_posts(spark, f"{tmp_path}/loaded").select("tweet")) == [("fine",)]
+
+
+def test_reports_read_loaded_tables_and_globs_and_refuse_other_tables(spark, data_dir, tmp_path):
+    def report(job, location):
+        run = job(spark, location, f"{tmp_path}/report")
+        return tuples(next(iter(run.tables.values()))), run.summary["rejected"]
+
+    lines = table(data_dir, "rating_lines")
+    loaded = loading.load_ratings(spark, lines, f"{tmp_path}/ratings")
+    spark.read.parquet(lines).repartition(3).write.parquet(f"{tmp_path}/parts")
+    expected = report(reports.count_ratings, lines)
+    assert expected[0] and expected[1] == loaded.summary["rejected"]
+    for location in f"{tmp_path}/ratings", loaded.path("ratings"), f"{tmp_path}/parts/part-*":
+        assert report(reports.count_ratings, location) == expected
+    with pytest.raises(ValueError, match="lacks the columns file_name, line"):
+        report(reports.count_ratings, table(data_dir, "customer_docs"))
+    (tmp_path / "junk.txt").write_text("no rating\n")
+    assert report(reports.count_ratings, f"{tmp_path}/junk.txt") == ([], 1)
+
+    lines = table(data_dir, "weather_lines")
+    loading.load_readings(spark, lines, f"{tmp_path}/readings")
+    stations, _ = report(reports.find_min_temperatures, f"{tmp_path}/readings")
+    assert stations and stations == report(reports.find_min_temperatures, lines)[0]
