@@ -23,8 +23,9 @@ from moodmill.jobs import (
 )
 from moodmill.plans import catalog
 from moodmill.session import build_session
+from moodmill.storage.collection import compact_collection
 from moodmill.storage.runs import Run
-from moodmill.streaming import classifier, monitors, relay, upserts
+from moodmill.streaming import classifier, landing, monitors, relay, upserts
 from moodmill.streaming.runner import finish
 
 JOBS = (
@@ -43,6 +44,8 @@ JOBS = (
     preparation.learn_idf,
     preparation.number_labels,
     training.train_hashed_model,
+    training.tune_hashed_model,
+    training.train_and_test_on_files,
     training.train_hashed_model_with_idf,
     training.update_hashed_model,
     training.train_word_model,
@@ -52,20 +55,24 @@ JOBS = (
     scoring.classify_test_posts,
     scoring.report_on_test_posts,
     scoring.classify_with_idf,
+    scoring.classify_with_tfidf,
     scoring.classify_archived_posts,
     post_store.search_and_store,
     post_store.rescore_store,
     post_store.export_store,
     post_store.push_store,
+    compact_collection,
     relay.filter_feed,
     relay.relay_feed,
     relay.parse_lines,
     classifier.classify_lines,
     classifier.classify_feed,
     classifier.classify_socket,
+    landing.classify_landed_files,
     monitors.summarize_minutes,
     monitors.track_keywords,
-    monitors.count_unknown_words,
+    monitors.count_live_words,
+    monitors.list_unknown_words,
     customers.create_customers,
     customers.maintain_customers,
     customers.find_customers,
@@ -76,6 +83,8 @@ JOBS = (
     reports.list_lowest_rated,
     reports.find_min_temperatures,
     recommendations.train_factors,
+    recommendations.refresh_factors,
+    recommendations.recommend_from_factors,
     recommendations.recommend_to_user,
     recommendations.recommend_to_everyone,
     recommendations.evaluate_factors,

@@ -32,7 +32,7 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
     """The row with the highest `order` for each non-null `key`.
 
     Every task keeps only its own latest row per key, so a hot key adds nothing to the shuffle.

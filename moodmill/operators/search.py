@@ -59,16 +59,14 @@ class Subscription:
             terms.append({"locations": ",".join(f"{edge:.15g}" for edge in self.box)})
         return str(terms)
 
-    def select(self, posts: DataFrame) -> DataFrame:
-        """The subscribed posts, with the reasons ``by_keyword`` and ``by_place``."""
-        by_place = F.lit(False)
+    def mark(self, posts: DataFrame) -> DataFrame:
+        """Add whether each ``valid`` post is ``subscribed``, ``by_keyword`` or ``by_place``."""
+        inside = F.lit(False)
         if self.box:
             west, south, east, north = self.box
             inside = F.col("lon").between(west, east) & F.col("lat").between(south, north)
-            by_place = F.coalesce(inside, by_place)
-        reasons = {"by_keyword": holds_keyword(F.col("text"), *self.keywords), "by_place": by_place}
-        return (
-            posts.where(F.col("lang") == self.language)
-            .withColumns(reasons)
-            .where(F.col("by_place") | F.col("by_keyword"))
-        )
+        is_eligible = F.col("valid") & (F.col("lang") == self.language)
+        reasons = {"by_keyword": holds_keyword(F.col("text"), *self.keywords), "by_place": inside}
+        marks = {name: (is_eligible & holds).eqNullSafe(True) for name, holds in reasons.items()}
+        subscribed = F.col("by_place") | F.col("by_keyword")
+        return posts.withColumns(marks).withColumn("subscribed", subscribed)

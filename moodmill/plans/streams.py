@@ -21,7 +21,7 @@ _Job = Callable[..., StreamingQuery]
 
 # The subscription: keywords, language, and a box of west, south, east and north.
 _KEYWORDS = ("covid", "vaccine")
-_SUBSCRIPTION = {"keywords": _KEYWORDS, "language": "en", "box": (-130, -20, 100, 50)}
+SUBSCRIPTION = {"keywords": _KEYWORDS, "language": "en", "box": (-130, -20, 100, 50)}
 
 
 def _caught_up(job: _Job, spark: SparkSession, *locations: str, **settings) -> None:
@@ -29,15 +29,15 @@ def _caught_up(job: _Job, spark: SparkSession, *locations: str, **settings) -> N
 
 
 def _appended(job: _Job, spark: SparkSession, source: str, schema: str, **settings) -> DataFrame:
-    work = scratch_folder(spark)
-    _caught_up(job, spark, source, f"{work}/output", f"{work}/state", **settings)
-    return read_table(spark, f"{work}/output", schema)
+    output = scratch_folder(spark)
+    _caught_up(job, spark, source, output, scratch_folder(spark), **settings)
+    return read_table(spark, output, schema)
 
 
 def stream_filter_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's posts that match the subscription, and why."""
     source = table(data_dir, "post_feed")
-    return _appended(relay.filter_feed, spark, source, schemas.MATCHES, **_SUBSCRIPTION)
+    return _appended(relay.filter_feed, spark, source, schemas.MATCHES, **SUBSCRIPTION)
 
 
 SUBSCRIBED_POSTS_SQL = f"""
@@ -54,7 +54,7 @@ WHERE (post ->> '$.text') IS NOT NULL AND (post ->> '$.lang') = 'en' AND (by_key
 def stream_relay_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's subscribed posts as five-field lines."""
     source = table(data_dir, "post_feed")
-    lines = _appended(relay.relay_feed, spark, source, schemas.ARRIVING_LINES, **_SUBSCRIPTION)
+    lines = _appended(relay.relay_feed, spark, source, schemas.ARRIVING_LINES, **SUBSCRIPTION)
     return lines.drop("received_at")
 
 
@@ -83,13 +83,14 @@ def _parsed_sql(lines: str) -> str:
     FROM (SELECT arrival_id, string_split(line, chr(9)) AS f FROM {lines})"""
 
 
-def _stored_sql(lines: str) -> str:
+def stored_sql(lines: str) -> str:
+    """A statement of the documents that the classifier keeps of `lines`, with ``arrival_id``."""
     latest = f"""(
         SELECT * FROM ({_parsed_sql(lines)}) WHERE accepted
         QUALIFY arrival_id = max(arrival_id) OVER (PARTITION BY tweet_id))"""
     return f"""
     SELECT tweet_id AS _id, date, query, "user", tweet, predicted::VARCHAR AS polarity,
-           probability::FLOAT AS probability
+           probability::FLOAT AS probability, arrival_id
     FROM {sql_parts.classified(latest, "arrival_id")}"""
 
 
@@ -111,7 +112,7 @@ def classified_relay_store(spark: SparkSession, data_dir: str, model: str) -> st
 def classified_feed_store(spark: SparkSession, data_dir: str, model: str) -> str:
     """Classify the feed's subscribed posts into a new collection, and return its location."""
     source = table(data_dir, "post_feed")
-    return _classified_store(classifier.classify_feed, spark, source, model, **_SUBSCRIPTION)
+    return _classified_store(classifier.classify_feed, spark, source, model, **SUBSCRIPTION)
 
 
 def stream_classify_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def stream_classify_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_store.open_post_store(spark, location).read().drop("arrival_id")
 
 
-RELAY_STORE_SQL = _stored_sql("relay_lines")
+RELAY_STORE_SQL = f"SELECT * EXCLUDE (arrival_id) FROM ({stored_sql('relay_lines')})"
 
 
 def stream_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def stream_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_store.open_post_store(spark, location).read().drop("arrival_id")
 
 
-FEED_STORE_SQL = _stored_sql(f"({RELAYED_LINES_SQL})")
+FEED_STORE_SQL = f"SELECT * EXCLUDE (arrival_id) FROM ({stored_sql(f'({RELAYED_LINES_SQL})')})"
 
 
 def stream_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +177,8 @@ def stream_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary, output = scratch_folder(spark), scratch_folder(spark)
     build_vocabulary(spark, posts, stop_words, vocabulary)
     source = table(data_dir, "relay_lines")
-    _caught_up(monitors.count_unknown_words, spark, source, vocabulary, stop_words, output)
-    return monitors.open_unknown_words(spark, output).read()
+    _caught_up(monitors.count_live_words, spark, source, stop_words, output)
+    return monitors.unknown_words(spark, output, vocabulary)
 
 
 UNKNOWN_WORDS_SQL = f"""

@@ -1,14 +1,15 @@
 """The live classifier, which keeps the latest scored version of every post in a collection.
 
 A batch is only offered to the collection, never merged into it, so its cost follows the batch and
-not the history. The highest ``arrival_id`` wins on reading, whatever batch it came in.
+not the history. The highest ``arrival_id`` wins on reading, whatever batch it came in, and a
+batch that is replayed is not offered again.
 """
 
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,13 +22,23 @@ from moodmill.operators.search import Subscription
 from moodmill.sources.delimited import RELAY_COLUMNS, parse_relay_lines
 from moodmill.storage.collection import Collection
 from moodmill.storage.runs import find_run, publish
-from moodmill.streaming.relay import relayed_lines
+from moodmill.streaming.relay import feed_counts, relay_lines
 from moodmill.streaming.runner import DEFAULT_BATCH_SECONDS, handle_batches, stream_table
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Parse relayed lines for a `BatchClassifier`. Only a rejected one keeps its ``line``."""
+    return parse_relay_lines(lines).withColumn("line", F.when(~F.col("accepted"), F.col("line")))
+
+
+def line_counts() -> dict[str, Column]:
+    """What a stream must count for a `BatchClassifier`. A null line is neither."""
+    return {"accepted": F.col("accepted"), "rejected": F.col("line").isNotNull()}
+
+
 @dataclass(frozen=True)
 class BatchClassifier:
-    """Scores and stores one batch of relayed lines, and sets unusable ones aside at `rejected`."""
+    """Scores and stores one batch of `with_fields`, and sets unusable lines aside at `rejected`."""
 
     model: HashedBayes
     store: Collection
@@ -35,25 +46,22 @@ class BatchClassifier:
     threshold: float
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, model: str, collection: str, state: str, threshold: float
-    ) -> "BatchClassifier":
+    def open(cls, model: str, store: Collection, state: str, threshold: float) -> "BatchClassifier":
         """Load the model, once for the life of the stream."""
         check_threshold(threshold)
-        store = open_post_store(spark, collection)
-        return cls(HashedBayes.load(spark, model), store, f"{state}/rejected", threshold)
+        return cls(HashedBayes.load(store.spark, model), store, f"{state}/rejected", threshold)
 
-    def __call__(self, lines: DataFrame, tag: str) -> None:
-        spark, parsed, accepted = self.store.spark, parse_relay_lines(lines), F.col("accepted")
-        any_accepted, any_rejected = parsed.agg(F.bool_or(accepted), F.bool_or(~accepted)).first()
-        if any_rejected and not find_run(spark, self.rejected, tag):
+    def __call__(self, parsed: DataFrame, tag: str, counts: dict[str, int]) -> None:
+        spark, version = self.store.spark, self.store.version
+        if counts["rejected"] and not find_run(spark, self.rejected, tag):
             with publish(spark, self.rejected, tag=tag) as run:
-                unusable = parsed.where(~accepted).select(*lines.columns)
-                run.write_table("lines", unusable, rejected=F.count("*"))
-        if any_accepted:
-            posts = parsed.where(accepted).select(*RELAY_COLUMNS, "arrival_id")
-            latest = latest_per_key(posts, "tweet_id", "arrival_id")
-            self.store.offer(as_documents(self.model.classify(latest, self.threshold)))
+                unusable = parsed.where(F.col("line").isNotNull()).select(*version, "line")
+                run.write_table("lines", unusable)
+                run.summary["rejected"] = counts["rejected"]
+        if counts["accepted"]:
+            posts = parsed.where("accepted").select(*RELAY_COLUMNS, *version)
+            latest = latest_per_key(posts, "tweet_id", F.struct(*version))
+            self.store.offer(as_documents(self.model.classify(latest, self.threshold)), tag)
 
 
 def classify_lines(
@@ -66,9 +74,9 @@ def classify_lines(
     batch_seconds: int = DEFAULT_BATCH_SECONDS,
 ) -> StreamingQuery:
     """Score a stream of relayed lines, and keep the latest result per post id."""
-    classifier = BatchClassifier.open(spark, model, collection, state, threshold)
-    lines = stream_table(spark, source, schemas.ARRIVING_LINES)
-    return handle_batches(lines, classifier, state, batch_seconds)
+    classifier = BatchClassifier.open(model, open_post_store(spark, collection), state, threshold)
+    lines = with_fields(stream_table(spark, source, schemas.ARRIVING_LINES))
+    return handle_batches(lines, classifier, state, batch_seconds, **line_counts())
 
 
 def classify_feed(
@@ -85,13 +93,13 @@ def classify_feed(
 ) -> StreamingQuery:
     """Filter, relay, score and store the JSON feed in one query.
 
-    Posts without an id are counted and set aside like other unusable lines.
+    Lines that aren't posts are counted as ``not_posts``. Posts without an id are counted as
+    ``rejected`` and set aside.
     """
-    classifier = BatchClassifier.open(spark, model, collection, state, threshold)
+    classifier = BatchClassifier.open(model, open_post_store(spark, collection), state, threshold)
     feed = stream_table(spark, source, schemas.ARRIVING_LINES)
-    lines = relayed_lines(feed, Subscription(keywords, language, box))
-    without_id = F.count_if(F.col("line").startswith("\t")).alias("posts_without_id")
-    return handle_batches(lines.observe("relay", without_id), classifier, state, batch_seconds)
+    lines = with_fields(relay_lines(feed, Subscription(keywords, language, box)))
+    return handle_batches(lines, classifier, state, batch_seconds, **feed_counts(), **line_counts())
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -106,15 +114,12 @@ def classify_received(
 ) -> StreamingQuery:
     """Classify the rows of `socket_lines`, giving them arrival ids that rise across restarts."""
 
-    def classify(batch: DataFrame, tag: str) -> None:
-        lines = batch.select(
-            (F.monotonically_increasing_id() + time.time_ns()).alias("arrival_id"),
-            F.col("timestamp").alias("received_at"),
-            F.col("value").alias("line"),
-        )
-        classifier(lines, tag)
+    def classify(batch: DataFrame, tag: str, counts: dict[str, int]) -> None:
+        arrival_id = F.monotonically_increasing_id() + time.time_ns()
+        classifier(batch.withColumn("arrival_id", arrival_id), tag, counts)
 
-    return handle_batches(received, classify, state, batch_seconds)
+    lines = with_fields(received.select(F.col("value").alias("line")))
+    return handle_batches(lines, classify, state, batch_seconds, **line_counts())
 
 
 def classify_socket(
@@ -133,5 +138,5 @@ def classify_socket(
     checkpoint under `state`. Relay into a folder where that matters.
     """
     state = f"{state}/connection-{time.time_ns()}"
-    classifier = BatchClassifier.open(spark, model, collection, state, threshold)
+    classifier = BatchClassifier.open(model, open_post_store(spark, collection), state, threshold)
     return classify_received(socket_lines(spark, host, port), classifier, state, batch_seconds)

@@ -1,37 +1,36 @@
 """Running summaries of the relayed lines. None has a watermark: no line is too late to count."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodmill import schemas
-from moodmill.functions.polarity import (
-    DEFAULT_THRESHOLD,
-    POLARITIES,
-    check_threshold,
-    polarity_counts,
-)
+from moodmill.functions.polarity import DEFAULT_THRESHOLD, POLARITIES, polarity_counts
 from moodmill.functions.text import holds_keyword
 from moodmill.functions.values import floor_time, parse_post_date
 from moodmill.models.hashed_bayes import HashedBayes
 from moodmill.operators.cleaning import with_tokens
-from moodmill.operators.joins import fits_broadcast, unlisted
-from moodmill.operators.rows import latest_per_key
 from moodmill.operators.search import check_keyword
 from moodmill.operators.vocabulary import each_word
 from moodmill.session import default_settings
 from moodmill.sources import inputs
 from moodmill.sources.delimited import parse_relay_lines
 from moodmill.storage.collection import Collection
-from moodmill.storage.runs import current_run
-from moodmill.streaming.runner import DEFAULT_BATCH_SECONDS, handle_batches, stream_table
+from moodmill.storage.runs import Run, current_run, publish
+from moodmill.streaming.runner import (
+    DEFAULT_BATCH_SECONDS,
+    handle_batches,
+    has_checkpoint,
+    stream_table,
+)
 
 _SENTIMENT = "n_negative bigint, n_neutral bigint, n_positive bigint"
 
-# Keeps state that grows with the vocabulary off the heap.
+# Keeps state that grows with the words or the posts off the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,8 +48,8 @@ def open_minute_summary(spark: SparkSession, output: str) -> Collection:
     return Collection(spark, f"{output}/minutes", schema, ["minute_start"])
 
 
-def open_unknown_words(spark: SparkSession, output: str) -> Collection:
-    """What `count_unknown_words` keeps current at `output`."""
+def open_live_words(spark: SparkSession, output: str) -> Collection:
+    """What `count_live_words` keeps current at `output`."""
     schema = "word string, n_uses bigint, first_seen timestamp"
     return Collection(spark, f"{output}/words", schema, ["word"])
 
@@ -58,13 +57,19 @@ def open_unknown_words(spark: SparkSession, output: str) -> Collection:
 def open_keyword_hours(spark: SparkSession, output: str) -> Collection:
     """What `track_keywords` keeps current at `output`."""
     schema = f"keyword string, hour_start timestamp, {_SENTIMENT}"
-    return Collection(spark, f"{output}/hours", schema, ["keyword", "hour_start"])
+    return Collection(spark, f"{output}/hours", schema, ["keyword", "hour_start"], adds_up=True)
 
 
 def _parsed_lines(spark: SparkSession, source: str) -> DataFrame:
     return parse_relay_lines(stream_table(spark, source, schemas.ARRIVING_LINES))
 
 
+def _put_batches(
+    rows: DataFrame, store: Collection, state: str, batch_seconds: int
+) -> StreamingQuery:
+    return handle_batches(rows, lambda batch, tag, _: store.put(batch, tag), state, batch_seconds)
+
+
 def summarize_minutes(
     spark: SparkSession,
     source: str,
@@ -86,95 +91,42 @@ def summarize_minutes(
             F.avg(F.when(accepted, F.col("probability"))).alias("mean_probability"),
         )
     )
-    summary = open_minute_summary(spark, output)
-    return handle_batches(minutes, lambda rows, _: summary.put(rows), output, batch_seconds)
+    return _put_batches(minutes, open_minute_summary(spark, output), output, batch_seconds)
 
 
-def count_unknown_words(
+def count_live_words(
     spark: SparkSession,
     source: str,
-    vocabulary: str,
     stop_words: str,
     output: str,
     batch_seconds: int = DEFAULT_BATCH_SECONDS,
 ) -> StreamingQuery:
-    """Count the live words that the published `vocabulary` lacks, to tell when to retrain."""
-    published = current_run(spark, vocabulary, "vocabulary")
-    known = published.read_table("vocabulary", "word string")
+    """Keep the uses and the first sighting of every live word, for `list-unknown-words`.
+
+    No vocabulary is involved, so the counts stay right however often the model is retrained.
+    """
     posts = _parsed_lines(spark, source).where("accepted")
     words = each_word(with_tokens(posts, inputs.read_stop_words(spark, stop_words)), "received_at")
-    # A vocabulary that is too large to broadcast is joined only after the counting, when there is
-    # one row per word and a common word can't skew the join.
-    is_small = fits_broadcast(spark, published.summary["n_bytes"])
-    if is_small:
-        words = words.join(F.broadcast(known), "word", "left_anti")
     counts = words.groupBy("word").agg(
         F.count("*").alias("n_uses"), F.min("received_at").alias("first_seen")
     )
-    unknown = open_unknown_words(spark, output)
+    with default_settings(spark, _STATE_ON_DISK):
+        return _put_batches(counts, open_live_words(spark, output), output, batch_seconds)
 
-    def store(updated: DataFrame, _: str) -> None:
-        unknown.put(updated if is_small else unlisted(updated, known, "word"))
 
-    with default_settings(spark, _STATE_ON_DISK):
-        return handle_batches(counts, store, output, batch_seconds)
-
-
-@dataclass(frozen=True)
-class _KeywordTracker:
-    """Keeps the `hours` current, with a `ledger` of what each post's latest version added."""
-
-    model: HashedBayes
-    keywords: Sequence[str]
-    threshold: float
-    ledger: Collection
-    hours: Collection
-
-    def __call__(self, posts: DataFrame, tag: str) -> None:
-        entries = self._entries(latest_per_key(posts, "tweet_id", "arrival_id")).persist()
-        # The counts go first, under the tag, while the ledger still shows the earlier versions. A
-        # replay skips them and repeats only the offer, which is harmless.
-        try:
-            if not self.hours.find_write(tag):
-                self.hours.replace_all(self._hours_after(entries), tag)
-            self.ledger.offer(entries)
-        finally:
-            entries.unpersist()
-
-    def _entries(self, posts: DataFrame) -> DataFrame:
-        held = (F.when(holds_keyword(F.col("tweet"), word), word) for word in self.keywords)
-        described = posts.withColumns(
-            {
-                "hour_start": floor_time(parse_post_date(F.col("date")), 3600),
-                "keywords": F.array_compact(F.array(*held)),
-            }
-        )
-        # A post without a keyword counts nowhere, so its text is not worth cleaning.
-        described = described.withColumn("tweet", F.when(F.size("keywords") > 0, F.col("tweet")))
-        return self.model.classify(described, self.threshold).select(*self.ledger.columns)
-
-    def _hours_after(self, entries: DataFrame) -> DataFrame:
-        """Take back what the batch's posts added before, and add their latest versions."""
-        earlier = self.ledger.read_keys(entries)
-        latest = latest_per_key(earlier.unionByName(entries), "tweet_id", "arrival_id")
-        counters = [f"n_{name}" for name in POLARITIES]
-
-        def counted(versions: DataFrame, sign: int) -> DataFrame:
-            counts = (
-                F.when(F.col("predicted") == label, sign).otherwise(0).alias(name)
-                for name, label in zip(counters, POLARITIES.values())
-            )
-            dated = versions.where(F.col("hour_start").isNotNull())
-            return dated.select(F.explode("keywords").alias("keyword"), "hour_start", *counts)
-
-        return (
-            self.hours.read()
-            .unionByName(counted(earlier, -1))
-            .unionByName(counted(latest, 1))
-            .groupBy(*self.hours.key)
-            .agg(*(F.sum(name).alias(name) for name in counters))
-            .where(F.greatest(*counters) > 0)
-        )
+def unknown_words(spark: SparkSession, counts: str, vocabulary: str) -> DataFrame:
+    """The live words counted so far at `counts` that the newest published `vocabulary` lacks."""
+    known = current_run(spark, vocabulary, "vocabulary").read_table("vocabulary", "word string")
+    return open_live_words(spark, counts).read().join(known, "word", "left_anti")
+
+
+def list_unknown_words(spark: SparkSession, counts: str, vocabulary: str, output: str) -> Run:
+    """List the live words that training never saw, most used first, to tell when to retrain."""
+    open_live_words(spark, counts).require()
+    words = unknown_words(spark, counts, vocabulary).orderBy(F.desc("n_uses"), "word")
+    with publish(spark, output) as run:
+        run.write_table("words", words, words=F.count("*"), uses=F.zeroifnull(F.sum("n_uses")))
+    return run
 
 
 def track_keywords(
@@ -186,19 +138,62 @@ def track_keywords(
     threshold: float = DEFAULT_THRESHOLD,
     batch_seconds: int = DEFAULT_BATCH_SECONDS,
 ) -> StreamingQuery:
-    """Count sentiment per keyword and hour of writing. An edit takes back the earlier version."""
-    check_threshold(threshold)
-    entry = (
-        "tweet_id string, arrival_id bigint, hour_start timestamp, keywords array<string>, "
-        "predicted int"
-    )
-    tracker = _KeywordTracker(
-        HashedBayes.load(spark, model),
-        sorted({check_keyword(keyword) for keyword in keywords}),
-        threshold,
-        Collection(spark, f"{output}/ledger", entry, ["tweet_id"], version="arrival_id"),
-        open_keyword_hours(spark, output),
-    )
+    """Count sentiment per keyword and hour of writing. An edit takes back the earlier version.
+
+    Keyed state remembers what each post's latest version counts for. A batch looks up only its
+    own posts there, and stores only by how much it changes which hours.
+    """
+    keywords = sorted({check_keyword(keyword) for keyword in keywords})
     posts = _parsed_lines(spark, source).where("accepted")
-    posts = posts.select("tweet_id", "arrival_id", "date", "tweet")
-    return handle_batches(posts, tracker, output, batch_seconds)
+    changes = _changes(_versions(posts, HashedBayes.load(spark, model), keywords, threshold))
+    hours = open_keyword_hours(spark, output)
+    if hours.find_write() and not has_checkpoint(spark, output):
+        hours.clear()
+
+    def add_up(batch: DataFrame, tag: str, _: dict) -> None:
+        sums = (
+            F.sum((F.col("predicted") == label).cast("int") * F.col("sign")).alias(f"n_{name}")
+            for name, label in POLARITIES.items()
+        )
+        per_keyword = batch.withColumn("keyword", F.explode("keywords"))
+        hours.put(per_keyword.groupBy(*hours.key).agg(*sums), tag)
+
+    with default_settings(spark, _STATE_ON_DISK):
+        return handle_batches(changes, add_up, output, batch_seconds)
+
+
+def _versions(
+    posts: DataFrame, model: HashedBayes, keywords: Sequence[str], threshold: float
+) -> DataFrame:
+    """What each version of a post ``counts_for``, as JSON; empty if it counts for nothing."""
+    held = (F.when(holds_keyword(F.col("tweet"), word), word) for word in keywords)
+    hour = F.unix_seconds(floor_time(parse_post_date(F.col("date")), 3600))
+    posts = posts.withColumns({"hour": hour, "keywords": F.array_compact(F.array(*held))})
+    counts = F.col("hour").isNotNull() & (F.size("keywords") > 0)
+    scored = model.classify(posts.withColumn("tweet", F.when(counts, F.col("tweet"))), threshold)
+    entry = F.when(counts, F.to_json(F.struct("hour", "keywords", "predicted"))).otherwise("")
+    return scored.select("tweet_id", "arrival_id", entry.alias("counts_for"))
+
+
+def _changes(versions: DataFrame) -> DataFrame:
+    """With a ``sign``, what a post stops and starts counting for when a later version arrives."""
+
+    def supersede(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        earlier = state.getOption
+        latest = max(max(zip(part["arrival_id"].tolist(), part["counts_for"])) for part in parts)
+        if earlier is None or latest[0] > earlier[0]:
+            state.update(latest)
+            entries = [earlier[1] if earlier else "", latest[1]]
+            if entries[0] != entries[1]:
+                yield pd.DataFrame({"sign": [-1, 1], "counts_for": entries})
+
+    changes = versions.groupBy("tweet_id").applyInPandasWithState(
+        supersede,
+        outputStructType="sign bigint, counts_for string",
+        stateStructType="arrival_id bigint, counts_for string",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    entry = F.from_json("counts_for", "hour bigint, keywords array<string>, predicted int")
+    entries = changes.where(F.col("counts_for") != "").select("sign", F.inline(F.array(entry)))
+    return entries.withColumn("hour_start", F.timestamp_seconds("hour"))

@@ -12,17 +12,30 @@ from moodmill.operators.cleaning import with_plain_text
 from moodmill.operators.search import Subscription
 from moodmill.sources.delimited import RELAY_COLUMNS, parse_relay_lines
 from moodmill.sources.feed import parse_live_posts
-from moodmill.streaming.runner import DEFAULT_BATCH_SECONDS, append_rows, stream_table
+from moodmill.streaming.runner import (
+    DEFAULT_BATCH_SECONDS,
+    append_batch,
+    append_rows,
+    handle_batches,
+    stream_table,
+)
 
 
-def subscribed_posts(lines: DataFrame, subscription: Subscription) -> DataFrame:
-    """The subscribed posts among feed lines. Lines that aren't posts are skipped and counted."""
-    counts = F.count("*").alias("feed_lines"), F.count_if(~F.col("valid")).alias("not_posts")
-    return subscription.select(parse_live_posts(lines).observe("feed", *counts).where("valid"))
+def feed_counts() -> dict[str, Column]:
+    """What a stream counts among the rows of `relay_lines`."""
+    return {"feed_lines": F.col("is_post").isNotNull(), "not_posts": ~F.col("is_post")}
 
 
-def relayed_lines(lines: DataFrame, subscription: Subscription) -> DataFrame:
-    """Each subscribed post as a ``line`` of id, date, subscription, author and plain text."""
+def _marked(feed: DataFrame, subscription: Subscription) -> DataFrame:
+    return subscription.mark(parse_live_posts(feed)).withColumnRenamed("valid", "is_post")
+
+
+def relay_lines(feed: DataFrame, subscription: Subscription) -> DataFrame:
+    """Rewrite each subscribed post's ``line`` as id, date, subscription, author and plain text.
+
+    Every row stays, so that it can be counted: ``is_post`` says whether it was a post at all, and
+    the ``line`` is null unless it is ``subscribed``.
+    """
 
     def field(value: Column) -> Column:
         return replace_each(F.coalesce(value, F.lit("")), dict.fromkeys("\t\r\n", " "))
@@ -34,9 +47,23 @@ def relayed_lines(lines: DataFrame, subscription: Subscription) -> DataFrame:
         F.col("screen_name"),
         F.col("plain"),
     )
-    line = F.concat_ws("\t", *map(field, values))
-    posts = with_plain_text(subscribed_posts(lines, subscription))
-    return posts.select("arrival_id", "received_at", line.alias("line"))
+    subscribed = F.col("subscribed")
+    posts = _marked(feed, subscription)
+    posts = with_plain_text(posts.withColumn("tweet", F.when(subscribed, F.col("tweet"))))
+    line = F.when(subscribed, F.concat_ws("\t", *map(field, values)))
+    return posts.withColumn("line", line).select(*feed.columns, "is_post", "subscribed")
+
+
+def _append_subscribed(
+    marked: DataFrame, columns: Sequence[str], output: str, state: str, batch_seconds: int
+) -> StreamingQuery:
+    def append(batch: DataFrame, tag: str, counts: dict[str, int]) -> None:
+        if counts["subscribed"]:
+            append_batch(batch.where("subscribed").select(*columns), output, tag)
+
+    rows = marked.select(*columns, "is_post", "subscribed")
+    counted = feed_counts() | {"subscribed": F.col("subscribed")}
+    return handle_batches(rows, append, state, batch_seconds, **counted)
 
 
 def filter_feed(
@@ -51,9 +78,9 @@ def filter_feed(
 ) -> StreamingQuery:
     """Record which posts of the feed match a subscription, and why."""
     lines = stream_table(spark, source, schemas.ARRIVING_LINES)
-    posts = subscribed_posts(lines, Subscription(keywords, language, box))
-    matches = posts.select("arrival_id", "tweet_id", "by_keyword", "by_place")
-    return append_rows(matches, output, state, batch_seconds)
+    posts = _marked(lines, Subscription(keywords, language, box))
+    columns = "arrival_id", "tweet_id", "by_keyword", "by_place"
+    return _append_subscribed(posts, columns, output, state, batch_seconds)
 
 
 def relay_feed(
@@ -66,10 +93,13 @@ def relay_feed(
     box: Sequence[float] = (),
     batch_seconds: int = DEFAULT_BATCH_SECONDS,
 ) -> StreamingQuery:
-    """Pass the subscribed posts on as lines, into a folder that the classifier can stream."""
+    """Pass the subscribed posts on as lines, into a folder that the classifier can stream.
+
+    Lines that aren't posts are skipped and counted.
+    """
     lines = stream_table(spark, source, schemas.ARRIVING_LINES)
-    relayed = relayed_lines(lines, Subscription(keywords, language, box))
-    return append_rows(relayed, output, state, batch_seconds)
+    relayed = relay_lines(lines, Subscription(keywords, language, box))
+    return _append_subscribed(relayed, lines.columns, output, state, batch_seconds)
 
 
 def parse_lines(

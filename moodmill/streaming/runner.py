@@ -1,13 +1,15 @@
 """Opening streams, and starting and finishing their queries."""
 
 import logging
-from collections import Counter
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moodmill.sources.inputs import require_columns
 from moodmill.storage import folders
+from moodmill.storage.runs import find_run, publish
 
 log = logging.getLogger(__name__)
 
@@ -19,9 +21,13 @@ UNTIL_CAUGHT_UP = 0
 BATCH_BYTES_SETTING = "spark.moodmill.stream.maxBytesPerBatch"
 _DEFAULT_BATCH_BYTES = 64 << 30
 
+# A handler gets a batch's rows, its tag and its counts.
+Handler = Callable[[DataFrame, str, dict[str, int]], object]
+
 
 def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """A Parquet folder, or a single file, as a stream. A backlog comes in bounded batches."""
+    require_columns(spark, location, schema)
     if folders.is_file(spark, location):
         # The file source takes a folder or a pattern, so a file is named by a one-choice pattern.
         folder, slash, name = location.rpartition("/")
@@ -30,12 +36,18 @@ def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(location)
 
 
+def has_checkpoint(spark: SparkSession, state: str) -> bool:
+    """Whether a stream that is started with this `state` goes on where it left off."""
+    return folders.is_folder(spark, f"{state}/checkpoint")
+
+
 def _start(writer: DataStreamWriter, state: str, batch_seconds: int) -> StreamingQuery:
+    """Start a query that is named after its `state`, which is how `finish` finds its counts."""
     if batch_seconds == UNTIL_CAUGHT_UP:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{batch_seconds} seconds")
-    return writer.option("checkpointLocation", f"{state}/checkpoint").start()
+    return writer.queryName(state).option("checkpointLocation", f"{state}/checkpoint").start()
 
 
 def append_rows(rows: DataFrame, output: str, state: str, batch_seconds: int) -> StreamingQuery:
@@ -43,21 +55,40 @@ def append_rows(rows: DataFrame, output: str, state: str, batch_seconds: int) ->
     return _start(rows.writeStream.format("parquet").option("path", output), state, batch_seconds)
 
 
+def append_batch(rows: DataFrame, output: str, tag: str) -> None:
+    """Like `append_rows`, for a handler. The files are staged under `tag`, then moved into view."""
+    spark, staging = rows.sparkSession, f"{output}/_staged"
+    run = find_run(spark, staging, tag)
+    if run is None:
+        with publish(spark, staging, tag=tag) as run:
+            run.write_table("rows", rows)
+    for name in folders.list_names(spark, run.path("rows")):
+        if name.endswith(".parquet"):
+            folders.move(spark, f"{run.path('rows')}/{name}", f"{output}/{name}")
+
+
 def handle_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, str], object], state: str, batch_seconds: int
+    rows: DataFrame, handle: Handler, state: str, batch_seconds: int, **counted: Column
 ) -> StreamingQuery:
-    """Call `handle` with the new or updated rows and the tag of each batch that has any.
+    """Call `handle` with the new or updated rows of each batch that has any.
 
     After a stop, the last batch may come again under the same tag. No other batch gets that tag,
-    not even when a new checkpoint counts from zero again.
+    not even when a new checkpoint counts from zero again. The rows that meet each of the `counted`
+    conditions are counted, and the totals since the checkpoint began are stored with each batch.
     """
+    aggregates = [F.count("*"), *map(F.count_if, counted.values())]
 
     def handle_unless_empty(batch: DataFrame, number: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        spark = batch.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch.persist()
         try:
-            if batch.count():
-                handle(batch, f"{query_id}-{number}")
+            size, *numbers = batch.agg(*aggregates).first()
+            tag, counts = f"{query_id}-{number}", dict(zip(counted, numbers))
+            if size:
+                handle(batch, tag, counts)
+            if size and counts:
+                _add_to_totals(spark, f"{state}/counts/{query_id}", tag, counts)
         finally:
             batch.unpersist()
 
@@ -65,12 +96,21 @@ def handle_batches(
     return _start(writer, state, batch_seconds)
 
 
+def _totals(spark: SparkSession, location: str) -> dict[str, int]:
+    run = find_run(spark, location)
+    return run.summary if run else {}
+
+
+def _add_to_totals(spark: SparkSession, location: str, tag: str, counts: dict[str, int]) -> None:
+    if not find_run(spark, location, tag):
+        before = _totals(spark, location)
+        with publish(spark, location, tag=tag) as run:
+            run.summary = {name: before.get(name, 0) + count for name, count in counts.items()}
+
+
 def finish(query: StreamingQuery) -> dict[str, int]:
-    """Wait until `query` ends, and add up what it counted in its most recent batches."""
+    """Wait until `query` ends, and return what it has counted over all its batches and restarts."""
     query.awaitTermination()
-    totals = Counter()
-    for progress in query.recentProgress:
-        for counts in progress.observedMetrics.values():
-            totals.update(counts.asDict())
-    log.info("stream %s ended: %s", query.id, dict(totals))
-    return dict(totals)
+    totals = _totals(SparkSession.active(), f"{query.name}/counts/{query.id}")
+    log.info("stream %s ended: %s", query.id, totals)
+    return totals

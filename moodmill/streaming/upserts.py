@@ -21,7 +21,7 @@ def upsert_customers(
     store = open_customers(spark, collection)
     writes = stream_table(spark, source, schemas.CUSTOMER_WRITES).where(F.col(KEY).isNotNull())
 
-    def offer(batch: DataFrame, _: str) -> None:
-        store.offer(latest_per_key(batch, KEY, "write_no"))
+    def offer(batch: DataFrame, tag: str, _: dict) -> None:
+        store.offer(latest_per_key(batch, KEY, "write_no"), tag)
 
     return handle_batches(writes.drop("batch_id"), offer, state, batch_seconds)

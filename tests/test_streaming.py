@@ -13,14 +13,17 @@ from pyspark.errors import StreamingQueryException
 from moodmill import schemas
 from moodmill.jobs.customers import create_customers, open_customers
 from moodmill.jobs.post_store import open_post_store
+from moodmill.jobs.preparation import build_vocabulary
 from moodmill.plans import streams
 from moodmill.plans.customers import AFTER_STREAMED_UPSERT_SQL
 from moodmill.plans.data_folder import table
+from moodmill.session import default_settings
+from moodmill.storage import folders
 from moodmill.storage.collection import Collection
-from moodmill.streaming import classifier, monitors, relay, upserts
-from moodmill.streaming.runner import UNTIL_CAUGHT_UP, finish, stream_table
+from moodmill.streaming import classifier, landing, monitors, relay, upserts
+from moodmill.streaming.runner import BATCH_BYTES_SETTING, UNTIL_CAUGHT_UP, finish, stream_table
 from tests.odd_rows import arrivals, post_line, relay_line
-from tests.support import add_file, arrow_table, assert_same_rows, run_sql, tuples
+from tests.support import add_file, arrow_table, assert_same_rows, frame, run_sql, tuples
 
 KEYWORDS = ["covid", "vaccine"]
 SUBSCRIPTION = {"keywords": KEYWORDS, "box": [-130.0, -20, 100, 50]}
@@ -92,7 +95,7 @@ def test_unusable_feed_lines_are_counted_and_store_nothing(spark, hashed_model,
     lines = ["", '{"id": 1, "te', post_line(id=1, text="covid", user=...), post_line(text="covid")]
     add_file(source, arrow_table(schemas.ARRIVING_LINES, arrivals(lines)))
     job = partial(classifier.classify_feed, spark, source, hashed_model, output, state, ["covid"])
-    assert catch_up(job) == {"feed_lines": 4, "not_posts": 3, "posts_without_id": 1}
+    assert catch_up(job) == {"feed_lines": 4, "not_posts": 3, "accepted": 0, "rejected": 1}
     assert not Path(output).exists()
 
 
@@ -124,7 +127,8 @@ def test_later_socket_lines_win_within_and_across_batches(spark, hashed_model, p
     source, output, state = places
     # Files of the socket's shape stand in for it; the socket is never connected.
     shape = classifier.socket_lines(spark, "localhost", 9).schema.toDDL()
-    classify = classifier.BatchClassifier.open(spark, hashed_model, output, state, 0.7)
+    store = open_post_store(spark, output)
+    classify = classifier.BatchClassifier.open(hashed_model, store, state, 0.7)
     moment = datetime(2024, 3, 4, tzinfo=timezone.utc)
     for batch in [(1, "old"), (1, "new"), (2, "old")], [(2, "new")]:
         add_file(source, arrow_table(shape, [(relay_line(*post), moment) for post in batch]))
@@ -147,9 +151,9 @@ def test_unknown_words_survive_restarts(spark, data_dir, word_model, places, req
         request.getfixturevalue("without_broadcasts")
     source, output, _ = places
     stop_words = table(data_dir, "stop_words")
-    job = partial(monitors.count_unknown_words, spark, source, word_model, stop_words, output)
+    job = partial(monitors.count_live_words, spark, source, stop_words, output)
     feed_out_of_order(data_dir, "relay_lines", source, output, job)
-    words = monitors.open_unknown_words(spark, output).read()
+    words = monitors.unknown_words(spark, output, word_model)
     assert_same_rows(words, run_sql(data_dir, streams.UNKNOWN_WORDS_SQL))
 
 
@@ -171,12 +175,13 @@ def test_an_edit_is_taken_back_once_despite_a_crash(spark, hashed_model, places,
         catch_up(job)
         return tuples(monitors.open_keyword_hours(spark, output).read().drop("hour_start"))
 
-    def crash(*_):
-        raise InterruptedError("stopped between the counts and the ledger")
+    def crash(*arguments, put=Collection.put):
+        put(*arguments)
+        raise InterruptedError("stopped after the counts were stored")
 
     assert deliver(5, "covid") == [("covid", 0, 0, 1)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Collection, "offer", crash)
+        patch.setattr(Collection, "put", crash)
         deliver(7, "vaccine")
     assert deliver(6, "covid again, but late") == [("vaccine", 0, 0, 1)]
     assert deliver(8, "nothing tracked") == []
@@ -206,3 +211,102 @@ def test_customer_upserts_survive_restarts(spark, data_dir, places):
     add_file(source, arrow_table(schemas.CUSTOMER_WRITES, [(1, 1, None, "no id", None)]))
     catch_up(job)
     assert set(Path(output).iterdir()) == before
+
+
+def deliver_lines(source, lines, first_id=1):
+    add_file(source, arrow_table(schemas.ARRIVING_LINES, arrivals(lines, first_id)))
+
+
+def test_counts_are_exact_over_many_batches_restarts_and_replays(spark, places):
+    source, output, state = places
+    job = partial(relay.relay_feed, spark, *places, KEYWORDS)
+    for number in range(6):
+        deliver_lines(source, ["not a post", post_line(id=number, text="covid")], 2 * number)
+    forgetful = {BATCH_BYTES_SETTING: "1", "spark.sql.streaming.numRecentProgressUpdates": "2"}
+    with default_settings(spark, forgetful):
+        assert catch_up(job) == {"feed_lines": 12, "not_posts": 6, "subscribed": 6}
+    forget_last_commit(state)
+    deliver_lines(source, [""], 100)
+    assert catch_up(job) == {"feed_lines": 13, "not_posts": 7, "subscribed": 6}
+    assert spark.read.parquet(output).count() == 6
+
+
+def test_a_replayed_batch_does_not_undo_a_later_write(spark, hashed_model, places):
+    source, output, state = places
+    job = partial(classifier.classify_lines, spark, source, hashed_model, output, state)
+    deliver_lines(source, [relay_line(7, "streamed")])
+    catch_up(job)
+    store = open_post_store(spark, output)
+    store.put(frame(spark, "_id string, tweet string, arrival_id bigint", [("7", "searched", 1)]))
+    forget_last_commit(state)
+    assert catch_up(job) == {"accepted": 1, "rejected": 0}
+    assert tuples(store.read().select("tweet")) == [("searched",)]
+
+
+def test_retraining_changes_which_words_are_unknown(spark, data_dir, places, tmp_path):
+    source, output, vocabulary = places
+    stop_words = table(data_dir, "stop_words")
+
+    def unknown_after(known_word, arrival_id):
+        (tmp_path / f"{known_word}.csv").write_text(f"4,1,d,q,u,{known_word}")
+        build_vocabulary(spark, f"{tmp_path}/{known_word}.csv", stop_words, vocabulary)
+        deliver_lines(source, [relay_line(1, "apple pear")], arrival_id)
+        catch_up(partial(monitors.count_live_words, spark, source, stop_words, output))
+        return tuples(monitors.unknown_words(spark, output, vocabulary).drop("first_seen"))
+
+    assert unknown_after("apple", 1) == [("pear", 1)]
+    assert unknown_after("pear", 2) == [("apple", 2)]
+    report = monitors.list_unknown_words(spark, output, vocabulary, f"{tmp_path}/report")
+    assert report.summary == {"words": 1, "uses": 2}
+
+
+@pytest.mark.parametrize("job", ["classifier", "keywords"])
+def test_late_batches_read_no_more_than_early_ones(spark, hashed_model, places, monkeypatch, job):
+    source, output, state = places
+    common = spark, source, hashed_model, output
+    jobs = {
+        "classifier": partial(classifier.classify_lines, *common, state),
+        "keywords": partial(monitors.track_keywords, *common, KEYWORDS),
+    }
+    for number in range(6):
+        date = f"Mon Mar 04 0{number}:17:42 +0000 2024"
+        deliver_lines(source, [relay_line(number, "covid", date)], number)
+    locate, append, touched, costs = folders._locate, Collection._append, [], []
+
+    def measured_append(*arguments):
+        costs.append((append(*arguments).summary["documents"], len(touched)))
+        touched.clear()
+
+    monkeypatch.setattr(folders, "_locate", lambda *given: touched.append(given) or locate(*given))
+    monkeypatch.setattr(Collection, "_append", measured_append)
+    monkeypatch.setattr(Collection, "_scan", lambda *_: pytest.fail("a batch read the collection"))
+    with default_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        catch_up(jobs[job])
+    assert len(costs) == 6 and len(set(costs[2:])) == 1
+
+
+def test_raw_files_land_in_any_order_and_are_read_in_splits(spark, hashed_model, places):
+    source, output, state = places
+    job = partial(landing.classify_landed_files, spark, source, hashed_model, output, state)
+
+    def land(files):
+        Path(source).mkdir(exist_ok=True)
+        for name, lines in files.items():
+            Path(source, name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+        with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+            return catch_up(partial(job, KEYWORDS, files_per_batch=2))
+
+    edits = ["", *(relay_line(number % 2, f"edit {number}\r") for number in range(200)), "fragment"]
+    land({"b.tsv": edits, "c.jsonl": ["", post_line(id=1, text="covid é")], "notes.txt": ["x"]})
+    forget_last_commit(state)
+    late = {"a.tsv": [relay_line(0, "old"), relay_line(2, "only")], "empty.tsv": []}
+    counts = land(late | {"d.jsonl": [post_line(id=2, text="off topic")]})
+    assert counts == {"feed_lines": 3, "not_posts": 1, "accepted": 203, "rejected": 2}
+    stored = landing.open_landed_posts(spark, output).read()
+    assert tuples(stored.select("_id", "tweet", "file_name", "line_no")) == [
+        ("0", "edit 198", "b.tsv", 200),
+        ("1", "covid é", "c.jsonl", 2),
+        ("2", "only", "a.tsv", 2),
+    ]
+    set_aside = spark.read.parquet(f"{state}/rejected/*/lines")
+    assert tuples(set_aside) == [("b.tsv", 1, ""), ("b.tsv", 202, "fragment")]
