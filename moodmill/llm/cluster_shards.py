@@ -77,7 +77,7 @@ def _split(members: DataFrame, shard_size: int, overlap: int) -> DataFrame:
 
 
 def _fit_directions(vectors: np.ndarray, count: int) -> np.ndarray:
-    """The mean of `vectors`, followed by `count` unit directions from spherical k-means about it."""
+    """The mean of `vectors`, then `count` unit directions from spherical k-means about it."""
     mean = vectors.mean(axis=0)
     offsets = vectors - mean
     sums = np.resize(offsets, (count, offsets.shape[1]))

@@ -13,7 +13,6 @@ text. Only positives are joined to the stored texts, and a comparison of the byt
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -159,7 +158,8 @@ def _check_bytes(texts: DataFrame, stored: DataFrame, positives: Stored) -> Data
     stored = stored.select("digest", F.col("snapshot").alias("origin"), F.col("text").alias("held"))
     asked_for = stored.join(positives.lookup, ["digest", "origin"], "left_semi")
     compared = texts.join(positives.lookup, "digest").join(asked_for, ["digest", "origin"])
-    return compared.where(F.col("text") == F.col("held")).select("text_sha256", "origin", "snapshot")
+    equal = compared.where(F.col("text") == F.col("held"))
+    return equal.select("text_sha256", "origin", "snapshot")
 
 
 def group_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:

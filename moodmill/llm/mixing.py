@@ -116,8 +116,8 @@ def _share_budget(sizes: DataFrame, weight: Column, budget: float, max_epochs: i
     sources = sources.withColumn("source", F.col("origin.source")).withColumns(
         {"weight": F.greatest(weight.cast("double"), F.lit(0.0)), "limit": size * max_epochs}
     )
-    sources = store(sources, limits=F.zeroifnull(F.sum(F.when(F.col("weight") > 0, F.col("limit")))))
     weight, limit = F.col("weight"), F.col("limit")
+    sources = store(sources, limits=F.zeroifnull(F.sum(F.when(weight > 0, limit))))
     guesses = with_totals_before(
         sources.rows.where(weight > 0),
         [(limit / weight).desc(), "rank"],

@@ -9,7 +9,7 @@ windows by their anchors (see `windows`), and gets its answers back in the order
    is sent into its part of the suffix array, where equal windows stand side by side.
 
 A block asks each question once however often it holds the bytes, which tames groups of copies. The
-windows of a very common anchor are dealt one by one, by all their bytes, so no bucket gets them all.
+windows of a very common anchor are dealt singly, by all their bytes, so no bucket gets them all.
 """
 
 from collections.abc import Callable
@@ -123,7 +123,8 @@ class _Search:
         parts = tags % np.uint32(snippets[:, -1].sum() // _SUFFIXES_AT_ONCE + 1)
         by_part = np.argsort(parts, kind="stable")
         for members in np.split(by_part, np.flatnonzero(np.diff(parts[by_part])) + 1):
-            is_repeat[members] = self._first_ids(snippets[members], ids[members]) < ids[members, None]
+            first_ids = self._first_ids(snippets[members], ids[members])
+            is_repeat[members] = first_ids < ids[members, None]
         return _replies(asked, np.packbits(is_repeat, axis=1), is_census=False)
 
     def _first_ids(self, snippets: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -122,8 +122,8 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that are at most two edits from an earlier one."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_exact", "n_near", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs).select("doc_id", "n_lines", "n_exact", "n_near", "text")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def hex_digest(labelled: str) -> str | None:
 
 
 def compressed_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
-    """A record as a gzip member of its own, so readers can seek to it. Null headers are left out."""
+    """A record as a gzip member of its own, which readers can seek to, without null headers."""
     described = {
         **headers,
         "WARC-Block-Digest": labelled_digest(hashlib.sha1(block).digest()),

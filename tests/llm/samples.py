@@ -16,7 +16,8 @@ CLASHING_NAMES = (
 def prose(seed, n_words):
     chance = random.Random(seed)
     syllables = ["ba", "ko", "ri", "ten", "mü", "sa", "lo", "que", "é", "din", "fu", "gra"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
+    words = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def odd_documents():

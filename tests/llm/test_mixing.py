@@ -37,7 +37,7 @@ def sourced_documents():
 
 
 def assert_follows_targets(rows, docs):
-    assert in_order((r.doc_id, r.size) for r in rows) == in_order((d[0], size_of(d[1])) for d in docs)
+    assert in_order(row[:2] for row in rows) == in_order((doc[0], size_of(doc[1])) for doc in docs)
     sizes, taken, longest = Counter(), Counter(), max(row.size for row in rows)
     for row in rows:
         sizes[row.source] += row.size
@@ -65,7 +65,8 @@ def test_odd_documents_are_mixed_alike_in_any_layout(spark, without_broadcasts):
     mix = queries.standard_mix(rows)
     report = mix.report().collect()
     assert_follows_targets(report, docs)
-    assert in_order(report) == tuples(queries.standard_mix(frame(spark, SOURCED, docs[::-1])).report())
+    reversed_mix = queries.standard_mix(frame(spark, SOURCED, docs[::-1]))
+    assert tuples(reversed_mix.report()) == in_order(report)
 
     assert mix.documents().dtypes == rows.dtypes
     expected = [(row.doc_id,) for row in report if row.size for _ in range(row.taken // row.size)]

@@ -56,7 +56,12 @@ def test_suffixes_are_sorted_to_their_depth(depth, rare_share):
 
 @pytest.mark.parametrize(
     "size, limits",
-    [(50, {}), (50, {"block_bytes": 20_000, "crowded_runs": 3}), (8, {}), (131, {"crowded_runs": 2})],
+    [
+        (50, {}),
+        (50, {"block_bytes": 20_000, "crowded_runs": 3}),
+        (8, {}),
+        (131, {"crowded_runs": 2}),
+    ],
 )
 def test_odd_documents_match_brute_force(spark, size, limits):
     docs = odd_documents() + patchwork_documents()
@@ -75,4 +80,5 @@ def test_the_query_matches_brute_force(spark, small_dir):
 
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "short")], [(1, prose(1, 50))]])
 def test_tables_without_repeats_are_left_alone(spark, docs):
-    assert tuples(remove_repeated_passages(frame(spark, DOCUMENTS, docs))) == dedup_by_brute_force(docs)
+    found = remove_repeated_passages(frame(spark, DOCUMENTS, docs))
+    assert tuples(found) == dedup_by_brute_force(docs)

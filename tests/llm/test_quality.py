@@ -34,7 +34,8 @@ def test_held_out_scores_are_accurate_and_calibrated(spark, data_root):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     held_out = [row for row in rows if row.held_out and row.doc_id in labels]
-    truth, score, predicted = np.array([(labels[r.doc_id], r.score, r.predicted) for r in held_out]).T
+    outcomes = [(labels[row.doc_id], row.score, row.predicted) for row in held_out]
+    truth, score, predicted = np.array(outcomes).T
     assert (predicted == truth).mean() > 0.97
     assert predicted[truth == 1].mean() > 0.99
     assert abs(score.mean() - truth.mean()) < 0.02 and ((score - truth) ** 2).mean() < 0.025

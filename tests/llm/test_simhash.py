@@ -79,7 +79,8 @@ def test_crowded_subtrees_are_split_and_no_link_is_lost(spark):
 
 def test_components_of_chains_stars_and_loops(spark, without_broadcasts):
     chain = random.Random(0).sample(range(60), 60)
-    links = [*pairwise(chain), *pairwise(range(60, 90)), *((199, n) for n in range(100, 199)), (95, 95)]
+    star = [(199, node) for node in range(100, 199)]
+    links = [*pairwise(chain), *pairwise(range(60, 90)), *star, (95, 95)]
     expected = [(n, root) for n, root in enumerate(component_numbers(200, links)) if n != root]
     assert tuples(connected_components(frame(spark, "a bigint, b bigint", links))) == expected
 

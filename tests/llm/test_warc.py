@@ -35,7 +35,8 @@ def test_the_query_matches_its_sql(spark, small_dir, tmp_path, without_broadcast
 def test_headers_are_fresh_and_revisits_name_their_responses(spark, tmp_path):
     pages = frame(spark, PAGES, [(n, f"http://example.com/{n}", BIG) for n in range(30)])
     run = warc.write_archives(pages.repartition(2), str(tmp_path), bytes_per_file=2000)
-    assert run.summary["files"] > 2 and (run.summary["responses"], run.summary["revisits"]) == (1, 29)
+    assert run.summary["files"] > 2
+    assert (run.summary["responses"], run.summary["revisits"]) == (1, 29)
     records = list(records_in(run))
     assert len({headers["warc-record-id"] for headers, _ in records}) == 30 + run.summary["files"]
     (response,) = [headers for headers, block in records if BIG.encode() in block]
