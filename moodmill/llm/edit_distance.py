@@ -12,21 +12,42 @@ from moodmill.llm.tables import bind
 MAX_EDITS = 30
 
 
-def code_points(text: Column) -> Column:
-    """The characters of a text as integers, which can be indexed in constant time."""
-    return F.transform(F.array_remove(F.split(text, ""), ""), lambda letter: F.ascii(letter))
+def characters(text: Column) -> Column:
+    """The characters of a text as an array, which can be indexed in constant time."""
+    return F.when(text != "", F.split(text, "")).otherwise(F.array())
+
+
+def common_start(left: Column, right: Column) -> Column:
+    """The number of items at the start of two arrays that are equal."""
+    agreements = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
+    return (F.array_position(F.concat(agreements, F.lit([False])), False) - 1).cast("int")
 
 
 def is_within_edits(left: Column, right: Column, edits: int) -> Column:
-    """Whether so many insertions, deletions and substitutions turn one array into the other.
+    """Whether so many insertions, deletions and substitutions turn one text into the other."""
+    if not 0 <= edits <= MAX_EDITS:
+        raise ValueError(f"the number of edits must be between 0 and {MAX_EDITS}")
+
+    def trim_and_turn(pair: Column) -> Column:
+        def cut(skipped: Column) -> Column:
+            return F.transform(pair, lambda items: F.slice(items, skipped + 1, F.array_size(items)))
+
+        trimmed = bind(common_start(pair[0], pair[1]), cut)
+        return F.transform(trimmed, lambda items: F.reverse(items))
+
+    # A common start or end has no bearing on the distance, and is quicker to skip than to align.
+    cores = bind(bind(F.array(characters(left), characters(right)), trim_and_turn), trim_and_turn)
+    return bind(cores, lambda pair: _fits_band(pair[0], pair[1], edits))
+
+
+def _fits_band(left: Column, right: Column, edits: int) -> Column:
+    """Whether two arrays are at most `edits` apart.
 
     This is Myers' bit-parallel algorithm in Hyyrö's diagonal band. Two words hold where the
     distances rise and fall down one column of the table, for the ``2 * edits + 1`` cells around
     the diagonal, and the band slides down one row with each item of `right`. The distance is
     followed along the diagonal that ends in the last cell, on which it never falls.
     """
-    if not 0 <= edits <= MAX_EDITS:
-        raise ValueError(f"the number of edits must be between 0 and {MAX_EDITS}")
     width = 2 * edits + 1
     surplus = F.array_size(left) - F.array_size(right)
 

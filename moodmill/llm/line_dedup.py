@@ -1,27 +1,20 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. DataFrame operations only.
 
-Near copies are found by a segment-partition edit join (after Li, Deng, Wang and Feng, "Pass-Join").
-A line is split into one more segment than there may be edits, so any near copy keeps one segment
-intact, close to where it was. Segments are indexed under their number and the line's length class;
-a line probes the classes that its near copies can have with the few substrings that could be such
-a segment. The pairs that meet are verified by banded bit-parallel edit distance.
-
-The join runs on hashes, with one row per distinct line. Only the lines that meet another one are
-read a second time for their text.
+Equal lines are grouped by 128 bits of hash. The first of each group enters the segment-partition
+edit join of `edit_join`, which also runs on hashes until two lines meet. Texts are shuffled only
+when the lists of lines to fetch or to remove are too large to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.edit_distance import MAX_EDITS, code_points, is_within_edits
-from moodmill.llm.tables import Stored, bind, document_key, keyed, store
-
-# Segment widths keep this many leading bits, so that neighbouring lengths share an index.
-_WIDTH_BITS = 3
+from moodmill.llm.edit_distance import MAX_EDITS
+from moodmill.llm.edit_join import near_copies, probe_keys
+from moodmill.llm.tables import bind, document_key, keyed, store
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, tile_lines: int = 2000
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, crowd: int = 64
 ) -> DataFrame:
     """Each document without the lines that repeat an earlier one, with three counts added.
 
@@ -29,14 +22,14 @@ def remove_repeated_lines(
     an earlier line of the input equals it (``n_exact``), or else if one is at most `max_edits`
     character edits away and both have `min_length` characters or more (``n_near``); in shorter
     lines a few edits change the meaning. Blank lines always stay. ``n_lines`` counts all lines of
-    the input. `tile_lines` bounds a task's share of a crowded segment and changes no result.
+    the input. A segment that more than `crowd` lines share is split up, which changes no result.
 
     Null and empty texts stay as they are and have no lines; a text that loses all its lines is
     empty. Lines are compared whole. Null ids come first, and different texts under one id are
     ordered by their hashes. Rows with the same id and text count as one document and all get its
     result. Other columns pass through, except those named like the counts.
     """
-    marked = _mark_lines(docs, max_edits, min_length, tile_lines)
+    marked = _mark_lines(docs, max_edits, min_length, crowd)
     text = F.col("row.text")
     counts = {
         "n_lines": F.when(text != "", F.octet_length(text) - _size_without_breaks(text) + 1),
@@ -50,10 +43,10 @@ def remove_repeated_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, tile_lines: int = 2000
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, crowd: int = 64
 ) -> DataFrame:
     """Like `remove_repeated_lines`, but with no counts, and documents that it leaves blank go."""
-    marked = _mark_lines(docs, max_edits, min_length, tile_lines)
+    marked = _mark_lines(docs, max_edits, min_length, crowd)
     rows = marked.select("row", "removed", F.explode(F.array(_remaining_text())).alias("text"))
     rows = rows.where(F.isnull("removed") | _has_content(F.col("text")))
     return rows.select(F.inline(F.array(F.col("row").withField("text", F.col("text")))))
@@ -80,17 +73,17 @@ def _remaining_text() -> Column:
     return F.when(F.isnull("removed"), text).otherwise(bind(_split(text), rejoin))
 
 
-def _mark_lines(docs: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:
-    """Each ``row`` with the numbers of its ``removed`` lines and how many are ``n_near``, if any."""
-    if not 0 <= max_edits < min(min_length, MAX_EDITS + 1) or tile_lines < 1:
-        raise ValueError(f"need 0 <= max_edits <= {MAX_EDITS}, below min_length, and tile_lines > 0")
+def _mark_lines(docs: DataFrame, max_edits: int, min_length: int, crowd: int) -> DataFrame:
+    """Each ``row`` with the numbers of any ``removed`` lines, and how many are ``n_near``."""
+    if not 0 <= max_edits < min(min_length, MAX_EDITS + 1) or crowd < 1:
+        raise ValueError(f"need 0 <= max_edits <= {MAX_EDITS}, below min_length, and crowd > 0")
     texts = docs.select(document_key().alias("key"), "text")
     line = F.col("line")
     lines = _lines(texts).select(
         "place",
         F.xxhash64(line).alias("digest"),
         F.xxhash64(F.lit(1), line).alias("second_digest"),
-        _probes(line, max_edits, min_length).alias("probes"),
+        probe_keys(line, max_edits, min_length).alias("probes"),
     )
     lines, identity = store(lines).rows, ["digest", "second_digest"]
 
@@ -98,7 +91,7 @@ def _mark_lines(docs: DataFrame, max_edits: int, min_length: int, tile_lines: in
     repeated = store(groups.where(F.col("n") > 1).drop("n"))
     lines = lines.join(repeated.lookup, identity, "left")
     is_copy = F.coalesce(F.col("first") < F.col("place"), F.lit(False))
-    near = _near_copies(lines.where(~is_copy), texts, max_edits, tile_lines)
+    near = near_copies(lines.where(~is_copy), _lines(texts), max_edits, crowd)
 
     removed = lines.where(is_copy).select("place", F.lit(False).alias("is_near"))
     removed = removed.union(near.select("place", F.lit(True)))
@@ -113,135 +106,3 @@ def _lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("key", F.posexplode(_split(F.col("text"))).alias("number", "line"))
     place = F.struct("key", "number").alias("place")
     return lines.where(_has_content(F.col("line"))).select(place, "line")
-
-
-def _probes(line: Column, max_edits: int, min_length: int) -> Column:
-    """The keys that a line looks up. The first ``max_edits + 1`` are those of its own segments.
-
-    Some segment i of a near copy is intact with at most i edits before it, so it has moved by at
-    most i characters. For the last segment none are left to come after it, so it is found from
-    the line's end; it is indexed by as many of its last characters as the others have.
-    """
-    shifts = [(i, shift) for i in range(max_edits) for shift in range(-i, i + 1) if shift]
-    slots = [(i, 0) for i in range(max_edits + 1)] + shifts
-
-    def width_for(length: Column) -> Column:
-        width = F.floor(length / (max_edits + 1))
-        step = F.pow(2, F.greatest(F.floor(F.log2(width)) + 1 - _WIDTH_BITS, F.lit(0)))
-        return (width - width % step).cast("int")
-
-    def keys_for(width: Column) -> Column:
-        def key(i: int, shift: int) -> Column:
-            start = -width if i == max_edits else width * i + (1 + shift)
-            return F.xxhash64(width, F.lit(i), F.substring(line, start, width))
-
-        return F.array(*(key(*slot) for slot in slots))
-
-    def keys_at(length: Column) -> Column:
-        shortest = F.greatest(length - max_edits, F.lit(min_length))
-        lengths = F.concat(F.array(length), F.sequence(shortest, length + max_edits))
-        widths = F.array_distinct(F.transform(lengths, width_for))
-        return F.when(length >= min_length, F.flatten(F.transform(widths, keys_for)))
-
-    return bind(F.length(line), keys_at)
-
-
-def _near_copies(lines: DataFrame, texts: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """The ``place`` of each of the distinct `lines` that is within `max_edits` of an earlier one.
-
-    A line is first held against the earliest line of each index entry that it hits, which settles
-    a family of near copies in linear time. Only if none of those matches does it meet the others.
-    """
-    probes = lines.select("place", F.posexplode("probes").alias("slot", "segment"))
-    probes = probes.select("place", "segment", (F.col("slot") <= max_edits).alias("is_indexed"))
-    uses = probes.groupBy("segment").agg(F.count("*").alias("n"), F.max("is_indexed").alias("any"))
-    shared = store(uses.where((F.col("n") > 1) & F.col("any")).select("segment"))
-    hits = probes.join(shared.lookup, "segment", "left_semi")
-    hits = hits.groupBy("place").agg(
-        F.collect_set("segment").alias("probed"),
-        F.collect_set(F.when(F.col("is_indexed"), F.col("segment"))).alias("indexed"),
-    )
-    suspects = _lines(texts).join(store(hits).lookup, "place")
-    suspects = store(suspects.dropDuplicates(["place"])).rows
-
-    entries = store(_refine(suspects, max_edits)).rows
-    index = entries.where("is_indexed").select("bucket", F.col("line").alias("earlier"))
-    heads = index.groupBy("bucket").agg(F.min("earlier").alias("earlier"), F.count("*").alias("n"))
-    heads = store(heads).rows
-    settled = store(_verify(entries.join(heads, "bucket"), suspects, max_edits)).rows
-
-    unsettled = entries.join(settled, F.col("line.place") == F.col("place"), "left_anti")
-    crowds = heads.where(F.col("n") > 1).select(
-        "bucket",
-        F.col("earlier.place").alias("head"),
-        F.ceil(F.col("n") / tile_lines).alias("tiles"),
-    )
-    others = index.join(crowds, "bucket").where(F.col("earlier.place") != F.col("head"))
-    meetings = _in_tiles(unsettled.join(crowds, "bucket"), "line", "row", "column").join(
-        _in_tiles(others, "earlier", "column", "row"), ["bucket", "row", "column"]
-    )
-    return settled.union(_verify(meetings, suspects, max_edits))
-
-
-def _refine(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Split each segment's entry into finer ``bucket``s that near copies still have in common.
-
-    Deal the alphabet into ``2 * max_edits + 1`` classes. An edit touches at most two, so a line
-    and its near copy read the same in the characters of some class. Lines that merely share a
-    template rarely do. Each ``line`` also gets 64 bits for the parities of its character pairs.
-    """
-    codes, n_classes = F.col("codes"), 2 * max_edits + 1
-    readings = F.transform(
-        F.sequence(F.lit(0), F.lit(n_classes - 1)),
-        lambda n: F.xxhash64(n, F.filter(codes, lambda code: code % n_classes == n)),
-    )
-    one = F.lit(1).cast("bigint")
-    pair_bits = F.transform(
-        codes, lambda code, i: F.call_function("shiftleft", one, F.hash(code, F.get(codes, i + 1)))
-    )
-    parities = F.aggregate(pair_bits, one - 1, lambda total, bit: total.bitwiseXOR(bit))
-    line = F.struct("place", F.array_size(codes).alias("length"), parities.alias("parities"))
-    return (
-        suspects.withColumn("codes", code_points(F.col("line")))
-        .select("probed", "indexed", line.alias("line"), readings.alias("readings"))
-        .withColumn("reading", F.explode_outer("readings"))
-        .withColumn("segment", F.explode("probed"))
-        .select(
-            F.xxhash64("segment", "reading").alias("bucket"),
-            F.array_contains("indexed", F.col("segment")).alias("is_indexed"),
-            "line",
-        )
-    )
-
-
-def _in_tiles(rows: DataFrame, line: str, own_axis: str, other_axis: str) -> DataFrame:
-    """Send each line to one row, or one column, of its bucket's square of ``tiles``."""
-    return rows.select(
-        "bucket",
-        line,
-        F.pmod(F.xxhash64(f"{line}.place"), F.col("tiles")).alias(own_axis),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(other_axis),
-    )
-
-
-def _verify(meetings: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those lines that match the ``earlier`` line they meet.
-
-    The cheap tests become part of the join that `meetings` ends in, so other pairs never leave it.
-    An edit takes away at most two character pairs and brings at most two.
-    """
-    line, earlier = F.col("line"), F.col("earlier")
-    pairs = meetings.where(
-        (F.bit_count(line["parities"].bitwiseXOR(earlier["parities"])) <= 4 * max_edits)
-        & (F.abs(line["length"] - earlier["length"]) <= max_edits)
-        & (earlier["place"] < line["place"])
-    ).select(line["place"].alias("place"), earlier["place"].alias("other_place"))
-    texts = suspects.select("place", "line")
-    pairs = pairs.distinct().join(texts.toDF("other_place", "other"), "other_place")
-    is_near = bind(
-        F.array(code_points(F.col("line")), code_points(F.col("other"))),
-        lambda codes: is_within_edits(codes[0], codes[1], max_edits),
-    )
-    return texts.alias("own").join(
-        pairs.alias("pair"), (F.col("own.place") == F.col("pair.place")) & is_near, "left_semi"
-    ).select("place")

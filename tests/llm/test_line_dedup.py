@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.llm import queries
-from moodmill.llm.edit_distance import code_points, is_within_edits
+from moodmill.llm.edit_distance import is_within_edits
 from moodmill.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from tests.llm.samples import DOCUMENTS, cluttered, in_order, odd_documents, prose
 from tests.support import frame, read_rows, tuples
@@ -69,16 +69,15 @@ def test_the_banded_distance_matches_brute_force(spark, edits):
     chance = random.Random(edits)
     texts = ["".join(chance.choices("ab😀", k=chance.choice([0, 1, 3, 9, 90]))) for _ in range(1500)]
     pairs = [(text, edited(chance, text, chance.randint(0, edits + 4))) for text in texts]
-    verdict = is_within_edits(F.col("left"), F.col("right"), edits)
-    codes = {"left": code_points(F.col("a")), "right": code_points(F.col("b"))}
-    found = frame(spark, "a string, b string", pairs).withColumns(codes).select("a", "b", verdict)
+    verdict = is_within_edits(F.col("a"), F.col("b"), edits)
+    found = frame(spark, "a string, b string", pairs).select("a", "b", verdict)
     assert tuples(found) == sorted((*pair, is_near(*pair, edits)) for pair in pairs)
 
 
 @pytest.mark.parametrize("edits", [1, 3])
 def test_other_thresholds_match_brute_force(spark, edits):
     docs = documents_with_near_lines(edits)
-    found = remove_repeated_lines(frame(spark, DOCUMENTS, docs), edits)
+    found = remove_repeated_lines(frame(spark, DOCUMENTS, docs), edits, crowd=edits)
     assert tuples(found.select(RESULT)) == dedup_by_brute_force(docs, edits)
 
 
@@ -88,7 +87,7 @@ def test_odd_documents_and_a_crowded_template_match_brute_force(spark, without_b
     docs = odd_documents() + documents_with_near_lines(2)
     docs += [(1000 + n, template.format(chance.randrange(10**5))) for n in range(300)]
     docs += [(2000, edited(chance, prose(903, 60_000), 2))]
-    found = remove_repeated_lines(cluttered(spark, DOCUMENTS, docs), tile_lines=16)
+    found = remove_repeated_lines(cluttered(spark, DOCUMENTS, docs), crowd=2)
     assert tuples(found.select(RESULT)) == dedup_by_brute_force(docs)
     assert tuples(found.select("line", "key", "`a.b`").distinct()) == [("line", "key", "a.b")]
 
