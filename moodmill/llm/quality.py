@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.llm.tables import store, whole_text
+from moodmill.llm.tables import bind, store, whole_text
 from moodmill.llm.workers import ship_library
 from moodmill.operators.rows import small_table
 from moodmill.storage.runs import Run, current_run, publish
@@ -162,9 +162,11 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, per_class: int, seed: int
 
 
 def _build_dictionary(examples: DataFrame, size: int) -> bytes:
-    starts = F.sequence(F.lit(1), F.length("content"), F.lit(_BLOCK_BYTES))
-    blocks = F.transform(starts, lambda start: F.substring("content", start, _BLOCK_BYTES))
-    distinct = examples.select(F.explode(blocks).alias("block")).distinct()
+    def cut(content: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(content), F.lit(_BLOCK_BYTES))
+        return F.transform(starts, lambda start: F.substring(content, start, _BLOCK_BYTES))
+
+    distinct = examples.select(F.explode(bind(F.col("content"), cut)).alias("block")).distinct()
     wanted = size * _SAMPLE_BYTES_PER_DICTIONARY_BYTE // _BLOCK_BYTES
     samples = [bytes(block) for (block,) in distinct.orderBy(F.xxhash64("block")).take(wanted)]
     try:
