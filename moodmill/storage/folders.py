@@ -126,9 +126,13 @@ def scratch_folder(spark: SparkSession) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="moodmill-"))
+        context.setCheckpointDir(_made_temporary(spark, tempfile.mkdtemp(prefix="moodmill-")))
         shared = context.getCheckpointDir()
-    folder = f"{shared.rstrip('/')}/moodmill-{uuid.uuid4().hex}"
+    return _made_temporary(spark, f"{shared.rstrip('/')}/moodmill-{uuid.uuid4().hex}")
+
+
+def _made_temporary(spark: SparkSession, folder: str) -> str:
+    """Create a `folder` with a fresh name, and have it removed when the application ends."""
     system, target = _locate(spark, folder)
     system.mkdirs(target)
     system.deleteOnExit(target)
