@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
@@ -40,7 +40,7 @@ _BLOCKS_PER_CENSUS_BUCKET = 4
 _BLOCKS_PER_SORT_BUCKET = 1
 _SUFFIXES_AT_ONCE = 1 << 17
 
-_ANSWERS = "block bigint, bucket bigint, is_census boolean, answers binary"
+_ANSWERS = "block int, bucket int, is_census boolean, answers binary"
 _RESULT = (
     "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 )
@@ -72,25 +72,33 @@ def remove_repeated_passages(
         census_buckets=bucket_count(spark, total, block_bytes * _BLOCKS_PER_CENSUS_BUCKET),
         sort_buckets=bucket_count(spark, total, block_bytes * _BLOCKS_PER_SORT_BUCKET),
     )
-    block = F.pmod(F.xxhash64("doc_id", "content"), F.lit(bucket_count(spark, total, block_bytes)))
+    n_blocks = bucket_count(spark, total, block_bytes)
+    block = F.pmod(F.xxhash64("doc_id", "content"), F.lit(n_blocks)).cast("int")
     # All three visits to the blocks read the same shuffle.
-    blocks = rows.withColumn("block", block).groupBy("block")
+    blocks = _one_task_each(rows.withColumn("block", block), "block", n_blocks)
 
+    # Spark counts the parameters of a function, so methods are passed to it inside lambdas.
     def revisit(answers: DataFrame, visit: Callable, schema: str) -> DataFrame:
-        pairs = blocks.cogroup(answers.groupBy("block"))
+        pairs = blocks.cogroup(_one_task_each(answers, "block", n_blocks))
         return pairs.applyInArrow(lambda rows, replies: visit(rows, replies), schema)
 
-    def answer(questions: DataFrame, reply: Callable) -> DataFrame:
-        return questions.groupBy("bucket").applyInArrow(lambda asked: reply(asked), _ANSWERS)
+    def answer(questions: DataFrame, n_buckets: int, reply: Callable) -> DataFrame:
+        buckets = _one_task_each(questions, "bucket", n_buckets)
+        return buckets.applyInArrow(lambda asked: reply(asked), _ANSWERS)
 
-    head = "block bigint, bucket bigint, tags binary"
+    head = "block int, bucket int, tags binary"
     anchors = blocks.applyInArrow(lambda rows: search.list_anchors(rows), f"{head}, counts binary")
-    census = answer(anchors, search.count_anchors)
+    census = answer(anchors, search.census_buckets, search.count_anchors)
     snippets = revisit(census, search.list_snippets, f"{head}, ids binary, snippets binary")
-    repeats = answer(snippets, search.find_repeats)
+    repeats = answer(snippets, search.sort_buckets, search.find_repeats)
     return revisit(census.union(repeats), search.cut_out, _RESULT)
 
 
+def _one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a `number` below `count`. Hashing it would give some tasks several groups."""
+    return rows.repartitionById(count, number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps of the search, in order. They take turns between blocks and buckets."""
@@ -173,7 +181,7 @@ def _questions(rows: pa.Table, anchors: np.ndarray, n_buckets: int, **payload) -
     share both only cause some needless sorting.
     """
     half = np.uint64(32)
-    buckets = ((anchors >> half) * np.uint64(n_buckets) >> half).astype(np.int64)
+    buckets = ((anchors >> half) * np.uint64(n_buckets) >> half).astype(np.int32)
     starts = np.flatnonzero(np.diff(buckets, prepend=-1))
     offsets = np.append(starts, len(buckets))
     packed = {"tags": anchors.astype(np.uint32), **payload}
