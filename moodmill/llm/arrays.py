@@ -1,13 +1,14 @@
 """Moving between Arrow and NumPy inside tasks, without a loop over the rows."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working on texts takes some tens of bytes for each of theirs, so batches are cut to this size.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -22,10 +23,15 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts, each a few megabytes plus at most one text."""
+    """Cut a batch into runs of whole texts, each a few megabytes plus at most one text.
+
+    Arrow holds on to freed memory, so that is handed back to the system after each run.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _SLICE_BYTES, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    for start, end in pairwise([*starts, len(texts)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

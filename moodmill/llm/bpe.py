@@ -21,7 +21,7 @@ from moodmill.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
 from moodmill.llm.bpe_trie import MergeTable
 from moodmill.llm.pieces import PieceEncoder, read_tokenizer, splits_into_words
 from moodmill.llm.tables import whole_text
-from moodmill.llm.workers import ship_library
+from moodmill.llm.workers import prepare_workers
 
 # In a byte-level vocabulary the visible bytes of Latin-1 stand for themselves, and the other
 # bytes are written as the code points from 256 on.
@@ -92,7 +92,7 @@ def _prepare(rows: DataFrame, tokenizer_path: str | None) -> str:
     is_plain = model["type"] == "BPE" and not any(map(model.get, _UNSUPPORTED_OPTIONS))
     if not (is_plain and splits_into_words(definition) and _BYTES.keys() <= model["vocab"].keys()):
         raise ValueError("only plain byte-level BPE tokenizers without a normalizer are supported")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return text
 
 

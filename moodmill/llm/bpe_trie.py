@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from os.path import commonprefix
 
-_MEMO_ENTRIES = 1 << 16
+_MEMO_ENTRIES = 1 << 15
 
 
 @dataclass(slots=True)

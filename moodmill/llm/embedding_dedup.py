@@ -27,7 +27,7 @@ from moodmill.llm.cluster_shards import deal_into_shards
 from moodmill.llm.components import Forest, connected_components
 from moodmill.llm.pruned_graph import unit_vectors
 from moodmill.llm.tables import cogrouped, store, with_totals_before
-from moodmill.llm.workers import ship_library
+from moodmill.llm.workers import prepare_workers
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def group_near_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
     distinct = rows.where(_is_usable()).groupBy("vector").agg(F.count("*").alias("copies"))
     shuffled = [F.xxhash64("vector"), "vector"]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.fuse_filter import FuseFilter
 from moodmill.llm.tables import Stored, bucket_count, store, whole_text
-from moodmill.llm.workers import ship_library
+from moodmill.llm.workers import prepare_workers
 from moodmill.operators.rows import small_table
 from moodmill.storage import runs
 from moodmill.storage.folders import scratch_folder
@@ -63,7 +63,7 @@ class SnapshotStore:
         """
         if done := runs.find_run(self.spark, self.location, name):
             return done
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         earlier = self._snapshots()
         rows = batch.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         labels = {"text_sha256": F.sha2("text", 256), "snapshot": F.lit(name)}

@@ -31,7 +31,7 @@ from moodmill.llm.windows import (
     Runs,
     first_equal_rows,
 )
-from moodmill.llm.workers import ship_library
+from moodmill.llm.workers import prepare_workers
 
 _UNIQUE, _REPEATED, _CROWDED = range(3)
 
@@ -63,7 +63,7 @@ def remove_repeated_passages(
     if min_bytes < MIN_WINDOW_BYTES:
         raise ValueError(f"passages must have at least {MIN_WINDOW_BYTES} bytes")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("content"))
     total = rows.agg(F.zeroifnull(F.sum(F.length("content") + min_bytes))).first()[0]
     search = _Search(

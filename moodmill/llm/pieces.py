@@ -20,7 +20,7 @@ from moodmill.llm.arrays import binary_array, flat_bytes, offsets_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _CACHE_BYTES = 48 << 20
-_PIECES_AT_ONCE = 20_000
+_PIECES_AT_ONCE = 5000
 
 # Unicode has no white space beyond this code point.
 _LAST_SPACE = 0x3000

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm.tables import bind, store, whole_text
-from moodmill.llm.workers import ship_library
+from moodmill.llm.workers import prepare_workers
 from moodmill.operators.rows import small_table
 from moodmill.storage.runs import Run, current_run, publish
 
@@ -63,7 +63,7 @@ class QualityModel:
         labels and empty texts are left out. With few labels the scores stay near the share of good
         ones, and with none they are 0.5.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         examples = _draw_examples(docs, labels, max_rows_per_class, seed)
         # Copies of a text all fall on one side, or the curve would trust the dictionaries too much.
         is_for_dictionary = F.pmod(F.xxhash64("content", F.lit(seed)), F.lit(2)) == 0
@@ -84,7 +84,7 @@ class QualityModel:
         Columns of those names are replaced. A null or empty text scores 0. A score depends on the
         text alone, so repeated rows and null ids stay as they are.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         for_margin, for_share, constant = self.weights
         sizes = self._measure(whole_text().cast("binary"))
         log_odds = sizes["margin"] * for_margin + sizes["share"] * for_share + constant

@@ -24,7 +24,7 @@ from moodmill.llm.tables import (
     store,
     whole_text,
 )
-from moodmill.llm.workers import ship_library
+from moodmill.llm.workers import prepare_workers
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -77,7 +77,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_leaves:
     """Each row's ``key`` and ``fingerprint``, and the ``root`` fingerprint of its component."""
     if shingle_words < 1 or max_distance < 0 or max_leaves < 2**max_distance:
         raise ValueError("need shingle_words >= 1 and max_leaves >= 2 ** max_distance >= 1")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("bigint")
     def fingerprint(contents: pa.Array) -> pa.Array:

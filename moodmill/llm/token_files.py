@@ -79,7 +79,7 @@ def write_token_files(
     if sequence_length < 1 or not 0 <= end_id < 1 << 31:
         raise ValueError("the sequence length must be positive and the end id a token id")
     spark = docs.sparkSession
-    workers.ship_library(spark)
+    workers.prepare_workers(spark)
     definition = read_tokenizer(tokenizer_path)
     text = F.make_valid_utf8(whole_text()).alias("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"))
@@ -113,7 +113,7 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     Each has its ``doc_id``, its ``start`` in the whole stream without padding, ``n_tokens``, and
     its ``ids`` as little-endian unsigned 32-bit integers. The end id is one of them.
     """
-    workers.ship_library(spark)
+    workers.prepare_workers(spark)
     run = current_run(spark, location, "set of token files")
     folder = folders.as_uri(spark, run.path("tokens"))
 

@@ -58,7 +58,7 @@ def write_archives(
     an empty table gives no files.
     """
     spark = pages.sparkSession
-    workers.ship_library(spark)
+    workers.prepare_workers(spark)
     records = _plan_records(pages, min_revisit_bytes)
     date = f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
@@ -204,7 +204,7 @@ def _list_files(spark: SparkSession, location: str) -> DataFrame:
 
 def _scan(spark: SparkSession, location: str, with_payloads: bool) -> DataFrame:
     """The records as they stand. Each file is streamed by a task, whatever its size."""
-    workers.ship_library(spark)
+    workers.prepare_workers(spark)
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,11 +13,20 @@ from pyspark.sql import SparkSession
 
 from moodmill.storage import folders
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 _supplied = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the session's Python workers import the library, even where it isn't installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the session's Python workers import the library, even where it isn't installed.
+
+    Unless the session has chosen a size for their batches, they are kept small from now on. Whole
+    documents fill batches to the limit, and the JVM and the worker each hold several copies of one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
         return

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from moodmill.llm import embedding_dedup, queries
 from moodmill.llm.cluster_shards import deal_into_shards
 from moodmill.llm.embedding_dedup import GraphSettings, group_near_vectors
-from moodmill.llm.workers import ship_library
+from moodmill.llm.workers import prepare_workers
 from tests.llm.samples import cluttered, component_numbers, in_order
 from tests.support import frame, read_rows, tuples
 
@@ -53,7 +53,7 @@ def test_links_are_true_and_nearly_all_are_found(spark):
 
 def test_shards_are_bounded_even_for_parallel_vectors(spark, without_broadcasts):
     vectors = [[float(n), 0.0] for n in range(1, 400)] + [[-1.0, float(n)] for n in range(20)]
-    ship_library(spark)
+    prepare_workers(spark)
     points = frame(spark, "point bigint, vector array<float>", enumerate(vectors))
     members = deal_into_shards(points, shard_size=100, overlap=2)
     assert members.groupBy("shard").count().agg(F.max("count")).first()[0] <= 100

@@ -69,7 +69,7 @@ def test_the_trie_join_finds_each_close_pair_once(budget):
 def test_crowded_subtrees_are_split_and_no_link_is_lost(spark):
     values = swarm(600)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    simhash.ship_library(spark)
+    simhash.prepare_workers(spark)
     leaves = simhash._bounded_subtrees(frame(spark, "fingerprint bigint", zip(signed)), 2, 40)
     assert leaves.rows.groupBy("mask", "prefix").count().agg(F.max("count")).first()[0] <= 40
     edges = [map(signed.index, edge) for edge in simhash._join_tries(leaves, 2, 40).collect()]
