@@ -19,6 +19,7 @@ from moodmill.llm.hamming_trie import BITS, close_pairs
 from moodmill.llm.tables import (
     Stored,
     bucket_count,
+    dealt_in_turn,
     document_key,
     one_row_per_key,
     store,
@@ -146,5 +147,6 @@ def _join_tries(leaves: Stored, max_distance: int, max_leaves: int) -> DataFrame
         return pa.table([values[ends] for ends in forest.edges()], ["one", "other"])
 
     buckets = bucket_count(leaves.rows.sparkSession, leaves.count, max(max_leaves, MAX_LEAVES))
-    dealt = leaves.rows.withColumn("bucket", F.pmod(F.xxhash64(*_SUBTREE), F.lit(buckets)))
-    return dealt.groupBy("bucket").applyInArrow(join, "one bigint, other bigint")
+    bucket = F.pmod(F.xxhash64(*_SUBTREE), F.lit(buckets)).cast("int")
+    dealt = dealt_in_turn(leaves.rows.withColumn("bucket", bucket), "bucket")
+    return dealt.applyInArrow(join, "one bigint, other bigint")

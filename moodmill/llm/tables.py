@@ -4,7 +4,15 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession, Window, WindowSpec
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    GroupedData,
+    PandasCogroupedOps,
+    SparkSession,
+    Window,
+    WindowSpec,
+)
 from pyspark.sql import functions as F
 
 from moodmill.operators.joins import fits_broadcast, table_bytes
@@ -77,7 +85,19 @@ def cogrouped(left: DataFrame, right: DataFrame, *key: str) -> PandasCogroupedOp
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets for none to expect over `per_bucket` of `total`, and for all partitions."""
-    return max(math.ceil(total / per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(math.ceil(total / per_bucket), _partitions(spark))
+
+
+def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by an integer `number`, giving the tasks one group after the other.
+
+    Where there are few groups per task, hashing would give some tasks several and others none.
+    """
+    return rows.repartitionById(_partitions(rows.sparkSession), number).groupBy(number)
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_totals_before(
@@ -85,20 +105,21 @@ def with_totals_before(
 ) -> DataFrame:
     """Add, under each name, the sum of its amount over all rows that come earlier in `order`.
 
-    The rows are sorted into ranges, and each range is summed up by itself. Only the ranges' totals,
-    one row per partition, meet in one place. `order` must leave no ties.
+    The rows are sorted into ranges, and each range is summed up by a task of its own. Only the
+    ranges' totals, one row per partition, meet in one place. `order` must leave no ties.
     """
     ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranges = store(ranges.withColumns(amounts)).rows
+    ranges = store(ranges.withColumns(amounts), last=F.zeroifnull(F.max("_range")))
 
     def before(name: str, window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
-    totals = ranges.groupBy("_range").agg(*(F.sum(name).alias(name) for name in amounts))
+    totals = ranges.rows.groupBy("_range").agg(*(F.sum(name).alias(name) for name in amounts))
     offsets = totals.select(
         "_range", *(before(name, Window.orderBy("_range")).alias(f"_{name}") for name in amounts)
     )
     within = Window.partitionBy("_range").orderBy(*order)
-    return ranges.join(F.broadcast(offsets), "_range").select(
+    apart = ranges.rows.repartitionById(ranges.figures["last"] + 1, "_range")
+    return apart.join(F.broadcast(offsets), "_range").select(
         *rows.columns, *((F.col(f"_{name}") + before(name, within)).alias(name) for name in amounts)
     )
