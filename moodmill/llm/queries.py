@@ -93,14 +93,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
-originals AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000
-                   THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+ranked AS (
+    SELECT *, first_value(page_id) OVER same_payload AS original,
+           strlen(payload) >= 1000 AND row_number() OVER same_payload > 1 AS is_revisit
     FROM payloads
+    WINDOW same_payload AS (PARTITION BY payload ORDER BY page_id DESC NULLS LAST)
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
-FROM originals
+       CASE WHEN is_revisit THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN is_revisit THEN original END AS refers_to
+FROM ranked
 """
 
 

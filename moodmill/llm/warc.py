@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from moodmill.llm import warc_records, workers
 from moodmill.llm.arrays import text_slices
-from moodmill.llm.tables import store, whole_text
+from moodmill.llm.tables import Stored, store, whole_text
 from moodmill.storage import folders
 from moodmill.storage.runs import Run, find_run, publish
 
@@ -53,9 +53,9 @@ def write_archives(
     holds the folder ``archives`` and the table ``files``, which lists the valid ones.
 
     Null html is an empty payload, and none is cut. A null id is the smallest and has no header.
-    Equal ids are ordered by URL, and a row that is repeated whole is written as often. A null URL
-    is ``about:blank``, and white space in one is percent-encoded. Other columns are ignored, and
-    an empty table gives no files.
+    Equal ids are ordered by URL, and if the response's row is repeated whole, its repeats revisit
+    it. A null URL is ``about:blank``, and white space in one is percent-encoded. Other columns are
+    ignored, and an empty table gives no files.
     """
     spark = pages.sparkSession
     workers.prepare_workers(spark)
@@ -126,16 +126,39 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     described = described.withColumns(
         {"digest": F.unhex(F.sha1("payload")), "size": F.length("payload")}
     )
-    repeated = (
-        described.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.max("page").alias("original"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-        .drop("count")
-    )
+    repeated = _repeated_payloads(described.where(F.col("size") >= min_revisit_bytes))
     is_response = F.isnull("original") | (F.col("original") == F.col("page"))
-    planned = described.join(store(repeated).lookup, "digest", "left")
-    return planned.withColumn("payload", F.when(is_response, F.col("payload")))
+    planned = described.join(repeated.lookup, "digest", "left")
+    planned = planned.withColumn("payload", F.when(is_response, F.col("payload")))
+    if repeated.figures["ties"]:
+        is_rival = F.col("is_tied").eqNullSafe(True) & is_response
+        planned = planned.where(~is_rival).unionByName(_break_ties(planned.where(is_rival)))
+    return planned.drop("is_tied")
+
+
+def _repeated_payloads(described: DataFrame) -> Stored:
+    """Each ``digest`` that several rows have, its ``original`` page, and whether that ``is_tied``.
+
+    It is if the first and the last of the rows with that page are not the same row.
+    """
+    row_no = F.col("row_no")
+    headers = described.select("digest", "page", F.monotonically_increasing_id().alias("row_no"))
+    first, last = (F.max(F.struct("page", order.alias("order"))) for order in (-row_no, row_no))
+    groups = headers.groupBy("digest").agg(
+        last["page"].alias("original"),
+        (last["order"] != -first["order"]).alias("is_tied"),
+        F.count("*").alias("count"),
+    )
+    return store(groups.where(F.col("count") > 1).drop("count"), ties=F.count_if("is_tied"))
+
+
+def _break_ties(rivals: DataFrame) -> DataFrame:
+    """Leave the payload to one of each set of equal rows. They are stored to tell them apart."""
+    rivals = store(rivals.withColumn("row_no", F.monotonically_increasing_id())).rows
+    winners = store(rivals.groupBy("digest").agg(F.min("row_no").alias("winner")))
+    payload = F.when(F.col("row_no") == F.col("winner"), F.col("payload"))
+    settled = rivals.join(winners.lookup, "digest").withColumn("payload", payload)
+    return settled.drop("row_no", "winner")
 
 
 class _Writer:

@@ -32,6 +32,18 @@ def test_the_query_matches_its_sql(spark, small_dir, tmp_path, without_broadcast
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("page_id", [7, None])
+def test_a_row_that_is_repeated_whole_has_one_response(spark, tmp_path, page_id):
+    pages = [(page_id, "u", BIG)] * 9 + [(1, "u", "small")] * 2 + [(2, "u", IMITATION)]
+    frame(spark, PAGES, pages).repartition(3).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = run_sql(tmp_path, queries.ARCHIVED_PAGES_SQL)
+    assert expected["record_type"].to_pylist().count("revisit") == 8
+    assert_same_rows(queries.archived_pages(spark, str(tmp_path)), expected)
+    run = warc.write_archives(frame(spark, PAGES, pages), str(tmp_path / "archives"))
+    record_ids = [headers["warc-record-id"] for headers, _ in records_in(run)]
+    assert len(set(record_ids)) == len(record_ids)
+
+
 def test_headers_are_fresh_and_revisits_name_their_responses(spark, tmp_path):
     pages = frame(spark, PAGES, [(n, f"http://example.com/{n}", BIG) for n in range(30)])
     run = warc.write_archives(pages.repartition(2), str(tmp_path), bytes_per_file=2000)
@@ -59,7 +71,7 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     expected += [(200, "about:blank", "x"), (201, "a%20b%0D%0AWARC-Type:%20revisit", "x")]
     assert tuples(warc.read_pages(spark, run.path("archives"))) == in_order(expected)
     tied = warc.read_headers(spark, location).where("page_id = 99 OR page_id IS NULL")
-    kinds = [("a", "revisit", 99), ("b", "response", None), ("b", "response", None)]
+    kinds = [("a", "revisit", 99), ("b", "response", None), ("b", "revisit", 99)]
     assert tuples(tied.select("url", "record_type", "refers_to")) == [*kinds, ("u", "revisit", 99)]
 
 
