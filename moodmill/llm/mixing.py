@@ -78,8 +78,9 @@ def plan_mix(
 
     `weight` is an expression over a ``source`` and its ``rank`` by name, from 0. No target exceeds
     `max_epochs` times the source's words; what one can't take is shared among the others by
-    weight. No document is taken again before all of its source have been, and the mix ends within
-    one document of the budget. The same rows and `seed` give the same mix however they are stored.
+    weight. No document is taken again before all of its source have been. The mix ends within one
+    document of the budget, and each source within one of its own documents of its target. The same
+    rows and `seed` give the same mix however they are stored.
 
     Words end at ASCII white space. A null or blank text has none and is not taken. Null is a
     source like any other, and one without a positive weight gets nothing. Repeated rows and null
@@ -135,7 +136,7 @@ def _by_name() -> Column:
 
 
 def _finish_times(sizes: DataFrame, targets: Stored, max_epochs: int, seed: int) -> DataFrame:
-    """Every copy that could be taken, with its virtual ``finish`` time.
+    """Every copy that starts before its source's target is met, with its virtual ``finish`` time.
 
     All queues are laid end to end and summed up as one, so a large source spreads over many tasks.
     """
@@ -144,9 +145,10 @@ def _finish_times(sizes: DataFrame, targets: Stored, max_epochs: int, seed: int)
     copies = copies.withColumn("draw", F.xxhash64("key", "epoch", F.lit(seed)))
     order = [_by_name(), "epoch", "draw", "key", "row_no"]
     copies = with_totals_before(copies, order, queued=F.col("size"))
-    in_source = F.col("queued") + F.col("size") - F.col("words_before") * max_epochs
+    start = F.col("queued") - F.col("words_before") * max_epochs
+    finish = (start + F.col("size")) / F.col("target")
     return (
         copies.join(targets.lookup, "origin")
-        .where(F.col("target") > 0)
-        .select("key", "row_no", "origin", "size", (in_source / F.col("target")).alias("finish"))
+        .where(start < F.col("target"))
+        .select("key", "row_no", "origin", "size", finish.alias("finish"))
     )

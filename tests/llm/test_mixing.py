@@ -47,7 +47,7 @@ def assert_follows_targets(rows, docs):
     assert all(row.target == pytest.approx(targets[row.source]) for row in rows)
     assert 0 <= 1.5 * sizes.total() - taken.total() < longest
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= longest + 0.01 * target
+        assert abs(taken[source] - target) <= max(row.size for row in rows if row.source == source)
         epochs = {row.taken / row.size for row in rows if row.source == source and row.size}
         assert epochs <= {0, 1} or epochs <= {1, 2}
 
@@ -73,6 +73,14 @@ def test_odd_documents_are_mixed_alike_in_any_layout(spark, without_broadcasts):
     assert tuples(mix.documents().select("doc_id")) == in_order(expected)
 
 
+def test_one_source_s_long_document_does_not_push_another_past_its_target(spark):
+    docs = [(n, "word " * 5, "short") for n in range(400)]
+    docs += [(400 + n, "word " * 1000, "long") for n in range(2)]
+    mix = plan_mix(frame(spark, SOURCED, docs), named_weights({}, default=1), budget_share=0.75)
+    taken = mix.report().groupBy("source").sum("taken")
+    assert tuples(taken) == [("long", 1000), ("short", 1500)]
+
+
 def test_every_prefix_of_the_order_is_fair(spark):
     docs = frame(spark, SOURCED, [*sourced_documents(), (903, prose(903, 60_000), "unwanted")])
     mix = plan_mix(docs, named_weights({"hot": 3, None: 1}), budget_share=0.1, max_epochs=3)
