@@ -9,7 +9,7 @@ import lzma
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -33,6 +33,10 @@ READABLE = "readable"
 UNREADABLE = "unreadable"
 
 _BLOCK_BYTES = 1 << 20
+
+# Members of up to this size in all are kept while their archive is checked, not inflated again.
+_HELD_BYTES = 16 << 20
+
 _BLOCKS = pa.schema(
     {
         "archive_id": pa.int64(),
@@ -58,22 +62,36 @@ _DAMAGE = (
 )
 
 
-def _open_intact(content: bytes) -> zipfile.ZipFile | None:
-    """The archive, if every member passes its checksum: a damaged one must yield no line."""
+def _blocks(file_name: str, content: bytes, member_prefix: str) -> Iterator[dict]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        return archive if archive.testzip() is None else None
+        status, blocks = READABLE, _checked_blocks(content, member_prefix)
     except _DAMAGE:
-        return None
+        status, blocks = UNREADABLE, ()
+    yield {"status": status, "file_name": file_name}
+    yield from blocks
 
 
-def _blocks(file_name: str, content: bytes, member_prefix: str) -> Iterator[dict]:
-    archive = _open_intact(content)
-    yield {"status": READABLE if archive else UNREADABLE, "file_name": file_name}
-    for member in archive.infolist() if archive else ():
+def _checked_blocks(content: bytes, member_prefix: str) -> Iterable[dict]:
+    """The blocks, once every member has passed its checksum: a damaged archive yields no line."""
+
+    def is_wanted(member: zipfile.ZipInfo) -> bool:
+        return member.filename.startswith(member_prefix) and member.filename.endswith(".csv")
+
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    wanted = list(filter(is_wanted, archive.infolist()))
+    is_held = sum(member.file_size for member in wanted) <= _HELD_BYTES
+    for member in archive.infolist():
+        if not (is_held and is_wanted(member)):
+            with archive.open(member) as stream:
+                while stream.read(_BLOCK_BYTES):
+                    pass
+    blocks = _member_blocks(archive, wanted)
+    return list(blocks) if is_held else blocks
+
+
+def _member_blocks(archive: zipfile.ZipFile, members: list[zipfile.ZipInfo]) -> Iterator[dict]:
+    for member in members:
         name = member.filename
-        if not (name.startswith(member_prefix) and name.endswith(".csv")):
-            continue
         yield {"status": MEMBER, "member_name": name, "n_bytes": member.file_size}
         with archive.open(member) as stream:
             line_no = 1

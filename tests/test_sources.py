@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 
 import pytest
@@ -52,6 +53,19 @@ def test_lines_keep_their_numbers_across_the_blocks_of_a_large_member(spark):
     assert tuples(found) == [(30_000, 1_000_000)]
 
 
+@pytest.mark.parametrize("size", [10, 17 << 20], ids=["held", "inflated again"])
+def test_a_wrong_checksum_on_any_member_spoils_the_whole_archive(spark, size):
+    members = {"a.csv": f"4,1,d,q,u,{'x' * size}\n", "b.csv": "0,2,d,q,u,y\n", "notes.txt": "z"}
+    intact = zipped(members)
+    # Made up for the test: each copy has one member's checksum deliberately corrupted.
+    checksums = (zlib.crc32(text.encode()).to_bytes(4, "little") for text in members.values())
+    contents = [intact, *(intact.replace(checksum, b"\0\0\0\0") for checksum in checksums)]
+    rows = frame(spark, schemas.ARCHIVES, [(n, "x.zip", each) for n, each in enumerate(contents)])
+    found = unpack(rows).where("status != 'member'").select("archive_id", "status")
+    spoilt = [(n, "unreadable") for n in (1, 2, 3)]
+    assert tuples(found) == [(0, "good"), (0, "good"), (0, "readable"), *spoilt]
+
+
 def test_zip_files_on_disk_are_loaded_and_damaged_ones_reported(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.zip").write_bytes(zipped({"test.csv": "4,1,d,q,u,café\nbad\n"}))
