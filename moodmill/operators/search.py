@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.text import holds_keyword
+from moodmill.operators.joins import fits_broadcast
+from moodmill.storage.runs import scratch_run
+
+_BYTES_PER_ID = 24
 
 
 def check_keyword(keyword: str | None) -> str:
@@ -22,21 +26,33 @@ def current_posts(deliveries: DataFrame, condition: Column) -> DataFrame:
     A delivery that fails the condition still hides earlier ones, but only its id and its
     ``arrival_id`` are shuffled for that.
     """
-    content = F.struct(*(name for name in deliveries.columns if name != "tweet_id"))
-    return (
-        deliveries.where(F.col("tweet_id").isNotNull())
-        .select("tweet_id", "arrival_id", F.when(condition, content).alias("content"))
-        .groupBy("tweet_id")
-        .agg(F.max_by("content", "arrival_id").alias("content"))
-        .where(F.col("content").isNotNull())
-        .select("tweet_id", "content.*")
-    )
+    return _latest_matches(_mark_matches(deliveries, condition))
 
 
 def search(deliveries: DataFrame, keyword: str, size: int = 100, language: str = "en") -> DataFrame:
-    """The `size` newest posts in `language` that hold `keyword` as a whole word."""
+    """The `size` newest posts in `language` that hold `keyword` as a whole word.
+
+    Few deliveries match, so only the ids of those that do are searched for their latest.
+    """
+    spark = deliveries.sparkSession
     wanted = (F.col("lang") == language) & holds_keyword(F.col("tweet"), check_keyword(keyword))
-    return current_posts(deliveries, wanted).orderBy(F.desc("tweet_id")).limit(size)
+    scratch = scratch_run(spark)
+    marked = scratch.write_table("marked", _mark_matches(deliveries, wanted), n=F.count("content"))
+    if fits_broadcast(spark, scratch.summary["n"] * _BYTES_PER_ID):
+        ids = marked.where(F.col("content").isNotNull()).select("tweet_id")
+        marked = marked.join(F.broadcast(ids), "tweet_id", "left_semi")
+    return _latest_matches(marked).orderBy(F.desc("tweet_id")).limit(size)
+
+
+def _mark_matches(deliveries: DataFrame, condition: Column) -> DataFrame:
+    content = F.struct(*(name for name in deliveries.columns if name != "tweet_id"))
+    with_ids = deliveries.where(F.col("tweet_id").isNotNull())
+    return with_ids.select("tweet_id", "arrival_id", F.when(condition, content).alias("content"))
+
+
+def _latest_matches(marked: DataFrame) -> DataFrame:
+    latest = marked.groupBy("tweet_id").agg(F.max_by("content", "arrival_id").alias("content"))
+    return latest.where(F.col("content").isNotNull()).select("tweet_id", "content.*")
 
 
 @dataclass(frozen=True)

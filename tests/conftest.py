@@ -6,6 +6,7 @@ import pytest
 from moodmill.operators.joins import BROADCAST_LIMIT_SETTING
 from moodmill.plans.data_folder import saved_hashed_model, saved_word_model
 from moodmill.session import build_session, default_settings
+from moodmill.storage.runs import Run
 from tests import brute_force
 from tests.odd_rows import write_with_odd_rows
 from tests.support import read_rows
@@ -74,3 +75,16 @@ def without_broadcasts(spark):
     limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with default_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all the tables that are written during the test."""
+    plans, write_table = [], Run.write_table
+
+    def record(run, name, rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_table(run, name, rows, **options)
+
+    monkeypatch.setattr(Run, "write_table", record)
+    return plans

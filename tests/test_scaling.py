@@ -57,11 +57,19 @@ def test_text_is_cleaned_once_and_nothing_is_cross_joined(spark, data_dir, query
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "Python" not in plan
 
 
-def test_lines_are_parsed_once(spark, data_dir):
-    assert plan_of(feed.search_posts(spark, data_dir)).count("from_json") == 1
+def test_lines_are_parsed_once(spark, data_dir, written_plans):
+    last_plan = plan_of(feed.search_posts(spark, data_dir))
+    assert "".join([*written_plans, last_plan]).count("from_json") == 1
     assert plan_of(ratings.movie_average_ratings(spark, data_dir)).count("$1 $2 $3") == 1
 
 
+def test_a_search_groups_only_the_ids_that_match_and_finds_the_same(spark, data_dir, request):
+    narrowed = feed.search_posts(spark, data_dir)
+    assert "LeftSemi" in plan_of(narrowed).rpartition("partial_max_by")[2]
+    request.getfixturevalue("without_broadcasts")
+    assert tuples(narrowed) == tuples(feed.search_posts(spark, data_dir)) != []
+
+
 def test_filters_and_limits_reach_the_scan(spark, data_dir):
     assert "EqualTo(address" in plan_of(customers.find_customers_by_address(spark, data_dir))
     assert "TakeOrderedAndProject" in plan_of(customers.limit_customers(spark, data_dir))
