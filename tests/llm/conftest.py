@@ -1,7 +1,6 @@
 import pytest
 from tokenizers import Tokenizer
 
-from moodmill.llm import tables
 from moodmill.llm.pieces import read_tokenizer
 
 
@@ -13,16 +12,3 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.from_str(read_tokenizer(None))
-
-
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all the tables that are written during the test."""
-    plans, write_table = [], tables.Run.write_table
-
-    def record(run, name, rows, **options):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return write_table(run, name, rows, **options)
-
-    monkeypatch.setattr(tables.Run, "write_table", record)
-    return plans
