@@ -6,6 +6,8 @@ reads this block first they lie in the same subtree. A subtree that is still too
 in the same way by its remaining bits, so no link is lost and no task's share is unbounded.
 """
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -34,6 +36,10 @@ MAX_LEAVES = 100_000
 _HASH_SEED = 42
 _SUBTREE = ["mask", "prefix"]
 
+# A word takes over a hundred bytes while it is counted, so a long text is read in stretches.
+_STRETCH_BYTES = 1 << 16
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -93,11 +99,27 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_leaves:
 
 
 def _fingerprint(content: bytes, shingle_words: int) -> int:
-    words = content.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
+    votes, total = np.zeros(BITS, np.uint32), 0
+    for shingles in _shingles(content, shingle_words):
+        digests = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
+        bits = np.unpackbits(np.fromiter(digests, ">u8").view(np.uint8)).reshape(-1, BITS)
+        votes += bits.sum(axis=0, dtype=np.uint32)
+        total += len(bits)
+    return int.from_bytes(np.packbits(votes > total // 2).tobytes(), signed=True)
+
+
+def _shingles(content: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, in one batch for each stretch of it."""
+    words, start, is_short = [], 0, True
+    while start < len(content):
+        gap = _WHITE_SPACE.search(content, start + _STRETCH_BYTES)
+        end = gap.end() if gap else len(content)
+        words, start = words + content[start:end].lower().split(), end
+        if len(words) >= size:
+            yield zip(*(words[skipped:] for skipped in range(size)))
+            words, is_short = words[len(words) - size + 1 :], False
+    if is_short and words:
+        yield [words]
 
 
 def _longer_masks(mask: Column, blocks: int) -> Column:

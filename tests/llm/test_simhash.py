@@ -58,6 +58,14 @@ def drifting_documents():
     return docs
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 300])
+def test_a_fingerprint_does_not_depend_on_how_its_text_is_cut(monkeypatch, stretch_bytes):
+    monkeypatch.setattr(simhash, "_STRETCH_BYTES", stretch_bytes)
+    texts = ["", " \n ", "A", "  a \t\t B  ", "a b c", "a b c d  ", "x" * 999, prose(0, 500)]
+    for text in texts:
+        assert simhash._fingerprint(text.encode(), 3) % 2**64 == fingerprint(text)
+
+
 @pytest.mark.parametrize("budget", [0, 1, 2, 4])
 def test_the_trie_join_finds_each_close_pair_once(budget):
     values = swarm(500)
