@@ -3,10 +3,14 @@
 import os
 import tempfile
 import uuid
-from contextlib import closing, suppress
+from collections.abc import Iterator
+from contextlib import closing, contextmanager, suppress
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -116,10 +120,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that all executors share and that lasts until the application ends.
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """Make a new folder that all executors share and that goes when the application ends.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
+    Inside `short_lived_scratch` it goes sooner, unless it is `lasting`. It lies under
+    ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -128,7 +133,24 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(_made_temporary(spark, tempfile.mkdtemp(prefix="moodmill-")))
         shared = context.getCheckpointDir()
-    return _made_temporary(spark, f"{shared.rstrip('/')}/moodmill-{uuid.uuid4().hex}")
+    folder = _made_temporary(spark, f"{shared.rstrip('/')}/moodmill-{uuid.uuid4().hex}")
+    if not lasting:
+        _short_lived.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that it made. Write its results elsewhere."""
+    made = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            system, target = _locate(spark, folder)
+            system.delete(target, True)
 
 
 def _made_temporary(spark: SparkSession, folder: str) -> str:

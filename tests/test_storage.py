@@ -53,6 +53,15 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+def test_short_lived_scratch_removes_only_what_its_block_made(spark):
+    before = folders.scratch_folder(spark)
+    with folders.short_lived_scratch(spark):
+        made, lasting = folders.scratch_folder(spark), folders.scratch_folder(spark, lasting=True)
+        folders.write_text(spark, f"{made}/file", "text")
+    paths = before, made, lasting, folders.scratch_folder(spark)
+    assert [folders.is_folder(spark, path) for path in paths] == [True, False, True, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
