@@ -34,7 +34,9 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{folders.scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex[:8]}.zip"
+    # An executor that replaces a lost one fetches the file when it starts.
+    folder = folders.scratch_folder(spark, lasting=True)
+    path = f"{folder}/{package.name}-{uuid.uuid4().hex[:8]}.zip"
     folders.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(folders.as_uri(spark, path))
     _supplied.add(spark.sparkContext)
