@@ -8,6 +8,7 @@ what becomes of nulls, empty and long texts and repeated rows. An empty table gi
 """
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from moodmill.llm.queries import fit_quality_model, read_table, standard_mix
 from moodmill.llm.tables import store
 from moodmill.operators.rows import spread
 from moodmill.session import build_session
-from moodmill.storage.runs import publish
+from moodmill.storage.folders import scratch_folder, short_lived_scratch
+from moodmill.storage.runs import Run, find_run, publish
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,26 +68,40 @@ STAGES = [
 ]
 
 
+def publish_stages(spark: SparkSession, data_dir: str, output: str) -> list[Run]:
+    """Publish each stage's result as the table ``rows`` under its name in `output`.
+
+    A stage reads its predecessor's table, and its own intermediate tables go once it is written.
+    If the job stops, running it again takes over the finished stages, so use a new `output` when
+    the tables in `data_dir` have changed.
+    """
+    docs, origin, results = read_table(spark, data_dir, "documents"), data_dir, []
+    for name, stage in STAGES:
+        location, tag = f"{output}/{name}", hashlib.sha256(origin.encode()).hexdigest()
+        result = find_run(spark, location, tag)
+        if result is None:
+            with publish(spark, location, tag=tag) as result, short_lived_scratch(spark):
+                result.summary["rows"] = store(stage(spark, docs, data_dir), result).count
+        docs, origin = spark.read.parquet(result.path("rows")), result.folder
+        results.append(result)
+    return results
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads its predecessor's rows as Parquet."""
-    docs = read_table(spark, data_dir, "documents")
-    *earlier, last = (stage for _, stage in STAGES)
-    for stage in earlier:
-        docs = store(stage(spark, docs, data_dir)).rows
-    return last(spark, docs, data_dir)
+    """Apply the stages to the folder's documents in scratch space, and give the last one's rows."""
+    results = publish_stages(spark, data_dir, scratch_folder(spark))
+    return spark.read.parquet(results[-1].path("rows"))
 
 
 def main() -> None:
-    """Run the pipeline and publish its rows as the table ``tokens``."""
+    """Run or resume the pipeline, and print how many rows each stage left and where they are."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="where to publish the result")
+    parser.add_argument("output", help="where to publish the results of the stages")
     options = parser.parse_args()
     spark = build_session("corpus pipeline")
-    with publish(spark, options.output) as output:
-        totals = {"n_rows": F.count("*"), "n_tokens": F.sum("n_tokens")}
-        output.write_table("tokens", run(spark, options.data_dir), **totals)
-    print(output.folder, output.summary)
+    for result in publish_stages(spark, options.data_dir, options.output):
+        print(result.summary["rows"], result.path("rows"))
 
 
 if __name__ == "__main__":
