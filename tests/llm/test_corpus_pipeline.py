@@ -1,8 +1,11 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from moodmill.llm.queries import read_table
 from moodmill.llm.tables import store
+from moodmill.storage import folders
 from tests.llm.samples import cluttered, odd_documents
 from tests.support import add_file, arrow_table, read_rows
 
@@ -42,6 +45,26 @@ def test_every_stage_s_decisions_take_effect(spark, medium_dir, tokenizer):
     assert Counter(tuple(row.token_ids) for row in encoded if row.is_lossless) == expected
 
 
+def test_a_stopped_job_resumes_and_frees_its_scratch_space(spark, small_dir, tmp_path, monkeypatch):
+    calls, scratch = [], []
+
+    def halve(spark, docs, data_dir):
+        calls.append(docs.count())
+        scratch.append(folders.scratch_folder(spark))
+        if len(calls) == 2:
+            raise InterruptedError
+        return store(docs.limit(calls[-1] // 2)).rows
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish_stages(spark, small_dir, str(tmp_path))
+    results = corpus_pipeline.publish_stages(spark, small_dir, str(tmp_path))
+    total = len(read_rows(small_dir, "documents"))
+    assert calls == [total, total // 2, total // 2]
+    assert [result.summary["rows"] for result in results] == [total // 2, total // 4]
+    assert not any(folders.is_folder(spark, folder) for folder in scratch)
+
+
 def test_an_empty_table_gives_an_empty_one(spark, small_dir, tmp_path):
     add_file(tmp_path / "documents.parquet", arrow_table(SCHEMA, []))
     read_table(spark, small_dir, "labels").write.parquet(str(tmp_path / "labels.parquet"))
