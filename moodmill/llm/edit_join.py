@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.edit_distance import characters, common_start, is_within_edits
+from moodmill.llm.edit_sketches import may_be_near, with_sketches
 from moodmill.llm.tables import bind, store
 
 # Segment widths keep this many leading bits, so that neighbouring lengths share an index.
@@ -70,7 +71,7 @@ def near_copies(keys: DataFrame, lines: DataFrame, max_edits: int, crowd: int) -
     Only if none of those matches does it meet the others.
     """
     suspects = lines.join(store(_shared_buckets(keys, max_edits)).lookup, "place")
-    suspects = store(_sketched(suspects.dropDuplicates(["place"]), max_edits)).rows
+    suspects = store(with_sketches(suspects.dropDuplicates(["place"]), max_edits)).rows
     entries = suspects.withColumn("bucket", F.explode("probed")).select(
         "bucket",
         F.array_contains("indexed", F.col("bucket")).alias("is_indexed"),
@@ -109,28 +110,6 @@ def _shared_buckets(keys: DataFrame, max_edits: int) -> DataFrame:
     return hits.groupBy("place").agg(F.collect_set("bucket").alias("probed"), indexed)
 
 
-def _sketched(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Add two summaries by which most pairs that are too far apart can be told cheaply.
-
-    The ``sketch`` has a line's place, its length, and 64 parities of its character pairs. For its
-    ``readings``, deal the alphabet into ``2 * max_edits + 1`` classes. An edit touches at most two,
-    so a line and its near copy read the same in the characters of some class.
-    """
-    codes, n_classes, one = F.col("codes"), 2 * max_edits + 1, F.lit(1).cast("bigint")
-    readings = F.transform(
-        F.sequence(F.lit(0), F.lit(n_classes - 1)),
-        lambda n: F.hash(n, F.filter(codes, lambda code: code % n_classes == n)),
-    )
-    pair_bits = F.transform(
-        codes, lambda code, i: F.call_function("shiftleft", one, F.hash(code, F.get(codes, i + 1)))
-    )
-    parities = F.aggregate(pair_bits, one - 1, lambda total, bit: total.bitwiseXOR(bit))
-    sketch = F.struct("place", F.array_size(codes).alias("length"), parities.alias("parities"))
-    code_points = F.transform(characters(F.col("line")), lambda character: F.ascii(character))
-    coded = suspects.withColumn("codes", code_points)
-    return coded.withColumns({"sketch": sketch, "readings": readings}).drop("codes")
-
-
 def _partition_crowds(entries: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     """Split the buckets that index more than `crowd` lines, as those of one template do.
 
@@ -198,14 +177,12 @@ def _verify(meetings: DataFrame, suspects: DataFrame, max_edits: int) -> DataFra
     """The places of those lines that match an ``earlier`` line they meet.
 
     The cheap tests become part of the join that `meetings` ends in, so other pairs never leave it.
-    An edit takes away at most two character pairs and brings at most two.
     """
     own, earlier = F.col("sketch"), F.col("earlier")
-    pairs = meetings.where(
-        (F.bit_count(own["parities"].bitwiseXOR(earlier["parities"])) <= 4 * max_edits)
-        & (F.abs(own["length"] - earlier["length"]) <= max_edits)
-        & (earlier["place"] < own["place"])
-    ).select(own["place"].alias("later_place"), earlier["place"].alias("earlier_place"))
+    is_candidate = may_be_near(own, earlier, max_edits) & (earlier["place"] < own["place"])
+    pairs = meetings.where(is_candidate).select(
+        own["place"].alias("later_place"), earlier["place"].alias("earlier_place")
+    )
     texts = suspects.select("place", "line")
     pairs = pairs.distinct().join(texts.toDF("earlier_place", "earlier_line"), "earlier_place")
     is_near = is_within_edits(F.col("line"), F.col("earlier_line"), max_edits)

@@ -1,5 +1,6 @@
 import random
 import re
+import string
 from functools import cache
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm import queries
 from moodmill.llm.edit_distance import is_within_edits
+from moodmill.llm.edit_sketches import may_be_near, with_sketches
 from moodmill.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from tests.llm.samples import DOCUMENTS, cluttered, in_order, odd_documents, prose
 from tests.support import frame, read_rows, tuples
@@ -74,6 +76,33 @@ def test_the_banded_distance_matches_brute_force(spark, edits):
     assert tuples(found) == sorted((*pair, is_near(*pair, edits)) for pair in pairs)
 
 
+def passed_by_sketches(spark, pairs, edits):
+    sides = [frame(spark, "place int, line string", enumerate(lines)) for lines in zip(*pairs)]
+    one, other = (with_sketches(side, edits) for side in sides)
+    passes = may_be_near(one.sketch, other.sketch, edits)
+    passes &= F.arrays_overlap(one.readings, other.readings)
+    return {pairs[row.place] for row in one.join(other, "place").where(passes).collect()}
+
+
+@pytest.mark.parametrize("edits", [1, 2, 5])
+def test_sketches_pass_every_near_pair(spark, edits):
+    chance = random.Random(edits)
+    texts = [prose(seed, chance.randint(1, 12)) for seed in range(1500)]
+    pairs = [(text, edited(chance, text, edits)) for text in texts]
+    assert passed_by_sketches(spark, pairs, edits) == set(pairs)
+
+
+def test_sketches_rule_out_most_lines_that_differ_in_two_places(spark):
+    chance, line = random.Random(0), prose(0, 40)
+
+    def variant():
+        at = chance.randrange(len(line))
+        return line[:at] + "".join(chance.choices(string.ascii_lowercase, k=4)) + line[at:]
+
+    pairs = [(variant(), variant()) for _ in range(2000)]
+    assert len(passed_by_sketches(spark, pairs, 2)) < 0.05 * len(pairs)
+
+
 @pytest.mark.parametrize("edits", [1, 3])
 def test_other_thresholds_match_brute_force(spark, edits):
     docs = documents_with_near_lines(edits)
