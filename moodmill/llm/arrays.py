@@ -22,13 +22,13 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts, each a few megabytes plus at most one text.
+def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts, each of `slice_bytes` plus at most one text.
 
     Arrow holds on to freed memory, so that is handed back to the system after each run.
     """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _SLICE_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // slice_bytes, prepend=-1)).tolist()
     for start, end in pairwise([*starts, len(texts)]):
         yield slice(start, end)
         pa.default_memory_pool().release_unused()

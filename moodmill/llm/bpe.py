@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding of whole columns, without a shuffle.
 
-Each task gathers the distinct words of a few megabytes of text and encodes those that it hasn't
+Each task gathers the distinct words of about a megabyte of text and encodes those that it hasn't
 seen yet in one walk over their trie. The results equal those of the ``tokenizers`` library without
 added special tokens, truncation or padding. That library is asked only where words end.
 """
@@ -35,6 +35,10 @@ _ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 _UNSUPPORTED_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
+# A worker holds the merge tables as Python objects, so it has less room for texts and known words.
+_SLICE_BYTES = 1 << 20
+_CACHE_BYTES = 20 << 20
+
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add the ``token_ids`` of each row's ``text``, in place of any column of that name.
@@ -108,11 +112,11 @@ class _Codec:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._find_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._pieces = PieceEncoder(definition, self._encode_pieces)
+        self._pieces = PieceEncoder(definition, self._encode_pieces, _CACHE_BYTES)
 
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         for texts in batches:
-            for rows in text_slices(texts):
+            for rows in text_slices(texts, _SLICE_BYTES):
                 yield list_array(*self._pieces.encode(texts[rows]))
 
     def decode(self, lists: pa.Array) -> pa.StringArray:

@@ -63,12 +63,18 @@ class PieceEncoder:
     """Encodes batches of texts with `encode_pieces`, which only gets pieces that are new to it.
 
     It gets them sorted, and returns their token ids. A tokenizer with another way of splitting
-    gets whole texts. The cache has a fixed size in bytes.
+    gets whole texts. The cache is halved whenever it exceeds `cache_bytes`.
     """
 
-    def __init__(self, definition: dict, encode_pieces: Callable[[list[str]], list[Sequence[int]]]):
+    def __init__(
+        self,
+        definition: dict,
+        encode_pieces: Callable[[list[str]], list[Sequence[int]]],
+        cache_bytes: int = _CACHE_BYTES,
+    ):
         self._boundaries = _boundaries(definition)
         self._encode_pieces = encode_pieces
+        self._cache_bytes = cache_bytes
         self._pieces = self._encodings = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +89,7 @@ class PieceEncoder:
         return ids.view(np.int32), starts[np.searchsorted(cuts, offsets)] // 4
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        while self._pieces.nbytes + self._encodings.nbytes > _CACHE_BYTES:
+        while self._pieces.nbytes + self._encodings.nbytes > self._cache_bytes:
             # Frequent pieces turn up early, so the older half is the one worth keeping.
             half = len(self._pieces) // 2
             self._pieces, self._encodings = self._pieces[:half], self._encodings[:half]
