@@ -37,6 +37,7 @@ _AUDITED_ROWS_AT_ONCE = 1024
 # A search passes through points this far below the threshold, as links may lie behind them.
 _SLACK = 0.03
 
+_DIGESTS = ["digest", "second_digest"]
 _FINDINGS = "point bigint, n_links bigint, linked_to bigint, shard bigint, entry bigint"
 
 
@@ -80,9 +81,7 @@ def group_near_vectors(
         raise ValueError("the threshold must be above 0 and at most 1")
     prepare_workers(embeddings.sparkSession)
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
-    distinct = rows.where(_is_usable()).groupBy("vector").agg(F.count("*").alias("copies"))
-    shuffled = [F.xxhash64("vector"), "vector"]
-    points = store(with_totals_before(distinct, shuffled, point=F.lit(1))).rows
+    members, points = _number_points(rows)
 
     for _ in range(_ATTEMPTS):
         findings = _search(_build_graph(points, settings), threshold, settings)
@@ -91,7 +90,7 @@ def group_near_vectors(
         log.info("recall %.4f with %s", recall, settings)
         if recall >= settings.min_recall:
             edges = findings.select("point", "linked_to").dropna()
-            return VectorGroups(_describe(rows, points, counts, edges), recall)
+            return VectorGroups(_describe(members, points, counts, edges), recall)
         settings = settings.widened()
     raise RuntimeError(f"the search found only {recall:.1%} of the audited links")
 
@@ -101,6 +100,22 @@ def _is_usable() -> Column:
     return F.coalesce(is_finite & F.exists("vector", lambda value: value != 0), F.lit(False))
 
 
+def _number_points(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows' ids, and each distinct ``vector`` as a ``point`` with its number of ``copies``.
+
+    Both have 128 bits of the vector's hash, null for an unusable one, so that only the hashes
+    travel to number the points and to lead from a point back to its rows.
+    """
+    hashed = rows.withColumn("is_usable", _is_usable()).withColumns(
+        {name: F.when(F.col("is_usable"), F.xxhash64(F.lit(name), "vector")) for name in _DIGESTS}
+    )
+    members = store(hashed.drop("vector")).rows
+    distinct = members.where("is_usable").groupBy(_DIGESTS).agg(F.count("*").alias("copies"))
+    numbers = with_totals_before(distinct, _DIGESTS, point=F.lit(1))
+    vectors = hashed.where("is_usable").select(*_DIGESTS, "vector").dropDuplicates(_DIGESTS)
+    return members, store(vectors.join(numbers, _DIGESTS)).rows
+
+
 def _build_graph(points: DataFrame, settings: GraphSettings) -> DataFrame:
     """Each ``shard``'s points, with their ``home`` and their ``neighbours`` from all shards."""
 
@@ -118,8 +133,10 @@ def _build_graph(points: DataFrame, settings: GraphSettings) -> DataFrame:
     united = lists.groupBy("point").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours"),
         F.max_by("shard", "is_home").alias("home"),
+        F.collect_list("shard").alias("shards"),
     )
-    return store(members.select("point", "shard").join(united, "point").join(points, "point")).rows
+    described = united.join(points.drop(*_DIGESTS), "point")
+    return store(described.withColumn("shard", F.explode("shards")).drop("shards")).rows
 
 
 def _search(graph: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
@@ -131,27 +148,29 @@ def _search(graph: DataFrame, threshold: float, settings: GraphSettings) -> Data
         visitors, nodes = visitors.sort_by("point"), nodes.sort_by("point")
         return _sum_up(visitors, nodes, _hits(visitors, nodes, threshold, settings.beam))
 
-    about = ["point", "vector", "copies", "home"]
-    travellers = graph.where(F.col("shard") == F.col("home")).select(about)
-    visits = graph.select(*about, "shard", F.col("point").alias("entry"))
-    visited, found = visits.select("point", "shard"), []
+    def search_own(nodes: pa.Table) -> pa.Table:
+        return search(nodes.append_column("entry", nodes["point"]), nodes)
+
+    travellers = graph.where(F.col("shard") == F.col("home")).drop("shard", "neighbours")
+    visited = graph.select("point", "shard")
+    found = [store(graph.groupBy("shard").applyInArrow(search_own, _FINDINGS)).rows]
     while True:
-        n_tiles = F.ceil(F.count("*") / settings.shard_size).alias("tiles")
-        tiles = store(visits.groupBy("shard").agg(n_tiles))
-        if not tiles.count and found:
+        calls = found[-1].where(F.col("entry").isNotNull()).groupBy("point", "shard")
+        calls = calls.agg(F.min("entry").alias("entry")).join(visited, visited.columns, "left_anti")
+        calls = store(calls)
+        if not calls.count:
             return reduce(DataFrame.union, found)
+        visited = visited.union(calls.rows.select("point", "shard"))
+
+        n_tiles = F.ceil(F.count("*") / settings.shard_size).alias("tiles")
+        tiles = store(calls.rows.groupBy("shard").agg(n_tiles))
         own_tile = F.pmod(F.xxhash64("point"), F.col("tiles"))
         each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        visitors = visits.join(tiles.lookup, "shard").withColumn("tile", own_tile)
+        visitors = travellers.join(calls.lookup, "point").join(tiles.lookup, "shard")
         nodes = graph.join(tiles.lookup, "shard").withColumn("tile", each_tile)
-        pairs = cogrouped(visitors, nodes, "shard", "tile")
+        pairs = cogrouped(visitors.withColumn("tile", own_tile), nodes, "shard", "tile")
         found.append(store(pairs.applyInArrow(search, _FINDINGS)).rows)
 
-        calls = found[-1].where(F.col("entry").isNotNull()).groupBy("point", "shard")
-        calls = calls.agg(F.min("entry").alias("entry")).join(visited, visited.columns, "left_anti")
-        visits = store(calls.join(travellers, "point")).rows
-        visited = visited.union(visits.select("point", "shard"))
-
 
 def _hits(
     visitors: pa.Table, nodes: pa.Table, threshold: float, beam: int
@@ -245,16 +264,17 @@ def _count_links(probes: pa.Table, others: pa.RecordBatch, threshold: float) ->
     return pa.record_batch({"point": names, "n_true": counts})
 
 
-def _describe(rows: DataFrame, points: DataFrame, counts: DataFrame, edges: DataFrame) -> DataFrame:
+def _describe(
+    members: DataFrame, points: DataFrame, counts: DataFrame, edges: DataFrame
+) -> DataFrame:
     rooted = points.join(connected_components(edges).toDF("point", "root"), "point", "left")
     rooted = rooted.join(counts, "point", "left").select(
-        "vector",
+        *_DIGESTS,
         F.coalesce("root", "point").alias("root"),
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
     )
-    members = rows.where(_is_usable()).join(rooted, "vector").select("vec_id", "n_links", "root")
-    members = store(members).rows
-    names = store(members.groupBy("root").agg(F.min("vec_id").alias("component_id"))).rows
-    linked = members.join(names, "root").drop("root")
-    alone = rows.where(~_is_usable()).select("vec_id", F.lit(0), "vec_id")
+    placed = store(members.join(rooted, _DIGESTS).select("vec_id", "n_links", "root")).rows
+    names = store(placed.groupBy("root").agg(F.min("vec_id").alias("component_id"))).rows
+    linked = placed.join(names, "root").drop("root")
+    alone = members.where(~F.col("is_usable")).select("vec_id", F.lit(0), "vec_id")
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

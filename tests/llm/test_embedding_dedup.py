@@ -71,6 +71,12 @@ def test_odd_vectors_have_defined_results(spark, without_broadcasts):
     assert tuples(groups.rows) == in_order(expected) and groups.recall == 1
 
 
+def test_a_vector_with_a_null_is_no_copy_of_the_one_without_it(spark):
+    rows = [(n, [1.0, None, 2.0]) for n in range(20)] + [(20, [1.0, 2.0]), (21, [1.0, 2.1])]
+    groups = group_near_vectors(frame(spark, EMBEDDINGS, rows))
+    assert tuples(groups.rows.where("n_links > 0")) == [(20, 1, 20, True), (21, 1, 20, False)]
+
+
 def test_a_search_that_fails_its_audit_is_widened_and_then_refused(spark, monkeypatch):
     beams, findings = [], frame(spark, "point bigint, n_links bigint", [])
     monkeypatch.setattr(embedding_dedup, "_build_graph", lambda _, used: beams.append(used.beam))
