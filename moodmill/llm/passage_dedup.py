@@ -17,12 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
 from moodmill.llm.suffix_sort import sort_suffixes
-from moodmill.llm.tables import bucket_count, whole_text
+from moodmill.llm.tables import bucket_count, dealt_in_turn, whole_text
 from moodmill.llm.windows import (
     MAX_RUN_WINDOWS,
     MIN_WINDOW_BYTES,
@@ -54,7 +54,7 @@ def remove_repeated_passages(
     A byte of a text's UTF-8 goes if it is covered by a string of `min_bytes` bytes that also occurs
     in a document with a smaller id. Spans are maximal runs of such bytes, from ``start`` up to but
     not including ``end``. They may cut a character in two, so ``kept`` is binary. `block_bytes`
-    and `crowded_runs` bound a task's share of the work and change no result.
+    and `crowded_runs` bound what a task holds at once and change no result.
 
     A null text is empty, and texts are searched whole. Rows with the same id take nothing from
     each other, and a null id is the largest. Other columns are ignored, and an empty table gives
@@ -75,30 +75,24 @@ def remove_repeated_passages(
     n_blocks = bucket_count(spark, total, block_bytes)
     block = F.pmod(F.xxhash64("doc_id", "content"), F.lit(n_blocks)).cast("int")
     # All three visits to the blocks read the same shuffle.
-    blocks = _one_task_each(rows.withColumn("block", block), "block", n_blocks)
+    blocks = dealt_in_turn(rows.withColumn("block", block), "block")
 
     # Spark counts the parameters of a function, so methods are passed to it inside lambdas.
     def revisit(answers: DataFrame, visit: Callable, schema: str) -> DataFrame:
-        pairs = blocks.cogroup(_one_task_each(answers, "block", n_blocks))
+        pairs = blocks.cogroup(dealt_in_turn(answers, "block"))
         return pairs.applyInArrow(lambda rows, replies: visit(rows, replies), schema)
 
-    def answer(questions: DataFrame, n_buckets: int, reply: Callable) -> DataFrame:
-        buckets = _one_task_each(questions, "bucket", n_buckets)
-        return buckets.applyInArrow(lambda asked: reply(asked), _ANSWERS)
+    def answer(questions: DataFrame, reply: Callable) -> DataFrame:
+        return dealt_in_turn(questions, "bucket").applyInArrow(lambda asked: reply(asked), _ANSWERS)
 
     head = "block int, bucket int, tags binary"
     anchors = blocks.applyInArrow(lambda rows: search.list_anchors(rows), f"{head}, counts binary")
-    census = answer(anchors, search.census_buckets, search.count_anchors)
+    census = answer(anchors, search.count_anchors)
     snippets = revisit(census, search.list_snippets, f"{head}, ids binary, snippets binary")
-    repeats = answer(snippets, search.sort_buckets, search.find_repeats)
+    repeats = answer(snippets, search.find_repeats)
     return revisit(census.union(repeats), search.cut_out, _RESULT)
 
 
-def _one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a `number` below `count`. Hashing it would give some tasks several groups."""
-    return rows.repartitionById(count, number).groupBy(number)
-
-
 @dataclass(frozen=True)
 class _Search:
     """The steps of the search, in order. They take turns between blocks and buckets."""
