@@ -233,14 +233,13 @@ def train_tfidf_forest(
     trees: int = 200,
     depth: int = 5,
     bins: int = 32,
-    max_training_rows: int = 2_000_000,
+    max_training_rows: int = 0,
     seed: int = DEFAULT_SEED,
 ) -> Run:
     """Grow a random forest on TF-IDF vectors, and save it with its holdout reports.
 
-    While it grows, Spark holds four bytes per term for each training row: 10 KB at 2,500 terms.
-    So it grows on a random sample of at most `max_training_rows`, or on all rows if that is 0. The
-    terms come from all posts, and every holdout row is scored.
+    It grows on all rows outside the holdout, or on a random sample of at most `max_training_rows`
+    if that is above 0. The terms come from all posts, and every holdout row is scored.
     """
 
     def fit(tfidf: TfIdf, training: DataFrame) -> Forest:

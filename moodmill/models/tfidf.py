@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from moodmill.functions.polarity import CLASSES
 from moodmill.functions.text import find_all, has_non_ascii
 from moodmill.models.bayes import Multinomial, count_classes, read_description, with_verdict
 from moodmill.models.labels import decode_label, encode_label, rank_classes
+from moodmill.models.trees import Trees
 from moodmill.operators.cleaning import with_light_text
 from moodmill.operators.features import feature_entries, scale_features
 from moodmill.operators.rows import small_table
@@ -27,10 +28,6 @@ _VOCABULARY = "feature int, term string, idf double"
 _TERM = r"[\p{L}\p{N}_]{2,}"
 _ASCII_TERM = r"\w{2,}"
 
-# Spark's trees hold a row as one integer per term, so this is about 200 MB at 2,500 terms.
-_FOREST_ROWS_PER_PARTITION = 20_000
-_FOREST_MIN_PARTITIONS = 8
-
 
 def with_terms(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Add ``tokens``: runs of two or more letters, numbers and underscores of the light text."""
@@ -113,7 +110,7 @@ class WeightedBayes:
 class Forest:
     """A random forest on ``features``. Without posts of both classes it has no `trees`."""
 
-    trees: RandomForestClassificationModel | None
+    trees: Trees | RandomForestClassificationModel | None
     labels: Sequence[int]
 
     @classmethod
@@ -125,21 +122,8 @@ class Forest:
         labels = rank_classes(posts_per_class)
         if not all(posts_per_class):
             return cls(None, labels)
-        # Spark draws each tree's sample by partition and position, so both are fixed by the key.
-        partitions = max(_FOREST_MIN_PARTITIONS, sum(posts_per_class) // _FOREST_ROWS_PER_PARTITION)
-        arranged = (
-            training.repartition(partitions, *key)
-            .sortWithinPartitions(*key)
-            .select("features", encode_label(F.col("polarity"), labels).alias("label"))
-            .persist()
-        )
-        grower = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed)
-        try:
-            # A copy lacks the training summary, which holds the session and can't go to tasks.
-            grown = grower.fit(arranged).copy()
-        finally:
-            arranged.unpersist()
-        return cls(grown.setProbabilityCol("").setRawPredictionCol(""), labels)
+        labelled = training.withColumn("label", encode_label(F.col("polarity"), labels))
+        return cls(Trees.grow(labelled, key, trees, depth, bins, seed), labels)
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``predicted``."""
@@ -150,14 +134,21 @@ class Forest:
 
     def save(self, run: Run) -> dict:
         """Write the trees into `run`, and return what else `read` needs."""
-        if self.trees:
+        saved = {"labels": self.labels, "has_trees": self.trees is not None}
+        if isinstance(self.trees, Trees):
+            self.trees.save(run)
+            saved["n_features"] = self.trees.n_features
+        elif self.trees:
             self.trees.write().save(run.path("trees"))
-        return {"labels": self.labels, "has_trees": self.trees is not None}
+        return saved
 
     @classmethod
     def read(cls, run: Run, saved: dict) -> "Forest":
+        """Also reads the Spark ML models that earlier versions of the library saved."""
         if not saved["has_trees"]:
             return cls(None, saved["labels"])
+        if "n_features" in saved:
+            return cls(Trees.read(run, saved["n_features"]), saved["labels"])
         return cls(RandomForestClassificationModel.load(run.path("trees")), saved["labels"])
 
 
