@@ -1,12 +1,12 @@
 """Running summaries of the relayed lines. None has a watermark: no line is too late to count."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodmill import schemas
 from moodmill.functions.polarity import DEFAULT_THRESHOLD, POLARITIES, polarity_counts
@@ -38,6 +38,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How many Arrow batches of versions a task compares at once, which bounds its memory.
+_PARTS_PER_BLOCK = 32
+
 
 def open_minute_summary(spark: SparkSession, output: str) -> Collection:
     """What `summarize_minutes` keeps current at `output`."""
@@ -140,8 +143,8 @@ def track_keywords(
 ) -> StreamingQuery:
     """Count sentiment per keyword and hour of writing. An edit takes back the earlier version.
 
-    Keyed state remembers what each post's latest version counts for. A batch looks up only its
-    own posts there, and stores only by how much it changes which hours.
+    Keyed state remembers what a post's latest version of each batch counts for. A batch looks up
+    only its own posts there, and stores only by how much it changes which hours.
     """
     keywords = sorted({check_keyword(keyword) for keyword in keywords})
     posts = _parsed_lines(spark, source).where("accepted")
@@ -175,25 +178,40 @@ def _versions(
     return scored.select("tweet_id", "arrival_id", entry.alias("counts_for"))
 
 
+def _drop_superseded(versions: DataFrame) -> DataFrame:
+    """Keep each post's latest version within each block of a partition, without any state."""
+
+    def keep_latest(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = ["arrival_id", "counts_for"]
+        for block in map(pa.Table.from_batches, batched(parts, _PARTS_PER_BLOCK)):
+            ordered = block.sort_by([(name, "ascending") for name in order])
+            posts = ordered.group_by("tweet_id", use_threads=False)
+            latest = posts.aggregate([(name, "last") for name in order])
+            yield from latest.rename_columns(["tweet_id", *order]).to_batches()
+
+    return versions.mapInArrow(keep_latest, "tweet_id string, arrival_id bigint, counts_for string")
+
+
 def _changes(versions: DataFrame) -> DataFrame:
     """With a ``sign``, what a post stops and starts counting for when a later version arrives."""
-
-    def supersede(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        earlier = state.getOption
-        latest = max(max(zip(part["arrival_id"].tolist(), part["counts_for"])) for part in parts)
-        if earlier is None or latest[0] > earlier[0]:
-            state.update(latest)
-            entries = [earlier[1] if earlier else "", latest[1]]
-            if entries[0] != entries[1]:
-                yield pd.DataFrame({"sign": [-1, 1], "counts_for": entries})
-
-    changes = versions.groupBy("tweet_id").applyInPandasWithState(
-        supersede,
-        outputStructType="sign bigint, counts_for string",
-        stateStructType="arrival_id bigint, counts_for string",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    # Once before the shuffle, so that a much edited post burdens no task, and once for the state.
+    latest = _drop_superseded(_drop_superseded(versions).repartition("tweet_id"))
+    # A stream's current time is fixed for each batch, so it tells this batch from the earlier ones.
+    # It is negated so that the first delivery of an arrival id wins.
+    batch = -F.unix_millis(F.current_timestamp())
+    posts = (
+        latest.withColumn("batch", batch)
+        .groupBy("tweet_id")
+        .agg(F.collect_list(F.struct("arrival_id", "batch", "counts_for")).alias("versions"))
+        .withColumn("batch", batch)
+    )
+    earlier = F.filter("versions", lambda version: version["batch"] != F.col("batch"))
+    verdicts = posts.select(
+        F.coalesce(F.array_max(earlier)["counts_for"], F.lit("")).alias("before"),
+        F.array_max("versions")["counts_for"].alias("after"),
     )
+    signed = F.stack(F.lit(2), F.lit(-1), "before", F.lit(1), "after").alias("sign", "counts_for")
+    changes = verdicts.where(F.col("before") != F.col("after")).select(signed)
     entry = F.from_json("counts_for", "hour bigint, keywords array<string>, predicted int")
     entries = changes.where(F.col("counts_for") != "").select("sign", F.inline(F.array(entry)))
     return entries.withColumn("hour_start", F.timestamp_seconds("hour"))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from moodmill import schemas
 from moodmill.jobs.customers import create_customers, open_customers
@@ -217,6 +218,32 @@ def deliver_lines(source, lines, first_id=1):
     add_file(source, arrow_table(schemas.ARRIVING_LINES, arrivals(lines, first_id)))
 
 
+def test_keyword_hours_follow_edits_without_a_python_call_per_post(spark, hashed_model, places):
+    source, output, _ = places
+    job = partial(monitors.track_keywords, spark, source, hashed_model, output, KEYWORDS)
+    # Made up for the test: edits that arrive in any order, half of them of the post with id 0.
+    chance, latest = random.Random(5), {}
+    arrival_ids = chance.sample(range(1200), 1200)
+    for batch in range(3):
+        for file in range(4):
+            lines = []
+            for arrival_id in arrival_ids[4 * batch + file :: 12]:
+                post_id = chance.randrange(300) * chance.randrange(2)
+                text = chance.choice(["covid", "vaccine", "covid vaccine", "neither"])
+                latest[post_id] = max(latest.get(post_id, ()), (arrival_id, text))
+                lines += arrivals([relay_line(post_id, f"{text} {'love happy ' * 9}")], arrival_id)
+            add_file(source, arrow_table(schemas.ARRIVING_LINES, lines))
+        query = job(batch_seconds=UNTIL_CAUGHT_UP)
+        finish(query)
+        assert tuples(monitors.open_keyword_hours(spark, output).read().drop("hour_start")) == [
+            (word, 0, 0, sum(word in text for _, text in latest.values())) for word in KEYWORDS
+        ]
+    assert [step.operatorName for step in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    state = spark.read.format("statestore").load(f"{output}/checkpoint").select("value.*")
+    n_posts, most_bytes = state.agg(F.count("*"), F.max(F.length(state[0]))).first()
+    assert n_posts == len(latest) and most_bytes < 500
+
+
 def test_counts_are_exact_over_many_batches_restarts_and_replays(spark, places):
     source, output, state = places
     job = partial(relay.relay_feed, spark, *places, KEYWORDS)
